@@ -37,15 +37,24 @@ class Problem(Protocol):
 
 @dataclass
 class Descent:
-    """Where descent with one step size stands. `path` has the weights after each iteration, if kept."""
+    """Where descent with one step size stands.
+
+    `error` bounds the distance of `weights` from those of the plain loop. `path` has the weights after
+    each iteration, if they are kept.
+    """
 
     step: float
     weights: np.ndarray
     iterations: int = 0
     finished: bool = False
-    diverged: bool = False
+    error: float = 0.0
     path: list[np.ndarray] = field(default_factory=list)
 
+    @property
+    def diverged(self) -> bool:
+        """Whether the weights have grown beyond use."""
+        return not np.linalg.norm(self.weights) <= DIVERGED_NORM
+
 
 def descend(problem: Problem, steps: Sequence[float], max_iterations: int, keep_path: bool = False) -> list[Descent]:
     """Run descent from zero for each step size until it converges, diverges or reaches the limit."""
@@ -92,39 +101,49 @@ def _advance(problem: Problem, runs: list[Descent], residual: np.ndarray, max_it
     while span.size < MAX_DIRECTIONS and not all(run.finished for run in runs):
         span.grow(problem)
         for run in (run for run in runs if not run.finished):
-            moves, run.finished = _replay(span, run, max_iterations)
+            moves, error, run.finished = _replay(span, run, max_iterations)
             if run.finished or span.size == MAX_DIRECTIONS:
                 if keep_path:
                     run.path.extend(run.weights + moves @ span.basis)
                 run.weights = run.weights + moves[-1] @ span.basis
                 run.iterations += len(moves)
-                run.diverged = not np.linalg.norm(run.weights) <= DIVERGED_NORM
+                run.error = error
 
 
 @np.errstate(over="ignore", invalid="ignore")
-def _replay(span: _Span, run: Descent, max_iterations: int) -> tuple[np.ndarray, bool]:
-    """A run's total move after each proven iteration, in span coordinates, and whether it ends there."""
+def _replay(span: _Span, run: Descent, max_iterations: int) -> tuple[np.ndarray, float, bool]:
+    """A run's moves up to its last proven iteration, its error bound there, and whether it ends there."""
     iterations = np.arange(run.iterations + 1, max_iterations + 1)
     rates = run.step / np.sqrt(iterations)
-
-    # Along an eigenvector, each iteration multiplies the residual by 1 - rate * eigenvalue.
-    factors = np.vstack([span.length * span.eigenvectors[0], 1 - np.outer(rates[:-1], span.eigenvalues)])
-    changes = rates[:, None] * np.cumprod(factors, axis=0)
-    moves = np.cumsum(changes, axis=0) @ span.eigenvectors.T
+    moves = _total_moves(span, rates)
 
     inside = span.basis @ run.weights
     norms = np.hypot(np.linalg.norm(inside + moves, axis=1), np.linalg.norm(run.weights - inside @ span.basis))
     scales = np.maximum(norms, 1)
-    converged = (iterations >= 2) & (np.linalg.norm(changes, axis=1) < CONVERGED_CHANGE * scales)
+    changes = np.linalg.norm(np.diff(moves, axis=0, prepend=0), axis=1)
+    converged = (iterations >= 2) & (changes < CONVERGED_CHANGE * scales)
     n_needed = 1 + np.argmax(converged | ~(norms <= DIVERGED_NORM) | (iterations == max_iterations))
 
-    is_proven = _error_bounds(span, rates, moves) <= REPLAY_TOLERANCE * scales
+    errors = _error_bounds(span, rates, moves, run.error)
+    is_proven = errors <= REPLAY_TOLERANCE * scales
     is_proven[: span.size] = True
-    n_proven = np.argmin(np.append(is_proven, False))
-    return moves[: min(n_needed, n_proven)], bool(n_needed <= n_proven)
+    n_taken = min(n_needed, np.argmin(np.append(is_proven, False)))
+    return moves[:n_taken], errors[n_taken - 1], bool(n_taken == n_needed)
+
+
+def _total_moves(span: _Span, rates: np.ndarray) -> np.ndarray:
+    """How far the weights have moved after each iteration, in the coordinates of the span."""
+    # Along an eigenvector, each iteration multiplies the residual by 1 - rate * eigenvalue.
+    factors = np.vstack([span.length * span.eigenvectors[0], 1 - np.outer(rates, span.eigenvalues)])
+    residuals = np.cumprod(factors, axis=0)
+    moves = np.cumsum(rates[:, None] * residuals[:-1], axis=0)
+    # Where iterations overshoot, huge terms cancel in that sum. The fall of the residual gives it precisely.
+    steep = rates[0] * span.eigenvalues > 1
+    moves[:, steep] = (residuals[0, steep] - residuals[1:, steep]) / span.eigenvalues[steep]
+    return moves @ span.eigenvectors.T
 
 
-def _error_bounds(span: _Span, rates: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def _error_bounds(span: _Span, rates: np.ndarray, moves: np.ndarray, earlier_error: float) -> np.ndarray:
     """How far the true weights can be from the replayed ones after each iteration.
 
     A leads out of the span only from its newest direction, which descent reaches after as many
@@ -134,4 +153,4 @@ def _error_bounds(span: _Span, rates: np.ndarray, moves: np.ndarray) -> np.ndarr
     lost[: span.size] = 0
     largest_eigenvalue = span.eigenvalues[-1] + span.spill * abs(span.eigenvectors[-1, -1])
     growth = np.cumprod(np.maximum(1, rates * largest_eigenvalue - 1))
-    return growth * np.cumsum(lost / growth)
+    return growth * (earlier_error + np.cumsum(lost / growth))
