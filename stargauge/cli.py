@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, run in all_jobs().items():
         description = inspect.getdoc(run)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_common_options(command)
         _add_job_options(command, run)
     return parser

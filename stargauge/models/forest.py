@@ -70,8 +70,8 @@ def feature_importances(nodes: DataFrame) -> DataFrame:
     splits = nodes.where(F.col("gain") > 0)
     n_trees = splits.agg(F.count_distinct("tree_id")).scalar()
     share = F.col("gain") / F.sum("gain").over(Window.partitionBy("tree_id"))
-    shares = splits.select("feature_index", share.alias("share")).groupBy("feature_index").agg(F.sum("share").alias("sum"))
-    return shares.select("feature_index", (F.col("sum") / n_trees).alias("importance"))
+    shares = splits.withColumn("share", share / n_trees)
+    return shares.groupBy("feature_index").agg(F.sum("share").alias("importance"))
 
 
 def _as_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
@@ -110,15 +110,15 @@ def _numbered_roots(nodes: DataFrame) -> DataFrame:
 
 def _walk_by_joins(table: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Each row's `leaf_value` in every tree of a forest too large to broadcast, by one join per level."""
-    carried = [*table.drop("features").columns, "features"]
+    rows = with_plain_features(table, *table.drop("features").columns)
     depth = nodes.agg(F.max("node_depth")).first()[0]
     tree_numbers = F.explode(F.sequence(F.lit(1), F.lit(roots.count())))
-    walks = with_plain_features(table, *carried[:-1]).withColumn("num_trees", tree_numbers).join(roots, "num_trees")
+    walks = rows.withColumn("num_trees", tree_numbers).join(roots, "num_trees")
     entry = F.coalesce(F.array_position("features.indices", F.col("feature_index")) - 1, "feature_index")
     value = F.zeroifnull(F.get("features.values", entry.cast("int")))
     child = F.when(value <= F.col("threshold"), F.col("left_id")).otherwise(F.col("right_id"))
     for _ in range(depth):
-        walks = walks.join(nodes, "node_id").select(*carried, "num_trees", F.coalesce(child, "node_id").alias("node_id"))
+        walks = walks.join(nodes, "node_id").withColumn("node_id", F.coalesce(child, "node_id")).select(*walks.columns)
     return walks.drop("features").join(nodes.select("node_id", "leaf_value"), "node_id")
 
 

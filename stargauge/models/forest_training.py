@@ -1,25 +1,25 @@
 """Training a random regression forest, one level of all its trees per Spark job.
 
-A *test* is a feature and a threshold, and a row passes it, going right, if its value is greater. For each
-open node, tasks sum the bootstrap weights and labels of the rows that pass each test. A shuffle by tree
-adds those sums and picks the test that removes the most squared error.
+Tasks share the work by rows and by groups of trees. Each builds its nodes' histograms: the bootstrap
+weight and the weighted labels of the rows in every bin. A shuffle by tree adds them up and picks, for
+each node, the bin edge that removes the most squared error.
 
-MLlib's trainer expands every sparse row to its full width and visits a third of it for each tree. Here
-rows stay sparse at rest and one matrix product serves all nodes, which is many times faster.
+MLlib's trainer expands each sparse row to its full width, which makes 2,000-wide histograms of a few
+dozen entries very slow. Here the work follows the entries that rows really have.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.models.examples import FeatureRows, with_plain_features
-from stargauge.runtime.arrays import row_chunks, small_table, to_matrix
+from stargauge.models.binning import ALL_ROWS, Bins, Block, binned_blocks, fit_bins
+from stargauge.models.examples import with_plain_features
+from stargauge.runtime.arrays import small_table
 from stargauge.runtime.scratch import cached
 from stargauge.runtime.sizing import task_slots
 from stargauge.settings import NUM_TREES, SEED, TREE_BINS, TREE_DEPTH
@@ -28,60 +28,50 @@ NODES_SCHEMA = (
     "tree_id bigint, node_id bigint, node_depth int, feature_index int, threshold double, "
     "left_id bigint, right_id bigint, leaf_value double, gain double"
 )
-CHOICES_SCHEMA = "tree bigint, place bigint, test bigint, gain double, mean double, left double, right double"
+SPLITS_SCHEMA = "tree bigint, place bigint, bin bigint, gain double, mean double, left double, right double"
 
-# Test 0 is passed by every row. It yields a node's totals, and a node that chooses it is a leaf.
-NO_SPLIT = 0
-
-# A task keeps at most this many sums, and handles this many (row, test) or (row, node) cells at once.
-SUMS_PER_TASK = 1 << 23
-CELLS_PER_PRODUCT = 1 << 22
+# The most histogram cells that a task holds, and the fewest rows for which it pays to send them.
+CELLS_PER_TASK = 1 << 23
+MIN_ROWS_PER_TASK = 1 << 15
 
 # The bootstrap weight for each value of 16 random bits: a Poisson distribution with mean 1.
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
 BOOTSTRAP_WEIGHTS = np.searchsorted(POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
 
-@dataclass(frozen=True)
-class _Labels:
-    """The labels' range. Centred and scaled by a power of two, ratings add exactly in single precision."""
+class _Trees:
+    """The forest so far, as arrays by tree and place. The children of place p are 2p + 1 and 2p + 2."""
 
-    count: int
-    low: float
-    median: float
-    high: float
+    def __init__(self, num_trees: int, max_depth: int):
+        shape = num_trees, 2 ** (max_depth + 1) - 1
+        self.split_bins, self.gains, self.means = np.zeros(shape, np.int32), np.zeros(shape), np.zeros(shape)
+        self.exists = np.zeros(shape, bool)
+        self.exists[:, 0] = True
 
-    @property
-    def scale(self) -> float:
-        return 2.0 ** math.frexp(self.high - self.low)[1]
+    def add_level(self, splits: pa.Table) -> None:
+        tree, place, split_bin, gain, mean, left, right = (column.to_numpy() for column in splits.columns)
+        self.split_bins[tree, place], self.means[tree, place] = split_bin, mean
+        self.gains[tree, place] = gain = gain * self.exists[tree, place]
+        for child, child_mean in (2 * place + 1, left), (2 * place + 2, right):
+            self.exists[tree, child], self.means[tree, child] = gain > 0, child_mean
 
 
 @dataclass(frozen=True)
 class _Level:
-    """What tasks need to grow the nodes at `depth`.
-
-    A tree's nodes have the places of a binary heap: the children of p are 2p + 1 and 2p + 2.
-    """
+    """What tasks need to know to split the nodes at `depth`."""
 
     depth: int
-    chosen: np.ndarray
-    exists: np.ndarray
-    features: np.ndarray
-    thresholds: np.ndarray
-    labels: _Labels
+    split_bins: np.ndarray
+    bins: Bins
     width: int
     seed: int
 
-    def open_places(self, tree: int) -> np.ndarray:
-        first = 2**self.depth - 1
-        return first + np.flatnonzero(self.exists[tree, first : 2 * first + 1])
-
-    def allowed_tests(self, tree: int) -> np.ndarray:
-        """For each open node, which tests belong to its random third of the features."""
+    def allowed_bins(self, tree: int) -> np.ndarray:
+        """For each of a tree's nodes at this depth, which bins belong to its random third of the features."""
         third = np.arange(self.width) < math.ceil(self.width / 3)
         generator = np.random.default_rng([self.seed, tree, self.depth])
-        allowed = generator.permuted(np.tile(third, (len(self.open_places(tree)), 1)), axis=1)[:, self.features]
-        allowed[:, NO_SPLIT] = True
+        allowed = generator.permuted(np.tile(third, (2**self.depth, 1)), axis=1).take(self.bins.features, axis=1)
+        allowed[:, ALL_ROWS] = True
         return allowed
 
 
@@ -95,157 +85,148 @@ def fit_forest(
 ) -> DataFrame:
     """Fit trees on rows of (review_id, label, features) and return their nodes; none without rows.
 
-    A split's `gain` is the squared error that it removes, relative to the labels' scale. Bootstrap
-    weights are a hash of the review and the tree, so a task that is run again draws the same ones.
+    A split's `gain` is proportional to the squared error that it removes. Bootstrap weights are a hash
+    of the review and the tree, so a task that is run again draws the same ones.
     """
-    spark = train.sparkSession
     row_seed = F.xxhash64(F.lit(seed), "review_id").alias("row_seed")
     with cached(with_plain_features(train, row_seed, "label")) as rows:
         summary = F.count("*"), F.min("label"), F.percentile_approx("label", 0.5), F.max("label")
-        labels = _Labels(*rows.agg(*summary).first())
-        if not labels.count:
-            return small_table(spark, [], NODES_SCHEMA)
-        features, thresholds = _candidate_tests(rows, labels.count, max_bins)
-
-        shape = num_trees, 2 ** (max_depth + 1) - 1
-        chosen, exists = np.full(shape, NO_SPLIT, np.int32), np.zeros(shape, bool)
-        means, gains = np.zeros(shape), np.zeros(shape)
-        exists[:, 0] = True
-        for depth in range(max_depth):
-            choices = _choose_tests(rows, _Level(depth, chosen, exists, features, thresholds, labels, width, seed))
-            tree, place, test, gain, mean, left, right = (column.to_numpy() for column in choices.columns)
-            chosen[tree, place], gains[tree, place], means[tree, place] = test, gain, mean
-            for child, child_mean in ((2 * place + 1, left), (2 * place + 2, right)):
-                exists[tree, child], means[tree, child] = test != NO_SPLIT, child_mean
-            if (test == NO_SPLIT).all():
-                break
-
-    tree, place = np.nonzero(exists)
-    test, root_id = chosen[exists], tree * shape[1]
-    is_leaf = test == NO_SPLIT
-    ratings = np.clip(labels.median + labels.scale * means[exists], labels.low, labels.high)
-    nodes = {
-        "tree_id": tree,
-        "node_id": root_id + place,
-        "node_depth": np.log2(place + 1).astype(np.int32),
-        "feature_index": pa.array(features[test], pa.int32(), mask=is_leaf),
-        "threshold": pa.array(thresholds[test], mask=is_leaf),
-        "left_id": pa.array(root_id + 2 * place + 1, mask=is_leaf),
-        "right_id": pa.array(root_id + 2 * place + 2, mask=is_leaf),
-        "leaf_value": pa.array(ratings, mask=~is_leaf),
-        "gain": pa.array(gains[exists], mask=is_leaf),
-    }
-    return spark.createDataFrame(pa.table(nodes))
-
-
-def _candidate_tests(rows: DataFrame, n_rows: int, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features and thresholds that cut each feature into at most `max_bins` equally full bins."""
-    n_points = 4 * max_bins
-    shares = ((np.arange(n_points) + 0.5) / n_points).tolist()
-    entries = rows.select("features.indices", F.posexplode("features.values").alias("position", "value"))
-    profiles = (
-        entries.groupBy(F.coalesce(F.get("indices", "position"), "position").alias("feature"))
-        .agg(F.count("*").alias("n_stored"), F.percentile_approx("value", shares, 8 * n_points).alias("points"))
-        .toArrow()
-        .sort_by("feature")
-    )
-    tests = [(0, -np.inf)]
-    bin_edges = np.arange(1, max_bins) / max_bins
-    for feature, n_stored, points in zip(
-        profiles["feature"].to_numpy(), profiles["n_stored"].to_numpy(), to_matrix(profiles["points"])
-    ):
-        # The zeros that sparse vectors leave out join the quantiles of the stored values as one heavy point.
-        weights = np.append(np.full(n_points, n_stored / n_points), n_rows - n_stored)
-        cuts = np.quantile(np.append(points, 0), bin_edges, weights=weights, method="inverted_cdf")
-        tests += [(feature, cut) for cut in np.unique(cuts)]
-    features, thresholds = zip(*tests)
-    return np.array(features), np.array(thresholds)
-
-
-def _choose_tests(rows: DataFrame, level: _Level) -> pa.Table:
-    """One row of `CHOICES_SCHEMA` per open node. Tasks share the work by rows and by groups of trees."""
-    trees = [tree for tree in range(len(level.exists)) if len(level.open_places(tree))]
-    n_sums = 2 * len(trees) * 2**level.depth * len(level.features)
-    n_groups = min(len(trees), 2 ** max(0, math.ceil(math.log2(n_sums / SUMS_PER_TASK))))
-    shards = rows.coalesce(math.ceil(task_slots(rows.sparkSession) / n_groups))
-    sums = (
-        shards.mapInArrow(partial(_sum_passing_rows, level, group), "tree bigint, sums binary")
-        for group in np.array_split(trees, n_groups)
-    )
+        n_rows, low, median, high = rows.agg(*summary).first()
+        if not n_rows:
+            return small_table(train.sparkSession, [], NODES_SCHEMA)
+        bins, trees = fit_bins(rows, n_rows, max_bins), _Trees(num_trees, max_depth)
+
+        # Centred and scaled by a power of two, ratings add up exactly in single precision.
+        scale = 2.0 ** math.frexp(high - low)[1]
+        blocks = binned_blocks(rows.withColumn("label", (F.col("label") - median) / scale), bins)
+        with cached(_deal_out(blocks, n_rows, num_trees, 2**max_depth * len(bins.listed))) as work:
+            for depth in range(max_depth):
+                trees.add_level(_find_splits(work, _Level(depth, trees.split_bins, bins, width, seed)))
+    ratings = np.clip(median + scale * trees.means, low, high)
+    return train.sparkSession.createDataFrame(_node_table(trees, bins, ratings))
+
+
+def _deal_out(blocks: DataFrame, n_rows: int, num_trees: int, cells_per_tree: int) -> DataFrame:
+    """Give each task a share of the blocks and one group of `trees` to count them for."""
+    slots = task_slots(blocks.sparkSession)
+    least_groups = max(1, math.ceil(num_trees * cells_per_tree / CELLS_PER_TASK))
+    n_shares = max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), slots // least_groups))
+    n_groups = min(num_trees, max(least_groups, slots // n_shares))
+    group = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
+    copies = blocks.withColumn("share", F.spark_partition_id() % n_shares).withColumn("group", group)
+    dealt = copies.repartitionById(n_shares * n_groups, F.col("share") * n_groups + F.col("group"))
+    return dealt.withColumn("trees", F.sequence("group", F.lit(num_trees - 1), F.lit(n_groups)))
+
+
+def _find_splits(work: DataFrame, level: _Level) -> pa.Table:
+    """One row of `SPLITS_SCHEMA` for each place of the level in each tree."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, histograms = [], None
+        for batch in batches:
+            if histograms is None:
+                trees = batch["trees"][0].values.to_numpy()
+                histograms = np.zeros((len(level.bins.listed), 2, 2**level.depth, len(trees)))
+            for block in Block.all_in(batch):
+                _add_block(histograms, block, trees, level)
+        for number, tree in enumerate(trees):
+            allowed = level.allowed_bins(tree)[:, level.bins.listed]
+            cells = np.moveaxis(histograms[..., number], 0, -1)[:, allowed]
+            yield pa.record_batch({"tree": [tree], "cells": [cells.tobytes()]})
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        cells = 0
         for batch in batches:
             tree = batch["tree"][0].as_py()
-            total += sum(np.frombuffer(part.as_buffer()) for part in batch["sums"])
-        yield _best_tests(level, tree, total)
-
-    return reduce(DataFrame.union, sums).groupBy("tree").applyInArrow(choose, CHOICES_SCHEMA).toArrow()
-
-
-def _sum_passing_rows(level: _Level, trees: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per tree: the weight and the weighted labels of each open node's rows that pass each allowed test."""
-    places = [level.open_places(tree) for tree in trees]
-    bounds = np.cumsum([0, *map(len, places)])
-    # Open nodes are numbered consecutively. The rows of finished leaves go to one spare number.
-    numbers = np.full(level.exists[trees].shape, bounds[-1])
-    for tree_numbers, tree_places, first in zip(numbers, places, bounds):
-        tree_numbers[tree_places] = first + np.arange(len(tree_places))
-
-    sums = np.zeros((2, bounds[-1] + 1, len(level.features)))
-    for batch in batches:
-        rows, row_seeds = FeatureRows.of(batch), batch["row_seed"].to_numpy()
-        labels = ((batch["label"].to_numpy() - level.labels.median) / level.labels.scale).astype(np.float32)
-        for chunk in row_chunks(len(rows), max(level.width, *sums.shape), CELLS_PER_PRODUCT):
-            passes = rows.dense(chunk, level.width).take(level.features, axis=1) > level.thresholds
-            nodes = numbers[np.arange(len(trees)), _reached_places(passes, level.chosen[trees], level.depth)]
-            members = np.zeros((len(passes), sums.shape[1]), np.float32)
-            np.put_along_axis(members, nodes, _bootstrap_weights(row_seeds[chunk], trees), axis=1)
-            passes = passes.astype(np.float32)
-            sums[0] += members.T @ passes
-            members *= labels[chunk, None]
-            sums[1] += members.T @ passes
-
-    for tree, first, stop in zip(trees, bounds, bounds[1:]):
-        allowed_sums = sums[:, first:stop][:, level.allowed_tests(tree)]
-        yield pa.record_batch({"tree": [tree], "sums": [allowed_sums.tobytes()]})
-
-
-def _reached_places(passes: np.ndarray, chosen: np.ndarray, depth: int) -> np.ndarray:
-    """The place that each row has reached in each tree after `depth` tests."""
-    places = np.zeros((len(passes), len(chosen)), np.intp)
-    for _ in range(depth):
-        places = 2 * places + 1 + np.take_along_axis(passes, chosen[np.arange(len(chosen)), places], axis=1)
-    return places
+            cells += sum(np.frombuffer(part.as_buffer()) for part in batch["cells"])
+        yield _best_splits(cells, tree, level)
+
+    counted = work.mapInArrow(count, "tree int, cells binary").repartition(task_slots(work.sparkSession), "tree")
+    return counted.groupBy("tree").applyInArrow(choose, SPLITS_SCHEMA).toArrow()
+
+
+def _add_block(histograms: np.ndarray, block: Block, trees: np.ndarray, level: _Level) -> None:
+    """Add a block's rows to the histograms, which run by listed bin, statistic, node and tree."""
+    nodes = np.ascontiguousarray(_reached_nodes(block, level.split_bins[trees], level).T)
+    weights = _bootstrap_weights(block.row_seeds, trees)
+    # One small product per bin then serves every node of every tree.
+    members = np.hstack([(nodes == node) * weights for node in range(2**level.depth)])
+    statistics = np.stack([np.ones_like(block.labels), block.labels])
+    for cells, at in zip(histograms.reshape(len(histograms), 2, members.shape[1]), level.bins.listed.tolist()):
+        if len(rows := block.rows_in(at, at)):
+            cells += statistics.take(rows, axis=1) @ members.take(rows, axis=0).astype(np.float32)
+
+
+def _reached_nodes(block: Block, split_bins: np.ndarray, level: _Level) -> np.ndarray:
+    """For each tree and row, the node reached at the level, counted from the left."""
+    used_bins, choices = np.unique(split_bins, return_inverse=True)
+    exceeds = np.array([block.exceeds(level.bins, at) for at in used_bins])
+    nodes = np.zeros((len(split_bins), len(block.labels)), np.min_scalar_type(2**level.depth))
+    for depth in range(level.depth):
+        goes_right = np.zeros(nodes.shape, bool)
+        for node in range(2**depth):
+            goes_right |= (nodes == node) & exceeds[choices[:, 2**depth - 1 + node]]
+        nodes = 2 * nodes + goes_right
+    return nodes
 
 
 def _bootstrap_weights(row_seeds: np.ndarray, trees: np.ndarray) -> np.ndarray:
     """How often each row is drawn for each tree. The constants are those of the SplitMix64 generator."""
-    state = row_seeds.view(np.uint64)[:, None] + trees.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+    state = row_seeds[:, None] + trees.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB):
+        state ^= state >> shift
+        state *= np.uint64(factor)
     return BOOTSTRAP_WEIGHTS[(state >> 48).view(np.int64)]
 
 
-def _best_tests(level: _Level, tree: int, allowed_sums: np.ndarray) -> pa.RecordBatch:
-    allowed = level.allowed_tests(tree)
-    sums = np.zeros((2, *allowed.shape))
-    sums[:, allowed] = allowed_sums.reshape(2, -1)
-    n_right, right_sum = sums
-    n_left, left_sum = sums[:, :, [NO_SPLIT]] - sums
-    left, right = left_sum / np.maximum(n_left, 1), right_sum / np.maximum(n_right, 1)
-    gains = n_left * n_right / np.maximum(n_left + n_right, 1) * (left - right) ** 2
+def _best_splits(cells: np.ndarray, tree: int, level: _Level) -> pa.RecordBatch:
+    """Each node's best allowed edge. Its gain is 0 if no edge helps, and the node stays a leaf."""
+    bins, nodes = level.bins, np.arange(2**level.depth)
+    node, listed = np.nonzero(level.allowed_bins(tree)[:, bins.listed])
+    histograms = np.zeros((2, len(nodes), len(bins) + 1))
+    histograms[:, node, bins.listed[listed] + 1] = cells.reshape(2, -1)
+    totals, running = histograms[..., [ALL_ROWS + 1]], np.cumsum(histograms, axis=-1)
+
+    # Only the side of an edge that lies away from 0 is listed in full. The other side is the rest.
+    is_right_listed = np.arange(len(bins)) >= bins.zero
+    starts = np.where(is_right_listed, np.arange(len(bins)) + 1, bins.first)
+    stops = np.where(is_right_listed, bins.last, np.arange(len(bins))) + 1
+    n_side, side_sum = side = running.take(stops, axis=-1) - running.take(starts, axis=-1)
+    n_rest, rest_sum = totals - side
+    side_mean, rest_mean = side_sum / np.maximum(n_side, 1), rest_sum / np.maximum(n_rest, 1)
+    gains = n_side * n_rest * (side_mean - rest_mean) ** 2
+
+    best = gains.argmax(axis=1)
+    side_mean, rest_mean, n_rows = side_mean[nodes, best], rest_mean[nodes, best], np.maximum(totals[0, :, 0], 1)
     # A difference within single precision is no reason to split.
-    gains[np.isclose(left, right, rtol=1e-5, atol=0)] = 0
-    best = np.arange(len(gains)), gains.argmax(axis=1)
+    is_real = ~np.isclose(side_mean, rest_mean, rtol=1e-5, atol=0)
     return pa.record_batch(
         {
-            "tree": np.full(len(gains), tree),
-            "place": level.open_places(tree),
-            "test": best[1],
-            "gain": gains[best],
-            "mean": right[:, NO_SPLIT],
-            "left": left[best],
-            "right": right[best],
+            "tree": np.full(len(nodes), tree),
+            "place": len(nodes) - 1 + nodes,
+            "bin": best,
+            "gain": is_real * gains[nodes, best] / n_rows,
+            "mean": totals[1, :, 0] / n_rows,
+            "left": np.where(is_right_listed[best], rest_mean, side_mean),
+            "right": np.where(is_right_listed[best], side_mean, rest_mean),
+        }
+    )
+
+
+def _node_table(trees: _Trees, bins: Bins, ratings: np.ndarray) -> pa.Table:
+    tree, place = np.nonzero(trees.exists)
+    split_bin, gain, root_id = trees.split_bins[tree, place], trees.gains[tree, place], tree * trees.exists.shape[1]
+    is_leaf = gain == 0
+    return pa.table(
+        {
+            "tree_id": tree,
+            "node_id": root_id + place,
+            "node_depth": np.log2(place + 1).astype(np.int32),
+            "feature_index": pa.array(bins.features[split_bin], mask=is_leaf),
+            "threshold": pa.array(bins.edges[split_bin], mask=is_leaf),
+            "left_id": pa.array(root_id + 2 * place + 1, mask=is_leaf),
+            "right_id": pa.array(root_id + 2 * place + 2, mask=is_leaf),
+            "leaf_value": pa.array(ratings[tree, place], mask=~is_leaf),
+            "gain": pa.array(gain, mask=is_leaf),
         }
     )

@@ -42,18 +42,17 @@ def fit_kmeans(
     points: DataFrame, k: int, starts: int = KMEANS_STARTS, max_iterations: int = KMEANS_ITERATIONS, seed: int = SEED
 ) -> list[Clustering]:
     """One clustering per start, each from `k` random distinct points, or from all if there are fewer."""
-    with cached(points.select("word", "vector")) as points:
-        distinct = points.select("vector").distinct()
-        drawn = (
-            top_rows(distinct, [F.xxhash64(F.lit(seed), F.lit(start), "vector")], k).withColumn("start", F.lit(start))
-            for start in range(starts)
-        )
-        centres = reduce(DataFrame.union, drawn).select(
-            "start",
-            (F.col("rank") - 1).cast("bigint").alias("centre_id"),
-            F.col("vector").cast("array<double>").alias("centre"),
-        )
-        return _iterate(points, checkpointed(centres), starts, max_iterations, tie_decimals=None)
+    distinct = points.select("vector").distinct()
+    drawn = (
+        top_rows(distinct, [F.xxhash64(F.lit(seed), F.lit(start), "vector")], k).withColumn("start", F.lit(start))
+        for start in range(starts)
+    )
+    centres = reduce(DataFrame.union, drawn).select(
+        "start",
+        (F.col("rank") - 1).cast("bigint").alias("centre_id"),
+        F.col("vector").cast("array<double>").alias("centre"),
+    )
+    return _iterate(points, checkpointed(centres), starts, max_iterations, tie_decimals=None)
 
 
 def best_clustering(clusterings: list[Clustering]) -> Clustering:
@@ -65,8 +64,7 @@ def refine_centres(
     points: DataFrame, centres: DataFrame, max_iterations: int = KMEANS_ITERATIONS, tie_decimals: int | None = None
 ) -> Clustering:
     """Continue from given centres, keeping their ids. A centre without points stays where it is."""
-    with cached(points.select("word", "vector")) as points:
-        return _iterate(points, centres.withColumn("start", F.lit(0)), 1, max_iterations, tie_decimals)[0]
+    return _iterate(points, centres.withColumn("start", F.lit(0)), 1, max_iterations, tie_decimals)[0]
 
 
 def assign_to_centres(points: DataFrame, centres: DataFrame, tie_decimals: int | None = None) -> DataFrame:
@@ -114,12 +112,11 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, tie_decimals: int |
 def _iterate(
     points: DataFrame, centres: DataFrame, starts: int, max_iterations: int, tie_decimals: int | None
 ) -> list[Clustering]:
-    if fits_broadcast(centres):
-        return _iterate_broadcast(points, centres, starts, max_iterations, tie_decimals)
-    return [
-        _iterate_joined(points, centres.where(F.col("start") == start).drop("start"), max_iterations, tie_decimals)
-        for start in range(starts)
-    ]
+    with cached(points.select("word", "vector")) as points:
+        if fits_broadcast(centres):
+            return _iterate_broadcast(points, centres, starts, max_iterations, tie_decimals)
+        each_start = (centres.where(F.col("start") == start).drop("start") for start in range(starts))
+        return [_iterate_joined(points, one_start, max_iterations, tie_decimals) for one_start in each_start]
 
 
 def _iterate_broadcast(

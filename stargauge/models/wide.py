@@ -11,6 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from stargauge.models.examples import FeatureRows, with_plain_features
+from stargauge.runtime.arrays import pack, packed_schema, unpack
 from stargauge.runtime.scratch import broadcasted, cached
 from stargauge.runtime.summation import Totals, sum_arrays
 from stargauge.sources import files
@@ -74,8 +75,7 @@ def wide_problem(train: DataFrame, width: int, journal: str | None = None) -> It
             uses[rows.indices] = 1
             counters += len(rows), labels @ labels
 
-    schema = ", ".join(f"{name} binary" for name in BLOCK_TYPES)
-    with cached(with_plain_features(train, "label").mapInArrow(_pack, schema)) as blocks:
+    with cached(with_plain_features(train, "label").mapInArrow(_pack, packed_schema(BLOCK_TYPES))) as blocks:
         summary = _run_pass(blocks, accumulate, 2 * width + 2, journal, "summary")
         label_products, uses, (count, label_square) = np.split(summary, [width, 2 * width])
         features = np.flatnonzero(uses)
@@ -103,14 +103,13 @@ def _run_pass(blocks: DataFrame, accumulate, size: int, journal: str | None, nam
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = FeatureRows.of(batch)
-        arrays = batch["label"].to_numpy(), rows.lengths, rows.indices, rows.values
-        yield pa.record_batch({name: [array.tobytes()] for name, array in zip(BLOCK_TYPES, arrays)})
+        labels = batch["label"].to_numpy()
+        yield pack(BLOCK_TYPES, labels=labels, lengths=rows.lengths, indices=rows.indices, values=rows.values)
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[FeatureRows, np.ndarray]]:
-    for block in batch.to_pylist():
-        labels, *arrays = (np.frombuffer(block[name], dtype) for name, dtype in BLOCK_TYPES.items())
-        yield FeatureRows(*arrays), labels
+    for block in unpack(batch, BLOCK_TYPES):
+        yield FeatureRows(block["lengths"], block["indices"], block["values"]), block["labels"]
 
 
 def _renumbered(rows: FeatureRows, places: np.ndarray) -> FeatureRows:

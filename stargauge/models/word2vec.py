@@ -63,7 +63,7 @@ def fit_word_vectors(
 
     vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
     if not is_trained.all():
-        logger.warning("%d rare words exceed the broadcast limit and are placed by context.", n_words[~is_trained].sum())
+        logger.warning("%d words beyond the broadcast limit are placed by context.", n_words[~is_trained].sum())
         vectors = vectors.unionByName(_placed_by_context(documents, vocabulary, vectors, size, window))
     return model, vocabulary.join(vectors, "word")
 

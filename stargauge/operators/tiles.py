@@ -33,7 +33,7 @@ def compare_in_tiles(queries: DataFrame, candidates: DataFrame, compare: Compare
     def dealt(table: DataFrame, first: Column, count: Column, stride: Column):
         tiles = F.sequence(first, first + (count - 1) * stride, stride)
         # The aliases keep the two sides' columns apart when both come from the same table.
-        copies = table.select(F.explode(tiles).alias("tile"), F.col("key").alias("key"), F.col("vector").alias("vector"))
+        copies = table.select(F.explode(tiles).alias("tile"), *(F.col(name).alias(name) for name in ("key", "vector")))
         return copies.repartitionById(slots, "tile").groupBy("tile")
 
     def compare_tile(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:

@@ -27,7 +27,8 @@ def text_counts(documents: DataFrame) -> DataFrame:
 def word_and_text_counts(documents: DataFrame, *aggregates: Column) -> DataFrame:
     """(word, n_tokens, n_texts) and any further aggregates, in one step that shuffles no document ids."""
     # Each document lists all its tokens and then its distinct ones; the position tells the two apart.
-    listed = documents.withColumns({"length": F.size("tokens"), "tokens": F.concat("tokens", F.array_distinct("tokens"))})
+    twice = F.concat("tokens", F.array_distinct("tokens"))
+    listed = documents.withColumns({"length": F.size("tokens"), "tokens": twice})
     is_token = F.col("position") < F.col("length")
     counts = F.count_if(is_token).alias("n_tokens"), F.count_if(~is_token).alias("n_texts")
     return explode_tokens(listed).groupBy("word").agg(*counts, *aggregates)

@@ -44,8 +44,10 @@ def stored_linear_rmse(spark: SparkSession, data: Data, *, cutoff_year: int = CU
         "histogram": predict_from_words(documents, histogram_scores(spark, data)),
     }
     figures = F.count("*").alias("n_validation"), mse().alias("mse"), rmse().alias("rmse")
-    errors = (validation_rows(rows).agg(F.lit(name).alias("model_name"), *figures) for name, rows in predictions.items())
-    return reduce(DataFrame.union, errors)
+    return reduce(
+        DataFrame.union,
+        (validation_rows(rows).agg(F.lit(name).alias("model_name"), *figures) for name, rows in predictions.items()),
+    )
 
 
 @job

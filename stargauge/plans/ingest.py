@@ -70,7 +70,7 @@ def validate_review_lines(spark: SparkSession, data: Data, output: str | None =
     is_rejected = ~F.col("status").isin("ok", BLANK)
     lines = with_split(parse_lines(read_texts(spark, data, "review_lines"))).withColumn("status", status)
     rejected_line = F.when(is_rejected, F.col("raw_line")).alias("raw_line")
-    with cached(lines.select("line_id", "file_name", "status", rejected_line)) as checked:
+    with cached(lines.select("line_id", "file_name", rejected_line, "status")) as checked:
         outputs.write("quarantine", checked.where(is_rejected))
         return outputs.write("line_statuses", checked.drop("raw_line"))
 

@@ -125,9 +125,9 @@ def fit_tfidf_linear_weights(
     journal = outputs.path(f"training_journal/{fingerprint(spark, [sets_location])}")
     with wide_problem(train, HASH_WIDTH, journal) as problem:
         [run] = descend(problem, [step], max_iterations)
-    weights = spark.createDataFrame(pa.table({"feature_index": problem.features.astype(np.int32), "weight": run.weights}))
-    model = weights.withColumns({"model_name": F.lit("tfidf"), "iterations": F.lit(run.iterations)})
-    stored = outputs.write("linear_weights", model)
+    weights = pa.table({"feature_index": problem.features.astype(np.int32), "weight": run.weights})
+    description = {"model_name": F.lit("tfidf"), "iterations": F.lit(run.iterations)}
+    stored = outputs.write("linear_weights", spark.createDataFrame(weights).withColumns(description))
     return stored.select(F.col("feature_index").alias("bucket"), "weight", "iterations")
 
 
@@ -142,7 +142,8 @@ def histogram_learning_curve(
     num_clusters: int = NUM_CLUSTERS,
 ) -> DataFrame:
     """Trace the errors after every iteration of descent on cluster shares, to see how a step size ends."""
-    return learning_curve(histogram_examples(spark, data, cutoff_year, num_clusters), num_clusters, step, max_iterations)
+    examples = histogram_examples(spark, data, cutoff_year, num_clusters)
+    return learning_curve(examples, num_clusters, step, max_iterations)
 
 
 @job

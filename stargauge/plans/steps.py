@@ -47,34 +47,46 @@ def frequencies_for(spark: SparkSession, data: Data, counts: DataFrame) -> DataF
     return document_frequencies(counts)
 
 
-def stored_token_corpus(outputs: Outputs, data: Data, reuse: bool = True) -> DataFrame:
-    """The `token_corpus` that the inputs name, or else the one kept in the output folder."""
-    spark, inputs = outputs.spark, Inputs.of(data)
+def with_token_corpus(outputs: Outputs, data: Data, reuse: bool = True) -> Inputs:
+    """The inputs with a `token_corpus`: the one that they name, or else one kept in the output folder."""
+    inputs = Inputs.of(data)
     if reuse and "token_corpus" in inputs.tables:
-        return read_table(spark, data, "token_corpus")
+        return inputs
 
-    def build() -> DataFrame:
-        return outputs.write("token_corpus", corpus_documents(spark, data))
+    def build() -> None:
+        outputs.write("token_corpus", corpus_documents(outputs.spark, inputs))
 
-    return outputs.stage("token_corpus", build, [inputs.location("review_corpus")], reuse)
+    location = outputs.stage("token_corpus", build, [inputs.location("review_corpus")], reuse)
+    return inputs.with_table("token_corpus", location)
 
 
-def stored_tfidf_sets(outputs: Outputs, data: Data, cutoff_year: int, reuse: bool = True) -> DataFrame:
-    """The `tfidf_sets` that the inputs name, or else the ones kept in the output folder.
+def stored_token_corpus(outputs: Outputs, data: Data, reuse: bool = True) -> DataFrame:
+    """The documents of `with_token_corpus`."""
+    return read_table(outputs.spark, with_token_corpus(outputs, data, reuse), "token_corpus")
+
+
+def with_tfidf_sets(outputs: Outputs, data: Data, cutoff_year: int, reuse: bool = True) -> Inputs:
+    """The inputs with `tfidf_sets`: the ones that they name, or else ones kept in the output folder.
 
     The frequencies are those of all reviews, also of the undated and unrated, and are stored alongside.
     """
-    spark, inputs = outputs.spark, Inputs.of(data)
+    inputs = Inputs.of(data)
     if reuse and "tfidf_sets" in inputs.tables:
-        return read_table(spark, data, "tfidf_sets")
+        return inputs
 
-    def build() -> DataFrame:
-        counts = term_counts(content_documents(spark, data, "split", "label", cutoff_year=cutoff_year))
+    def build() -> None:
+        counts = term_counts(content_documents(outputs.spark, inputs, "split", "label", cutoff_year=cutoff_year))
         frequencies = outputs.write("document_frequencies", document_frequencies(counts))
-        return outputs.write("tfidf_sets", weigh_terms(holdout_rows(counts), frequencies), partition_by=["split"])
+        outputs.write("tfidf_sets", weigh_terms(holdout_rows(counts), frequencies), partition_by=["split"])
 
     sources = [inputs.location("reviews"), inputs.location("stop_words")]
-    return outputs.stage("tfidf_sets", build, sources, reuse, cutoff_year=cutoff_year)
+    location = outputs.stage("tfidf_sets", build, sources, reuse, cutoff_year=cutoff_year)
+    return inputs.with_table("tfidf_sets", location)
+
+
+def stored_tfidf_sets(outputs: Outputs, data: Data, cutoff_year: int, reuse: bool = True) -> DataFrame:
+    """The examples of `with_tfidf_sets`."""
+    return read_table(outputs.spark, with_tfidf_sets(outputs, data, cutoff_year, reuse), "tfidf_sets")
 
 
 def model_weights(spark: SparkSession, data: Data, model_name: str) -> DataFrame:

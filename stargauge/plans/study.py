@@ -4,17 +4,15 @@ Each link reads what the one before it stored. When a stopped run is started aga
 are reused, and a link is redone only if it was unfinished or one of its sources has changed.
 """
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.models.forest import predict_forest
-from stargauge.models.neighbours import synonyms
 from stargauge.operators.holdout import validation_rows
 from stargauge.plans.clusters import vocabulary_clustering
-from stargauge.plans.embeddings import train_word_vectors
+from stargauge.plans.embeddings import nearest_words, train_word_vectors
 from stargauge.plans.forests import fit_histogram_forest, histogram_forest_sweep
 from stargauge.plans.linear import (
     embedding_linear_sweep,
@@ -22,48 +20,13 @@ from stargauge.plans.linear import (
     tfidf_l2_linear_sweep,
     tfidf_linear_sweep,
 )
-from stargauge.plans.steps import histogram_examples, stored_forest, stored_tfidf_sets, stored_token_corpus
+from stargauge.plans.steps import histogram_examples, stored_forest, with_tfidf_sets, with_token_corpus
 from stargauge.registry import Job, job
-from stargauge.settings import CUTOFF_YEAR, FOREST_SIZES, NUM_CLUSTERS, NUM_TREES, QUERY_WORD, SEED
+from stargauge.settings import CUTOFF_YEAR, FOREST_SIZES, NUM_CLUSTERS, NUM_TREES, SEED
 from stargauge.sources.inputs import Data, Inputs
 from stargauge.sources.outputs import Outputs
 
 
-class _Chain:
-    """Jobs run one after another, each stored table becoming an input of the later ones."""
-
-    def __init__(self, spark: SparkSession, data: Data, output: str | None):
-        self.spark = spark
-        self.inputs = Inputs.of(data)
-        self.outputs = Outputs(spark, output)
-
-    def adopt(self, table: str) -> None:
-        """From here on, read a table from the output folder."""
-        self.inputs = replace(self.inputs, tables={**self.inputs.tables, table: self.outputs.path(table)})
-
-    def run(self, link: Job, writes: str, reads: list[str], **settings) -> DataFrame:
-        """Run a job unless the table that it writes is finished and current."""
-        table = self.outputs.stage(
-            writes,
-            lambda: link(self.spark, self.inputs, self.outputs.folder, **settings),
-            [self.inputs.location(name) for name in reads],
-            **settings,
-        )
-        if writes in ("word_vectors", "word_clusters", "forest_nodes"):
-            self.adopt(writes)
-        return table
-
-    def learn_words(self, num_clusters: int, seed: int) -> DataFrame:
-        """Tokenise the corpus, learn its words' vectors, cluster them, and return the vectors."""
-        if "token_corpus" not in self.inputs.tables:
-            stored_token_corpus(self.outputs, self.inputs)
-            self.adopt("token_corpus")
-        vectors = self.run(train_word_vectors, "word_vectors", ["token_corpus"], seed=seed)
-        sources = ["token_corpus", "word_vectors"]
-        self.run(vocabulary_clustering, "word_clusters", sources, num_clusters=num_clusters, seed=seed)
-        return vectors
-
-
 @job
 def rating_study_end_to_end(
     spark: SparkSession,
@@ -80,18 +43,15 @@ def rating_study_end_to_end(
     There is a row for each sweep and candidate, a step size or a number of trees. Writes the tables of all
     the links, `synonyms` as a check on the vectors, and `study_results`.
     """
-    chain = _Chain(spark, data, output)
-    chain.outputs.write("synonyms", synonyms(chain.learn_words(num_clusters, seed), QUERY_WORD))
-    if "tfidf_sets" not in chain.inputs.tables:
-        stored_tfidf_sets(chain.outputs, chain.inputs, cutoff_year)
-        chain.adopt("tfidf_sets")
+    outputs = Outputs(spark, output)
+    inputs = with_tfidf_sets(outputs, _with_learned_words(outputs, data, num_clusters, seed), cutoff_year)
+    outputs.write("synonyms", nearest_words(spark, inputs))
 
     def sweep(link: Job, reads: list[str], **settings) -> DataFrame:
-        results = chain.run(link, link.__name__, reads, cutoff_year=cutoff_year, **settings)
+        name = link.__name__
+        results = spark.read.parquet(_run_once(link, outputs, inputs, name, reads, cutoff_year=cutoff_year, **settings))
         candidate, *figures = results.columns
-        return results.select(
-            F.lit(link.__name__).alias("sweep"), F.col(candidate).cast("double").alias("candidate"), *figures
-        )
+        return results.select(F.lit(name).alias("sweep"), F.col(candidate).cast("double").alias("candidate"), *figures)
 
     histogram_sources = ["reviews", "word_clusters"]
     sweeps = [
@@ -101,7 +61,7 @@ def rating_study_end_to_end(
         sweep(histogram_linear_sweep, histogram_sources, num_clusters=num_clusters),
         sweep(histogram_forest_sweep, histogram_sources, num_clusters=num_clusters, sizes=forest_sizes, seed=seed),
     ]
-    return chain.outputs.write("study_results", reduce(DataFrame.union, sweeps))
+    return outputs.write("study_results", reduce(DataFrame.union, sweeps))
 
 
 @job
@@ -120,10 +80,26 @@ def text_to_forest_predictions(
     Writes `word_vectors`, `word_clusters` and `forest_nodes` side by side, and the `predictions` that
     these give once they are read back.
     """
-    chain = _Chain(spark, data, output)
-    chain.learn_words(num_clusters, seed)
-    forest_settings = {"cutoff_year": cutoff_year, "num_clusters": num_clusters, "num_trees": num_trees, "seed": seed}
-    chain.run(fit_histogram_forest, "forest_nodes", ["reviews", "word_clusters"], **forest_settings)
-    validation = validation_rows(histogram_examples(spark, chain.inputs, cutoff_year, num_clusters)).drop("split")
-    predictions = predict_forest(validation, stored_forest(spark, chain.inputs), num_clusters)
-    return chain.outputs.write("predictions", predictions)
+    outputs = Outputs(spark, output)
+    inputs = _with_learned_words(outputs, data, num_clusters, seed)
+    settings = {"cutoff_year": cutoff_year, "num_clusters": num_clusters, "num_trees": num_trees, "seed": seed}
+    forest = _run_once(fit_histogram_forest, outputs, inputs, "forest_nodes", ["reviews", "word_clusters"], **settings)
+    inputs = inputs.with_table("forest_nodes", forest)
+    validation = validation_rows(histogram_examples(spark, inputs, cutoff_year, num_clusters)).drop("split")
+    return outputs.write("predictions", predict_forest(validation, stored_forest(spark, inputs), num_clusters))
+
+
+def _with_learned_words(outputs: Outputs, data: Data, num_clusters: int, seed: int) -> Inputs:
+    """The inputs with `word_vectors` and `word_clusters` that were learned from their corpus."""
+    inputs = with_token_corpus(outputs, data)
+    vectors = _run_once(train_word_vectors, outputs, inputs, "word_vectors", ["token_corpus"], seed=seed)
+    inputs = inputs.with_table("word_vectors", vectors)
+    reads, settings = ["token_corpus", "word_vectors"], {"num_clusters": num_clusters, "seed": seed}
+    clusters = _run_once(vocabulary_clustering, outputs, inputs, "word_clusters", reads, **settings)
+    return inputs.with_table("word_clusters", clusters)
+
+
+def _run_once(link: Job, outputs: Outputs, inputs: Inputs, writes: str, reads: list[str], **settings) -> str:
+    """Run a job unless the table that it `writes` is finished and current, and return that table's location."""
+    sources = [inputs.location(name) for name in reads]
+    return outputs.stage(writes, lambda: link(outputs.spark, inputs, outputs.folder, **settings), sources, **settings)

@@ -1,6 +1,6 @@
 """Conversions between Arrow columns, NumPy arrays and small DataFrames."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,22 @@ def row_chunks(n_rows: int, row_cells: int, chunk_cells: int = CHUNK_CELLS) -> I
         yield slice(start, min(start + step, n_rows))
 
 
+def packed_schema(types: Mapping[str, type]) -> str:
+    """The schema of rows that each hold a few whole arrays. Such rows reach Python as a plain copy of bytes."""
+    return ", ".join(f"{name} binary" for name in types)
+
+
+def pack(types: Mapping[str, type], **arrays: np.ndarray) -> pa.RecordBatch:
+    """One row of `packed_schema`."""
+    return pa.record_batch({name: [arrays[name].astype(dtype, copy=False).tobytes()] for name, dtype in types.items()})
+
+
+def unpack(batch: pa.RecordBatch, types: Mapping[str, type]) -> Iterator[dict[str, np.ndarray]]:
+    """The arrays of each packed row."""
+    for row in range(batch.num_rows):
+        yield {name: np.frombuffer(batch[name][row].as_py(), dtype) for name, dtype in types.items()}
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few result rows. Reading it starts no Python worker."""
     schema = StructType.fromDDL(ddl)

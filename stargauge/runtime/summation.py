@@ -32,7 +32,7 @@ def sum_arrays(table: DataFrame, accumulate: Accumulate, size: int, groups: int
     sums = partial_sums(table, accumulate, size)
     if TASKS_PER_SLOT * task_slots(spark) * groups * size * ENTRY_BYTES > broadcast_limit(spark):
         sums = merge_sums(sums)
-    return decode_sums((row.asDict() for row in sums.collect()), size)
+    return decode_sums(sums.toArrow().to_pylist(), size)
 
 
 def partial_sums(table: DataFrame, accumulate: Accumulate, size: int) -> DataFrame:

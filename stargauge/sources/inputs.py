@@ -1,7 +1,7 @@
 """Where a job's inputs lie, and how they are read."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,10 @@ class Inputs:
         """Accept a plain folder wherever inputs are expected."""
         return data if isinstance(data, Inputs) else cls(str(data))
 
+    def with_table(self, name: str, location: str) -> "Inputs":
+        """These inputs with one table placed elsewhere."""
+        return replace(self, tables={**self.tables, name: location})
+
     def location(self, name: str) -> str:
         """The path of an input."""
         if placed := self.json_lines.get(name) or self.tables.get(name):

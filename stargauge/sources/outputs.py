@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stargauge.runtime.scratch import scratch_folder
 from stargauge.sources import files
@@ -31,33 +30,25 @@ class Outputs:
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table in place of its earlier version and return it as read back."""
         replace_table(table, self.path(name), partition_by)
-        return self._read(name, table.schema)
+        return self.spark.read.schema(table.schema).parquet(self.path(name)).select(*table.columns)
 
-    def stage(
-        self, name: str, build: Callable[[], DataFrame], sources: Sequence[str], reuse: bool = True, **settings
-    ) -> DataFrame:
-        """Return the table that `build` writes under `name`, reusing a finished earlier one.
+    def stage(self, name: str, build: Callable, sources: Sequence[str], reuse: bool = True, **settings) -> str:
+        """Have `build` write the output `name`, unless a finished one can be reused, and return its location.
 
-        A table is reused if it was completed from the same `sources` files with the same `settings`.
+        An output is reused if it was completed from the same `sources` files with the same `settings`.
         Redoing a stage changes its files, so every stage that lists it as a source is redone too.
         """
+        location = self.path(name)
         if self.is_scratch:
-            return build()
-        marker = f"{self.path(name)}/{STAGE_MARKER}"
-        origin = json.dumps([fingerprint(self.spark, sources), settings], sort_keys=True)
-        try:
-            finished = json.loads(files.read_bytes(self.spark, marker))
-        except json.JSONDecodeError:
-            finished = {}
-        if reuse and finished.get("origin") == origin:
-            return self._read(name, StructType.fromJson(finished["schema"]))
-        table = build()
-        finished = {"origin": origin, "schema": table.schema.jsonValue()}
-        files.write_bytes(self.spark, marker, json.dumps(finished).encode())
-        return table
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+            build()
+            return location
+        # The marker lies inside the output, so it goes as soon as anything begins to replace that.
+        marker = f"{location}/{STAGE_MARKER}"
+        origin = json.dumps({"sources": fingerprint(self.spark, sources), **settings}, sort_keys=True).encode()
+        if not reuse or files.read_bytes(self.spark, marker) != origin:
+            build()
+            files.write_bytes(self.spark, marker, origin)
+        return location
 
 
 def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

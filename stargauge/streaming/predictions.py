@@ -1,7 +1,5 @@
 """Predictions for arriving reviews, and the figures that monitor them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +68,7 @@ def stream_daily_rmse(
     is judged by the event's own times rather than a watermark, so the order of arrival has no effect.
     """
     outputs = stream_folder(spark, output, "stream_daily_rmse")
-    table = RunningTable(spark, outputs.path("daily_errors"), DAILY_ERRORS_SCHEMA, partial(_add_totals, "posted_day"))
+    table = RunningTable(spark, outputs.path("daily_errors"), DAILY_ERRORS_SCHEMA, _add_totals)
     word_scores = histogram_scores(spark, data)
     is_timely = F.col("received_at") <= F.col("posted_at") + F.make_dt_interval(hours=F.lit(max_delay_hours))
 
@@ -102,7 +100,7 @@ def stream_product_ratings(
     """
     outputs = stream_folder(spark, output, "stream_product_ratings")
     latest = RunningTable(spark, outputs.path("latest_reviews"), LATEST_REVIEWS_SCHEMA, replace_versions)
-    totals = RunningTable(spark, outputs.path("product_totals"), PRODUCT_TOTALS_SCHEMA, partial(_add_totals, "product_id"))
+    totals = RunningTable(spark, outputs.path("product_totals"), PRODUCT_TOTALS_SCHEMA, _add_totals)
     word_scores = embedding_scores(spark, data)
 
     def update(events: DataFrame, batch: int) -> None:
@@ -141,6 +139,6 @@ def _product_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def _add_totals(key: str, totals: DataFrame, changes: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in totals.columns if name != key)
-    return totals.unionByName(changes).groupBy(key).agg(*sums)
+def _add_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    key, *amounts = totals.columns
+    return totals.unionByName(changes).groupBy(key).agg(*(F.sum(name).alias(name) for name in amounts))

@@ -149,7 +149,8 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
 def lloyd(points: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
     for _ in range(iterations):
         chosen, _ = nearest(points, centres)
-        centres = np.array([points[chosen == at].mean(axis=0) if at in chosen else old for at, old in enumerate(centres)])
+        moved = [points[chosen == at].mean(axis=0) if at in chosen else old for at, old in enumerate(centres)]
+        centres = np.array(moved)
     return centres
 
 

@@ -47,8 +47,8 @@ def test_frequent_words(spark, data, min_share):
 
 
 def test_error_quantiles(spark, data):
-    errors = defaultdict(list)
-    for row in scoring.score_embedding_linear(spark, data).join(ratings.temporal_split(spark, data), "review_id").collect():
+    errors, predictions = defaultdict(list), scoring.score_embedding_linear(spark, data)
+    for row in predictions.join(ratings.temporal_split(spark, data), "review_id").collect():
         if row.split != "neither":
             errors[row.split].append(abs(row.prediction - row.label))
     rows = diagnostics.approx_error_quantiles(spark, data).collect()

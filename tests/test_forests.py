@@ -77,7 +77,8 @@ def test_the_exported_forest_is_sound_and_scores_as_fitted(spark, larger_data, m
 
     assert error(train) == pytest.approx(mllib_on_histograms[1], rel=0.02)
     reloaded = Inputs(larger_data, {"forest_nodes": f"{tmp_path}/forest_nodes"})
-    assert max(diagnostics.forest_rmse_by_tree_count(spark, reloaded).collect()).rmse == pytest.approx(error(validation))
+    all_trees = max(diagnostics.forest_rmse_by_tree_count(spark, reloaded).collect())
+    assert all_trees.rmse == pytest.approx(error(validation))
     [fitted] = forests.histogram_forest_sweep(spark, larger_data, sizes=(100,)).collect()
     assert fitted.rmse == pytest.approx(error(validation))
 
@@ -87,7 +88,7 @@ def test_trees_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
     x = generator.integers(0, 4, (200, 9)) * (generator.random((200, 9)) < 0.5)
     rows = labelled(spark, map(Vectors.dense, x), x[:, 0] + generator.integers(0, 2, 200))
     whole = fit_forest(rows.coalesce(1), 9, num_trees=12).collect()
-    monkeypatch.setattr(forest_training, "SUMS_PER_TASK", 1000)
+    monkeypatch.setattr(forest_training, "MIN_ROWS_PER_TASK", 100)
     assert fit_forest(rows.repartition(7), 9, num_trees=12).collect() == whole
 
 
