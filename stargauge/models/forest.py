@@ -2,6 +2,7 @@
 
 A split sends a row whose value at `feature_index` is at most `threshold` to `left_id` and any other to
 `right_id`. A leaf has only a `leaf_value`. Roots have depth 0, and node ids are unique across trees.
+If a damaged tree leads a row to no leaf value, that tree has no say in the row's prediction.
 """
 
 from collections.abc import Iterator
@@ -38,8 +39,9 @@ def predict_forest(table: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for chunk, values in _leaf_values(FeatureRows.of(batch), shared.value, width):
                 # Summation error must not carry a mean outside the range of its terms.
-                means = np.clip(values.mean(axis=1), values.min(axis=1), values.max(axis=1))
-                yield batch[chunk].drop_columns("features").append_column("prediction", pa.array(means))
+                means = np.clip(_running_means(values)[:, -1], np.fmin.reduce(values, 1), np.fmax.reduce(values, 1))
+                predictions = pa.array(means, mask=np.isnan(means))
+                yield batch[chunk].drop_columns("features").append_column("prediction", predictions)
 
     rows = with_plain_features(table, *carried.columns)
     return rows.mapInArrow(predict, f"{carried.schema.toDDL()}, prediction double")
@@ -51,17 +53,22 @@ def rmse_by_tree_count(validation: DataFrame, nodes: DataFrame, width: int) -> D
     if not fits_broadcast(nodes):
         return _rmse_by_joins(validation.select("review_id", "label", "features"), nodes)
     forest = _as_arrays(nodes)
-    tree_counts = np.arange(1, len(forest["roots"]) + 1)
     with broadcasted(spark, forest) as shared:
 
         def accumulate(batch: pa.RecordBatch, totals: Totals) -> None:
             labels = batch["label"].to_numpy()
             for chunk, values in _leaf_values(FeatureRows.of(batch), shared.value, width):
-                errors = np.cumsum(values, axis=1) / tree_counts - labels[chunk, None]
-                totals[0] += np.append(len(errors), np.square(errors).sum(axis=0))
-
-        count, *squares = sum_arrays(with_plain_features(validation, "label"), accumulate, len(tree_counts) + 1)[0]
-    rows = [(n, int(count), np.sqrt(square / count) if count else None) for n, square in zip(tree_counts, squares)]
+                errors = _running_means(values) - labels[chunk, None]
+                n_rows, n_predicted, squares = np.split(totals[0], 3)
+                n_rows += len(errors)
+                n_predicted += np.isfinite(errors).sum(axis=0)
+                squares += np.nansum(errors**2, axis=0)
+
+        sums = sum_arrays(with_plain_features(validation, "label"), accumulate, 3 * len(forest["roots"]))[0]
+    rows = [
+        (num_trees, int(n_rows), np.sqrt(squares / n_predicted) if n_predicted else None)
+        for num_trees, (n_rows, n_predicted, squares) in enumerate(zip(*np.split(sums, 3)), 1)
+    ]
     return small_table(spark, rows, ERRORS_SCHEMA)
 
 
@@ -75,25 +82,26 @@ def feature_importances(nodes: DataFrame) -> DataFrame:
 
 
 def _as_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
-    """The nodes in tree order, with positions in place of ids. Both children of a leaf are itself."""
+    """The nodes in tree order, with positions in place of ids. A walk stays put where there is no child."""
     table = nodes.toArrow().sort_by("tree_id")
-    ids = table["node_id"].combine_chunks()
-    children = [pc.index_in(pc.coalesce(table[side], ids), ids).to_numpy() for side in ("left_id", "right_id")]
+    ids, own = table["node_id"].combine_chunks(), pa.array(np.arange(table.num_rows))
+    children = [pc.coalesce(pc.index_in(table[side], ids), own).to_numpy() for side in ("left_id", "right_id")]
     return {
         "roots": np.flatnonzero(table["node_depth"].to_numpy() == 0),
         "depth": table["node_depth"].to_numpy().max(initial=0),
-        "features": pc.fill_null(table["feature_index"], 0).to_numpy(),
-        "thresholds": pc.fill_null(table["threshold"], 0.0).to_numpy(),
-        "children": np.column_stack(children).astype(np.intp).ravel(),
+        "features": pc.fill_null(table["feature_index"], -1).to_numpy(),
+        "thresholds": pc.fill_null(table["threshold"], -np.inf).to_numpy(),
+        "children": np.column_stack(children).ravel(),
         "values": pc.fill_null(table["leaf_value"], np.nan).to_numpy(),
     }
 
 
 def _leaf_values(rows: FeatureRows, forest: dict[str, np.ndarray], width: int) -> Iterator[tuple[slice, np.ndarray]]:
-    """For each chunk of rows, the leaf value that each row reaches in each tree."""
+    """For each chunk of rows, the leaf value that each row reaches in each tree, or NaN."""
     if not len(forest["roots"]):
         return
-    width = max(width, forest["features"].max() + 1)
+    # The last column stays 0, for the nodes without a feature.
+    width = max(width, forest["features"].max() + 1) + 1
     for chunk in row_chunks(len(rows), width + len(forest["roots"])):
         matrix = rows.dense(chunk, width)
         reached = np.tile(forest["roots"], (len(matrix), 1))
@@ -103,6 +111,12 @@ def _leaf_values(rows: FeatureRows, forest: dict[str, np.ndarray], width: int) -
         yield chunk, forest["values"][reached]
 
 
+@np.errstate(invalid="ignore")
+def _running_means(values: np.ndarray) -> np.ndarray:
+    """Each row's mean leaf value over the first 1, 2, ... trees; NaN as long as it has reached none."""
+    return np.nancumsum(values, axis=1) / np.cumsum(~np.isnan(values), axis=1)
+
+
 def _numbered_roots(nodes: DataFrame) -> DataFrame:
     roots = number_rows(nodes.where(F.col("node_depth") == 0).select("tree_id", "node_id"), ["tree_id"], "number")
     return roots.select((F.col("number") + 1).cast("int").alias("num_trees"), "node_id")

@@ -27,9 +27,9 @@ GROUP BY model_name
 ERROR_BY_TREE_COUNT_SQL = f"""
 WITH RECURSIVE {REVIEWS}, {WORDS}, {LEAVES},
 errors AS (
-    SELECT tree_id, avg(leaf_value) OVER (PARTITION BY id ORDER BY tree_id) - label AS error
+    SELECT id, tree_id, avg(leaf_value) OVER (PARTITION BY id ORDER BY tree_id) - label AS error
     FROM leaves JOIN documents USING (id) WHERE split = 'validation')
-SELECT (row_number() OVER (ORDER BY tree_id))::INTEGER AS num_trees, count(error) AS n_validation,
+SELECT (row_number() OVER (ORDER BY tree_id))::INTEGER AS num_trees, count(id) AS n_validation,
        sqrt(avg(error ** 2)) AS rmse
 FROM (SELECT DISTINCT tree_id FROM forest_nodes) LEFT JOIN errors USING (tree_id) GROUP BY tree_id
 """

@@ -128,4 +128,5 @@ walks AS (
     SELECT id, CASE WHEN coalesce(share, 0) <= threshold THEN left_id ELSE right_id END
     FROM walks JOIN forest_nodes USING (node_id) LEFT JOIN shares USING (id, cluster_index)
     WHERE leaf_value IS NULL),
-leaves AS (SELECT id, tree_id, leaf_value FROM walks JOIN forest_nodes USING (node_id) WHERE leaf_value IS NOT NULL)"""
+leaves AS (
+    SELECT id, tree_id, max(leaf_value) AS leaf_value FROM walks JOIN forest_nodes USING (node_id) GROUP BY ALL)"""

@@ -129,6 +129,14 @@ def awkward_tables() -> dict[str, list[tuple]]:
         (2, -1, 0, 10, 1 / 3, 3, 4, None),
         (3, -1, 1, None, None, None, None, 3.0),
         (4, -1, 1, None, None, None, None, 4.9),
+        # A damaged tree: it lacks a cluster, a threshold, two children and a leaf value.
+        (70, -5, 0, None, 0.0, 71, None, None),
+        (71, -5, 1, 0, None, 72, 73, None),
+        (72, -5, 2, None, None, None, None, 1.0),
+        (73, -5, 2, 0, 0.3, 74, None, None),
+        (74, -5, 3, 7, 0.0, 75, 76, None),
+        (75, -5, 4, None, None, None, None, None),
+        (76, -5, 4, None, None, None, None, 2.0),
     ]
     return {
         "reviews": [(3 * number - 5, *row) for number, row in enumerate(reviews)],
