@@ -111,10 +111,10 @@ def _leaf_values(rows: FeatureRows, forest: dict[str, np.ndarray], width: int) -
         yield chunk, forest["values"][reached]
 
 
-@np.errstate(invalid="ignore")
 def _running_means(values: np.ndarray) -> np.ndarray:
     """Each row's mean leaf value over the first 1, 2, ... trees; NaN as long as it has reached none."""
-    return np.nancumsum(values, axis=1) / np.cumsum(~np.isnan(values), axis=1)
+    with np.errstate(invalid="ignore"):
+        return np.nancumsum(values, axis=1) / np.cumsum(~np.isnan(values), axis=1)
 
 
 def _numbered_roots(nodes: DataFrame) -> DataFrame:
