@@ -36,8 +36,8 @@ def squared_distance(left: Column | str, right: Column | str) -> Column:
 
 def mean_array(column_name: str, size: int) -> Column:
     """Aggregate: the element-wise mean of arrays of length `size`, combined before the shuffle."""
-    means = ", ".join(f"avg(`{column_name}`[{position}])" for position in range(size))
-    return F.expr(f"array({means})").cast("array<double>")
+    means = ", ".join(f"try_divide(sum(`{column_name}`[{position}]), count(*))" for position in range(size))
+    return F.expr(f"array({means})")
 
 
 def vector_indices(vector: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Cutting features into bins, and packing training rows by bin, as tree training wants them."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,7 +16,7 @@ from stargauge.runtime.arrays import pack, packed_schema, to_matrix, unpack
 
 ALL_ROWS = 0
 
-BLOCK_ROWS = 1 << 14
+BLOCK_ROWS = 10_000
 BLOCK_TYPES = {"labels": np.float32, "row_seeds": np.uint64, "rows": np.uint16, "offsets": np.int64}
 
 
@@ -107,7 +108,7 @@ def fit_bins(rows: DataFrame, n_rows: int, max_bins: int) -> Bins:
     return Bins(np.array(features, np.int32), np.array(edges))
 
 
-def binned_blocks(rows: DataFrame, bins: Bins) -> DataFrame:
+def binned_blocks(rows: DataFrame, n_rows: int, bins: Bins) -> DataFrame:
     """Pack rows of (row_seed, label, plain features) into blocks, one per row of the result."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,8 @@ def binned_blocks(rows: DataFrame, bins: Bins) -> DataFrame:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 yield _to_block(batch.slice(start, BLOCK_ROWS), bins)
 
-    return rows.mapInArrow(to_blocks, packed_schema(BLOCK_TYPES))
+    # Training makes a call per block and bin, so partitions too small to fill a block are merged.
+    return rows.coalesce(math.ceil(n_rows / BLOCK_ROWS)).mapInArrow(to_blocks, packed_schema(BLOCK_TYPES))
 
 
 def _to_block(batch: pa.RecordBatch, bins: Bins) -> pa.RecordBatch:

@@ -98,7 +98,7 @@ def fit_forest(
 
         # Centred and scaled by a power of two, ratings add up exactly in single precision.
         scale = 2.0 ** math.frexp(high - low)[1]
-        blocks = binned_blocks(rows.withColumn("label", (F.col("label") - median) / scale), bins)
+        blocks = binned_blocks(rows.withColumn("label", (F.col("label") - median) / scale), n_rows, bins)
         with cached(_deal_out(blocks, n_rows, num_trees, 2**max_depth * len(bins.listed))) as work:
             for depth in range(max_depth):
                 trees.add_level(_find_splits(work, _Level(depth, trees.split_bins, bins, width, seed)))
@@ -107,7 +107,10 @@ def fit_forest(
 
 
 def _deal_out(blocks: DataFrame, n_rows: int, num_trees: int, cells_per_tree: int) -> DataFrame:
-    """Give each task a share of the blocks and one group of `trees` to count them for."""
+    """Give each task a share of the blocks and one group of `trees` to count them for.
+
+    Shares consist of whole partitions, so a row stays in its share if a lost partition is packed anew.
+    """
     slots = task_slots(blocks.sparkSession)
     least_groups = max(1, math.ceil(num_trees * cells_per_tree / CELLS_PER_TASK))
     n_shares = max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), slots // least_groups))

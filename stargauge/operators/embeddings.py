@@ -1,17 +1,14 @@
 """Mean word vectors: a document as the average of its words' vectors."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField
 
 from stargauge.functions.vectors import mean_array
-from stargauge.operators.lookup import join_words
+from stargauge.operators.lookup import join_words, summarise_known_words
 from stargauge.operators.tokens import carried_columns, explode_tokens
 from stargauge.runtime.arrays import to_lists, to_matrix
 from stargauge.runtime.sizing import fits_broadcast
@@ -31,7 +28,10 @@ def mean_embeddings(documents: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """
     word_vectors = word_vectors.select("word", "vector")
     if fits_broadcast(word_vectors):
-        return _average_in_place(documents, word_vectors.toArrow())
+        table = word_vectors.toArrow()
+        dimensions = np.ascontiguousarray(to_matrix(table["vector"]).T)
+        mean = StructField("embedding", ArrayType(DoubleType()))
+        return summarise_known_words(documents, table["word"], dimensions, _average, mean)
     known = join_words(explode_tokens(documents), word_vectors)
     return known.groupBy(*carried_columns(documents)).agg(
         F.count("*").cast("int").alias("n_known"), mean_array("vector", vector_size(word_vectors)).alias("embedding")
@@ -44,24 +44,8 @@ def embedding_features(documents: DataFrame, word_vectors: DataFrame) -> DataFra
     return means.withColumn("features", array_to_vector("embedding")).drop("embedding")
 
 
-def _average_in_place(documents: DataFrame, embedding: pa.Table) -> DataFrame:
-    """Average against a broadcast matrix: no shuffle, and no vector is copied out for each token."""
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (embedding["word"].combine_chunks(), np.ascontiguousarray(to_matrix(embedding["vector"]).T))
-    )
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, dimensions = shared.value
-        for batch in batches:
-            found = pc.index_in(batch["tokens"].flatten(), value_set=words)
-            word_rows = found.drop_null().to_numpy().astype(np.intp)
-            if not len(word_rows):
-                continue
-            owners = pc.list_parent_indices(batch["tokens"]).filter(found.is_valid()).to_numpy()
-            rows, starts, n_known = np.unique(owners, return_index=True, return_counts=True)
-            sums = np.column_stack([np.add.reduceat(dimension[word_rows], starts) for dimension in dimensions])
-            kept = batch.drop_columns("tokens").take(rows).append_column("n_known", pa.array(n_known, pa.int32()))
-            yield kept.append_column("embedding", to_lists(sums / n_known[:, None]))
-
-    schema = StructType([documents.schema[name] for name in carried_columns(documents)])
-    return documents.mapInArrow(average, schema.add("n_known", IntegerType()).add("embedding", ArrayType(DoubleType())))
+def _average(dimensions: np.ndarray, found: np.ndarray, n_known: np.ndarray) -> pa.Array:
+    # Going a dimension at a time needs no copy of a vector for every token, however long a text is.
+    starts = np.cumsum(n_known) - n_known
+    sums = np.column_stack([np.add.reduceat(dimension[found], starts) for dimension in dimensions])
+    return to_lists(sums / n_known[:, None])

@@ -1,44 +1,64 @@
 """Word-cluster histograms: a document as the share of its words in each cluster."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from stargauge.functions.vectors import vector_indices, vector_values
 from stargauge.operators.features import normalized
-from stargauge.operators.lookup import join_words
+from stargauge.operators.lookup import join_words, summarise_known_words
 from stargauge.operators.tokens import carried_columns, explode_tokens
+from stargauge.runtime.arrays import to_sparse_vectors
+from stargauge.runtime.sizing import fits_broadcast
 from stargauge.settings import NUM_CLUSTERS
 
 
-def cluster_counts(documents: DataFrame, word_clusters: DataFrame, width: int = NUM_CLUSTERS) -> DataFrame:
-    """Replace the tokens by `n_known` and `features`, a sparse vector of token counts per cluster.
+def cluster_shares(documents: DataFrame, word_clusters: DataFrame, width: int = NUM_CLUSTERS) -> DataFrame:
+    """Replace the tokens by `n_known` and `features`, a sparse vector of their shares per cluster.
 
     Tokens without a cluster count nowhere, and documents with no other tokens drop out.
     """
-    hits = join_words(explode_tokens(documents), word_clusters.select("word", _checked_index(width)))
+    word_clusters = word_clusters.select("word", _checked_index(width))
+    if fits_broadcast(word_clusters):
+        table = word_clusters.toArrow()
+        clusters, features = table["cluster_index"].to_numpy(), StructField("features", VectorUDT())
+        return summarise_known_words(documents, table["word"], clusters, partial(_shares, width), features)
+    hits = join_words(explode_tokens(documents), word_clusters)
     listed = hits.groupBy(*carried_columns(documents)).agg(
         F.count("*").cast("int").alias("n_known"),
         F.collect_list("cluster_index").cast("array<string>").alias("clusters"),
     )
     counter = CountVectorizerModel.from_vocabulary([str(index) for index in range(width)], "clusters", "features")
-    return counter.transform(listed).drop("clusters")
+    return normalized(counter.transform(listed).drop("clusters"), p=1.0)
 
 
-def cluster_shares(documents: DataFrame, word_clusters: DataFrame, width: int = NUM_CLUSTERS) -> DataFrame:
-    """Like `cluster_counts`, with each count divided by `n_known`."""
-    return normalized(cluster_counts(documents, word_clusters, width), p=1.0)
+def token_count(share: Column) -> Column:
+    """The number of tokens behind one of a row's shares."""
+    return F.rint(share * F.col("n_known")).cast("int")
 
 
 def histogram_text() -> Column:
     """The counts behind a row of `cluster_shares`, in cluster order, as text like '7:2 1999:1'."""
 
     def entry(index: Column, share: Column) -> Column:
-        return F.concat(index.cast("string"), F.lit(":"), F.rint(share * F.col("n_known")).cast("int").cast("string"))
+        return F.concat(index.cast("string"), F.lit(":"), token_count(share).cast("string"))
 
     return F.array_join(F.zip_with(vector_indices("features"), vector_values("features"), entry), " ")
 
 
+def _shares(width: int, clusters: np.ndarray, found: np.ndarray, n_known: np.ndarray) -> pa.Array:
+    row_starts = np.arange(len(n_known) + 1) * width
+    cells, counts = np.unique(np.repeat(row_starts[:-1], n_known) + clusters[found], return_counts=True)
+    rows, indices = np.divmod(cells, width)
+    return to_sparse_vectors(width, np.searchsorted(cells, row_starts), indices, counts / n_known[rows])
+
+
 def _checked_index(width: int) -> Column:
     index = F.col("cluster_index")
     complaint = F.format_string(f"Cluster %d does not fit a histogram of width {width}.", index)

@@ -1,7 +1,13 @@
-"""Joining word occurrences, which are extremely skewed, to a table with one row per word."""
+"""Looking up word occurrences, which are extremely skewed, in a table with one row per word."""
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stargauge.runtime.scratch import checkpointed
 from stargauge.runtime.sizing import fits_broadcast
@@ -21,6 +27,36 @@ def join_words(occurrences: DataFrame, table: DataFrame, how: str = "inner") ->
     return _join_hot_words_apart(occurrences, table, how)
 
 
+def summarise_known_words(
+    documents: DataFrame,
+    words: pa.ChunkedArray,
+    values: np.ndarray,
+    summarise: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array],
+    summary: StructField,
+) -> DataFrame:
+    """Replace the tokens by `n_known` and a `summary` of those among `words`, which must fit a broadcast.
+
+    This spares a join's row per token and the shuffle that regroups them. For each batch,
+    `summarise(values, found, n_known)` gets the known tokens' positions in `words`, document after
+    document, and how many each document has. Documents without any drop out.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((words.combine_chunks(), values))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words, word_values = shared.value
+        for batch in batches:
+            found = pc.index_in(batch["tokens"].flatten(), value_set=known_words)
+            owners = pc.list_parent_indices(batch["tokens"]).filter(found.is_valid())
+            n_known = np.bincount(owners.to_numpy(), minlength=batch.num_rows)
+            if len(rows := np.flatnonzero(n_known)):
+                summaries = summarise(word_values, found.drop_null().to_numpy().astype(np.intp), n_known[rows])
+                kept = batch.append_column("n_known", pa.array(n_known, pa.int32()))
+                yield kept.drop_columns("tokens").take(rows).append_column(summary.name, summaries)
+
+    schema = StructType([*documents.drop("tokens").schema, StructField("n_known", IntegerType()), summary])
+    return documents.mapInArrow(look_up, schema)
+
+
 def _join_hot_words_apart(occurrences: DataFrame, table: DataFrame, how: str) -> DataFrame:
     counts = checkpointed(occurrences.groupBy("word").count())
     total = counts.agg(F.sum("count")).scalar()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.errors import error, mse, rmse
+from stargauge.functions.labels import VALIDATION
 from stargauge.functions.vectors import tie_key
 from stargauge.models.forest import rmse_by_tree_count
 from stargauge.models.linear import predict_from_words
@@ -55,7 +56,7 @@ def forest_rmse_by_tree_count(
     spark: SparkSession, data: Data, *, cutoff_year: int = CUTOFF_YEAR, num_clusters: int = NUM_CLUSTERS
 ) -> DataFrame:
     """Show the stored forest's validation error as its trees are added, to see how many it needs."""
-    validation = validation_rows(histogram_examples(spark, data, cutoff_year, num_clusters))
+    validation = histogram_examples(spark, data, cutoff_year, num_clusters, split=VALIDATION)
     return rmse_by_tree_count(validation, stored_forest(spark, data), num_clusters)
 
 

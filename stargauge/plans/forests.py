@@ -1,19 +1,22 @@
 """Jobs that fit random regression forests of the rating."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.functions.labels import TRAIN
 from stargauge.models.forest import feature_importances
 from stargauge.models.forest_training import fit_forest
 from stargauge.models.kmeans import best_clustering, fit_kmeans
 from stargauge.models.sweeps import sweep_forest_sizes
 from stargauge.operators.embeddings import embedding_features, vector_size
 from stargauge.operators.histograms import cluster_shares
-from stargauge.operators.holdout import train_rows
 from stargauge.plans.clusters import cluster_table, stored_vocabulary_vectors
 from stargauge.plans.steps import histogram_examples, holdout_documents
 from stargauge.registry import job
 from stargauge.runtime.arrays import small_table
+from stargauge.runtime.concurrency import side_by_side
 from stargauge.runtime.scratch import cached
 from stargauge.runtime.sizing import spread
 from stargauge.settings import CUTOFF_YEAR, FOREST_SIZES, NUM_CLUSTERS, NUM_TREES, SEED
@@ -110,11 +113,11 @@ def cluster_count_sweep(
         return num_clusters, n_words, forest.n_train, forest.n_validation, best.cost, forest.rmse
 
     schema = "num_clusters int, n_words bigint, n_train bigint, n_validation bigint, cost double, rmse double"
-    return small_table(spark, map(measure, cluster_counts), schema)
+    return small_table(spark, side_by_side(spark, *(partial(measure, count) for count in cluster_counts)), schema)
 
 
 def _histogram_forest(
     spark: SparkSession, data: Data, num_trees: int, cutoff_year: int, num_clusters: int, seed: int
 ) -> DataFrame:
-    train = train_rows(histogram_examples(spark, data, cutoff_year, num_clusters))
+    train = histogram_examples(spark, data, cutoff_year, num_clusters, split=TRAIN)
     return fit_forest(train, num_clusters, num_trees, seed=seed)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.functions.labels import TRAIN
 from stargauge.operators.features import feature_entries
-from stargauge.operators.histograms import cluster_counts, histogram_text
-from stargauge.operators.holdout import train_rows
+from stargauge.operators.histograms import cluster_shares, histogram_text, token_count
 from stargauge.operators.screening import label_correlations, split_means
 from stargauge.plans.steps import histogram_examples, review_documents
 from stargauge.registry import job
@@ -17,13 +17,9 @@ from stargauge.sources.outputs import Outputs
 @job
 def review_cluster_histograms(spark: SparkSession, data: Data, *, num_clusters: int = NUM_CLUSTERS) -> DataFrame:
     """Count each review's words per cluster, and give each count as a share of its clustered words."""
-    counts = cluster_counts(review_documents(spark, data), read_table(spark, data, "word_clusters"), num_clusters)
-    return feature_entries(counts, "cluster_index", "count").select(
-        "review_id",
-        "cluster_index",
-        F.col("count").cast("int").alias("token_count"),
-        (F.col("count") / F.col("n_known")).alias("share"),
-    )
+    shares = cluster_shares(review_documents(spark, data), read_table(spark, data, "word_clusters"), num_clusters)
+    entries = feature_entries(shares, "cluster_index", "share")
+    return entries.select("review_id", "cluster_index", token_count(F.col("share")).alias("token_count"), "share")
 
 
 @job
@@ -49,7 +45,7 @@ def cluster_rating_correlation(
     spark: SparkSession, data: Data, *, cutoff_year: int = CUTOFF_YEAR, num_clusters: int = NUM_CLUSTERS
 ) -> DataFrame:
     """Correlate each cluster's share with the rating over the training reviews."""
-    train = train_rows(histogram_examples(spark, data, cutoff_year, num_clusters))
+    train = histogram_examples(spark, data, cutoff_year, num_clusters, split=TRAIN)
     return label_correlations(train).toDF("cluster_index", "n_reviews", "mean_share", "correlation")
 
 

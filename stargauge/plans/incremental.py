@@ -4,6 +4,7 @@ The first run on an output folder builds the table from `reviews`. Every run the
 which may repeat earlier events or bring them in any order. A stopped run can simply be started again.
 """
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from stargauge.operators.versions import (
 )
 from stargauge.plans.steps import content_documents
 from stargauge.registry import job
+from stargauge.runtime.arrays import as_struct
 from stargauge.runtime.scratch import cached
 from stargauge.settings import NUM_CLUSTERS
 from stargauge.sources.batch_tables import RunningTable
@@ -37,7 +39,6 @@ from stargauge.sources.inputs import Data, read_table, read_texts
 from stargauge.sources.outputs import Outputs
 from stargauge.sources.schemas import SCHEMAS
 
-HISTOGRAMS_SCHEMA = f"{VERSION_SCHEMA}, label double, n_known int, histogram string"
 EDITS_SCHEMA = f"{VERSION_SCHEMA}, buckets array<int>"
 
 
@@ -50,12 +51,13 @@ def upsert_review_histograms(
     An edit without a clustered word removes its review. It stays behind as an empty row, so that an
     older version arriving later cannot bring the review back.
     """
-    table = RunningTable(spark, Outputs(spark, output).path("review_histograms"), HISTOGRAMS_SCHEMA, replace_versions)
+    schema = as_struct(f"{VERSION_SCHEMA}, label double, n_known int").add("features", VectorUDT())
+    table = RunningTable(spark, Outputs(spark, output).path("review_histograms"), schema, replace_versions)
     word_clusters = read_table(spark, data, "word_clusters")
 
     def histograms(versions: DataFrame) -> DataFrame:
         documents = tokenized(versions.withColumn("label", finite_rating(F.col("overall"))), "review_id", "label")
-        return cluster_shares(documents, word_clusters, num_clusters).withColumn("histogram", histogram_text())
+        return cluster_shares(documents, word_clusters, num_clusters)
 
     if table.next_batch() == 0:
         table.commit(0, as_originals(histograms(read_texts(spark, data, "reviews"))))
@@ -63,7 +65,8 @@ def upsert_review_histograms(
         table.commit(table.next_batch(), edits.select(*VERSION_COLUMNS).join(histograms(edits), "review_id", "left"))
 
     origin = F.when(F.col("event_id").isNull(), "reviews").otherwise("feed").alias("origin")
-    return table.read().where(F.col("n_known").isNotNull()).select("review_id", origin, "label", "n_known", "histogram")
+    current = table.read().where(F.col("n_known").isNotNull())
+    return current.select("review_id", origin, "label", "n_known", histogram_text().alias("histogram"))
 
 
 @job

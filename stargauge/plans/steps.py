@@ -34,9 +34,13 @@ def corpus_documents(spark: SparkSession, data: Data) -> DataFrame:
     return tokenized(read_texts(spark, data, "review_corpus"), "corpus_id")
 
 
-def histogram_examples(spark: SparkSession, data: Data, cutoff_year: int, width: int, *columns: str) -> DataFrame:
-    """The cluster shares of the training and validation reviews that have a clustered word."""
+def histogram_examples(
+    spark: SparkSession, data: Data, cutoff_year: int, width: int, *columns: str, split: str | None = None
+) -> DataFrame:
+    """The cluster shares of the reviews that have a clustered word, in both splits or in one."""
     documents = holdout_documents(spark, data, cutoff_year, *columns)
+    if split is not None:
+        documents = documents.where(F.col("split") == split)
     return cluster_shares(documents, read_table(spark, data, "word_clusters"), width)
 
 
@@ -79,7 +83,7 @@ def with_tfidf_sets(outputs: Outputs, data: Data, cutoff_year: int, reuse: bool
         frequencies = outputs.write("document_frequencies", document_frequencies(counts))
         outputs.write("tfidf_sets", weigh_terms(holdout_rows(counts), frequencies), partition_by=["split"])
 
-    sources = [inputs.location("reviews"), inputs.location("stop_words")]
+    sources = [inputs.location(name) for name in ("reviews", "stop_words") if inputs.has(name)]
     location = outputs.stage("tfidf_sets", build, sources, reuse, cutoff_year=cutoff_year)
     return inputs.with_table("tfidf_sets", location)
 

@@ -4,13 +4,14 @@ Each link reads what the one before it stored. When a stopped run is started aga
 are reused, and a link is redone only if it was unfinished or one of its sources has changed.
 """
 
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.functions.labels import VALIDATION
 from stargauge.models.forest import predict_forest
-from stargauge.operators.holdout import validation_rows
 from stargauge.plans.clusters import vocabulary_clustering
 from stargauge.plans.embeddings import nearest_words, train_word_vectors
 from stargauge.plans.forests import fit_histogram_forest, histogram_forest_sweep
@@ -22,6 +23,7 @@ from stargauge.plans.linear import (
 )
 from stargauge.plans.steps import histogram_examples, stored_forest, with_tfidf_sets, with_token_corpus
 from stargauge.registry import Job, job
+from stargauge.runtime.concurrency import side_by_side
 from stargauge.settings import CUTOFF_YEAR, FOREST_SIZES, NUM_CLUSTERS, NUM_TREES, SEED
 from stargauge.sources.inputs import Data, Inputs
 from stargauge.sources.outputs import Outputs
@@ -44,23 +46,29 @@ def rating_study_end_to_end(
     the links, `synonyms` as a check on the vectors, and `study_results`.
     """
     outputs = Outputs(spark, output)
-    inputs = with_tfidf_sets(outputs, _with_learned_words(outputs, data, num_clusters, seed), cutoff_year)
-    outputs.write("synonyms", nearest_words(spark, inputs))
 
-    def sweep(link: Job, reads: list[str], **settings) -> DataFrame:
+    def sweep(link: Job, inputs: Inputs, reads: list[str], **settings) -> DataFrame:
         name = link.__name__
         results = spark.read.parquet(_run_once(link, outputs, inputs, name, reads, cutoff_year=cutoff_year, **settings))
         candidate, *figures = results.columns
         return results.select(F.lit(name).alias("sweep"), F.col(candidate).cast("double").alias("candidate"), *figures)
 
-    histogram_sources = ["reviews", "word_clusters"]
-    sweeps = [
-        sweep(tfidf_linear_sweep, ["tfidf_sets"]),
-        sweep(tfidf_l2_linear_sweep, ["tfidf_sets"]),
-        sweep(embedding_linear_sweep, ["reviews", "token_corpus", "word_vectors"]),
-        sweep(histogram_linear_sweep, histogram_sources, num_clusters=num_clusters),
-        sweep(histogram_forest_sweep, histogram_sources, num_clusters=num_clusters, sizes=forest_sizes, seed=seed),
-    ]
+    def on_tfidf() -> list[DataFrame]:
+        inputs = with_tfidf_sets(outputs, data, cutoff_year)
+        return [sweep(link, inputs, ["tfidf_sets"]) for link in (tfidf_linear_sweep, tfidf_l2_linear_sweep)]
+
+    def on_learned_words() -> list[DataFrame]:
+        inputs = _with_learned_words(outputs, data, num_clusters, seed)
+        outputs.write("synonyms", nearest_words(spark, inputs))
+        on_histograms = partial(sweep, inputs=inputs, reads=["reviews", "word_clusters"], num_clusters=num_clusters)
+        return side_by_side(
+            spark,
+            partial(sweep, embedding_linear_sweep, inputs, ["reviews", "token_corpus", "word_vectors"]),
+            partial(on_histograms, histogram_linear_sweep),
+            partial(on_histograms, histogram_forest_sweep, sizes=forest_sizes, seed=seed),
+        )
+
+    sweeps = chain.from_iterable(side_by_side(spark, on_tfidf, on_learned_words))
     return outputs.write("study_results", reduce(DataFrame.union, sweeps))
 
 
@@ -85,7 +93,7 @@ def text_to_forest_predictions(
     settings = {"cutoff_year": cutoff_year, "num_clusters": num_clusters, "num_trees": num_trees, "seed": seed}
     forest = _run_once(fit_histogram_forest, outputs, inputs, "forest_nodes", ["reviews", "word_clusters"], **settings)
     inputs = inputs.with_table("forest_nodes", forest)
-    validation = validation_rows(histogram_examples(spark, inputs, cutoff_year, num_clusters)).drop("split")
+    validation = histogram_examples(spark, inputs, cutoff_year, num_clusters, split=VALIDATION).drop("split")
     return outputs.write("predictions", predict_forest(validation, stored_forest(spark, inputs), num_clusters))
 
 

@@ -4,8 +4,9 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 # Kernels work on pieces of about this many matrix cells, whatever the size of a batch.
@@ -26,6 +27,14 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_sparse_vectors(width: int, offsets: np.ndarray, indices: np.ndarray, values: np.ndarray) -> pa.StructArray:
+    """A column of sparse ML vectors; row i has the entries from `offsets[i]` up to `offsets[i + 1]`."""
+    n_rows, offsets = len(offsets) - 1, offsets.astype(np.int32)
+    lists = (pa.ListArray.from_arrays(offsets, entries) for entries in (indices.astype(np.int32), values))
+    parts = [pa.array(np.zeros(n_rows, np.int8)), pa.array(np.full(n_rows, width, np.int32)), *lists]
+    return pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names).cast(to_arrow_type(VectorUDT.sqlType()))
+
+
 def row_chunks(n_rows: int, row_cells: int, chunk_cells: int = CHUNK_CELLS) -> Iterator[slice]:
     """Cut `n_rows` rows of `row_cells` cells each into slices of bounded size."""
     step = max(1, chunk_cells // max(1, row_cells))
@@ -49,8 +58,13 @@ def unpack(batch: pa.RecordBatch, types: Mapping[str, type]) -> Iterator[dict[st
         yield {name: np.frombuffer(batch[name][row].as_py(), dtype) for name, dtype in types.items()}
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A DataFrame of a few result rows. Reading it starts no Python worker."""
-    schema = StructType.fromDDL(ddl)
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few result rows, which keep their order. Reading it starts no Python worker."""
+    schema = as_struct(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

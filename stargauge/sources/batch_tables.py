@@ -9,8 +9,9 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from stargauge.runtime.arrays import small_table
+from stargauge.runtime.arrays import as_struct, small_table
 from stargauge.sources import files
 from stargauge.sources.outputs import replace_table
 
@@ -21,17 +22,17 @@ BATCHES_PER_SNAPSHOT = 16
 class AppendTable:
     """A table to which each batch adds rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = folder
         self.partition_by = partition_by
-        self._empty = small_table(spark, [], schema)
+        self.schema = as_struct(schema)
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already."""
         marker = f"{self._path(batch)}/{COMMIT_MARKER}"
         if not files.is_file(self.spark, marker):
-            replace_table(rows.select(*self._empty.columns), self._path(batch), self.partition_by)
+            replace_table(rows.select(*self.schema.names), self._path(batch), self.partition_by)
             files.write_bytes(self.spark, marker, b"")
 
     def batches(self, before: float = math.inf) -> list[int]:
@@ -44,9 +45,9 @@ class AppendTable:
         """The rows of some committed batches, by default of all."""
         paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
-            return self._empty
-        reader = self.spark.read.schema(self._empty.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*self._empty.columns)
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def _path(self, batch: int | str) -> str:
         return f"{self.folder}/batch={batch}"
@@ -63,7 +64,7 @@ class RunningTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
+        schema: StructType | str,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         snapshot_every: int = BATCHES_PER_SNAPSHOT,
     ):

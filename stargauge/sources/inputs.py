@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from stargauge.runtime.arrays import as_struct, small_table
 from stargauge.runtime.sizing import spread
 from stargauge.sources.json_lines import parse_lines, read_lines, records
 from stargauge.sources.schemas import ROW_KEYS, SCHEMAS
@@ -18,6 +19,7 @@ class Inputs:
 
     An input is the Parquet table `<folder>/<name>.parquet` unless `tables` places it elsewhere.
     `json_lines` gives raw JSON Lines files in place of `reviews`, `review_corpus` or `review_lines`.
+    If `stop_words` has no location at all, Spark's English list stands in.
     """
 
     folder: str | None = None
@@ -39,6 +41,10 @@ class Inputs:
         """These inputs with one table placed elsewhere."""
         return replace(self, tables={**self.tables, name: location})
 
+    def has(self, name: str) -> bool:
+        """Whether an input has a location."""
+        return self.folder is not None or name in self.tables or name in self.json_lines
+
     def location(self, name: str) -> str:
         """The path of an input."""
         if placed := self.json_lines.get(name) or self.tables.get(name):
@@ -54,6 +60,8 @@ Data = Inputs | str
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read an input with its declared schema."""
     inputs = Inputs.of(data)
+    if name == "stop_words" and not inputs.has(name):
+        return small_table(spark, zip(StopWordsRemover.loadDefaultStopWords("english")), SCHEMAS[name])
     if name in inputs.json_lines:
         return _read_json_lines(spark, inputs.location(name), name)
     return spark.read.schema(SCHEMAS[name]).parquet(inputs.location(name))
@@ -68,4 +76,4 @@ def _read_json_lines(spark: SparkSession, location: str, name: str) -> DataFrame
     # Numbered at the scan, before any shuffle, a line gets the same id when its task is run again.
     lines = read_lines(spark, location).withColumn(ROW_KEYS[name], F.monotonically_increasing_id())
     rows = lines if name == "review_lines" else records(parse_lines(lines))
-    return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return rows.select(*as_struct(SCHEMAS[name]).names)

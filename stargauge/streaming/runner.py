@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.runtime.scratch import cached
+from stargauge.runtime.sizing import task_slots
 from stargauge.sources import files
 from stargauge.sources.inputs import Data, Inputs
 from stargauge.sources.outputs import Outputs
@@ -58,7 +59,9 @@ def run_stream(rows: DataFrame, process: Process, outputs: Outputs, interval: st
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(process_cached).trigger(**trigger)
-    with _defaults(rows.sparkSession, STATE_SETTINGS):
+    # The first run fixes the number of state partitions for good, and no adaptive planning corrects it.
+    state_partitions = {"spark.sql.shuffle.partitions": str(task_slots(rows.sparkSession))}
+    with _defaults(rows.sparkSession, STATE_SETTINGS | state_partitions):
         query = writer.option("checkpointLocation", outputs.path("checkpoint")).start()
     try:
         query.awaitTermination()

@@ -83,7 +83,7 @@ def test_factors_are_merged_in_two_steps_on_a_large_cluster(spark, monkeypatch):
     x = np.random.default_rng(0).normal(size=(200, 3))
     rows = [("train", row @ [1, -2, 3], row) for row in x]
     examples = small_table(spark, rows, "split string, label double, x array<double>")
-    factor = optimum.factor_by_split(examples, "x")["train"]
+    factor = optimum.factor_by_split(examples.repartition(4), "x")["train"]
     assert factor.count == 200
     assert factor.shortest_solution() == pytest.approx([1, -2, 3])
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stargauge.functions.text import NOT_LETTERS_OR_SPACES
 from stargauge.plans import clusters, diagnostics, embeddings, histograms, ingest, ratings, text, tfidf
 from stargauge.plans.ingest import typed_lines
 from stargauge.sources import inputs
@@ -31,7 +32,7 @@ BUDGETS = {
     embeddings.reviews_nearest_to_word: (1, 0),
     embeddings.nearest_words_all: (0, 3),
     clusters.cluster_members: (0, 2),
-    histograms.review_cluster_histograms: (1, 1),
+    histograms.review_cluster_histograms: (1, 0),
     diagnostics.error_by_year_and_rating: (1, 2),
     diagnostics.worst_predictions_per_product: (1, 2),
     diagnostics.approx_error_quantiles: (1, 2),
@@ -56,7 +57,7 @@ def plan_of(capsys, monkeypatch):
 def test_plans_stay_within_their_budget(spark, sample_data, plan_of, job):
     plan = plan_of(job(spark, sample_data))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert (plan.count("[^A-Za-z]+"), plan.count("- Exchange ")) == BUDGETS[job]
+    assert (plan.count(NOT_LETTERS_OR_SPACES), plan.count("- Exchange ")) == BUDGETS[job]
 
 
 @pytest.mark.parametrize("job", [tfidf.product_top_terms, diagnostics.worst_predictions_per_product])

@@ -76,6 +76,13 @@ def test_json_lines_files_serve_like_tables(spark, tmp_path):
     assert [row.file_name for row in numbered] == ["first.json"] * 51 + ["second.json.gz"] * 85
 
 
+def test_the_english_stop_list_stands_in_for_a_missing_one(spark, tmp_path):
+    write_tables(tmp_path, {"reviews": [(1, None, None, "This is not my dog", None)]})
+    inputs = Inputs(tables={"reviews": f"{tmp_path}/reviews.parquet"})
+    assert text.remove_stop_words(spark, inputs).first().kept_text == "dog"
+    assert tfidf.tfidf_feature_splits(spark, inputs, tmp_path / "output").collect() == []
+
+
 def test_inputs_are_checked():
     with pytest.raises(ValueError, match="Unknown tables"):
         Inputs(tables={"review": "somewhere"})

@@ -6,6 +6,7 @@ from pyspark.ml.feature import Word2VecModel
 
 from stargauge.plans import embeddings
 from stargauge.runtime.sizing import BROADCAST_LIMIT_SETTING
+from stargauge.sources.inputs import Inputs
 from tests import brute_force
 from tests.tables import read_rows, write_tables
 
@@ -51,6 +52,12 @@ def test_the_saved_model_has_the_same_vectors_and_synonyms(trained):
     assert [row.similarity for row in synonyms] == pytest.approx(expected, abs=1e-5)
 
 
+def test_a_saved_models_data_folder_is_a_table_of_word_vectors(spark, trained):
+    synonyms, output, _ = trained
+    inputs = Inputs(tables={"word_vectors": f"{output}/word2vec_model/data"})
+    assert embeddings.nearest_words(spark, inputs).collect() == synonyms
+
+
 def test_words_used_alike_get_similar_vectors(trained, larger_data):
     synonyms, _, rows = trained
     words = [row.word for row in rows]
