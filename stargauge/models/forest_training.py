@@ -85,23 +85,24 @@ def fit_forest(
 ) -> DataFrame:
     """Fit trees on rows of (review_id, label, features) and return their nodes; none without rows.
 
-    A split's `gain` is proportional to the squared error that it removes. Bootstrap weights are a hash
-    of the review and the tree, so a task that is run again draws the same ones.
+    The rows are read three times, so they should be stored or cached. A split's `gain` is proportional
+    to the squared error that it removes. Bootstrap weights are a hash of the review and the tree, so a
+    task that is run again draws the same ones.
     """
-    row_seed = F.xxhash64(F.lit(seed), "review_id").alias("row_seed")
-    with cached(with_plain_features(train, row_seed, "label")) as rows:
-        summary = F.count("*"), F.min("label"), F.percentile_approx("label", 0.5), F.max("label")
-        n_rows, low, median, high = rows.agg(*summary).first()
-        if not n_rows:
-            return small_table(train.sparkSession, [], NODES_SCHEMA)
-        bins, trees = fit_bins(rows, n_rows, max_bins), _Trees(num_trees, max_depth)
-
-        # Centred and scaled by a power of two, ratings add up exactly in single precision.
-        scale = 2.0 ** math.frexp(high - low)[1]
-        blocks = binned_blocks(rows.withColumn("label", (F.col("label") - median) / scale), n_rows, bins)
-        with cached(_deal_out(blocks, n_rows, num_trees, 2**max_depth * len(bins.listed))) as work:
-            for depth in range(max_depth):
-                trees.add_level(_find_splits(work, _Level(depth, trees.split_bins, bins, width, seed)))
+    summary = F.count("*"), F.min("label"), F.percentile_approx("label", 0.5), F.max("label")
+    n_rows, low, median, high = train.agg(*summary).first()
+    if not n_rows:
+        return small_table(train.sparkSession, [], NODES_SCHEMA)
+
+    # Centred and scaled by a power of two, ratings add up exactly in single precision.
+    scale = 2.0 ** math.frexp(high - low)[1]
+    label = ((F.col("label") - median) / scale).alias("label")
+    rows = with_plain_features(train, F.xxhash64(F.lit(seed), "review_id").alias("row_seed"), label)
+    bins, trees = fit_bins(rows, n_rows, max_bins), _Trees(num_trees, max_depth)
+    blocks = binned_blocks(rows, n_rows, bins)
+    with cached(_deal_out(blocks, n_rows, num_trees, 2**max_depth * len(bins.listed))) as work:
+        for depth in range(max_depth):
+            trees.add_level(_find_splits(work, _Level(depth, trees.split_bins, bins, width, seed)))
     ratings = np.clip(median + scale * trees.means, low, high)
     return train.sparkSession.createDataFrame(_node_table(trees, bins, ratings))
 

@@ -112,7 +112,7 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, tie_decimals: int |
 def _iterate(
     points: DataFrame, centres: DataFrame, starts: int, max_iterations: int, tie_decimals: int | None
 ) -> list[Clustering]:
-    with cached(points.select("word", "vector")) as points:
+    with cached(points):
         if fits_broadcast(centres):
             return _iterate_broadcast(points, centres, starts, max_iterations, tie_decimals)
         each_start = (centres.where(F.col("start") == start).drop("start") for start in range(starts))

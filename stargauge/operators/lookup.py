@@ -27,11 +27,11 @@ def join_words(occurrences: DataFrame, table: DataFrame, how: str = "inner") ->
     return _join_hot_words_apart(occurrences, table, how)
 
 
-def summarise_known_words(
+def summarise_known_words[Values](
     documents: DataFrame,
     words: pa.ChunkedArray,
-    values: np.ndarray,
-    summarise: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array],
+    values: Values,
+    summarise: Callable[[Values, np.ndarray, np.ndarray], pa.Array],
     summary: StructField,
 ) -> DataFrame:
     """Replace the tokens by `n_known` and a `summary` of those among `words`, which must fit a broadcast.

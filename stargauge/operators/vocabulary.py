@@ -1,10 +1,9 @@
 """Word statistics over documents."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.lookup import join_words
-from stargauge.operators.tokens import carried_columns, explode_tokens
+from stargauge.operators.tokens import explode_tokens, keep_words
 from stargauge.settings import CONTEXT_WINDOW
 
 
@@ -45,12 +44,11 @@ def context_pairs(documents: DataFrame, vocabulary: DataFrame, window: int = CON
     Other words are removed first, closing the gaps. The relation is symmetric, so only one direction
     is counted and shuffled, and the totals are mirrored.
     """
-    kept = join_words(explode_tokens(documents), vocabulary.select("word"), "left_semi")
-    in_text = Window.partitionBy(*carried_columns(documents)).orderBy("position")
-    following = F.array(*(F.lead("word", distance).over(in_text) for distance in range(1, window + 1)))
+    following = F.array(*(F.get("tokens", F.col("position") + distance) for distance in range(1, window + 1)))
     unordered = (
-        kept.select("word", following.alias("following"))
-        .select("word", F.explode("following").alias("other"))
+        keep_words(documents, vocabulary)
+        .select("tokens", F.posexplode("tokens").alias("position", "word"))
+        .select("word", F.explode(following).alias("other"))
         .where(F.col("other").isNotNull())
         .groupBy(F.least("word", "other").alias("low"), F.greatest("word", "other").alias("high"))
         .count()

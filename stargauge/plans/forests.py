@@ -103,21 +103,22 @@ def cluster_count_sweep(
     """Compare numbers of word clusters by their k-means cost and by a forest's validation error."""
     points = spread(stored_vocabulary_vectors(Outputs(spark, output), data), "word")
     documents = holdout_documents(spark, data, cutoff_year)
-    n_words = points.count()
 
     def measure(num_clusters: int) -> tuple:
         best = best_clustering(fit_kmeans(points, num_clusters, seed=seed))
         with cached(cluster_table(points, best)) as word_clusters:
             examples = cluster_shares(documents, word_clusters, num_clusters)
             forest = sweep_forest_sizes(examples, num_clusters, [num_trees], seed).first()
-        return num_clusters, n_words, forest.n_train, forest.n_validation, best.cost, forest.rmse
+        return num_clusters, points.count(), forest.n_train, forest.n_validation, best.cost, forest.rmse
 
+    with cached(points):
+        rows = side_by_side(spark, *(partial(measure, count) for count in cluster_counts))
     schema = "num_clusters int, n_words bigint, n_train bigint, n_validation bigint, cost double, rmse double"
-    return small_table(spark, side_by_side(spark, *(partial(measure, count) for count in cluster_counts)), schema)
+    return small_table(spark, rows, schema)
 
 
 def _histogram_forest(
     spark: SparkSession, data: Data, num_trees: int, cutoff_year: int, num_clusters: int, seed: int
 ) -> DataFrame:
-    train = histogram_examples(spark, data, cutoff_year, num_clusters, split=TRAIN)
-    return fit_forest(train, num_clusters, num_trees, seed=seed)
+    with cached(histogram_examples(spark, data, cutoff_year, num_clusters, split=TRAIN)) as train:
+        return fit_forest(train, num_clusters, num_trees, seed=seed)

@@ -41,6 +41,9 @@ def checkpointed(table: DataFrame) -> DataFrame:
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block. Its lineage stays, so lost partitions are rebuilt."""
+    if table.is_cached:
+        yield table
+        return
     table.persist()
     try:
         yield table

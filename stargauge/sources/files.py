@@ -14,6 +14,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, path = _resolve(spark, pattern)

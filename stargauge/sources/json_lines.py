@@ -33,7 +33,7 @@ def read_lines(
     Pass a stream reader to follow the files as they land.
     """
     reader = reader or spark.read
-    if files.glob(spark, f"{location}/file_name=*"):
+    if files.has_match(spark, f"{location}/file_name=*"):
         lines = reader.schema("value string, file_name string").text(location)
         file_name = F.col("file_name")
     else:

@@ -18,3 +18,22 @@ def stopping(owner, name: str, at_call: int | None = None):
         return original(*arguments, **keywords)
 
     return mock.patch.object(owner, name, autospec=True, side_effect=call)
+
+
+def lose_executor_storage(spark) -> None:
+    """Throw away every cached partition and shuffle output, as the loss of all executors would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def losing_executors_before(spark, owner, name: str):
+    """A patch that loses the executors' storage before each call of a function."""
+    original = getattr(owner, name)
+
+    def call(*arguments, **keywords):
+        lose_executor_storage(spark)
+        return original(*arguments, **keywords)
+
+    return mock.patch.object(owner, name, call)

@@ -18,7 +18,7 @@ BUDGETS = {
     ratings.word_rating_profile: (1, 2),
     text.remove_stop_words: (1, 0),
     text.corpus_vocabulary: (1, 1),
-    text.word_context_pairs: (1, 2),
+    text.word_context_pairs: (1, 1),
     text.vocabulary_coverage: (1, 4),
     text.approx_vocabulary_size: (1, 3),
     text.approx_frequent_words: (1, 3),
