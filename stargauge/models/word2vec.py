@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.vectors import mean_array
+from stargauge.operators.contexts import context_pairs
 from stargauge.operators.lookup import join_words
-from stargauge.operators.vocabulary import context_pairs, word_counts
+from stargauge.operators.vocabulary import word_counts
 from stargauge.runtime.scratch import checkpointed
 from stargauge.runtime.sizing import broadcast_limit, task_slots
 from stargauge.settings import CONTEXT_WINDOW, MIN_WORD_COUNT, SEED, SKIP_GRAM_RATE, VECTOR_SIZE

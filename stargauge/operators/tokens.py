@@ -1,13 +1,10 @@
 """From texts to documents, and from documents to word occurrences."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.text import tokenize
-from stargauge.operators.lookup import join_words, summarise_known_words
-from stargauge.runtime.sizing import fits_broadcast
+from stargauge.operators.lookup import join_words
 
 # A stop list up to this length becomes a constant in the plan; a longer one is joined.
 MAX_INLINE_STOP_WORDS = 5000
@@ -30,6 +27,11 @@ def explode_tokens(documents: DataFrame) -> DataFrame:
     return occurrences.where(F.col("word").isNotNull())
 
 
+def in_text_order(name: str) -> Column:
+    """Aggregate: a column's values over one document's occurrences, by `position`."""
+    return F.sort_array(F.collect_list(F.struct("position", name)))[name]
+
+
 def drop_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the tokens that exactly equal a stop word, keeping the others' order and repeats."""
     entries = [row.word for row in stop_words.take(MAX_INLINE_STOP_WORDS + 1)]
@@ -38,26 +40,8 @@ def drop_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     return _drop_by_join(documents, stop_words)
 
 
-def keep_words(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Keep only the tokens that are in a vocabulary, in their order. Documents without any drop out."""
-    words = vocabulary.select("word")
-    if not fits_broadcast(words):
-        return _regroup(join_words(explode_tokens(documents), words, "left_semi"))
-    known = words.toArrow()["word"]
-    return summarise_known_words(documents, known, known, _spell_out, documents.schema["tokens"]).drop("n_known")
-
-
-def _spell_out(words: pa.ChunkedArray, found: np.ndarray, n_known: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(n_known)), words.take(found).combine_chunks())
-
-
 def _drop_by_join(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     # An empty token at the end of each document keeps the documents that lose all their words.
     occurrences = explode_tokens(documents.withColumn("tokens", F.array_append("tokens", "")))
     kept = join_words(occurrences, stop_words.where(F.col("word") != "").distinct(), "left_anti")
-    return _regroup(kept).withColumn("tokens", F.array_remove("tokens", ""))
-
-
-def _regroup(occurrences: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    return occurrences.groupBy(*occurrences.drop("position", "word").columns).agg(in_order.alias("tokens"))
+    return kept.groupBy(*carried_columns(documents)).agg(F.array_remove(in_text_order("word"), "").alias("tokens"))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.operators.contexts import context_pairs
 from stargauge.operators.lookup import join_words
 from stargauge.operators.sketches import frequent_words, vocabulary_growth
 from stargauge.operators.tokens import drop_stop_words
-from stargauge.operators.vocabulary import context_pairs, word_and_text_counts, word_counts
+from stargauge.operators.vocabulary import word_and_text_counts, word_counts
 from stargauge.plans.steps import corpus_documents, review_documents, stored_token_corpus
 from stargauge.registry import job
-from stargauge.runtime.scratch import checkpointed
 from stargauge.settings import CONTEXT_WINDOW, MIN_WORD_COUNT
 from stargauge.sources.inputs import Data, read_table
 from stargauge.sources.outputs import Outputs
@@ -45,8 +45,7 @@ def word_context_pairs(
 ) -> DataFrame:
     """Count how often frequent corpus words stand near each other, which is what vectors are learned from."""
     documents = corpus_documents(spark, data)
-    vocabulary = checkpointed(word_counts(documents).where(F.col("n_tokens") >= min_count))
-    return context_pairs(documents, vocabulary, window)
+    return context_pairs(documents, word_counts(documents).where(F.col("n_tokens") >= min_count), window)
 
 
 @job
