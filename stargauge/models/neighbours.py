@@ -20,9 +20,11 @@ from stargauge.settings import NEIGHBOURS, SEED, TIE_DECIMALS
 
 logger = logging.getLogger(__name__)
 
-# The approximate search: its cells, and the words on which it measures how many cells to visit.
-WORDS_PER_CELL = 1024
-MAX_CELLS = 1 << 14
+QUERIES_PER_PRODUCT = 128
+
+# The approximate search cuts n words into CELLS_PER_ROOT * √n cells. Cells are large because each visit
+# also costs a shuffled vector and its matches. How many to visit is measured on a few hundred words.
+CELLS_PER_ROOT = 0.1
 CELL_ITERATIONS = 4
 CALIBRATION_WORDS = 400
 
@@ -67,7 +69,7 @@ def approximate_neighbours(
     the cells nearest to it. How many that takes is measured on the embedding itself.
     """
     words = _nonzero(word_vectors)
-    n_cells = min(words.count() // WORDS_PER_CELL, MAX_CELLS)
+    n_cells = int(CELLS_PER_ROOT * math.sqrt(words.count()))
     if n_cells < 2:
         return all_neighbours(words, k)
     directions = words.mapInArrow(_to_unit_length, "word string, vector array<double>")
@@ -123,13 +125,14 @@ def _closest_rows(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[
     """For each unit query, the positions and cosines of its `k` closest candidates, earlier ones first."""
     k = min(k, len(candidates))
     found, similarities = np.empty((len(queries), k), np.intp), np.empty((len(queries), k))
-    tie_breaks = np.arange(len(candidates)) / len(candidates)
-    for chunk in row_chunks(len(queries), len(candidates)):
-        cosines = queries[chunk] @ candidates.T
-        order = np.rint(cosines * -(10.0**TIE_DECIMALS))
-        order += tie_breaks
-        found[chunk] = np.argpartition(order, k - 1, axis=1)[:, :k]
-        similarities[chunk] = np.take_along_axis(cosines, found[chunk], axis=1)
+    for start in range(0, len(queries), QUERIES_PER_PRODUCT):
+        cosines = queries[start : start + QUERIES_PER_PRODUCT] @ candidates.T
+        floors = np.partition(cosines, -k, axis=1)[:, -k] - 10.0**-TIE_DECIMALS
+        for query, (row, floor) in enumerate(zip(cosines, floors), start):
+            [contenders] = (row >= floor).nonzero()
+            order = np.rint(row[contenders] * -(10.0**TIE_DECIMALS)).argsort(kind="stable")
+            found[query] = best = contenders[order[:k]]
+            similarities[query] = row[best]
     return found, similarities
 
 

@@ -54,7 +54,7 @@ def test_exact_search_when_a_third_of_the_words_are_alike(spark, tmp_path, monke
 
 @pytest.mark.parametrize("spread", [0.4, 100.0], ids=["clustered", "shapeless"])
 def test_approximate_search_finds_nine_in_ten(spark, tmp_path, monkeypatch, spread):
-    monkeypatch.setattr(neighbours, "WORDS_PER_CELL", 100)
+    monkeypatch.setattr(neighbours, "CELLS_PER_ROOT", 0.45)
     generator = np.random.default_rng(2)
     matrix = generator.normal(size=(30, 20))[generator.integers(0, 30, 2000)] + generator.normal(0, spread, (2000, 20))
     data = embedding_data(tmp_path, matrix)
