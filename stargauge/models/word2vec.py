@@ -19,8 +19,9 @@ from stargauge.settings import CONTEXT_WINDOW, MIN_WORD_COUNT, SEED, SKIP_GRAM_R
 
 logger = logging.getLogger(__name__)
 
-# Tasks train apart and their vectors are averaged, so each should see at least this much text.
-MIN_TOKENS_PER_TASK = 100_000
+# Tasks train apart and their vectors are averaged, so a vector is only as good as one task's text allows.
+# Beyond this many tokens, the number of tasks and the text of each both grow with the corpus's square root.
+SINGLE_TASK_TOKENS = 20_000
 
 # MLlib cuts longer texts into pieces and loses the contexts across the cuts.
 UNLIMITED_TEXT_LENGTH = 2**31 - 1
@@ -58,7 +59,7 @@ def fit_word_vectors(
         stepSize=SKIP_GRAM_RATE,
         maxIter=1,
         maxSentenceLength=UNLIMITED_TEXT_LENGTH,
-        numPartitions=min(math.ceil(counts @ n_words / MIN_TOKENS_PER_TASK), task_slots(spark)),
+        numPartitions=min(math.ceil(math.sqrt(counts @ n_words / SINGLE_TASK_TOKENS)), task_slots(spark)),
         seed=seed,
     ).fit(documents)
 

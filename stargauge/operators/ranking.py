@@ -32,9 +32,10 @@ def number_rows(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     Rows are sorted in balanced ranges and numbered within them. Only the range sizes are gathered.
     """
-    ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Range bounds come from a sample, so sizing and numbering must read the same stored partitions.
-    placed = checkpointed(ranges.withColumn(name, F.monotonically_increasing_id()))
+    # Range bounds come from a sampling pass, so sizing and numbering must read the same stored partitions.
+    with cached(table):
+        ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
+        placed = checkpointed(ranges.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)

@@ -1,5 +1,6 @@
 """Comparing two tables of vectors in tiles of bounded size, for searches that keep the best matches."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -12,6 +13,9 @@ from stargauge.runtime.sizing import task_slots
 
 TILE_ROWS = 1 << 15
 
+# Every block of queries gets its own copy of the candidates, so it must be large enough to be worth one.
+MIN_QUERY_ROWS = 1 << 10
+
 Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -24,7 +28,7 @@ def compare_in_tiles(queries: DataFrame, candidates: DataFrame, compare: Compare
     """
     slots = task_slots(queries.sparkSession)
     n_queries, n_candidates = _cell_sizes(queries, candidates)
-    query_rows = int(np.clip(np.ceil(n_queries.sum() / slots), 1, TILE_ROWS))
+    query_rows = min(max(math.ceil(n_queries.sum() / slots), MIN_QUERY_ROWS), TILE_ROWS)
     query_blocks = np.maximum(1, -(-n_queries // query_rows))
     candidate_blocks = np.maximum(1, -(-n_candidates // TILE_ROWS))
     n_tiles = query_blocks * candidate_blocks
@@ -34,7 +38,7 @@ def compare_in_tiles(queries: DataFrame, candidates: DataFrame, compare: Compare
         tiles = F.sequence(first, first + (count - 1) * stride, stride)
         # The aliases keep the two sides' columns apart when both come from the same table.
         copies = table.select(F.explode(tiles).alias("tile"), *(F.col(name).alias(name) for name in ("key", "vector")))
-        return copies.repartitionById(slots, "tile").groupBy("tile")
+        return copies.repartitionById(min(slots, int(n_tiles.sum())), "tile").groupBy("tile")
 
     def compare_tile(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         if not query_block.num_rows or not candidate_block.num_rows:
