@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions.vectors import array_literal
-from stargauge.runtime.scratch import checkpointed
+from stargauge.runtime.scratch import cached, checkpointed
 
 # monotonically_increasing_id holds a row's position within its partition in this many low bits.
 POSITION_BITS = 33

@@ -1,7 +1,9 @@
 """Streams end in the same result whatever the order of arrival, the batch sizes and the stops."""
 
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -103,6 +105,25 @@ def test_lines_from_a_table_are_not_loaded_again(spark, awkward_data, tmp_path):
     assert_matches_sql(again, loading_sql.FILE_OUTCOMES_SQL, awkward_data)
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_data, tmp_path):
+    job, events = vocabulary.stream_unknown_words, awkward_tables()["review_feed"]
+    feed, arriving = tmp_path / "feed", tmp_path / "second.parquet"
+    write_table(feed / "first.parquet", "review_feed", events[::2])
+    write_table(arriving, "review_feed", events[1::2])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, Inputs(awkward_data, {"review_feed": str(feed)}), interval="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                (feed / arriving.name).hardlink_to(arriving)
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_matches_sql(running.result(), STATEMENTS[job], awkward_data)
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, awkward_data):
     before = spark.conf.getAll
     vocabulary.stream_unknown_words(spark, awkward_data)
