@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from stargauge.registry import Job, all_jobs
 from stargauge.runtime.session import build_session
-from stargauge.sources.inputs import Inputs
+from stargauge.sources.inputs import InputError, Inputs
 from stargauge.sources.outputs import Outputs
 
 PREVIEW_ROWS = 40
@@ -18,20 +18,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, store its result under `results/` if there is an output folder, and print the first rows."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     try:
-        inputs = Inputs(options.data, dict(options.table), dict(options.json))
-    except ValueError as error:
+        _run(options)
+    except InputError as error:
         parser.error(str(error))
 
-    logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
-    spark = build_session(options.master, dict(options.conf))
-    run = all_jobs()[options.job]
-    settings = {name: getattr(options, name) for name in list(inspect.signature(run).parameters)[2:]}
-    result = run(spark, inputs, **settings)
-    if options.output:
-        result = Outputs(spark, options.output).write(f"results/{options.job}", result)
-    result.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
-
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword arguments."""
@@ -45,6 +37,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(options: argparse.Namespace) -> None:
+    inputs = Inputs(options.data, dict(options.table), dict(options.json))
+    spark = build_session(options.master, dict(options.conf))
+    run = all_jobs()[options.job]
+    _, _, *setting_names = inspect.signature(run).parameters
+    result = run(spark, inputs, **{name: getattr(options, name) for name in setting_names})
+    if options.output:
+        result = Outputs(spark, options.output).write(f"results/{options.job}", result)
+    result.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
+
+
 def _add_common_options(command: argparse.ArgumentParser) -> None:
     pairs = {"action": "append", "default": [], "type": _pair}
     command.add_argument("--data", metavar="FOLDER", help="folder of the inputs, as NAME.parquet")

@@ -4,6 +4,8 @@ Spark's JSON reader accepts single quotes, ignores whatever follows the first va
 of damaged objects. These expressions turn all of that down, so that bad lines can be set aside.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,6 +87,6 @@ def _json_type(marked_text: Column) -> Column:
     return json_type.otherwise("number")
 
 
-def _with_value(value: Column, use) -> Column:
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, computing the value once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -50,8 +50,9 @@ class _Trees:
 
     def add_level(self, splits: pa.Table) -> None:
         tree, place, split_bin, gain, mean, left, right = (column.to_numpy() for column in splits.columns)
-        self.split_bins[tree, place], self.means[tree, place] = split_bin, mean
-        self.gains[tree, place] = gain = gain * self.exists[tree, place]
+        # Tasks count every place of the level, also those below a leaf, which must not grow.
+        gain = gain * self.exists[tree, place]
+        self.split_bins[tree, place], self.gains[tree, place], self.means[tree, place] = split_bin, gain, mean
         for child, child_mean in (2 * place + 1, left), (2 * place + 2, right):
             self.exists[tree, child], self.means[tree, child] = gain > 0, child_mean
 
@@ -126,17 +127,16 @@ def _find_splits(work: DataFrame, level: _Level) -> pa.Table:
     """One row of `SPLITS_SCHEMA` for each place of the level in each tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, histograms = [], None
+        groups = {}
         for batch in batches:
-            if histograms is None:
-                trees = batch["trees"][0].values.to_numpy()
-                histograms = np.zeros((len(level.bins.listed), 2, 2**level.depth, len(trees)))
-            for block in Block.all_in(batch):
-                _add_block(histograms, block, trees, level)
-        for number, tree in enumerate(trees):
-            allowed = level.allowed_bins(tree)[:, level.bins.listed]
-            cells = np.moveaxis(histograms[..., number], 0, -1)[:, allowed]
-            yield pa.record_batch({"tree": [tree], "cells": [cells.tobytes()]})
+            for trees, block in zip(map(tuple, batch["trees"].to_pylist()), Block.all_in(batch)):
+                if trees not in groups:
+                    groups[trees] = np.zeros((len(level.bins.listed), 2, 2**level.depth, len(trees)))
+                _add_block(groups[trees], block, np.array(trees), level)
+        for trees, histograms in groups.items():
+            for tree, cells in zip(trees, histograms.transpose(3, 1, 2, 0)):
+                allowed = level.allowed_bins(tree)[:, level.bins.listed]
+                yield pa.record_batch({"tree": [tree], "cells": [cells[:, allowed].tobytes()]})
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = 0
@@ -145,7 +145,7 @@ def _find_splits(work: DataFrame, level: _Level) -> pa.Table:
             cells += sum(np.frombuffer(part.as_buffer()) for part in batch["cells"])
         yield _best_splits(cells, tree, level)
 
-    counted = work.mapInArrow(count, "tree int, cells binary").repartition(task_slots(work.sparkSession), "tree")
+    counted = work.mapInArrow(count, "tree bigint, cells binary").repartition(task_slots(work.sparkSession), "tree")
     return counted.groupBy("tree").applyInArrow(choose, SPLITS_SCHEMA).toArrow()
 
 
@@ -187,6 +187,7 @@ def _best_splits(cells: np.ndarray, tree: int, level: _Level) -> pa.RecordBatch:
     """Each node's best allowed edge. Its gain is 0 if no edge helps, and the node stays a leaf."""
     bins, nodes = level.bins, np.arange(2**level.depth)
     node, listed = np.nonzero(level.allowed_bins(tree)[:, bins.listed])
+    # After a leading zero, the sum over a range of bins is the difference of two running sums.
     histograms = np.zeros((2, len(nodes), len(bins) + 1))
     histograms[:, node, bins.listed[listed] + 1] = cells.reshape(2, -1)
     totals, running = histograms[..., [ALL_ROWS + 1]], np.cumsum(histograms, axis=-1)
@@ -195,8 +196,8 @@ def _best_splits(cells: np.ndarray, tree: int, level: _Level) -> pa.RecordBatch:
     is_right_listed = np.arange(len(bins)) >= bins.zero
     starts = np.where(is_right_listed, np.arange(len(bins)) + 1, bins.first)
     stops = np.where(is_right_listed, bins.last, np.arange(len(bins))) + 1
-    n_side, side_sum = side = running.take(stops, axis=-1) - running.take(starts, axis=-1)
-    n_rest, rest_sum = totals - side
+    side = running.take(stops, axis=-1) - running.take(starts, axis=-1)
+    (n_side, side_sum), (n_rest, rest_sum) = side, totals - side
     side_mean, rest_mean = side_sum / np.maximum(n_side, 1), rest_sum / np.maximum(n_rest, 1)
     gains = n_side * n_rest * (side_mean - rest_mean) ** 2
 

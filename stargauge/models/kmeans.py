@@ -10,12 +10,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions.vectors import mean_array, squared_distance
 from stargauge.operators.embeddings import vector_size
-from stargauge.operators.ranking import top_rows
 from stargauge.operators.tiles import compare_in_tiles
 from stargauge.runtime.arrays import row_chunks, to_lists, to_matrix
 from stargauge.runtime.scratch import broadcasted, cached, checkpointed
@@ -43,13 +42,11 @@ def fit_kmeans(
 ) -> list[Clustering]:
     """One clustering per start, each from `k` random distinct points, or from all if there are fewer."""
     distinct = points.select("vector").distinct()
-    drawn = (
-        top_rows(distinct, [F.xxhash64(F.lit(seed), F.lit(start), "vector")], k).withColumn("start", F.lit(start))
-        for start in range(starts)
-    )
-    centres = reduce(DataFrame.union, drawn).select(
+    lot = F.xxhash64(F.lit(seed), "start", "vector")
+    drawn = (distinct.withColumn("start", F.lit(start)).withColumn("lot", lot) for start in range(starts))
+    centres = reduce(DataFrame.union, (lots.orderBy("lot").limit(k) for lots in drawn)).select(
         "start",
-        (F.col("rank") - 1).cast("bigint").alias("centre_id"),
+        (F.row_number().over(Window.partitionBy("start").orderBy("lot")) - 1).cast("bigint").alias("centre_id"),
         F.col("vector").cast("array<double>").alias("centre"),
     )
     return _iterate(points, checkpointed(centres), starts, max_iterations, tie_decimals=None)

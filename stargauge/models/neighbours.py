@@ -44,8 +44,8 @@ def most_similar(table: DataFrame, key: str, vectors: str, query: list[float] |
         table, query = table.limit(0), []
     similarity = F.try_divide(dot(vectors, array_literal(query)), l2_norm(vectors) * math.hypot(*query))
     # Zero vectors have no cosine. They sort last and go after the cut, so that each cosine is computed once.
-    best = top_rows(table.select(key, similarity.alias("similarity")), [tie_key("similarity").desc(), key], k)
-    return best.where(F.col("similarity").isNotNull()).select("rank", key, "similarity")
+    best = top_rows(table.select(key, similarity.alias("similarity")), tie_key("similarity"), key, k)
+    return best.where(F.col("similarity").isNotNull())
 
 
 def synonyms(word_vectors: DataFrame, word: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -117,7 +117,7 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         closest,
         "word string, neighbour string, similarity double",
     )
-    ranked = top_rows_per_group(matches, "word", [tie_key("similarity").desc(), "neighbour"], k)
+    ranked = top_rows_per_group(matches, "word", tie_key("similarity"), "neighbour", k)
     return ranked.select("word", "rank", "neighbour", "similarity")
 
 

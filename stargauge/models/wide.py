@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from stargauge.models.examples import FeatureRows, with_plain_features
 from stargauge.runtime.arrays import pack, packed_schema, unpack
 from stargauge.runtime.scratch import broadcasted, cached
-from stargauge.runtime.summation import Totals, sum_arrays
+from stargauge.runtime.summation import Accumulate, Totals, sum_arrays
 from stargauge.sources import files
 
 # A block is a batch of rows as four flat arrays, so a pass copies bytes instead of converting rows.
@@ -89,7 +89,7 @@ def wide_problem(train: DataFrame, width: int, journal: str | None = None) -> It
             )
 
 
-def _run_pass(blocks: DataFrame, accumulate, size: int, journal: str | None, name: str) -> np.ndarray:
+def _run_pass(blocks: DataFrame, accumulate: Accumulate, size: int, journal: str | None, name: str) -> np.ndarray:
     spark = blocks.sparkSession
     # An entry that a stop has cut short has the wrong length and is computed again.
     if journal and len(entry := files.read_bytes(spark, f"{journal}/{name}")) == 8 * size:

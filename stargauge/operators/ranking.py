@@ -13,17 +13,21 @@ from stargauge.runtime.scratch import cached, checkpointed
 POSITION_BITS = 33
 
 
-def top_rows(table: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows with their `rank`, from 1. Only those `k` rows are ever ranked."""
-    return table.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+def top_rows(table: DataFrame, score: Column, tie_break: str, k: int) -> DataFrame:
+    """The `k` rows with the highest score, with their `rank` from 1. Rows without a score come last."""
+    order = F.coalesce(-score, F.lit(float("inf"))), F.col(tie_break)
+    best = table.orderBy(*order).limit(k)
+    in_order = F.sort_array(F.collect_list(F.struct(*order, F.struct(*table.columns).alias("row"))))["row"]
+    places = best.agg(in_order.alias("rows")).select(F.posexplode("rows").alias("place", "row"))
+    return places.select((F.col("place") + 1).alias("rank"), "row.*")
 
 
-def top_rows_per_group(table: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows of each group with their `rank`, from 1.
+def top_rows_per_group(table: DataFrame, group: str, score: Column, tie_break: str, k: int) -> DataFrame:
+    """The `top_rows` of each group.
 
     Spark cuts every group to `k` rows per task before the shuffle, so a huge group costs nothing extra.
     """
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(score.desc(), tie_break))
     return table.withColumn("rank", rank).where(F.col("rank") <= k)
 
 

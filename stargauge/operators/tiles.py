@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stargauge.functions.vectors import array_literal
@@ -34,7 +34,7 @@ def compare_in_tiles(queries: DataFrame, candidates: DataFrame, compare: Compare
     n_tiles = query_blocks * candidate_blocks
     height, width, first_tile = map(_per_cell, (query_blocks, candidate_blocks, np.cumsum(n_tiles) - n_tiles))
 
-    def dealt(table: DataFrame, first: Column, count: Column, stride: Column):
+    def dealt(table: DataFrame, first: Column, count: Column, stride: Column) -> GroupedData:
         tiles = F.sequence(first, first + (count - 1) * stride, stride)
         # The aliases keep the two sides' columns apart when both come from the same table.
         copies = table.select(F.explode(tiles).alias("tile"), *(F.col(name).alias(name) for name in ("key", "vector")))

@@ -7,6 +7,8 @@ null being oldest, and then the greatest `event_id`. A review's original has nei
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.runtime.sizing import fits_broadcast
+
 VERSION_SCHEMA = "review_id bigint, posted_at timestamp_ntz, event_id bigint"
 VERSION_COLUMNS = ("review_id", "posted_at", "event_id")
 
@@ -31,12 +33,12 @@ def newer_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
 
 def versions_of(stored: DataFrame, reviews: DataFrame) -> DataFrame:
     """The stored rows of the given reviews."""
-    return stored.join(reviews.select("review_id"), "review_id", "left_semi")
+    return stored.join(_ids(reviews), "review_id", "left_semi")
 
 
 def replace_versions(stored: DataFrame, newer: DataFrame) -> DataFrame:
     """The stored rows, with the latest of the `newer` ones replacing or joining them."""
-    untouched = stored.join(newer.select("review_id").distinct(), "review_id", "left_anti")
+    untouched = stored.join(_ids(newer), "review_id", "left_anti")
     return untouched.unionByName(latest_versions(newer))
 
 
@@ -46,6 +48,12 @@ def signed_changes(stored: DataFrame, newer: DataFrame) -> DataFrame:
     return newer.withColumn("sign", F.lit(1)).unionByName(withdrawn)
 
 
+def _ids(versions: DataFrame) -> DataFrame:
+    """The review ids. Unless there are too many to broadcast, the large stored table is not shuffled."""
+    ids = versions.select("review_id")
+    return F.broadcast(ids) if fits_broadcast(ids) else ids
+
+
 def _recency() -> Column:
     return F.struct("posted_at", "event_id")
 

@@ -76,7 +76,7 @@ def worst_predictions_per_product(spark: SparkSession, data: Data, *, top: int =
     """Find each product's reviews whose text and rating disagree most under the stored embedding model."""
     documents = review_documents(spark, data, "product_id", "label").dropna(subset=["product_id", "label"])
     predictions = predict_from_words(documents, embedding_scores(spark, data))
-    worst = top_rows_per_group(predictions, "product_id", [tie_key(F.abs(error())).desc(), "review_id"], top)
+    worst = top_rows_per_group(predictions, "product_id", tie_key(F.abs(error())), "review_id", top)
     return worst.select("product_id", "rank", "review_id", F.col("label").alias("overall"), "prediction")
 
 
@@ -100,8 +100,8 @@ def linear_model_top_words(spark: SparkSession, data: Data, *, top: int = 40) ->
     documents = content_documents(spark, data)
     weights = model_weights(spark, data, "tfidf").withColumnRenamed("feature_index", "bucket")
     used = checkpointed(document_frequencies(term_counts(documents)).join(weights, "bucket"))
-    highest = top_rows(used, [F.desc("weight"), "bucket"], top).withColumn("direction", F.lit("highest"))
-    lowest = top_rows(used, [F.asc("weight"), "bucket"], top).withColumn("direction", F.lit("lowest"))
+    highest = top_rows(used, F.col("weight"), "bucket", top).withColumn("direction", F.lit("highest"))
+    lowest = top_rows(used, -F.col("weight"), "bucket", top).withColumn("direction", F.lit("lowest"))
     return (
         with_bucket(distinct_words(documents))
         .join(F.broadcast(highest.union(lowest)), "bucket")

@@ -69,7 +69,7 @@ def rating_study_end_to_end(
         )
 
     sweeps = chain.from_iterable(side_by_side(spark, on_tfidf, on_learned_words))
-    return outputs.write("study_results", reduce(DataFrame.union, sweeps))
+    return outputs.write("study_results", reduce(DataFrame.union, sweeps).coalesce(1))
 
 
 @job

@@ -108,5 +108,5 @@ def product_top_terms(spark: SparkSession, data: Data, *, top: int = 10) -> Data
     scored = join_words(terms, checkpointed(text_counts(documents))).withColumn(
         "score", F.col("term_count") * F.log((n_reviews + 1) / (F.col("n_texts") + 1))
     )
-    ranked = top_rows_per_group(scored, "product_id", [tie_key("score").desc(), "word"], top)
+    ranked = top_rows_per_group(scored, "product_id", tie_key("score"), "word", top)
     return ranked.select("product_id", "rank", "word", "term_count", "score")

@@ -13,6 +13,10 @@ from stargauge.sources.json_lines import parse_lines, read_lines, records
 from stargauge.sources.schemas import ROW_KEYS, SCHEMAS
 
 
+class InputError(ValueError):
+    """An input is unknown, or one that a job needs has no location."""
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The location of each input.
@@ -28,9 +32,9 @@ class Inputs:
 
     def __post_init__(self) -> None:
         if unknown := self.tables.keys() - SCHEMAS.keys():
-            raise ValueError(f"Unknown tables {sorted(unknown)}; the inputs are {sorted(SCHEMAS)}.")
+            raise InputError(f"Unknown tables {sorted(unknown)}; the inputs are {sorted(SCHEMAS)}.")
         if unknown := self.json_lines.keys() - ROW_KEYS.keys():
-            raise ValueError(f"Only {sorted(ROW_KEYS)} can be JSON Lines files, not {sorted(unknown)}.")
+            raise InputError(f"Only {sorted(ROW_KEYS)} can be JSON Lines files, not {sorted(unknown)}.")
 
     @classmethod
     def of(cls, data: "Data") -> "Inputs":
@@ -50,7 +54,7 @@ class Inputs:
         if placed := self.json_lines.get(name) or self.tables.get(name):
             return placed
         if self.folder is None:
-            raise ValueError(f"The job reads '{name}', but neither its location nor a data folder is given.")
+            raise InputError(f"The job reads '{name}', but neither its location nor a data folder is given.")
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
 
@@ -69,11 +73,13 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read an input whose text is about to be processed, making sure that every core gets a share."""
-    return spread(read_table(spark, data, name), ROW_KEYS[name])
+    table = read_table(spark, data, name)
+    return table if name in Inputs.of(data).json_lines else spread(table, ROW_KEYS[name])
 
 
 def _read_json_lines(spark: SparkSession, location: str, name: str) -> DataFrame:
     # Numbered at the scan, before any shuffle, a line gets the same id when its task is run again.
-    lines = read_lines(spark, location).withColumn(ROW_KEYS[name], F.monotonically_increasing_id())
+    key = ROW_KEYS[name]
+    lines = spread(read_lines(spark, location).withColumn(key, F.monotonically_increasing_id()), key)
     rows = lines if name == "review_lines" else records(parse_lines(lines))
     return rows.select(*as_struct(SCHEMAS[name]).names)

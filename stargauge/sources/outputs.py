@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.runtime.scratch import scratch_folder
+from stargauge.runtime.sizing import task_slots
 from stargauge.sources import files
 
 STAGE_MARKER = "_stage.json"
@@ -60,4 +61,4 @@ def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
     """A digest of the names, sizes and change times of all files at the locations. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.hex(F.zeroifnull(digest))).first()[0]
+    return listing.coalesce(task_slots(spark)).agg(F.hex(F.zeroifnull(digest))).first()[0]

@@ -21,8 +21,9 @@ def test_lists_and_defaults_follow_the_jobs_arguments():
     assert (options.steps, options.max_iterations, options.output) == ([1.0, 2.5], 1000, None)
 
 
-@pytest.mark.parametrize("table", ["reviews", "revues=somewhere"])
-def test_a_mistyped_input_is_a_usage_error(table):
+@pytest.mark.parametrize("table", ["reviews", "revues=somewhere", "stop_words=somewhere"])
+@pytest.mark.usefixtures("spark")
+def test_a_mistyped_or_missing_input_is_a_usage_error(table):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["temporal_split", "--table", table])
 

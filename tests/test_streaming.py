@@ -124,8 +124,9 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_data,
     assert_matches_sql(running.result(), STATEMENTS[job], awkward_data)
 
 
-def test_a_stream_leaves_the_session_as_it_was(spark, awkward_data):
+def test_a_stream_keeps_its_state_in_rocksdb_and_leaves_the_session_as_it_was(spark, awkward_data, tmp_path):
     before = spark.conf.getAll
-    vocabulary.stream_unknown_words(spark, awkward_data)
+    vocabulary.stream_unknown_words(spark, awkward_data, tmp_path)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "stream_unknown_words/checkpoint/offsets/0").read_text()
     assert spark.conf.getAll == before
     assert spark.streams.active == []
