@@ -132,7 +132,8 @@ def _closest_rows(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[
             [contenders] = (row >= floor).nonzero()
             order = np.rint(row[contenders] * -(10.0**TIE_DECIMALS)).argsort(kind="stable")
             found[query] = best = contenders[order[:k]]
-            similarities[query] = row[best]
+            # Unlike the matrix product, this gives a pair the same last digits in both directions.
+            similarities[query] = (candidates[best] * queries[query]).sum(axis=1)
     return found, similarities
 
 

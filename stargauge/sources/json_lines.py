@@ -11,6 +11,8 @@ from stargauge.sources import files
 # The members that are read from an exported review.
 REVIEW_MEMBERS = ["overall", "reviewText", "reviewTime", "productID"]
 
+BYTE_ORDER_MARK = "\ufeff"
+
 RECORD = "record"
 BLANK = "blank"
 MALFORMED = "malformed"
@@ -21,7 +23,10 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
     Each file name becomes a `file_name=...` folder of parts, so that many tasks can write a large file.
     """
-    ordered = lines.sortWithinPartitions("file_name", "line_id").select("file_name", "raw_line")
+    # Readers drop a byte order mark that opens a file. After an empty line, it stays part of its own line.
+    line = F.col("raw_line")
+    line = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    ordered = lines.sortWithinPartitions("file_name", "line_id").select("file_name", line.alias("raw_line"))
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_name").text(folder)
 
 

@@ -49,7 +49,10 @@ def test_exact_search_when_a_third_of_the_words_are_alike(spark, tmp_path, monke
     matrix[::3] = matrix[0]
     data = embedding_data(tmp_path, matrix)
     expected = brute_force.neighbours(brute_force.word_vectors(data), 40)
-    assert_same_rows(embeddings.nearest_words_all(spark, data).collect(), expected)
+    rows = embeddings.nearest_words_all(spark, data).collect()
+    assert_same_rows(rows, expected)
+    listed = {(row.word, row.neighbour): row.similarity for row in rows}
+    assert all(listed.get(pair[::-1], similarity) == similarity for pair, similarity in listed.items())
 
 
 @pytest.mark.parametrize("spread", [0.4, 100.0], ids=["clustered", "shapeless"])

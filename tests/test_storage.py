@@ -58,6 +58,18 @@ def test_rejected_lines_are_quarantined_unchanged(spark, awkward_data, tmp_path)
     assert_same_rows(quarantine(), [line[1:3] for line in lines if line[3] == "malformed"])
 
 
+def test_no_line_makes_a_job_fail_or_is_judged_two_ways(spark, tmp_path):
+    # Made-up damage: a byte order mark, endless nesting, control characters and half a surrogate pair.
+    unreadable = ["\ufeff{}", '{"a":' + "[" * 100_000, "\0{}", "{}\x1a", '{"reviewText": "' + '\\"' * 100_000]
+    readable = ['{"reviewText": "\\ud83d \\u0000 \u2028 \x85"}', '{"reviewText": "' + '\\"' * 100_000 + '"}']
+    lines = [(number, f"{number}.json", line) for number, line in enumerate(unreadable + readable)]
+    data = write_tables(tmp_path, {"review_lines": lines})
+    statuses = [row.status for row in sorted(ingest.validate_review_lines(spark, data).collect())]
+    assert statuses == ["malformed"] * len(unreadable) + ["no_rating"] * len(readable)
+    assert ingest.ingest_review_json(spark, data).count() == len(readable)
+    assert ingest.infer_review_schema(spark, data).collect() == [("reviewText", "string", 2, 2)]
+
+
 def test_json_lines_files_serve_like_tables(spark, tmp_path):
     reviews = awkward_tables()["reviews"][:135]
     members = "productID", "overall", "reviewText", "reviewTime"
