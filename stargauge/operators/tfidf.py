@@ -37,11 +37,6 @@ def frequency_changes(changes: DataFrame) -> DataFrame:
     return hits.groupBy("bucket").agg(F.sum("sign").alias("doc_freq"))
 
 
-def add_frequencies(frequencies: DataFrame, changes: DataFrame) -> DataFrame:
-    """The sum of two tables of frequencies."""
-    return frequencies.unionByName(changes).groupBy("bucket").agg(F.sum("doc_freq").alias("doc_freq"))
-
-
 def inverse_frequencies(frequencies: DataFrame) -> DataFrame:
     """(bucket, doc_freq, n_documents, idf) from stored frequencies."""
     n_documents = frequencies.where(F.col("bucket").isNull()).select("doc_freq").scalar()

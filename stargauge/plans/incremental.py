@@ -4,42 +4,29 @@ The first run on an output folder builds the table from `reviews`. Every run the
 which may repeat earlier events or bring them in any order. A stopped run can simply be started again.
 """
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.labels import finite_rating
 from stargauge.functions.vectors import vector_indices
 from stargauge.operators.histograms import cluster_shares, histogram_text
-from stargauge.operators.tfidf import (
-    add_frequencies,
-    document_frequencies,
-    frequency_changes,
-    inverse_frequencies,
-    term_counts,
-)
+from stargauge.operators.tfidf import document_frequencies, frequency_changes, inverse_frequencies, term_counts
 from stargauge.operators.tokens import drop_stop_words, tokenized
 from stargauge.operators.versions import (
     VERSION_COLUMNS,
-    VERSION_SCHEMA,
     as_originals,
     latest_versions,
     newer_versions,
-    replace_versions,
     signed_changes,
     versions_of,
 )
+from stargauge.plans.running_tables import applied_edits, review_histograms, running_frequencies
 from stargauge.plans.steps import content_documents
 from stargauge.registry import job
-from stargauge.runtime.arrays import as_struct
 from stargauge.runtime.scratch import cached
 from stargauge.settings import NUM_CLUSTERS
-from stargauge.sources.batch_tables import RunningTable
 from stargauge.sources.inputs import Data, read_table, read_texts
 from stargauge.sources.outputs import Outputs
-from stargauge.sources.schemas import SCHEMAS
-
-EDITS_SCHEMA = f"{VERSION_SCHEMA}, buckets array<int>"
 
 
 @job
@@ -51,8 +38,7 @@ def upsert_review_histograms(
     An edit without a clustered word removes its review. It stays behind as an empty row, so that an
     older version arriving later cannot bring the review back.
     """
-    schema = as_struct(f"{VERSION_SCHEMA}, label double, n_known int").add("features", VectorUDT())
-    table = RunningTable(spark, Outputs(spark, output).path("review_histograms"), schema, replace_versions)
+    table = review_histograms(spark, Outputs(spark, output).path("review_histograms"))
     word_clusters = read_table(spark, data, "word_clusters")
 
     def histograms(versions: DataFrame) -> DataFrame:
@@ -77,10 +63,8 @@ def update_idf_incremental(spark: SparkSession, data: Data, output: str | None =
     those buckets and loses the ones of the version that the edit replaces.
     """
     outputs = Outputs(spark, output)
-    frequencies = RunningTable(
-        spark, outputs.path("running_frequencies"), SCHEMAS["document_frequencies"], add_frequencies
-    )
-    edits = RunningTable(spark, outputs.path("applied_edits"), EDITS_SCHEMA, replace_versions)
+    frequencies = running_frequencies(spark, outputs.path("running_frequencies"))
+    edits = applied_edits(spark, outputs.path("applied_edits"))
     stop_words = read_table(spark, data, "stop_words")
 
     def with_buckets(versions: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from stargauge.models.linear import dense_weights
 from stargauge.models.moments import Moments, moment_sums, moments_size
 from stargauge.operators.embeddings import embedding_features, vector_size
 from stargauge.operators.tokens import tokenized
+from stargauge.plans.running_tables import daily_moments
 from stargauge.plans.steps import model_weights
 from stargauge.registry import job
 from stargauge.runtime.arrays import small_table
-from stargauge.runtime.summation import SUMS_SCHEMA, decode_sums, merge_sums
-from stargauge.sources.batch_tables import AppendTable, RunningTable
+from stargauge.runtime.summation import decode_sums
+from stargauge.sources.batch_tables import AppendTable
 from stargauge.sources.inputs import Data, read_table
 from stargauge.streaming.runner import BATCH_BYTES, feed_events, run_stream, stream_folder
 
@@ -39,7 +40,7 @@ def stream_online_linear(
     from which the steps are retaken without reading any review again. `weights` has every batch's model.
     """
     outputs = stream_folder(spark, output, "stream_online_linear")
-    days = RunningTable(spark, outputs.path("daily_moments"), SUMS_SCHEMA, _add_moments)
+    days = daily_moments(spark, outputs.path("daily_moments"))
     models = AppendTable(spark, outputs.path("weights"), WEIGHTS_SCHEMA)
     vectors = read_table(spark, data, "word_vectors")
     initial = dense_weights(model_weights(spark, data, "embedding"), vector_size(vectors))
@@ -57,10 +58,6 @@ def stream_online_linear(
     return models.read(newest) if newest else _take_daily_steps(initial, days.read(), step)
 
 
-def _add_moments(moments: DataFrame, changes: DataFrame) -> DataFrame:
-    return merge_sums(moments.unionByName(changes))
-
-
 def _take_daily_steps(weights: np.ndarray, daily_moments: DataFrame, step: float) -> DataFrame:
     """Apply day t's gradient with the rate step / √t, fetching the days in order and a few at a time."""
     width, n_days = len(weights), 0

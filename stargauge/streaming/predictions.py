@@ -9,24 +9,16 @@ from stargauge.models.forest import predict_forest
 from stargauge.models.linear import predict_from_words
 from stargauge.operators.histograms import cluster_shares
 from stargauge.operators.tokens import tokenized
-from stargauge.operators.versions import (
-    VERSION_SCHEMA,
-    latest_versions,
-    newer_versions,
-    replace_versions,
-    signed_changes,
-)
+from stargauge.operators.versions import latest_versions, newer_versions, signed_changes
+from stargauge.plans.running_tables import daily_errors, latest_reviews, product_totals
 from stargauge.plans.steps import embedding_scores, histogram_scores, stored_forest
 from stargauge.registry import job
 from stargauge.settings import NUM_CLUSTERS
-from stargauge.sources.batch_tables import AppendTable, RunningTable
+from stargauge.sources.batch_tables import AppendTable
 from stargauge.sources.inputs import Data, read_table
 from stargauge.streaming.runner import BATCH_BYTES, feed_events, run_stream, stream_folder
 
 PREDICTIONS_SCHEMA = "event_id bigint, review_id bigint, prediction double"
-DAILY_ERRORS_SCHEMA = "posted_day date, n_events bigint, squared_error double"
-LATEST_REVIEWS_SCHEMA = f"{VERSION_SCHEMA}, product_id string, label double, prediction double"
-PRODUCT_TOTALS_SCHEMA = "product_id string, n_reviews bigint, prediction_sum double, n_rated bigint, rating_sum double"
 
 
 @job
@@ -68,7 +60,7 @@ def stream_daily_rmse(
     is judged by the event's own times rather than a watermark, so the order of arrival has no effect.
     """
     outputs = stream_folder(spark, output, "stream_daily_rmse")
-    table = RunningTable(spark, outputs.path("daily_errors"), DAILY_ERRORS_SCHEMA, _add_totals)
+    table = daily_errors(spark, outputs.path("daily_errors"))
     word_scores = histogram_scores(spark, data)
     is_timely = F.col("received_at") <= F.col("posted_at") + F.make_dt_interval(hours=F.lit(max_delay_hours))
 
@@ -99,8 +91,8 @@ def stream_product_ratings(
     a batch never has to read all the reviews of a popular product.
     """
     outputs = stream_folder(spark, output, "stream_product_ratings")
-    latest = RunningTable(spark, outputs.path("latest_reviews"), LATEST_REVIEWS_SCHEMA, replace_versions)
-    totals = RunningTable(spark, outputs.path("product_totals"), PRODUCT_TOTALS_SCHEMA, _add_totals)
+    latest = latest_reviews(spark, outputs.path("latest_reviews"))
+    totals = product_totals(spark, outputs.path("product_totals"))
     word_scores = embedding_scores(spark, data)
 
     def update(events: DataFrame, batch: int) -> None:
@@ -137,8 +129,3 @@ def _product_changes(changes: DataFrame) -> DataFrame:
             F.sum(sign * F.zeroifnull("label")).alias("rating_sum"),
         )
     )
-
-
-def _add_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    key, *amounts = totals.columns
-    return totals.unionByName(changes).groupBy(key).agg(*(F.sum(name).alias(name) for name in amounts))

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.operators.tfidf import add_frequencies, document_frequencies, inverse_frequencies, term_counts
+from stargauge.operators.tfidf import document_frequencies, inverse_frequencies, term_counts
 from stargauge.operators.tokens import drop_stop_words, tokenized
 from stargauge.operators.vocabulary import word_and_text_counts
+from stargauge.plans.running_tables import running_frequencies, unknown_words
 from stargauge.registry import job
 from stargauge.settings import MIN_WORD_COUNT
-from stargauge.sources.batch_tables import RunningTable
 from stargauge.sources.inputs import Data, read_table
-from stargauge.sources.schemas import SCHEMAS
 from stargauge.streaming.runner import BATCH_BYTES, feed_events, run_stream, stream_folder
 
-UNKNOWN_WORDS_SCHEMA = "word string, n_tokens bigint, n_events bigint, first_day date"
-
 
 @job
 def stream_document_frequencies(
@@ -27,7 +24,7 @@ def stream_document_frequencies(
 ) -> DataFrame:
     """Keep inverse document frequencies current, from the counts in `running_frequencies`."""
     outputs = stream_folder(spark, output, "stream_document_frequencies")
-    table = RunningTable(spark, outputs.path("running_frequencies"), SCHEMAS["document_frequencies"], add_frequencies)
+    table = running_frequencies(spark, outputs.path("running_frequencies"))
     stop_words = read_table(spark, data, "stop_words")
 
     def count(events: DataFrame, batch: int) -> None:
@@ -50,7 +47,7 @@ def stream_unknown_words(
 ) -> DataFrame:
     """Track in `unknown_words` the arriving words that the stored embedding lacks, to tell when to retrain."""
     outputs = stream_folder(spark, output, "stream_unknown_words")
-    table = RunningTable(spark, outputs.path("unknown_words"), UNKNOWN_WORDS_SCHEMA, _add_word_counts)
+    table = unknown_words(spark, outputs.path("unknown_words"))
     known_words = read_table(spark, data, "word_vectors").select("word")
 
     def count(events: DataFrame, batch: int) -> None:
@@ -60,8 +57,3 @@ def stream_unknown_words(
 
     run_stream(feed_events(spark, data, batch_bytes, "review_text", "received_at"), count, outputs, interval)
     return table.read().withColumn("trainable", F.col("n_tokens") >= min_count)
-
-
-def _add_word_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
-    totals = F.sum("n_tokens").alias("n_tokens"), F.sum("n_events").alias("n_events")
-    return counts.unionByName(changes).groupBy("word").agg(*totals, F.min("first_day").alias("first_day"))

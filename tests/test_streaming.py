@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stargauge.plans.running_tables import unknown_words
 from stargauge.sources import files
 from stargauge.sources.inputs import Inputs
 from stargauge.streaming import learning, loading, loading_sql, predictions, vocabulary
@@ -110,13 +111,16 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_data,
     feed, arriving = tmp_path / "feed", tmp_path / "second.parquet"
     write_table(feed / "first.parquet", "review_feed", events[::2])
     write_table(arriving, "review_feed", events[1::2])
+    inputs = Inputs(awkward_data, {"review_feed": str(feed)})
+    table = unknown_words(spark, f"{tmp_path}/stream_unknown_words/unknown_words")
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(job, spark, Inputs(awkward_data, {"review_feed": str(feed)}), interval="1 second")
+        running = pool.submit(job, spark, inputs, tmp_path, interval="1 second")
         while not spark.streams.active and not running.done():
             time.sleep(0.1)
         for query in spark.streams.active:
             try:
                 query.processAllAvailable()
+                assert table.read().count() > 0
                 (feed / arriving.name).hardlink_to(arriving)
                 query.processAllAvailable()
             finally:
