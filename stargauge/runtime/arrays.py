@@ -42,6 +42,24 @@ def row_chunks(n_rows: int, row_cells: int, chunk_cells: int = CHUNK_CELLS) -> I
         yield slice(start, min(start + step, n_rows))
 
 
+def expand_ranges(starts: np.ndarray | int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of many integer ranges, in order: the number of each one's range, and the member itself."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) + np.repeat(starts - offsets_of(counts)[:-1], counts)
+
+
+def offsets_of(counts: np.ndarray) -> np.ndarray:
+    """Where each of several consecutive runs begins, followed by where the last one ends."""
+    offsets = np.zeros(len(counts) + 1, np.int64)
+    np.cumsum(counts, out=offsets[1:])
+    return offsets
+
+
+def to_ragged_lists(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """A column of lists that take `counts` consecutive values each."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
+
+
 def packed_schema(types: Mapping[str, type]) -> str:
     """The schema of rows that each hold a few whole arrays. Such rows reach Python as a plain copy of bytes."""
     return ", ".join(f"{name} binary" for name in types)

@@ -9,9 +9,10 @@ from typing import Any
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from stargauge.runtime.session import is_local
+from stargauge.runtime.session import is_local, setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +39,19 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Write a table to the shared folder and return it as read back.
+
+    Unlike a checkpoint it is compressed and can be read by column. The shuffle files behind it are
+    released at once, so a long job holds only those of its current step.
+    """
+    spark = table.sparkSession
+    folder = scratch_folder(spark)
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        table.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block. Its lineage stays, so lost partitions are rebuilt."""
