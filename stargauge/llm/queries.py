@@ -10,6 +10,7 @@ from stargauge.llm.tables import read_documents, read_pages, read_table
 
 # Every vector whose id is a multiple of this is a query.
 QUERY_STRIDE = 100
+TOXIC_LEVELS = 3
 
 OTHER_THAN_ONE_SPACE = r"\s(?:\s+|(?<! ))"
 
@@ -61,10 +62,9 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, folder: str) -> toxicity.SeverityModel:
-    """Fit the toxicity model to the folder's labels: 0 is not toxic, 1 is toxic, and 2 is toxic and of low quality."""
-    grade = F.col("toxic") * F.when(F.col("quality") == 0, 2).otherwise(1)
-    grades = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
-    return toxicity.fit_severity_model(read_table(spark, folder, "documents"), grades)
+    """Fit the toxicity model to the folder's labels, refined into the grades harmless, mild, strong and severe."""
+    grades = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.fit_severity_model(read_table(spark, folder, "documents"), grades, TOXIC_LEVELS)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ MAX_ENTRIES = 2_000_000
 STEM_BYTES = (4, 6)
 # The likelihood-ratio statistic that one in a thousand unrelated features passes.
 MIN_EVIDENCE = 10.83
-PENALTY = 0.1
+PENALTY = 0.03
 REJECT_ABOVE = 0.5
 
 EXAMPLE_SCHEMA = "grade int, columns array<int>, values array<double>"
@@ -48,6 +48,7 @@ class SeverityModel:
 def fit_severity_model(
     documents: DataFrame,
     grades: DataFrame,
+    levels: int = 1,
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
     penalty: float = PENALTY,
@@ -57,6 +58,9 @@ def fit_severity_model(
     At most `max_examples` labelled documents are used, chosen by a hash of their id, each with its whole text.
     Rows with a null teach nothing. An id or a text with several grades counts once, with the highest. Without
     two different grades, the model gives every text the one it saw, or 0.
+
+    Labels that only say 0 or 1 can be refined: `levels` ranks the toxic examples by the evidence that a first fit
+    finds in them, and divides them into that many grades of equal size.
     """
     examples = stored(_examples(documents, grades, max_examples))
     features, strengths = _screen_features(examples, max_features)
@@ -67,6 +71,11 @@ def fit_severity_model(
     # Scaling a feature by its strength lets the penalty bear hardest on those that say little by themselves.
     matrix = SparseRows((table.num_rows, len(features)), rows, columns, values * strengths[columns])
     weights, thresholds = fit_ordinal(matrix, ranks, penalty)
+    if levels > 1 and seen.tolist() == [0, 1]:
+        evidence = matrix.times(weights)
+        cuts = np.quantile(evidence[ranks > 0], np.arange(1, levels) / levels)
+        seen, ranks = np.unique((ranks * (1 + np.searchsorted(cuts, evidence))).astype(np.int32), return_inverse=True)
+        weights, thresholds = fit_ordinal(matrix, ranks, penalty)
     return SeverityModel(features, weights * strengths, seen if len(seen) else np.zeros(1, np.int32), thresholds)
 
 

@@ -1,5 +1,7 @@
 """Ordinal regression against known parameters, and toxicity by held-out accuracy."""
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,9 +52,10 @@ def test_held_out_sample_documents(spark, larger_data):
     assert rates[0] < 0.03 and rates[1] > 0.6
 
 
-def test_every_sample_document_is_scored(spark, sample_data):
-    scores = queries.toxicity_scores(spark, sample_data).where("expected_severity between 0 and 2")
-    assert scores.count() == read_table(spark, sample_data, "documents").count()
+def test_binary_labels_give_every_sample_document_one_of_four_ordered_grades(spark, larger_data):
+    scores = queries.toxicity_scores(spark, larger_data).orderBy("expected_severity", "grade").collect()
+    assert len(scores) == read_table(spark, larger_data, "documents").count()
+    assert [grade for grade, _ in groupby(score.grade for score in scores)] == [0, 1, 2, 3]
 
 
 def test_unseen_texts_get_their_grade_and_odd_rows_a_harmless_one(spark):
