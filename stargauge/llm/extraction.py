@@ -90,8 +90,9 @@ class Densities:
 
     def select(self) -> list[bool]:
         """Which elements' own text belongs to the article."""
-        scope = self._scope()
-        core = self._whole_article(self.best_below[scope])
+        title = self._title()
+        scope = self._scope(title)
+        core = self._whole_article(scope if self._is_article(scope, title) else self.best_below[scope])
         path = self.page.path(core)
         threshold = min(self.density[number] for number in path)
         roots, passing = {core}, set(path[1:])
@@ -133,20 +134,29 @@ class Densities:
             parent = self.elements[number].parent
             self.best_below[parent] = max(self.best_below[number], self.best_below[parent], key=self.sums.__getitem__)
 
-    def _scope(self) -> int:
-        """The smallest element around the page's title that is an article or rich enough to be one; else the body."""
+    def _title(self) -> int:
+        """The top-level heading in the richest surroundings; else the body."""
         titles = [
             number
             for number, element in enumerate(self.elements)
             if element.tag == "h1" and not self.is_furniture[number]
         ]
-        title = max(titles, key=lambda number: self.sums[self.elements[number].parent], default=0)
+        return max(titles, key=lambda number: self.sums[self.elements[number].parent], default=0)
+
+    def _scope(self, title: int) -> int:
+        """The smallest element around the title that is an article or rich enough to hold one; else the body."""
         for number in self.page.path(title):
             is_rich = self.sums[self.best_below[number]] >= TITLED_SHARE * self.sums[self.best_below[0]]
             if self.elements[number].tag == "article" or (is_rich and self.chars[number] > 2 * self.chars[title]):
                 return number
         return 0
 
+    def _is_article(self, scope: int, title: int) -> bool:
+        """Whether the scope is the title's own container, and not a frame that also holds the site's menus."""
+        inside = range(scope, self.elements[scope].end)
+        holds_menu = any(self._is_menu(number) or self.elements[number].tag == "nav" for number in inside)
+        return self.elements[title].parent == scope != 0 and not holds_menu
+
     def _whole_article(self, best: int) -> int:
         """Widen the element with the largest sum to its `article`, or else to the container of its blocks."""
         path = self.page.path(best)

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from stargauge.llm.markup import HEADINGS, Element, Page
+from stargauge.llm.markup import BLOCKS, HEADINGS, TEXT_BLOCKS, Element, Page
 
 # The tags, ARIA roles, words of class names and ids, and headings by which pages mark what surrounds an article.
 TAGS = frozenset(
@@ -45,17 +45,25 @@ def find_furniture(page: Page, plain_chars: Sequence[int]) -> list[bool]:
         and page.elements[number].parent == number - 1
         and SECTION_HEADING.fullmatch(text.strip())
     }
-    is_furniture = [False]
+    is_furniture, is_phrase = [False], [False]
     for number, element in enumerate(page.elements[1:], 1):
-        is_furniture.append(
-            is_furniture[element.parent] or (number not in wrappers and (number in announced or _is_declared(element)))
-        )
+        is_in_text = is_phrase[element.parent] or page.elements[element.parent].tag in TEXT_BLOCKS
+        is_phrase.append(is_in_text and element.tag not in BLOCKS)
+        if is_furniture[element.parent] or number in wrappers:
+            is_furniture.append(is_furniture[element.parent])
+        else:
+            is_named = not is_phrase[number] and _is_named(element)
+            is_furniture.append(is_named or number in announced or _is_declared(element))
     return is_furniture
 
 
 def _landmark(page: Page, plain_chars: Sequence[int]) -> int:
-    """An element on the way to the article: an article's title, else the main region, else a wrapper of all text."""
-    titles, regions, wrapper, article_end, furniture_end = [], [], 0, 0, 0
+    """An element on the way to the article: an article's title, else the main region, else a wrapper.
+
+    A wrapper holds all of the page's plain text, or a title and most of it.
+    """
+    titles, regions = [], []
+    loose_title = wrapper = article_end = furniture_end = 0
     for number, element in enumerate(page.elements):
         if number < furniture_end:
             continue
@@ -65,11 +73,14 @@ def _landmark(page: Page, plain_chars: Sequence[int]) -> int:
             article_end = max(article_end, element.end)
         elif element.tag == "h1" and number < article_end:
             titles.append(number)
+        elif element.tag == "h1":
+            loose_title = number
         elif element.tag == "main":
             regions.append(number)
         elif plain_chars[number] == plain_chars[0] and element.end - number > WRAPPER_ELEMENTS:
             wrapper = number
-    return [*titles, *regions, wrapper][0]
+    titled = next((number for number in page.path(loose_title) if 2 * plain_chars[number] > plain_chars[0]), 0)
+    return [*titles, *regions, max(wrapper, titled)][0]
 
 
 def _is_declared(element: Element) -> bool:
@@ -80,8 +91,13 @@ def _is_declared(element: Element) -> bool:
     attributes = element.attributes()
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
-    if attributes.get("role", "").lower() in ROLES or HIDING_STYLE.search(attributes.get("style", "")):
-        return True
+    return attributes.get("role", "").lower() in ROLES or bool(HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _is_named(element: Element) -> bool:
+    if not element.markup:
+        return False
+    attributes = element.attributes()
     # A heading's id is usually made from its own words.
     names = f"{attributes.get('class', '')} {'' if element.tag in HEADINGS else attributes.get('id', '')}".split()
     spelled = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)

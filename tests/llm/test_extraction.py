@@ -37,6 +37,9 @@ LAYOUTS = {
     "split in two": f"<div>{LINKS}</div><div class=text><h1>Title</h1><p>{FIRST}<p>Short.</div><div>{LINKS}</div>"
     f"<div class=text><p>{SECOND}<p>{THIRD}</div>",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{FIRST}<br><br>Short.<br>{SECOND}<hr>{THIRD}</div><div>{NOISE}",
+    "unlike parts": f"<div>{LINKS}</div><div><h1>Title</h1><div class=lead>{FIRST}</div><h2>Short.</h2>"
+    f"<div><p>{SECOND}<p>{THIRD}</div></div><div>{NOISE}</div>",
+    "named wrapper": f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{NOISE}</div></div>{NOISE}",
     "bare": STORY,
 }
 
@@ -56,6 +59,7 @@ def test_layouts(layout):
         ("<p><b>left open<br><p>second</b></i></div>", "left open second"),
         ("<p>cut off <a href='", "cut off"),
         ("plain text", "plain text"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>end</footer>", ""),
     ],
 )
