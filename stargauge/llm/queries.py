@@ -34,6 +34,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every conversation its token ids and loss mask."""
+    return chat.format_conversations(read_table(spark, folder, "conversations"))
+
+
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format conversations, read them back from their ids and masks, and sum each one up in digests."""
     return chat.conversation_digests(chat.read_back(chat.format_conversations(conversations)))

@@ -5,7 +5,8 @@ import pytest
 
 import corpus_pipeline
 from stargauge.llm.tables import SCHEMAS
-from stargauge.runtime.scratch import stored
+from stargauge.runtime import scratch
+from tests.interruptions import losing_executors_before
 from tests.llm.rows import prose, table
 
 CLEAN = {seed: prose(seed, 80) for seed in range(100)} | {100: prose(100, 4000), 101: None}
@@ -34,7 +35,7 @@ def folder(spark, tmp_path_factory):
     return write_folder(spark, tmp_path_factory.mktemp("corpus"), texts)
 
 
-def test_each_stage_catches_its_own_cases_and_nothing_else(spark, folder, tokenizer):
+def test_each_stage_catches_only_its_own_cases_while_executors_are_lost(spark, folder, tokenizer):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, trimmed = docs.dtypes, {400: f"{prose(400, 90)}\nThe end."}
     survivors = [
@@ -45,7 +46,8 @@ def test_each_stage_catches_its_own_cases_and_nothing_else(spark, folder, tokeni
     ]
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (name, stage), expected in zip(filters, survivors, strict=True):
-        docs = stored(stage(spark, docs, folder))
+        with losing_executors_before(spark, scratch, "scratch_folder"):
+            docs = scratch.stored(stage(spark, docs, folder))
         assert docs.dtypes == columns, name
         assert dict(docs.select("doc_id", "text").collect()) == expected, name
 
