@@ -1,33 +1,17 @@
-"""Cosine similarity search over word vectors. Words with an all-zero vector take no part."""
+"""Cosine similarity search for one query. Rows with an all-zero vector take no part."""
 
 import logging
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.vectors import array_literal, dot, l2_norm, tie_key
-from stargauge.models.kmeans import fit_kmeans
-from stargauge.operators.ranking import top_rows, top_rows_per_group
-from stargauge.operators.tiles import compare_in_tiles
-from stargauge.runtime.arrays import row_chunks, to_lists, to_matrix
-from stargauge.runtime.scratch import checkpointed
-from stargauge.settings import NEIGHBOURS, SEED, TIE_DECIMALS
+from stargauge.operators.ranking import top_rows
+from stargauge.settings import NEIGHBOURS
 
 logger = logging.getLogger(__name__)
 
-QUERIES_PER_PRODUCT = 128
-
-# The approximate search cuts n words into CELLS_PER_ROOT * √n cells. Cells are large because each visit
-# also costs a shuffled vector and its matches. How many to visit is measured on a few hundred words.
-CELLS_PER_ROOT = 0.1
-CELL_ITERATIONS = 4
-CALIBRATION_WORDS = 400
-
 
 def query_vector(word_vectors: DataFrame, word: str) -> list[float] | None:
     """The vector of a word. One that is missing or all zero is reported in the log and gives None."""
@@ -52,116 +36,3 @@ def synonyms(word_vectors: DataFrame, word: str, k: int = NEIGHBOURS) -> DataFra
     """(rank, word, similarity) for the `k` words closest to one word, not counting itself."""
     others = word_vectors.where(F.col("word") != word)
     return most_similar(others, "word", "vector", query_vector(word_vectors, word), k)
-
-
-def all_neighbours(word_vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """(word, rank, neighbour, similarity): exactly the `k` closest words of every word."""
-    words = _nonzero(word_vectors).withColumn("cell", F.lit(0))
-    return _search(words, words, k)
-
-
-def approximate_neighbours(
-    word_vectors: DataFrame, k: int = NEIGHBOURS, recall: float = 0.95, seed: int = SEED
-) -> DataFrame:
-    """Like `all_neighbours`, finding about the share `recall` of them at a fraction of the work.
-
-    This is an inverted-file search: k-means cuts the unit sphere into cells and a word looks only in
-    the cells nearest to it. How many that takes is measured on the embedding itself.
-    """
-    words = _nonzero(word_vectors)
-    n_cells = int(CELLS_PER_ROOT * math.sqrt(words.count()))
-    if n_cells < 2:
-        return all_neighbours(words, k)
-    directions = words.mapInArrow(_to_unit_length, "word string, vector array<double>")
-    [cells] = fit_kmeans(directions, n_cells, starts=1, max_iterations=CELL_ITERATIONS, seed=seed)
-    centres = to_matrix(cells.centres.toArrow()["centre"])
-    residents = checkpointed(_visits(words, centres, 1))
-    n_visits = _visits_needed(residents, centres, k, recall, seed)
-    return _search(_visits(residents, centres, n_visits), residents, k)
-
-
-def _nonzero(word_vectors: DataFrame) -> DataFrame:
-    return word_vectors.select("word", "vector").where(F.exists("vector", lambda element: element != 0))
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = to_matrix(vectors)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _to_unit_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"word": batch["word"], "vector": to_lists(_unit_rows(batch["vector"]))})
-
-
-def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The `k` closest candidates of each query word, over the cells that it is listed in."""
-
-    def closest(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        # One more than k, because a word may find itself.
-        found, similarities = _closest_rows(
-            _unit_rows(query_block["vector"]), _unit_rows(candidate_block["vector"]), k + 1
-        )
-        matches = pa.table(
-            {
-                "word": query_block["key"].take(np.repeat(np.arange(len(found)), found.shape[1])),
-                "neighbour": candidate_block["key"].take(found.ravel()),
-                "similarity": similarities.ravel(),
-            }
-        )
-        return matches.filter(pc.not_equal(matches["word"], matches["neighbour"]))
-
-    matches = compare_in_tiles(
-        queries.withColumnRenamed("word", "key"),
-        candidates.withColumnRenamed("word", "key"),
-        closest,
-        "word string, neighbour string, similarity double",
-    )
-    ranked = top_rows_per_group(matches, "word", tie_key("similarity"), "neighbour", k)
-    return ranked.select("word", "rank", "neighbour", "similarity")
-
-
-def _closest_rows(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each unit query, the positions and cosines of its `k` closest candidates, earlier ones first."""
-    k = min(k, len(candidates))
-    found, similarities = np.empty((len(queries), k), np.intp), np.empty((len(queries), k))
-    for start in range(0, len(queries), QUERIES_PER_PRODUCT):
-        cosines = queries[start : start + QUERIES_PER_PRODUCT] @ candidates.T
-        floors = np.partition(cosines, -k, axis=1)[:, -k] - 10.0**-TIE_DECIMALS
-        for query, (row, floor) in enumerate(zip(cosines, floors), start):
-            [contenders] = (row >= floor).nonzero()
-            order = np.rint(row[contenders] * -(10.0**TIE_DECIMALS)).argsort(kind="stable")
-            found[query] = best = contenders[order[:k]]
-            # Unlike the matrix product, this gives a pair the same last digits in both directions.
-            similarities[query] = (candidates[best] * queries[query]).sum(axis=1)
-    return found, similarities
-
-
-def _cells_by_distance(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(np.vecdot(centres, centres) / 2 - directions @ centres.T, axis=1).astype(np.int32)
-
-
-def _visits(words: DataFrame, centres: np.ndarray, n_visits: int) -> DataFrame:
-    """(word, vector, cell) for each word's `n_visits` nearest cells."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in row_chunks(batch.num_rows, len(centres)):
-                cells = _cells_by_distance(_unit_rows(batch[chunk]["vector"]), centres)[:, :n_visits]
-                visitors = batch[chunk].take(np.repeat(np.arange(len(cells)), n_visits))
-                yield visitors.append_column("cell", pa.array(cells.ravel()))
-
-    words = words.select("word", "vector")
-    return words.mapInArrow(route, f"{words.schema.toDDL()}, cell int")
-
-
-def _visits_needed(residents: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int) -> int:
-    """How many cells hold the share `recall` of the true neighbours of some randomly chosen words."""
-    trial_words = checkpointed(residents.orderBy(F.xxhash64(F.lit(seed), "word")).limit(CALIBRATION_WORDS))
-    truth = _search(trial_words.withColumn("cell", F.lit(0)), residents.withColumn("cell", F.lit(0)), k)
-    homes = residents.select(F.col("word").alias("neighbour"), "cell")
-    wanted = homes.join(F.broadcast(truth), "neighbour").select("word", "cell").toArrow()
-    trials = trial_words.toArrow()
-    visit_numbers = np.argsort(_cells_by_distance(_unit_rows(trials["vector"]), centres), axis=1) + 1
-    needed = visit_numbers[pc.index_in(wanted["word"], trials["word"]).to_numpy(), wanted["cell"].to_numpy()]
-    return int(np.quantile(needed, recall, method="higher"))

@@ -1,30 +1,84 @@
-"""Skip-gram word vectors, trained by MLlib."""
+"""Skip-gram word vectors with negative sampling (Mikolov et al., 2013), on a model that stays sharded.
 
-import logging
+The corpus is first reduced to counts of (word, context) pairs, so a frequent word adds weight and not rows.
+Words are hashed into blocks, which cuts the pairs into a grid of tiles. The tiles of one diagonal share no
+vector, so tasks train them side by side, and the context blocks then move on to the next diagonal (Gemulla et al.,
+2011). That is stochastic gradient descent in a particular order: nothing is averaged, no process holds more than
+two blocks, and the result depends on the corpus and the parameters alone.
+"""
+
+import json
 import math
+import time
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.vectors import mean_array
-from stargauge.operators.contexts import context_pairs
-from stargauge.operators.lookup import join_words
+from stargauge.operators.contexts import numbered_pairs
 from stargauge.operators.vocabulary import word_counts
-from stargauge.runtime.scratch import checkpointed
-from stargauge.runtime.sizing import broadcast_limit, task_slots
+from stargauge.runtime.arrays import row_chunks, to_lists, to_matrix
+from stargauge.runtime.scratch import stored
 from stargauge.settings import CONTEXT_WINDOW, MIN_WORD_COUNT, SEED, SKIP_GRAM_RATE, VECTOR_SIZE
 
-logger = logging.getLogger(__name__)
+MIN_BLOCKS = 4
+# More blocks are used where a block would have more words, or a tile more pairs, than this.
+BLOCK_WORDS = 1 << 17
+TILE_PAIRS = 1 << 22
+
+# The one pass over the pairs is spread over this many tours of the grid, which keeps the blocks in step.
+TOURS = 3
+DIAGONALS_PER_CHECKPOINT = 12
+
+# Left alone, the first tiles would each invent their own axes. So this many of the most frequent words are first
+# trained together, and then lead the blocks that they fall into.
+LEADING_WORDS = 512
+STARTING_LENGTH = 0.25
+
+# Each pair is set against the contexts of the others in its group, which together weigh as much as this many.
+NEGATIVES = 5
+GROUP_PAIRS = 16
+BATCH_PAIRS = 512
+DAMPING = 2
+
+MODEL_SCHEMA = "word string, n_tokens bigint, number bigint, is_context boolean, vector array<float>"
+
+
+@dataclass(frozen=True)
+class _Turn:
+    """The training of one diagonal: turn `number` of `TOURS * blocks`."""
+
+    number: int
+    blocks: int
+    size: int
+    seed: int
 
-# Tasks train apart and their vectors are averaged, so a vector is only as good as one task's text allows.
-# Beyond this many tokens, the number of tasks and the text of each both grow with the corpus's square root.
-SINGLE_TASK_TOKENS = 20_000
+    def train(self, vectors: pa.Table, pairs: pa.Table) -> pa.Table:
+        """One block of word vectors and one of context vectors, after this tour's share of their pairs."""
+        vectors = vectors.sort_by([("is_context", "ascending"), ("number", "ascending")])
+        pairs = pairs.sort_by([("word_number", "ascending"), ("context_number", "ascending")])
+        tile, n_words = vectors["tile"][0].as_py(), pc.sum(pc.invert(vectors["is_context"])).as_py()
+        random = np.random.default_rng([self.seed, tile, self.number])
+        matrix = random.standard_normal((len(vectors), self.size), np.float32) * (STARTING_LENGTH / self.size**0.5)
+        matrix[vectors["vector"].is_valid()] = to_matrix(vectors["vector"].drop_null()).reshape(-1, self.size)
+        words = np.searchsorted(vectors["number"][:n_words], pairs["word_number"])
+        contexts = np.searchsorted(vectors["number"][n_words:], pairs["context_number"]) + n_words
 
-# MLlib cuts longer texts into pieces and loses the contexts across the cuts.
-UNLIMITED_TEXT_LENGTH = 2**31 - 1
+        steps, weights = self._steps(pairs["weight"].to_numpy())
+        order = random.permutation(np.repeat(np.arange(pairs.num_rows), steps))
+        for batch in row_chunks(len(order), 1, BATCH_PAIRS):
+            progress = (self.number + batch.start / len(order)) / (TOURS * self.blocks)
+            chosen = order[batch]
+            skip_gram_step(matrix, words[chosen], contexts[chosen], SKIP_GRAM_RATE * (1 - progress) * weights[chosen])
+        return vectors.drop_columns(["tile", "vector"]).append_column("vector", to_lists(matrix))
+
+    def _steps(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair's steps in this tour, and the weight of one. Over all tours a weight of n takes √n steps."""
+        all_steps = np.ceil(np.sqrt(totals)).astype(np.int64)
+        return (all_steps + (np.arange(len(totals)) + self.number // self.blocks) % TOURS) // TOURS, totals / all_steps
 
 
 def fit_word_vectors(
@@ -33,53 +87,101 @@ def fit_word_vectors(
     window: int = CONTEXT_WINDOW,
     min_count: int = MIN_WORD_COUNT,
     seed: int = SEED,
-) -> tuple[Word2VecModel | None, DataFrame]:
-    """The model, and (word, n_tokens, vector) for every word that occurs `min_count` times or more.
+    min_blocks: int = MIN_BLOCKS,
+) -> DataFrame:
+    """(word, n_tokens, vector) for every word that occurs `min_count` times or more.
 
-    Every task holds the whole model, so only as many words are trained as the broadcast limit allows,
-    the most frequent first. Any rarer word gets the mean vector of the trained words around it, which
-    takes only joins. There is no model if no word is frequent enough.
+    As many tasks train at once as there are blocks, so `min_blocks` can be raised to fill a cluster.
     """
-    spark = documents.sparkSession
-    vocabulary = checkpointed(word_counts(documents).where(F.col("n_tokens") >= min_count))
-    # N tokens allow at most √(2N) different counts.
-    spectrum = vocabulary.groupBy("n_tokens").count().toArrow().sort_by([("n_tokens", "descending")])
-    counts, n_words = (column.to_numpy() for column in spectrum.columns)
-    if not len(counts):
-        return None, vocabulary.withColumn("vector", F.array().cast("array<float>"))
-
-    is_trained = np.cumsum(n_words) * size * np.float32().nbytes <= broadcast_limit(spark)
-    if not is_trained.any():
-        raise ValueError("The broadcast limit leaves no room for even the most frequent words' vectors.")
-    model = Word2Vec(
-        inputCol="tokens",
-        vectorSize=size,
-        windowSize=window,
-        minCount=int(counts[is_trained].min()),
-        stepSize=SKIP_GRAM_RATE,
-        maxIter=1,
-        maxSentenceLength=UNLIMITED_TEXT_LENGTH,
-        numPartitions=min(math.ceil(math.sqrt(counts @ n_words / SINGLE_TASK_TOKENS)), task_slots(spark)),
-        seed=seed,
-    ).fit(documents)
-
-    vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
-    if not is_trained.all():
-        logger.warning("%d words beyond the broadcast limit are placed by context.", n_words[~is_trained].sum())
-        vectors = vectors.unionByName(_placed_by_context(documents, vocabulary, vectors, size, window))
-    return model, vocabulary.join(vectors, "word")
-
-
-def _placed_by_context(
-    documents: DataFrame, vocabulary: DataFrame, trained: DataFrame, size: int, window: int
-) -> DataFrame:
-    """(word, vector) for the untrained words. One that never meets a trained word gets their overall mean."""
-    trained_words = F.broadcast(trained.select("word"))
-    pairs = context_pairs(documents, vocabulary, window).join(trained_words, "word", "left_anti")
-    contexts = join_words(pairs.select(F.col("word").alias("rare_word"), F.col("context_word").alias("word")), trained)
-    placed = contexts.groupBy(F.col("rare_word").alias("word")).agg(mean_array("vector", size).alias("vector"))
-    overall_mean = trained.agg(mean_array("vector", size)).scalar()
-    rare_words = vocabulary.select("word").join(trained_words, "word", "left_anti")
-    return rare_words.join(placed, "word", "left").select(
-        "word", F.coalesce("vector", overall_mean).cast("array<float>").alias("vector")
-    )
+    frequent = word_counts(documents).where(F.col("n_tokens") >= min_count)
+    vocabulary = stored(frequent.withColumn("number", F.xxhash64("word")))
+    pairs = stored(numbered_pairs(documents, vocabulary.select("word", "number"), window).drop("count"))
+    needed = max(vocabulary.count() / BLOCK_WORDS, math.sqrt(2 * pairs.count() / TILE_PAIRS))
+    blocks = max(min_blocks, math.ceil(needed))
+    grid = stored(_in_tiles(pairs, window, blocks), partition_by=["diagonal"])
+
+    sides = vocabulary.withColumn("is_context", F.explode(F.array(F.lit(False), F.lit(True))))
+    model = sides.withColumn("vector", F.lit(None).cast("array<float>"))
+    leaders = vocabulary.orderBy(F.desc("n_tokens"), "word").limit(LEADING_WORDS)
+    model = _train_leaders(model, grid, leaders, _Turn(0, blocks, size, seed))
+    for number in range(TOURS * blocks):
+        if number and number % DIAGONALS_PER_CHECKPOINT == 0:
+            model = stored(model)
+        model = _train_diagonal(model, grid, _Turn(number, blocks, size, seed))
+    return model.where(~F.col("is_context")).select("word", "n_tokens", "vector")
+
+
+def skip_gram_step(matrix: np.ndarray, words: np.ndarray, contexts: np.ndarray, rates: np.ndarray) -> None:
+    """Move the rows of a batch of pairs towards each other, and away from the other contexts of their group.
+
+    A row's move is damped by the curvature that it meets, so no weight or repetition can make it overshoot.
+    """
+    padding = (0, -len(words) % GROUP_PAIRS)
+    words, contexts = (np.pad(rows, padding, "wrap").reshape(-1, GROUP_PAIRS) for rows in (words, contexts))
+    is_pair = np.eye(GROUP_PAIRS, dtype=np.float32)
+    shares = is_pair + (1 - is_pair) * (NEGATIVES / (GROUP_PAIRS - 1))
+    weights = np.pad(rates, padding).astype(np.float32).reshape(-1, GROUP_PAIRS, 1) * shares
+
+    word_vectors, context_vectors = matrix[words], matrix[contexts]
+    # The odds against a pair being real are given, so the vectors need not spend a common direction on them.
+    predicted = (1 + np.tanh((word_vectors @ context_vectors.mT - math.log(NEGATIVES)) / 2)) / 2
+    slopes, curvatures = weights * (is_pair - predicted), weights * predicted * (1 - predicted)
+    _move(matrix, words, context_vectors, slopes, curvatures)
+    _move(matrix, contexts, word_vectors, slopes.mT, curvatures.mT)
+
+
+def model_description(spark_version: str, size: int, window: int, min_count: int) -> bytes:
+    """The `metadata` with which MLlib's `Word2VecModel` can load a table of word vectors that lies beside it."""
+    description = {
+        "class": "org.apache.spark.ml.feature.Word2VecModel",
+        "timestamp": int(time.time() * 1000),
+        "sparkVersion": spark_version,
+        "uid": "word_vectors",
+        "paramMap": {"inputCol": "tokens", "vectorSize": size, "windowSize": window, "minCount": min_count},
+        "defaultParamMap": {},
+    }
+    return json.dumps(description).encode()
+
+
+def _move(
+    matrix: np.ndarray, rows: np.ndarray, partners: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray
+) -> None:
+    rows = rows.ravel()
+    _, same_row = np.unique(rows, return_inverse=True)
+    resistance = np.maximum(curvatures, np.abs(slopes) / 4) @ np.vecdot(partners, partners)[..., None]
+    damping = 1 + DAMPING * np.bincount(same_row, resistance.ravel()).astype(np.float32)
+    moves = (slopes / damping[same_row].reshape(-1, GROUP_PAIRS, 1)) @ partners
+    cells = rows[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])
+    np.add.at(matrix.ravel(), cells.ravel(), moves.ravel())
+
+
+def _block(number: str, blocks: int) -> Column:
+    return F.pmod(number, F.lit(blocks)).cast("int")
+
+
+def _in_tiles(pairs: DataFrame, window: int, blocks: int) -> DataFrame:
+    """Both directions of each pair. Nearer words weigh more, as under a window of random width."""
+    directions = F.stack(F.lit(2), "low", "high", "high", "low").alias("word_number", "context_number")
+    directed = pairs.select(directions, (F.col("nearness") / window).alias("weight"))
+    tile = _block("word_number", blocks)
+    return directed.withColumns({"tile": tile, "diagonal": F.pmod(_block("context_number", blocks) - tile, blocks)})
+
+
+def _train_diagonal(model: DataFrame, grid: DataFrame, turn: _Turn) -> DataFrame:
+    diagonal = turn.number % turn.blocks
+    tile = F.pmod(_block("number", turn.blocks) - F.col("is_context").cast("int") * diagonal, turn.blocks)
+    return _train_tiles(model.withColumn("tile", tile), grid.where(F.col("diagonal") == diagonal), turn)
+
+
+def _train_leaders(model: DataFrame, grid: DataFrame, leaders: DataFrame, turn: _Turn) -> DataFrame:
+    def among_leaders(table: DataFrame, number: str, how: str = "left_semi") -> DataFrame:
+        return table.join(F.broadcast(leaders.select(F.col("number").alias(number))), number, how)
+
+    pairs = among_leaders(among_leaders(grid, "word_number"), "context_number").withColumn("tile", F.lit(0))
+    trained = _train_tiles(among_leaders(model, "number").withColumn("tile", F.lit(0)), pairs, turn)
+    return trained.unionByName(among_leaders(model, "number", "left_anti"))
+
+
+def _train_tiles(vectors: DataFrame, pairs: DataFrame, turn: _Turn) -> DataFrame:
+    left, right = (side.repartitionById(turn.blocks, "tile").groupBy("tile") for side in (vectors, pairs))
+    return left.cogroup(right).applyInArrow(lambda block, tile_pairs: turn.train(block, tile_pairs), MODEL_SCHEMA)

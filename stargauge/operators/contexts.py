@@ -20,15 +20,9 @@ def context_pairs(documents: DataFrame, vocabulary: DataFrame, window: int = CON
     faster than by spelling, and in one direction only, because the totals can be mirrored.
     """
     numbers = checkpointed(vocabulary.select("word", F.monotonically_increasing_id().alias("number")))
+    unordered = numbered_pairs(documents, numbers, window)
     if fits_broadcast(numbers):
-        table, numbers = numbers.toArrow(), F.broadcast(numbers)
-        text = StructField("text", ArrayType(LongType()))
-        texts = summarise_known_words(documents, table["word"], table["number"].to_numpy(), _list_numbers, text)
-    else:
-        known = join_words(explode_tokens(documents), numbers)
-        texts = known.groupBy(*carried_columns(documents)).agg(in_text_order("number").alias("text"))
-
-    unordered = _count_unordered(texts, window)
+        numbers = F.broadcast(numbers)
     spelled = unordered.join(numbers.toDF("one", "low"), "low").join(numbers.toDF("other", "high"), "high")
     with_itself = F.col("low") == F.col("high")
     ends = F.when(with_itself, F.array("one")).otherwise(F.array("one", "other"))
@@ -39,6 +33,20 @@ def context_pairs(documents: DataFrame, vocabulary: DataFrame, window: int = CON
     )
 
 
+def numbered_pairs(documents: DataFrame, numbers: DataFrame, window: int) -> DataFrame:
+    """(low, high, count, nearness) for the words of `numbers(word, number)` that stand within `window` positions.
+
+    An occurrence adds `window` to the nearness if the words are adjacent, and one less for each word between.
+    """
+    if fits_broadcast(numbers):
+        table, text = numbers.toArrow(), StructField("text", ArrayType(LongType()))
+        texts = summarise_known_words(documents, table["word"], table["number"].to_numpy(), _list_numbers, text)
+    else:
+        known = join_words(explode_tokens(documents), numbers)
+        texts = known.groupBy(*carried_columns(documents)).agg(in_text_order("number").alias("text"))
+    return _count_unordered(texts, window)
+
+
 def _list_numbers(numbers: np.ndarray, found: np.ndarray, n_known: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(n_known)), numbers[found])
 
@@ -47,8 +55,8 @@ def _count_unordered(texts: DataFrame, window: int) -> DataFrame:
     following = F.array(*(F.get("text", F.col("position") + distance) for distance in range(1, window + 1)))
     return (
         texts.select("text", F.posexplode("text").alias("position", "earlier"))
-        .select("earlier", F.explode(following).alias("later"))
+        .select("earlier", F.posexplode(following).alias("gap", "later"))
         .where(F.col("later").isNotNull())
         .groupBy(F.least("earlier", "later").alias("low"), F.greatest("earlier", "later").alias("high"))
-        .count()
+        .agg(F.count("*").alias("count"), F.sum(window - F.col("gap")).alias("nearness"))
     )

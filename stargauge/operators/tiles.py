@@ -12,6 +12,7 @@ from stargauge.functions.vectors import array_literal
 from stargauge.runtime.sizing import task_slots
 
 TILE_ROWS = 1 << 15
+TILES_PER_TASK = 16
 
 # Every block of queries gets its own copy of the candidates, so it must be large enough to be worth one.
 MIN_QUERY_ROWS = 1 << 10
@@ -22,8 +23,8 @@ Compare = Callable[[pa.Table, pa.Table], pa.Table]
 def compare_in_tiles(queries: DataFrame, candidates: DataFrame, compare: Compare, schema: str) -> DataFrame:
     """Let every query meet every candidate of its `cell` in exactly one call of `compare`.
 
-    Both tables have the columns (cell, key, vector); cells are few and numbered from 0. Each side of a
-    cell is hashed by key into blocks of about `TILE_ROWS` rows at most, however crowded the cell is. A
+    Both tables have the columns (cell, key, vector) and any others; cells are few and numbered from 0. Each side of
+    a cell is hashed by key into blocks of about `TILE_ROWS` rows at most, however crowded the cell is. A
     tile is one block of each side, which `compare` reduces to its best matches by a matrix product.
     """
     slots = task_slots(queries.sparkSession)
@@ -32,13 +33,15 @@ def compare_in_tiles(queries: DataFrame, candidates: DataFrame, compare: Compare
     query_blocks = np.maximum(1, -(-n_queries // query_rows))
     candidate_blocks = np.maximum(1, -(-n_candidates // TILE_ROWS))
     n_tiles = query_blocks * candidate_blocks
+    n_tasks = int(max(min(slots, n_tiles.sum()), n_tiles.sum() // TILES_PER_TASK))
     height, width, first_tile = map(_per_cell, (query_blocks, candidate_blocks, np.cumsum(n_tiles) - n_tiles))
 
     def dealt(table: DataFrame, first: Column, count: Column, stride: Column) -> GroupedData:
         tiles = F.sequence(first, first + (count - 1) * stride, stride)
         # The aliases keep the two sides' columns apart when both come from the same table.
-        copies = table.select(F.explode(tiles).alias("tile"), *(F.col(name).alias(name) for name in ("key", "vector")))
-        return copies.repartitionById(min(slots, int(n_tiles.sum())), "tile").groupBy("tile")
+        columns = (F.col(name).alias(name) for name in table.columns if name != "cell")
+        copies = table.select(F.explode(tiles).alias("tile"), *columns)
+        return copies.repartitionById(n_tasks, "tile").groupBy("tile")
 
     def compare_tile(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         if not query_block.num_rows or not candidate_block.num_rows:

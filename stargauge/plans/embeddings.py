@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.vectors import element_sum, l2_norm, mean_array
-from stargauge.models.neighbours import all_neighbours, approximate_neighbours, most_similar, query_vector, synonyms
-from stargauge.models.word2vec import fit_word_vectors
+from stargauge.models.neighbour_tables import all_neighbours, approximate_neighbours
+from stargauge.models.neighbours import most_similar, query_vector, synonyms
+from stargauge.models.word2vec import MIN_BLOCKS, fit_word_vectors, model_description
 from stargauge.operators.embeddings import mean_embeddings, vector_size
 from stargauge.operators.vocabulary import rows_of_used_words
 from stargauge.plans.steps import corpus_documents, review_documents, stored_token_corpus
 from stargauge.registry import job
+from stargauge.runtime.scratch import checkpointed
 from stargauge.runtime.sizing import spread
 from stargauge.settings import CONTEXT_WINDOW, MIN_WORD_COUNT, NEIGHBOURS, QUERY_WORD, SEED, VECTOR_SIZE
+from stargauge.sources import files
 from stargauge.sources.inputs import Data, read_table
 from stargauge.sources.outputs import Outputs
 
@@ -25,17 +28,20 @@ def train_word_vectors(
     size: int = VECTOR_SIZE,
     window: int = CONTEXT_WINDOW,
     min_count: int = MIN_WORD_COUNT,
+    min_blocks: int = MIN_BLOCKS,
     seed: int = SEED,
 ) -> DataFrame:
     """Learn a skip-gram vector for every frequent word of the corpus.
 
-    Writes `token_corpus`, `word2vec_model` in MLlib's format, and the table `word_vectors`.
+    Writes `token_corpus`, `word2vec_model` in MLlib's format, and the table `word_vectors`. At least `min_blocks`
+    tasks train at once.
     """
     outputs = Outputs(spark, output)
-    model, vectors = fit_word_vectors(stored_token_corpus(outputs, data), size, window, min_count, seed)
-    if model is not None:
-        model.write().overwrite().save(outputs.path("word2vec_model"))
-    return outputs.write("word_vectors", vectors)
+    vectors = fit_word_vectors(stored_token_corpus(outputs, data), size, window, min_count, seed, min_blocks)
+    saved = outputs.write("word2vec_model/data", vectors)
+    description = model_description(spark.version, size, window, min_count)
+    files.write_bytes(spark, outputs.path("word2vec_model/metadata/part-00000"), description)
+    return outputs.write("word_vectors", saved)
 
 
 @job
@@ -71,13 +77,7 @@ def review_mean_embeddings(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def product_embeddings(spark: SparkSession, data: Data) -> DataFrame:
     """Represent each product by the mean of its reviews' mean vectors, one row per dimension."""
-    vectors = read_table(spark, data, "word_vectors")
-    documents = review_documents(spark, data, "product_id").where(F.col("product_id").isNotNull())
-    products = (
-        mean_embeddings(documents, vectors)
-        .groupBy("product_id")
-        .agg(F.count("*").alias("n_reviews"), mean_array("embedding", vector_size(vectors)).alias("mean"))
-    )
+    products = _product_vectors(spark, data)
     entries = products.select("product_id", "n_reviews", F.posexplode_outer("mean").alias("dim", "value"))
     return entries.select("product_id", "dim", "n_reviews", "value")
 
@@ -110,3 +110,27 @@ def reviews_nearest_to_word(
     vectors = read_table(spark, data, "word_vectors")
     means = mean_embeddings(review_documents(spark, data), vectors)
     return most_similar(means, "review_id", "embedding", query_vector(vectors, word), top)
+
+
+@job
+def similar_products(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    top: int = NEIGHBOURS,
+    recall: float = 0.95,
+    seed: int = SEED,
+) -> DataFrame:
+    """Find for every product most of the products whose reviews are closest in meaning. Writes `similar_products`."""
+    products = checkpointed(_product_vectors(spark, data).select("product_id", "mean").toDF("word", "vector"))
+    found = approximate_neighbours(spread(products, "word"), top, recall, seed)
+    named = found.selectExpr("word AS product_id", "neighbour AS neighbour_id", "similarity", "rank")
+    return Outputs(spark, output).write("similar_products", named)
+
+
+def _product_vectors(spark: SparkSession, data: Data) -> DataFrame:
+    vectors = read_table(spark, data, "word_vectors")
+    documents = review_documents(spark, data, "product_id").where(F.col("product_id").isNotNull())
+    mean = mean_array("embedding", vector_size(vectors)).alias("mean")
+    return mean_embeddings(documents, vectors).groupBy("product_id").agg(F.count("*").alias("n_reviews"), mean)

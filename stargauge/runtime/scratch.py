@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -39,7 +39,7 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def stored(table: DataFrame) -> DataFrame:
+def stored(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table to the shared folder and return it as read back.
 
     Unlike a checkpoint it is compressed and can be read by column. The shuffle files behind it are
@@ -48,7 +48,7 @@ def stored(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     folder = scratch_folder(spark)
     with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        table.write.option("compression", "zstd").parquet(folder)
+        table.write.option("compression", "zstd").partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
 
 

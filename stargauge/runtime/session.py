@@ -31,6 +31,10 @@ def is_local(spark: SparkSession) -> bool:
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""
     before = spark.conf.get(key, None)
+    if before == value:
+        # Another thread's block may have set it, and restoring that value would outlast both.
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield

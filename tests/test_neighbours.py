@@ -1,14 +1,16 @@
 """Similarity search among word vectors."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
-from stargauge.models import neighbours
+from stargauge.models import neighbour_tables
 from stargauge.operators import tiles
 from stargauge.plans import embeddings
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.tables import write_tables
+from tests.tables import read_rows, write_tables
 
 
 def embedding_data(folder, matrix):
@@ -56,8 +58,7 @@ def test_exact_search_when_a_third_of_the_words_are_alike(spark, tmp_path, monke
 
 
 @pytest.mark.parametrize("spread", [0.4, 100.0], ids=["clustered", "shapeless"])
-def test_approximate_search_finds_nine_in_ten(spark, tmp_path, monkeypatch, spread):
-    monkeypatch.setattr(neighbours, "CELLS_PER_ROOT", 0.45)
+def test_approximate_search_finds_nine_in_ten(spark, tmp_path, spread):
     generator = np.random.default_rng(2)
     matrix = generator.normal(size=(30, 20))[generator.integers(0, 30, 2000)] + generator.normal(0, spread, (2000, 20))
     data = embedding_data(tmp_path, matrix)
@@ -71,3 +72,29 @@ def test_approximate_search_finds_nine_in_ten(spark, tmp_path, monkeypatch, spre
     assert not found.duplicated(["word", "neighbour"]).any() and (found.word != found.neighbour).all()
     assert (found["rank"] == found.groupby("word").cumcount() + 1).all()
     assert (found.similarity >= found.word.map(fortieth) - 1e-9).sum() >= 0.9 * 40 * len(vectors)
+
+
+def test_both_searches_skip_most_pairs_of_a_clustered_embedding(spark, tmp_path):
+    generator = np.random.default_rng(3)
+    matrix = generator.normal(size=(25, 8))[generator.integers(0, 25, 5000)] + generator.normal(0, 0.15, (5000, 8))
+    words = spark.read.parquet(f"{embedding_data(tmp_path, matrix)}/word_vectors.parquet")
+    cells = neighbour_tables.fit_cells(words, len(matrix), seed=0)
+
+    def share_of_pairs(visits):
+        return sum(cells.sizes[row.homes].sum() for row in visits.select("homes").collect()) / len(matrix) ** 2
+
+    assert share_of_pairs(neighbour_tables.exact_visits(cells, 40)) < 0.3
+    assert share_of_pairs(neighbour_tables.nearest_visits(cells, 40, 0.95, seed=0)) < 0.1
+
+
+def test_similar_products(spark, larger_data):
+    vectors, means = brute_force.word_vectors(larger_data), defaultdict(list)
+    for review in read_rows(larger_data, "reviews"):
+        mean = brute_force.mean_vector(brute_force.tokens(review["review_text"]), vectors)
+        if mean is not None and review["product_id"] is not None:
+            means[review["product_id"]].append(mean)
+    exact = brute_force.neighbours({product: np.mean(own, axis=0) for product, own in means.items()}, 40)
+    found = {row[:2]: row.similarity for row in embeddings.similar_products(spark, larger_data).collect()}
+    hits = [(found[product, other], cosine) for product, _, other, cosine in exact if (product, other) in found]
+    assert len(hits) >= 0.9 * len(exact)
+    np.testing.assert_allclose(*zip(*hits), atol=1e-9)

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.ml.feature import Word2VecModel
+from pyspark.sql import functions as F
 
+from stargauge.models import word2vec
 from stargauge.plans import embeddings
-from stargauge.runtime.sizing import BROADCAST_LIMIT_SETTING
+from stargauge.runtime.session import setting
 from stargauge.sources.inputs import Inputs
 from tests import brute_force
 from tests.tables import read_rows, write_tables
@@ -82,12 +84,17 @@ def test_tiny_vocabularies(spark, tmp_path, texts, words):
     assert embeddings.word_embedding_synonyms(spark, data).collect() == []
 
 
-def test_words_beyond_the_broadcast_limit_are_placed_by_their_contexts(spark, tmp_path):
-    data = corpus_data(tmp_path, ["dog cat fish"] * 20 + ["dog puppy cat"] * 6 + ["hermit"] * 5)
-    spark.conf.set(BROADCAST_LIMIT_SETTING, 3 * 100 * 4)
-    try:
-        vectors = {row.word: np.array(row.vector) for row in embeddings.train_word_vectors(spark, data).collect()}
-    finally:
-        spark.conf.unset(BROADCAST_LIMIT_SETTING)
-    assert vectors["puppy"] == pytest.approx((vectors["dog"] + vectors["cat"]) / 2)
-    assert vectors["hermit"] == pytest.approx((vectors["dog"] + vectors["cat"] + vectors["fish"]) / 3)
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_neither_memory_settings_nor_partitions_change_the_vectors(spark, trained, larger_data, tmp_path):
+    with setting(spark, "spark.sql.shuffle.partitions", "7"):
+        rows = sorted(embeddings.train_word_vectors(spark, larger_data, tmp_path).collect())
+    assert rows == trained[2]
+    assert Word2VecModel.load(f"{tmp_path}/word2vec_model").getVectors().count() == len(rows)
+
+
+def test_words_find_their_neighbours_in_all_blocks(spark, trained):
+    block = F.pmod(F.xxhash64("word"), F.lit(word2vec.MIN_BLOCKS))
+    rows = spark.read.parquet(f"{trained[1]}/word_vectors").where("n_tokens >= 20").select(block, "vector").collect()
+    blocks, vectors = map(np.array, zip(*rows))
+    nearest = np.argsort(-cosines(vectors), axis=1)[:, 1:11]
+    assert np.mean(blocks[nearest] == blocks[:, None]) < 0.4
