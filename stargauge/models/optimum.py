@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stargauge.models.descent import Problem
 from stargauge.runtime.arrays import to_lists, to_matrix
-from stargauge.runtime.sizing import task_slots
+from stargauge.runtime.sizing import summary_tasks
 
 # Ridge weights are accepted once they are proven to be this close, relative to their length.
 RIDGE_TOLERANCE = 1e-7
@@ -66,12 +66,13 @@ def factor_by_split(examples: DataFrame, features: str) -> dict[str, Factor]:
     This is the tall-and-skinny QR decomposition: tasks factor their own rows, and the stacked factors
     are factored again. Unlike the normal equations, it keeps full precision on dependent features.
     """
-    slots = task_slots(examples.sparkSession)
+    n_tasks = summary_tasks(examples)
     rows = examples.select("split", F.lit(1).cast("bigint").alias("count"), F.concat(features, F.array("label")))
     schema = "split string, count bigint, row array<double>"
-    factors = rows.toDF("split", "count", "row").coalesce(slots).mapInArrow(_compress, schema)
-    if slots > FACTORS_PER_MERGE:
-        factors = factors.repartition(math.ceil(slots / FACTORS_PER_MERGE)).mapInArrow(_compress, schema)
+    factors = rows.toDF("split", "count", "row").coalesce(n_tasks).mapInArrow(_compress, schema)
+    while n_tasks > FACTORS_PER_MERGE:
+        n_tasks = math.ceil(n_tasks / FACTORS_PER_MERGE)
+        factors = factors.repartition(n_tasks).mapInArrow(_compress, schema)
     return _factor(factors.toArrow().to_batches())
 
 

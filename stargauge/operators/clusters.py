@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.vectors import mean_array, squared_distance, tie_key
 from stargauge.operators.embeddings import vector_size
+from stargauge.operators.salting import join_groups, salted, salts_used
 
 # A cluster's words are sorted in separate runs, one for each prefix of this length.
 RUN_PREFIX_LENGTH = 2
@@ -32,9 +33,10 @@ def first_member_lists(word_clusters: DataFrame, count: int) -> DataFrame:
 
 def cohesion(word_clusters: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """(cluster_index, n_members, sq_error, central_word), measured around each cluster's mean vector."""
-    members = word_clusters.join(word_vectors, "word")
-    means = members.groupBy("cluster_index").agg(mean_array("vector", vector_size(word_vectors)).alias("mean"))
-    distances = members.join(means, "cluster_index").withColumn("distance", squared_distance("vector", "mean"))
+    members = salted(word_clusters.join(word_vectors, "word"), "word")
+    mean = mean_array("vector", vector_size(word_vectors)).alias("mean")
+    with_means = join_groups(members, members.groupBy("cluster_index").agg(mean, salts_used()), ["cluster_index"])
+    distances = with_means.withColumn("distance", squared_distance("vector", "mean"))
     return distances.groupBy("cluster_index").agg(
         F.count("*").alias("n_members"),
         F.sum("distance").alias("sq_error"),

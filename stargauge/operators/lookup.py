@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from stargauge.runtime.scratch import checkpointed
+from stargauge.runtime.scratch import checkpointed, stored
 from stargauge.runtime.sizing import fits_broadcast
 
 # A word is hot if it has one in this many occurrences or more, so there are at most this many.
@@ -44,8 +44,10 @@ def summarise_known_words[Values](
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_words, word_values = shared.value
+        positions = {word: position for position, word in enumerate(known_words.to_pylist())}
         for batch in batches:
-            found = pc.index_in(batch["tokens"].flatten(), value_set=known_words)
+            tokens = batch["tokens"].flatten().dictionary_encode()
+            found = pa.array(map(positions.get, tokens.dictionary.to_pylist()), pa.int32()).take(tokens.indices)
             owners = pc.list_parent_indices(batch["tokens"]).filter(found.is_valid())
             n_known = np.bincount(owners.to_numpy(), minlength=batch.num_rows)
             if len(rows := np.flatnonzero(n_known)):
@@ -58,6 +60,7 @@ def summarise_known_words[Values](
 
 
 def _join_hot_words_apart(occurrences: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    occurrences = stored(occurrences)
     counts = checkpointed(occurrences.groupBy("word").count())
     total = counts.agg(F.sum("count")).scalar()
     hot_words = F.broadcast(counts.where(F.col("count") >= total / MAX_HOT_WORDS).select("word"))

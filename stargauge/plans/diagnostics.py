@@ -27,7 +27,7 @@ from stargauge.plans.steps import (
     stored_forest,
 )
 from stargauge.registry import job
-from stargauge.runtime.scratch import checkpointed
+from stargauge.runtime.scratch import checkpointed, stored
 from stargauge.settings import CUTOFF_YEAR, NUM_CLUSTERS
 from stargauge.sources.inputs import Data, read_table
 
@@ -38,7 +38,7 @@ QUANTILE_ACCURACY = 2000
 @job
 def stored_linear_rmse(spark: SparkSession, data: Data, *, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
     """Compare the three text representations by the validation error of their stored linear models."""
-    documents = review_documents(spark, data, "split", "label", cutoff_year=cutoff_year)
+    documents = stored(review_documents(spark, data, "split", "label", cutoff_year=cutoff_year))
     predictions = {
         "tfidf": tfidf_predictions(spark, data, drop_stop_words(documents, read_table(spark, data, "stop_words"))),
         "embedding": predict_from_words(documents, embedding_scores(spark, data)),

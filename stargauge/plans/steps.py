@@ -8,6 +8,7 @@ from stargauge.operators.histograms import cluster_shares
 from stargauge.operators.holdout import holdout_rows, with_split
 from stargauge.operators.tfidf import document_frequencies, term_counts, weigh_terms
 from stargauge.operators.tokens import drop_stop_words, tokenized
+from stargauge.runtime.scratch import cached
 from stargauge.settings import CUTOFF_YEAR
 from stargauge.sources.inputs import Data, Inputs, read_table, read_texts
 from stargauge.sources.outputs import Outputs
@@ -79,9 +80,10 @@ def with_tfidf_sets(outputs: Outputs, data: Data, cutoff_year: int, reuse: bool
         return inputs
 
     def build() -> None:
-        counts = term_counts(content_documents(outputs.spark, inputs, "split", "label", cutoff_year=cutoff_year))
-        frequencies = outputs.write("document_frequencies", document_frequencies(counts))
-        outputs.write("tfidf_sets", weigh_terms(holdout_rows(counts), frequencies), partition_by=["split"])
+        documents = content_documents(outputs.spark, inputs, "split", "label", cutoff_year=cutoff_year)
+        with cached(term_counts(documents)) as counts:
+            frequencies = outputs.write("document_frequencies", document_frequencies(counts))
+            outputs.write("tfidf_sets", weigh_terms(holdout_rows(counts), frequencies), partition_by=["split"])
 
     sources = [inputs.location(name) for name in ("reviews", "stop_words") if inputs.has(name)]
     location = outputs.stage("tfidf_sets", build, sources, reuse, cutoff_year=cutoff_year)
@@ -111,3 +113,8 @@ def histogram_scores(spark: SparkSession, data: Data) -> DataFrame:
 def stored_forest(spark: SparkSession, data: Data) -> DataFrame:
     """The nodes of the stored forest, whose features are cluster shares."""
     return read_table(spark, data, "forest_nodes").withColumnRenamed("cluster_index", "feature_index")
+
+
+def exported_forest(nodes: DataFrame) -> DataFrame:
+    """A forest on cluster shares in the form of `forest_nodes`, the table that `stored_forest` reads."""
+    return nodes.drop("gain").withColumnRenamed("feature_index", "cluster_index")

@@ -1,5 +1,7 @@
 """Size checks: how many tasks to use, and what is small enough to copy to every executor."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
@@ -12,6 +14,9 @@ DEFAULT_BROADCAST_BYTES = 256 << 20
 # What a row takes in a hash table, apart from its values.
 ROW_OVERHEAD_BYTES = 64
 
+# A task that reduces rows to a model-sized summary reads at most about this much, so that a retry stays cheap.
+INPUT_BYTES_PER_TASK = 1 << 30
+
 
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks worth running at once.
@@ -24,6 +29,14 @@ def task_slots(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def summary_tasks(table: DataFrame, per_slot: int = 1) -> int:
+    """How many tasks should each summarise a share of a table: enough for every core, and more as its files grow."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    input_bytes = sum(scan.relation().sizeInBytes() for scan in scans)
+    return max(per_slot * task_slots(table.sparkSession), math.ceil(input_bytes / INPUT_BYTES_PER_TASK))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan with too few file splits out to all cores. A large scan is left as it is.
 

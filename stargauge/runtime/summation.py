@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stargauge.runtime.sizing import broadcast_limit, task_slots
+from stargauge.runtime.sizing import broadcast_limit, summary_tasks
 
 SUMS_SCHEMA = "group bigint, block int, positions binary, values binary"
 BLOCK_SIZE = 1 << 13
@@ -28,15 +28,14 @@ def sum_arrays(table: DataFrame, accumulate: Accumulate, size: int, groups: int
     `totals[group]` starts as `size` zeros, and `groups` bounds the number of groups. The shuffle is
     skipped only when the partial sums of all tasks together are certain to be small.
     """
-    spark = table.sparkSession
     sums = partial_sums(table, accumulate, size)
-    if TASKS_PER_SLOT * task_slots(spark) * groups * size * ENTRY_BYTES > broadcast_limit(spark):
+    if summary_tasks(table, TASKS_PER_SLOT) * groups * size * ENTRY_BYTES > broadcast_limit(table.sparkSession):
         sums = merge_sums(sums)
     return decode_sums(sums.toArrow().to_pylist(), size)
 
 
 def partial_sums(table: DataFrame, accumulate: Accumulate, size: int) -> DataFrame:
-    """Each task's totals as rows of `SUMS_SCHEMA`. Their number follows the cluster, not the input."""
+    """Each task's totals as rows of `SUMS_SCHEMA`. Small splits are put together, since each task sends a model."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(size))
@@ -45,7 +44,7 @@ def partial_sums(table: DataFrame, accumulate: Accumulate, size: int) -> DataFra
         for group, total in totals.items():
             yield _encode(group, total)
 
-    return table.coalesce(TASKS_PER_SLOT * task_slots(table.sparkSession)).mapInArrow(add_up, SUMS_SCHEMA)
+    return table.coalesce(summary_tasks(table, TASKS_PER_SLOT)).mapInArrow(add_up, SUMS_SCHEMA)
 
 
 def merge_sums(sums: DataFrame) -> DataFrame:
