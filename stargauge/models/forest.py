@@ -2,7 +2,8 @@
 
 A split sends a row whose value at `feature_index` is at most `threshold` to `left_id` and any other to
 `right_id`. A leaf has only a `leaf_value`. Roots have depth 0, and node ids are unique across trees.
-If a damaged tree leads a row to no leaf value, that tree has no say in the row's prediction.
+A walk fails at a split without a feature or a threshold, or whose chosen child is null or missing. That tree
+then has no say in that row's prediction. A forest too large to broadcast is applied a group of trees at a time.
 """
 
 from collections.abc import Iterator
@@ -10,66 +11,61 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.functions.errors import rmse
 from stargauge.models.examples import FeatureRows, with_plain_features
-from stargauge.operators.ranking import number_rows
-from stargauge.runtime.arrays import row_chunks, small_table
-from stargauge.runtime.scratch import broadcasted
-from stargauge.runtime.sizing import fits_broadcast
+from stargauge.runtime.arrays import offsets_of, row_chunks, small_table, to_lists, to_matrix
+from stargauge.runtime.scratch import broadcasted, stored
+from stargauge.runtime.sizing import broadcast_limit
 from stargauge.runtime.summation import Totals, sum_arrays
 
 ERRORS_SCHEMA = "num_trees int, n_validation bigint, rmse double"
+NODE_BYTES = 128
 
+Forest = dict[str, np.ndarray]
 
-def predict_forest(table: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Replace `features` by `prediction`, the mean leaf value over the trees; no rows without trees.
-
-    The other columns must identify a row.
-    """
-    carried = table.drop("features")
-    if not fits_broadcast(nodes):
-        leaves = _walk_by_joins(table, nodes, _numbered_roots(nodes))
-        return leaves.groupBy(*carried.columns).agg(F.avg("leaf_value").alias("prediction"))
-    shared = table.sparkSession.sparkContext.broadcast(_as_arrays(nodes))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, values in _leaf_values(FeatureRows.of(batch), shared.value, width):
-                # Summation error must not carry a mean outside the range of its terms.
-                means = np.clip(_running_means(values)[:, -1], np.fmin.reduce(values, 1), np.fmax.reduce(values, 1))
-                predictions = pa.array(means, mask=np.isnan(means))
-                yield batch[chunk].drop_columns("features").append_column("prediction", predictions)
 
-    rows = with_plain_features(table, *carried.columns)
-    return rows.mapInArrow(predict, f"{carried.schema.toDDL()}, prediction double")
+def predict_forest(table: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Replace `features` by `prediction`, the mean leaf value over the trees; no rows without trees."""
+    spark, carried = table.sparkSession, table.drop("features").columns
+    rows = _with_empty_tally(with_plain_features(table, *carried))
+    *earlier, last = _tree_groups(nodes)
+    for group in earlier:
+        with broadcasted(spark, _as_arrays(group)) as shared:
+            rows = stored(_add_to_tally(rows, shared, width))
+    rows = _add_to_tally(rows, spark.sparkContext.broadcast(_as_arrays(last)), width, "features")
+    count, total, least, most = (F.col("tally")[position] for position in range(4))
+    # Summation error must not carry a mean outside the range of its terms.
+    return rows.select(*carried, F.when(count > 0, F.least(F.greatest(total / count, least), most)).alias("prediction"))
 
 
 def rmse_by_tree_count(validation: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The error on rows of (review_id, label, features) of the first 1, 2, ... trees, in one pass."""
-    spark = validation.sparkSession
-    if not fits_broadcast(nodes):
-        return _rmse_by_joins(validation.select("review_id", "label", "features"), nodes)
-    forest = _as_arrays(nodes)
-    with broadcasted(spark, forest) as shared:
-
-        def accumulate(batch: pa.RecordBatch, totals: Totals) -> None:
-            labels = batch["label"].to_numpy()
-            for chunk, values in _leaf_values(FeatureRows.of(batch), shared.value, width):
-                errors = _running_means(values) - labels[chunk, None]
-                n_rows, n_predicted, squares = np.split(totals[0], 3)
-                n_rows += len(errors)
-                n_predicted += np.isfinite(errors).sum(axis=0)
-                squares += np.nansum(errors**2, axis=0)
-
-        sums = sum_arrays(with_plain_features(validation, "label"), accumulate, 3 * len(forest["roots"]))[0]
-    rows = [
+    """The error on rows of (label, features) of the first 1, 2, ... trees, in one pass per group of trees."""
+    rows, groups, sums = _with_empty_tally(with_plain_features(validation, "label")), _tree_groups(nodes), []
+    for group in groups:
+        with broadcasted(rows.sparkSession, _as_arrays(group)) as shared:
+            sums.append(_error_sums(rows, shared, width))
+            if group is not groups[-1]:
+                rows = stored(_add_to_tally(rows, shared, width))
+    errors = [
         (num_trees, int(n_rows), np.sqrt(squares / n_predicted) if n_predicted else None)
-        for num_trees, (n_rows, n_predicted, squares) in enumerate(zip(*np.split(sums, 3)), 1)
+        for num_trees, (n_rows, n_predicted, squares) in enumerate(np.hstack(sums).T, 1)
     ]
-    return small_table(spark, rows, ERRORS_SCHEMA)
+    return small_table(rows.sparkSession, errors, ERRORS_SCHEMA)
+
+
+def damaged_trees(nodes: DataFrame) -> DataFrame:
+    """(tree_id, n_incomplete, n_missing) for the trees with splits that lack a column or name an absent child."""
+    splits = nodes.where(F.col("leaf_value").isNull())
+    parts = (F.col(name).isNull() for name in ("feature_index", "threshold", "left_id", "right_id"))
+    incomplete = splits.where(F.greatest(*parts)).select("tree_id", F.lit(True).alias("is_incomplete"))
+    children = splits.select("tree_id", F.explode(F.array_compact(F.array("left_id", "right_id"))).alias("node_id"))
+    missing = children.join(nodes.select("tree_id", "node_id"), ["tree_id", "node_id"], "left_anti")
+    faults = incomplete.union(missing.select("tree_id", F.lit(False))).groupBy("tree_id")
+    is_incomplete = F.col("is_incomplete")
+    return faults.agg(F.count_if(is_incomplete).alias("n_incomplete"), F.count_if(~is_incomplete).alias("n_missing"))
 
 
 def feature_importances(nodes: DataFrame) -> DataFrame:
@@ -81,11 +77,24 @@ def feature_importances(nodes: DataFrame) -> DataFrame:
     return shares.groupBy("feature_index").agg(F.sum("share").alias("importance"))
 
 
-def _as_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
-    """The nodes in tree order, with positions in place of ids. A walk stays put where there is no child."""
+def _tree_groups(nodes: DataFrame) -> list[DataFrame]:
+    """Runs of whole trees, in order of id, that each reach past the broadcast limit by less than one tree."""
+    trees = nodes.groupBy("tree_id").count().toArrow().sort_by("tree_id")
+    groups = offsets_of(trees["count"].to_numpy())[:-1] * NODE_BYTES // max(1, broadcast_limit(nodes.sparkSession))
+    runs = np.split(trees["tree_id"].to_numpy(), np.flatnonzero(np.diff(groups)) + 1)
+    return [nodes.where(F.col("tree_id").between(int(ids[0]), int(ids[-1]))) for ids in runs if len(ids)] or [nodes]
+
+
+def _as_arrays(nodes: DataFrame) -> Forest:
+    """The nodes in tree order, with positions in place of ids. A walk stays put where it cannot go on."""
     table = nodes.toArrow().sort_by("tree_id")
     ids, own = table["node_id"].combine_chunks(), pa.array(np.arange(table.num_rows))
-    children = [pc.coalesce(pc.index_in(table[side], ids), own).to_numpy() for side in ("left_id", "right_id")]
+    can_test = pc.and_(table["feature_index"].is_valid(), table["threshold"].is_valid())
+    goes_on = pc.and_(can_test, table["leaf_value"].is_null())
+    children = [
+        pc.coalesce(pc.if_else(goes_on, pc.index_in(table[side], ids), None), own).to_numpy()
+        for side in ("left_id", "right_id")
+    ]
     return {
         "roots": np.flatnonzero(table["node_depth"].to_numpy() == 0),
         "depth": table["node_depth"].to_numpy().max(initial=0),
@@ -96,7 +105,7 @@ def _as_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
-def _leaf_values(rows: FeatureRows, forest: dict[str, np.ndarray], width: int) -> Iterator[tuple[slice, np.ndarray]]:
+def _leaf_values(rows: FeatureRows, forest: Forest, width: int) -> Iterator[tuple[slice, np.ndarray]]:
     """For each chunk of rows, the leaf value that each row reaches in each tree, or NaN."""
     if not len(forest["roots"]):
         return
@@ -111,34 +120,36 @@ def _leaf_values(rows: FeatureRows, forest: dict[str, np.ndarray], width: int) -
         yield chunk, forest["values"][reached]
 
 
-def _running_means(values: np.ndarray) -> np.ndarray:
-    """Each row's mean leaf value over the first 1, 2, ... trees; NaN as long as it has reached none."""
-    with np.errstate(invalid="ignore"):
-        return np.nancumsum(values, axis=1) / np.cumsum(~np.isnan(values), axis=1)
-
-
-def _numbered_roots(nodes: DataFrame) -> DataFrame:
-    roots = number_rows(nodes.where(F.col("node_depth") == 0).select("tree_id", "node_id"), ["tree_id"], "number")
-    return roots.select((F.col("number") + 1).cast("int").alias("num_trees"), "node_id")
+def _with_empty_tally(rows: DataFrame) -> DataFrame:
+    """Add `tally`: the count, sum, least and greatest of the leaf values that a row has reached so far."""
+    return rows.withColumn("tally", F.lit([0.0, 0.0, float("inf"), float("-inf")]))
 
 
-def _walk_by_joins(table: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each row's `leaf_value` in every tree of a forest too large to broadcast, by one join per level."""
-    rows = with_plain_features(table, *table.drop("features").columns)
-    depth = nodes.agg(F.max("node_depth")).first()[0]
-    tree_numbers = F.explode(F.sequence(F.lit(1), F.lit(roots.count())))
-    walks = rows.withColumn("num_trees", tree_numbers).join(roots, "num_trees")
-    entry = F.coalesce(F.array_position("features.indices", F.col("feature_index")) - 1, "feature_index")
-    value = F.zeroifnull(F.get("features.values", entry.cast("int")))
-    child = F.when(value <= F.col("threshold"), F.col("left_id")).otherwise(F.col("right_id"))
-    for _ in range(depth):
-        walks = walks.join(nodes, "node_id").withColumn("node_id", F.coalesce(child, "node_id")).select(*walks.columns)
-    return walks.drop("features").join(nodes.select("node_id", "leaf_value"), "node_id")
-
-
-def _rmse_by_joins(validation: DataFrame, nodes: DataFrame) -> DataFrame:
-    roots = _numbered_roots(nodes)
-    mean_so_far = F.avg("leaf_value").over(Window.partitionBy("review_id").orderBy("num_trees"))
-    predictions = _walk_by_joins(validation, nodes, roots).withColumn("prediction", mean_so_far)
-    errors = predictions.groupBy("num_trees").agg(F.count("*").alias("n_validation"), rmse().alias("rmse"))
-    return roots.select("num_trees").join(errors, "num_trees", "left").fillna(0, "n_validation")
+def _add_to_tally(rows: DataFrame, shared: Broadcast, width: int, *dropped: str) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, values in _leaf_values(FeatureRows.of(batch), shared.value, width):
+                count, total, least, most = to_matrix(batch["tally"][chunk]).T
+                sums = count + np.count_nonzero(~np.isnan(values), axis=1), total + np.nansum(values, axis=1)
+                extremes = np.fmin(least, np.fmin.reduce(values, 1)), np.fmax(most, np.fmax.reduce(values, 1))
+                kept = batch[chunk].append_column("new_tally", to_lists(np.column_stack(sums + extremes)))
+                yield kept.drop_columns(["tally", *dropped])
+
+    schema = rows.drop("tally", *dropped).withColumn("new_tally", F.lit(None).cast("array<double>")).schema
+    return rows.mapInArrow(add, schema).withColumnRenamed("new_tally", "tally")
+
+
+def _error_sums(rows: DataFrame, shared: Broadcast, width: int) -> np.ndarray:
+    """After each further tree: the rows, those that have a prediction, and their squared error."""
+
+    def accumulate(batch: pa.RecordBatch, totals: Totals) -> None:
+        labels, tallies = batch["label"].to_numpy(), to_matrix(batch["tally"])
+        for chunk, values in _leaf_values(FeatureRows.of(batch), shared.value, width):
+            counts = tallies[chunk, :1] + np.cumsum(~np.isnan(values), axis=1)
+            means = (tallies[chunk, 1:2] + np.nancumsum(values, axis=1)) / np.maximum(counts, 1)
+            n_rows, n_predicted, squares = np.split(totals[0], 3)
+            n_rows += len(values)
+            n_predicted += np.count_nonzero(counts, axis=0)
+            squares += np.sum((means - labels[chunk, None]) ** 2, axis=0, where=counts > 0)
+
+    return sum_arrays(rows, accumulate, 3 * len(shared.value["roots"]))[0].reshape(3, len(shared.value["roots"]))

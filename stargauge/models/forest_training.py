@@ -9,8 +9,9 @@ dozen entries very slow. Here the work follows the entries that rows really have
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,10 @@ NODES_SCHEMA = (
 )
 SPLITS_SCHEMA = "tree bigint, place bigint, bin bigint, gain double, mean double, left double, right double"
 
-# The most histogram cells that a task holds, and the fewest rows for which it pays to send them.
+# The most histogram cells that a task holds, the fewest rows for which it pays to send them, and the most rows.
 CELLS_PER_TASK = 1 << 23
 MIN_ROWS_PER_TASK = 1 << 15
+MAX_ROWS_PER_TASK = 1 << 22
 
 # The bootstrap weight for each value of 16 random bits: a Poisson distribution with mean 1.
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
@@ -90,10 +92,20 @@ def fit_forest(
     to the squared error that it removes. Bootstrap weights are a hash of the review and the tree, so a
     task that is run again draws the same ones.
     """
+    return fit_forest_depths(train, width, num_trees, [max_depth], max_bins, seed)[0]
+
+
+def fit_forest_depths(
+    train: DataFrame, width: int, num_trees: int, depths: Sequence[int], max_bins: int, seed: int
+) -> list[DataFrame]:
+    """The `fit_forest` of each depth, from one fit: no level depends on the ones below it."""
+    if min(depths) < 1:
+        raise ValueError("A tree needs a depth of at least 1.")
+    max_depth = max(depths)
     summary = F.count("*"), F.min("label"), F.percentile_approx("label", 0.5), F.max("label")
     n_rows, low, median, high = train.agg(*summary).first()
     if not n_rows:
-        return small_table(train.sparkSession, [], NODES_SCHEMA)
+        return [small_table(train.sparkSession, [], NODES_SCHEMA)] * len(depths)
 
     # Centred and scaled by a power of two, ratings add up exactly in single precision.
     scale = 2.0 ** math.frexp(high - low)[1]
@@ -101,29 +113,39 @@ def fit_forest(
     rows = with_plain_features(train, F.xxhash64(F.lit(seed), "review_id").alias("row_seed"), label)
     bins, trees = fit_bins(rows, n_rows, max_bins), _Trees(num_trees, max_depth)
     blocks = binned_blocks(rows, n_rows, bins)
-    with cached(_deal_out(blocks, n_rows, num_trees, 2**max_depth * len(bins.listed))) as work:
+    dealt, n_copies = _deal_out(blocks, n_rows, num_trees)
+    with cached(dealt):
         for depth in range(max_depth):
-            trees.add_level(_find_splits(work, _Level(depth, trees.split_bins, bins, width, seed)))
+            passes = _tree_passes(dealt, n_copies, num_trees, 2 ** (depth + 1) * len(bins.listed))
+            trees.add_level(_find_splits(passes, _Level(depth, trees.split_bins, bins, width, seed)))
     ratings = np.clip(median + scale * trees.means, low, high)
-    return train.sparkSession.createDataFrame(_node_table(trees, bins, ratings))
+    return [train.sparkSession.createDataFrame(_node_table(trees, bins, ratings, depth)) for depth in depths]
 
 
-def _deal_out(blocks: DataFrame, n_rows: int, num_trees: int, cells_per_tree: int) -> DataFrame:
-    """Give each task a share of the blocks and one group of `trees` to count them for.
+def _deal_out(blocks: DataFrame, n_rows: int, num_trees: int) -> tuple[DataFrame, int]:
+    """Divide the blocks into shares, one per task, and say how many times each has been copied.
 
-    Shares consist of whole partitions, so a row stays in its share if a lost partition is packed anew.
+    There is one `copy` unless the rows are too few to keep every core busy. Shares consist of whole
+    partitions, so a row stays in its share if a lost partition is packed anew.
     """
     slots = task_slots(blocks.sparkSession)
-    least_groups = max(1, math.ceil(num_trees * cells_per_tree / CELLS_PER_TASK))
-    n_shares = max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), slots // least_groups))
-    n_groups = min(num_trees, max(least_groups, slots // n_shares))
-    group = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
-    copies = blocks.withColumn("share", F.spark_partition_id() % n_shares).withColumn("group", group)
-    dealt = copies.repartitionById(n_shares * n_groups, F.col("share") * n_groups + F.col("group"))
-    return dealt.withColumn("trees", F.sequence("group", F.lit(num_trees - 1), F.lit(n_groups)))
+    n_shares = max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), slots), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    n_copies = min(num_trees, max(1, slots // n_shares))
+    copy = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
+    copies = blocks.withColumn("share", F.spark_partition_id() % n_shares).withColumn("copy", copy)
+    return copies.repartitionById(n_shares * n_copies, F.col("share") * n_copies + F.col("copy")), n_copies
+
+
+def _tree_passes(dealt: DataFrame, n_copies: int, num_trees: int, cells_per_tree: int) -> list[DataFrame]:
+    """The same blocks again and again, with other `trees` each time, as many as one task has room to count."""
+    n_passes = math.ceil(num_trees * cells_per_tree / CELLS_PER_TASK / n_copies)
+    stride = min(num_trees, max(1, n_passes) * n_copies)
+    firsts = (F.col("copy") + skipped for skipped in range(0, stride, n_copies))
+    last = F.lit(num_trees - 1)
+    return [dealt.where(first < stride).withColumn("trees", F.sequence(first, last, F.lit(stride))) for first in firsts]
 
 
-def _find_splits(work: DataFrame, level: _Level) -> pa.Table:
+def _find_splits(passes: list[DataFrame], level: _Level) -> pa.Table:
     """One row of `SPLITS_SCHEMA` for each place of the level in each tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +167,9 @@ def _find_splits(work: DataFrame, level: _Level) -> pa.Table:
             cells += sum(np.frombuffer(part.as_buffer()) for part in batch["cells"])
         yield _best_splits(cells, tree, level)
 
-    counted = work.mapInArrow(count, "tree bigint, cells binary").repartition(task_slots(work.sparkSession), "tree")
-    return counted.groupBy("tree").applyInArrow(choose, SPLITS_SCHEMA).toArrow()
+    counted = reduce(DataFrame.union, (work.mapInArrow(count, "tree bigint, cells binary") for work in passes))
+    by_tree = counted.repartition(task_slots(counted.sparkSession), "tree").groupBy("tree")
+    return by_tree.applyInArrow(choose, SPLITS_SCHEMA).toArrow()
 
 
 def _add_block(histograms: np.ndarray, block: Block, trees: np.ndarray, level: _Level) -> None:
@@ -218,10 +241,11 @@ def _best_splits(cells: np.ndarray, tree: int, level: _Level) -> pa.RecordBatch:
     )
 
 
-def _node_table(trees: _Trees, bins: Bins, ratings: np.ndarray) -> pa.Table:
-    tree, place = np.nonzero(trees.exists)
-    split_bin, gain, root_id = trees.split_bins[tree, place], trees.gains[tree, place], tree * trees.exists.shape[1]
-    is_leaf = gain == 0
+def _node_table(trees: _Trees, bins: Bins, ratings: np.ndarray, depth: int) -> pa.Table:
+    n_places = 2 ** (depth + 1) - 1
+    tree, place = np.nonzero(trees.exists[:, :n_places])
+    split_bin, gain, root_id = trees.split_bins[tree, place], trees.gains[tree, place], tree * n_places
+    is_leaf = (gain == 0) | (place >= 2**depth - 1)
     return pa.table(
         {
             "tree_id": tree,

@@ -5,37 +5,75 @@ none. Its `rmse` is null if either split is empty or descent has diverged.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.functions.errors import rmse
 from stargauge.functions.labels import TRAIN, VALIDATION
-from stargauge.models.descent import descend
-from stargauge.models.forest import rmse_by_tree_count
-from stargauge.models.forest_training import fit_forest
+from stargauge.models.descent import Descent, descend
+from stargauge.models.forest import predict_forest, rmse_by_tree_count
+from stargauge.models.forest_training import fit_forest, fit_forest_depths
 from stargauge.models.moments import MAX_MOMENT_WIDTH, Moments, moments_by_group
 from stargauge.models.optimum import solve_ridge
 from stargauge.models.wide import wide_problem
 from stargauge.operators.holdout import train_rows, validation_rows
 from stargauge.runtime.arrays import small_table
 from stargauge.runtime.scratch import cached
-from stargauge.settings import DESCENT_ITERATIONS, SEED
+from stargauge.settings import DESCENT_ITERATIONS, SEED, TREE_BINS, TREE_DEPTH
 
 COUNTS = "n_train bigint, n_validation bigint"
 
 
+@dataclass(frozen=True)
+class LinearFit:
+    """One step size's descent, the `features` that its weights belong to, and how it fares on the holdout."""
+
+    run: Descent
+    features: np.ndarray
+    n_train: int
+    n_validation: int
+    measured_error: float
+
+    @property
+    def has_weights(self) -> bool:
+        """Whether there were rows to fit, and descent did not diverge."""
+        return self.n_train > 0 and not self.run.diverged
+
+    @property
+    def figures(self) -> tuple[int, int, float | None]:
+        """(n_train, n_validation, rmse)."""
+        return self.n_train, self.n_validation, self.measured_error if self.has_weights and self.n_validation else None
+
+    def weight_table(self, spark: SparkSession, model_name: str) -> DataFrame:
+        """The model in the form of `linear_weights`; no rows unless it `has_weights`."""
+        table = pa.table({"feature_index": self.features.astype(np.int32), "weight": self.run.weights})
+        weights = spark.createDataFrame(table if self.has_weights else table[:0])
+        return weights.select(F.lit(model_name).alias("model_name"), "feature_index", "weight")
+
+
+def fit_steps(
+    examples: DataFrame, width: int, steps: Sequence[float], max_iterations: int = DESCENT_ITERATIONS
+) -> list[LinearFit]:
+    """Gradient descent for each step size. All of them share their passes."""
+    if width <= MAX_MOMENT_WIDTH:
+        return _fit_moments(*_split_moments(examples, width), width, steps, max_iterations)
+    with wide_problem(train_rows(examples), width) as problem:
+        runs = descend(problem, steps, max_iterations)
+        n_validation, errors = problem.validate(validation_rows(examples), np.array([run.weights for run in runs]))
+    return [LinearFit(run, problem.features, problem.count, n_validation, error) for run, error in zip(runs, errors)]
+
+
 def sweep_steps(
     examples: DataFrame, width: int, steps: Sequence[float], max_iterations: int = DESCENT_ITERATIONS
 ) -> DataFrame:
-    """(step, n_train, n_validation, rmse) of gradient descent. All step sizes share their passes."""
-    if width <= MAX_MOMENT_WIDTH:
-        results = _holdout_errors(*_split_moments(examples, width), steps, max_iterations)
-    else:
-        results = _wide_holdout_errors(examples, width, steps, max_iterations)
-    rows = [(step, *result) for step, result in zip(steps, results)]
+    """(step, n_train, n_validation, rmse) of `fit_steps`."""
+    rows = [(fit.run.step, *fit.figures) for fit in fit_steps(examples, width, steps, max_iterations)]
     return small_table(examples.sparkSession, rows, f"step double, {COUNTS}, rmse double")
 
 
@@ -52,7 +90,7 @@ def sweep_cutoffs(
     rows = []
     for n_before, year in enumerate(years, 1):
         train, validation = reduce(add, periods[:n_before]), reduce(add, periods[n_before:])
-        rows.append((year, *_holdout_errors(train, validation, [step], max_iterations)[0]))
+        rows.append((year, *_fit_moments(train, validation, width, [step], max_iterations)[0].figures))
     return small_table(examples.sparkSession, rows, f"cutoff_year int, {COUNTS}, rmse double")
 
 
@@ -81,37 +119,63 @@ def sweep_penalties(examples: DataFrame, width: int, penalties: Sequence[float])
     return small_table(examples.sparkSession, rows, f"penalty double, {COUNTS}, objective double, rmse double")
 
 
-def sweep_forest_sizes(examples: DataFrame, width: int, sizes: Sequence[int], seed: int = SEED) -> DataFrame:
-    """(num_trees, n_train, n_validation, rmse) of random forests.
+def fit_forest_sizes(
+    examples: DataFrame,
+    width: int,
+    sizes: Sequence[int],
+    seed: int = SEED,
+    max_depth: int = TREE_DEPTH,
+    max_bins: int = TREE_BINS,
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes of the largest random forest, and (num_trees, n_train, n_validation, rmse) for each size.
 
     Trees are drawn independently, so the first trees of the largest forest are the smaller forests.
     """
     with cached(examples.select("review_id", "split", "label", "features")) as examples:
-        counts = dict(examples.groupBy("split").count().collect())
-        nodes = fit_forest(train_rows(examples), width, max(sizes), seed=seed)
+        counts = _split_sizes(examples)
+        nodes = fit_forest(train_rows(examples), width, max(sizes), max_depth, max_bins, seed)
         curve = rmse_by_tree_count(validation_rows(examples), nodes, width)
         errors = dict(curve.where(F.col("num_trees").isin(*sizes)).select("num_trees", "rmse").collect())
-    rows = [(size, counts.get(TRAIN, 0), counts.get(VALIDATION, 0), errors.get(size)) for size in sizes]
-    return small_table(examples.sparkSession, rows, f"num_trees int, {COUNTS}, rmse double")
+    rows = [(size, *counts, errors.get(size)) for size in sizes]
+    return nodes, small_table(examples.sparkSession, rows, f"num_trees int, {COUNTS}, rmse double")
 
 
-def _split_moments(examples: DataFrame, width: int) -> list[Moments]:
-    return moments_by_group(examples, F.col("split") == VALIDATION, 2, width)
+def sweep_forest_sizes(
+    examples: DataFrame, width: int, sizes: Sequence[int], seed: int = SEED, **shape: int
+) -> DataFrame:
+    """The errors of `fit_forest_sizes`."""
+    return fit_forest_sizes(examples, width, sizes, seed, **shape)[1]
 
 
-def _holdout_errors(train: Moments, validation: Moments, steps: Sequence[float], max_iterations: int) -> list[tuple]:
-    if not train.count or not validation.count:
-        return [(train.count, validation.count, None)] * len(steps)
-    runs = descend(train, steps, max_iterations)
-    return [(train.count, validation.count, None if run.diverged else validation.rmse(run.weights)) for run in runs]
+def sweep_tree_shapes(
+    examples: DataFrame, width: int, depths: Sequence[int], bin_counts: Sequence[int], num_trees: int, seed: int = SEED
+) -> DataFrame:
+    """The training and validation error of a forest for each depth and bin count. Each bin count takes one fit."""
+    rows = []
+    with cached(examples.select("review_id", "split", "label", "features")) as examples:
+        counts = _split_sizes(examples)
+        for max_bins in bin_counts:
+            forests = fit_forest_depths(train_rows(examples), width, num_trees, depths, max_bins, seed)
+            for max_depth, nodes in zip(depths, forests):
+                by_split = predict_forest(examples, nodes, width).groupBy("split")
+                errors = dict(by_split.agg(rmse()).collect()) if all(counts) else {}
+                rows.append((max_depth, max_bins, *counts, errors.get(TRAIN), errors.get(VALIDATION)))
+    schema = f"max_depth int, max_bins int, {COUNTS}, train_rmse double, validation_rmse double"
+    return small_table(examples.sparkSession, rows, schema)
 
 
-def _wide_holdout_errors(examples: DataFrame, width: int, steps: Sequence[float], max_iterations: int) -> list[tuple]:
-    with wide_problem(train_rows(examples), width) as problem:
-        runs = descend(problem, steps, max_iterations)
-        n_validation, errors = problem.validate(validation_rows(examples), np.array([run.weights for run in runs]))
-    is_measured = problem.count and n_validation
-    return [
-        (problem.count, n_validation, error if is_measured and not run.diverged else None)
-        for run, error in zip(runs, errors)
-    ]
+def _split_sizes(examples: DataFrame) -> tuple[int, int]:
+    counts = dict(examples.groupBy("split").count().collect())
+    return counts.get(TRAIN, 0), counts.get(VALIDATION, 0)
+
+
+def _split_moments(examples: DataFrame, width: int) -> list[Moments]:
+    return moments_by_group(examples, F.col("split") == VALIDATION, 2, width)
+
+
+def _fit_moments(
+    train: Moments, validation: Moments, width: int, steps: Sequence[float], max_iterations: int
+) -> list[LinearFit]:
+    runs = descend(train, steps, max_iterations) if train.count else [Descent(step, np.zeros(width)) for step in steps]
+    errors = (validation.rmse(run.weights) if validation.count and not run.diverged else np.nan for run in runs)
+    return [LinearFit(run, np.arange(width), train.count, validation.count, error) for run, error in zip(runs, errors)]

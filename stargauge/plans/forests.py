@@ -9,17 +9,17 @@ from stargauge.functions.labels import TRAIN
 from stargauge.models.forest import feature_importances
 from stargauge.models.forest_training import fit_forest
 from stargauge.models.kmeans import best_clustering, fit_kmeans
-from stargauge.models.sweeps import sweep_forest_sizes
+from stargauge.models.sweeps import sweep_forest_sizes, sweep_tree_shapes
 from stargauge.operators.embeddings import embedding_features, vector_size
 from stargauge.operators.histograms import cluster_shares
 from stargauge.plans.clusters import cluster_table, stored_vocabulary_vectors
-from stargauge.plans.steps import histogram_examples, holdout_documents
+from stargauge.plans.steps import exported_forest, histogram_examples, holdout_documents
 from stargauge.registry import job
 from stargauge.runtime.arrays import small_table
 from stargauge.runtime.concurrency import side_by_side
 from stargauge.runtime.scratch import cached
 from stargauge.runtime.sizing import spread
-from stargauge.settings import CUTOFF_YEAR, FOREST_SIZES, NUM_CLUSTERS, NUM_TREES, SEED
+from stargauge.settings import CUTOFF_YEAR, FOREST_SIZES, NUM_CLUSTERS, NUM_TREES, SEED, TREE_BINS, TREE_DEPTH
 from stargauge.sources.inputs import Data, read_table
 from stargauge.sources.outputs import Outputs
 
@@ -31,13 +31,15 @@ def histogram_forest_sweep(
     output: str | None = None,
     *,
     sizes: tuple[int, ...] = FOREST_SIZES,
+    max_depth: int = TREE_DEPTH,
+    max_bins: int = TREE_BINS,
     cutoff_year: int = CUTOFF_YEAR,
     num_clusters: int = NUM_CLUSTERS,
     seed: int = SEED,
 ) -> DataFrame:
     """Compare forest sizes on word-cluster shares by validation error. Writes the result under its name."""
     examples = histogram_examples(spark, data, cutoff_year, num_clusters)
-    results = sweep_forest_sizes(examples, num_clusters, sizes, seed)
+    results = sweep_forest_sizes(examples, num_clusters, sizes, seed, max_depth=max_depth, max_bins=max_bins)
     return Outputs(spark, output).write("histogram_forest_sweep", results)
 
 
@@ -47,13 +49,15 @@ def embedding_forest_sweep(
     data: Data,
     *,
     sizes: tuple[int, ...] = FOREST_SIZES,
+    max_depth: int = TREE_DEPTH,
+    max_bins: int = TREE_BINS,
     cutoff_year: int = CUTOFF_YEAR,
     seed: int = SEED,
 ) -> DataFrame:
     """Compare forest sizes on mean word vectors by validation error."""
     vectors = read_table(spark, data, "word_vectors")
     examples = embedding_features(holdout_documents(spark, data, cutoff_year), vectors)
-    return sweep_forest_sizes(examples, vector_size(vectors), sizes, seed)
+    return sweep_forest_sizes(examples, vector_size(vectors), sizes, seed, max_depth=max_depth, max_bins=max_bins)
 
 
 @job
@@ -63,14 +67,16 @@ def fit_histogram_forest(
     output: str | None = None,
     *,
     num_trees: int = NUM_TREES,
+    max_depth: int = TREE_DEPTH,
+    max_bins: int = TREE_BINS,
     cutoff_year: int = CUTOFF_YEAR,
     num_clusters: int = NUM_CLUSTERS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train a forest on word-cluster shares. Writes `forest_nodes`, the table that scoring jobs read."""
-    nodes = _histogram_forest(spark, data, num_trees, cutoff_year, num_clusters, seed)
-    exported = nodes.drop("gain").withColumnRenamed("feature_index", "cluster_index")
-    return Outputs(spark, output).write("forest_nodes", exported)
+    with cached(histogram_examples(spark, data, cutoff_year, num_clusters, split=TRAIN)) as train:
+        nodes = fit_forest(train, num_clusters, num_trees, max_depth, max_bins, seed)
+    return Outputs(spark, output).write("forest_nodes", exported_forest(nodes))
 
 
 @job
@@ -79,12 +85,15 @@ def forest_cluster_importance(
     data: Data,
     *,
     num_trees: int = NUM_TREES,
+    max_depth: int = TREE_DEPTH,
+    max_bins: int = TREE_BINS,
     cutoff_year: int = CUTOFF_YEAR,
     num_clusters: int = NUM_CLUSTERS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train a forest and give each word cluster's share of the squared error that its splits remove."""
-    importances = feature_importances(_histogram_forest(spark, data, num_trees, cutoff_year, num_clusters, seed))
+    with cached(histogram_examples(spark, data, cutoff_year, num_clusters, split=TRAIN)) as train:
+        importances = feature_importances(fit_forest(train, num_clusters, num_trees, max_depth, max_bins, seed))
     clusters = read_table(spark, data, "word_clusters").groupBy("cluster_index").agg(F.count("*").alias("n_words"))
     return clusters.join(importances.toDF("cluster_index", "importance"), "cluster_index", "left").fillna(0.0)
 
@@ -97,6 +106,8 @@ def cluster_count_sweep(
     *,
     cluster_counts: tuple[int, ...] = (100, 500, 2000),
     num_trees: int = NUM_TREES,
+    max_depth: int = TREE_DEPTH,
+    max_bins: int = TREE_BINS,
     cutoff_year: int = CUTOFF_YEAR,
     seed: int = SEED,
 ) -> DataFrame:
@@ -108,7 +119,8 @@ def cluster_count_sweep(
         best = best_clustering(fit_kmeans(points, num_clusters, seed=seed))
         with cached(cluster_table(points, best)) as word_clusters:
             examples = cluster_shares(documents, word_clusters, num_clusters)
-            forest = sweep_forest_sizes(examples, num_clusters, [num_trees], seed).first()
+            shape = {"max_depth": max_depth, "max_bins": max_bins}
+            forest = sweep_forest_sizes(examples, num_clusters, [num_trees], seed, **shape).first()
         return num_clusters, points.count(), forest.n_train, forest.n_validation, best.cost, forest.rmse
 
     with cached(points):
@@ -117,8 +129,18 @@ def cluster_count_sweep(
     return small_table(spark, rows, schema)
 
 
-def _histogram_forest(
-    spark: SparkSession, data: Data, num_trees: int, cutoff_year: int, num_clusters: int, seed: int
+@job
+def forest_depth_bins_sweep(
+    spark: SparkSession,
+    data: Data,
+    *,
+    depths: tuple[int, ...] = (2, 4, 8),
+    bin_counts: tuple[int, ...] = (8, 32),
+    num_trees: int = NUM_TREES,
+    cutoff_year: int = CUTOFF_YEAR,
+    num_clusters: int = NUM_CLUSTERS,
+    seed: int = SEED,
 ) -> DataFrame:
-    with cached(histogram_examples(spark, data, cutoff_year, num_clusters, split=TRAIN)) as train:
-        return fit_forest(train, num_clusters, num_trees, seed=seed)
+    """Compare tree depths and bin counts on word-cluster shares, by training and validation error."""
+    examples = histogram_examples(spark, data, cutoff_year, num_clusters)
+    return sweep_tree_shapes(examples, num_clusters, depths, bin_counts, num_trees, seed)

@@ -1,9 +1,11 @@
 """Jobs that predict ratings with stored models. Ratings and dates play no part; each writes `predictions`."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.models.forest import predict_forest
+from stargauge.models.forest import damaged_trees, predict_forest
 from stargauge.models.linear import predict_from_features, predict_from_words
 from stargauge.operators.features import normalized
 from stargauge.operators.histograms import cluster_shares
@@ -19,12 +21,15 @@ from stargauge.plans.steps import (
     stored_forest,
 )
 from stargauge.registry import job
+from stargauge.runtime.concurrency import side_by_side
 from stargauge.runtime.scratch import cached
 from stargauge.settings import HASH_WIDTH, NUM_CLUSTERS
 from stargauge.sources.inputs import Data, read_table, read_texts
 from stargauge.sources.json_lines import MALFORMED, malformed, parse_lines, records
 from stargauge.sources.outputs import Outputs
 
+logger = logging.getLogger(__name__)
+
 
 def tfidf_predictions(spark: SparkSession, data: Data, documents: DataFrame) -> DataFrame:
     """Replace the tokens by the `prediction` of the stored 'tfidf' model on unit-length TF-IDF."""
@@ -68,7 +73,18 @@ def score_review_json(spark: SparkSession, data: Data, output: str | None = None
 def score_histogram_forest(
     spark: SparkSession, data: Data, output: str | None = None, *, num_clusters: int = NUM_CLUSTERS
 ) -> DataFrame:
-    """Predict the rating of each review that has a clustered word with the stored forest."""
-    shares = cluster_shares(review_documents(spark, data), read_table(spark, data, "word_clusters"), num_clusters)
-    predictions = predict_forest(shares.drop("n_known"), stored_forest(spark, data), num_clusters)
-    return Outputs(spark, output).write("predictions", predictions)
+    """Predict the rating of each review that has a clustered word with the stored forest.
+
+    Trees with an incomplete node or a missing child are listed in `damaged_trees`, and counted in the log.
+    """
+    outputs, forest = Outputs(spark, output), stored_forest(spark, data)
+
+    def report() -> None:
+        if n_damaged := outputs.write("damaged_trees", damaged_trees(forest)).count():
+            logger.warning("%d trees are damaged; see %s.", n_damaged, outputs.path("damaged_trees"))
+
+    def score() -> DataFrame:
+        shares = cluster_shares(review_documents(spark, data), read_table(spark, data, "word_clusters"), num_clusters)
+        return outputs.write("predictions", predict_forest(shares.drop("n_known"), forest, num_clusters))
+
+    return side_by_side(spark, score, report)[0]

@@ -127,6 +127,6 @@ walks AS (
     UNION ALL
     SELECT id, CASE WHEN coalesce(share, 0) <= threshold THEN left_id ELSE right_id END
     FROM walks JOIN forest_nodes USING (node_id) LEFT JOIN shares USING (id, cluster_index)
-    WHERE leaf_value IS NULL),
+    WHERE leaf_value IS NULL AND cluster_index IS NOT NULL AND threshold IS NOT NULL),
 leaves AS (
     SELECT id, tree_id, max(leaf_value) AS leaf_value FROM walks JOIN forest_nodes USING (node_id) GROUP BY ALL)"""

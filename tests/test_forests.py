@@ -11,10 +11,11 @@ from stargauge.models.forest import feature_importances, predict_forest
 from stargauge.models.forest_training import fit_forest
 from stargauge.operators.embeddings import embedding_features
 from stargauge.operators.holdout import train_rows, validation_rows
-from stargauge.plans import diagnostics, forests
+from stargauge.plans import diagnostics, forests, scoring
 from stargauge.plans.steps import histogram_examples, holdout_documents
 from stargauge.sources.inputs import Inputs, read_table
 from tests import brute_force
+from tests.tables import write_tables
 
 
 def labelled(spark, vectors, labels):
@@ -126,3 +127,25 @@ def test_more_clusters_cost_less(spark, awkward_data):
     assert {row[1:4] for row in rows} == {(len(vectors), len(train.y), len(validation.y))}
     assert rows[0].cost > rows[1].cost > rows[2].cost == 0
     assert all(row.rmse > 0 for row in rows)
+
+
+def test_shallower_forests_are_the_deepest_one_cut_off(spark, awkward_data, monkeypatch):
+    rows = sorted(forests.forest_depth_bins_sweep(spark, awkward_data, depths=(1, 3, 8), num_trees=10).collect())
+    assert [row[:2] for row in rows] == [(depth, bins) for depth in (1, 3, 8) for bins in (8, 32)]
+    assert rows[0].train_rmse > rows[2].train_rmse > rows[4].train_rmse
+    monkeypatch.setattr(forest_training, "CELLS_PER_TASK", 100)
+    alone = forests.histogram_forest_sweep(spark, awkward_data, sizes=(10,), max_depth=3, max_bins=8).first()
+    assert alone[1:] == pytest.approx((rows[2].n_train, rows[2].n_validation, rows[2].validation_rmse))
+
+
+def test_damaged_trees_are_left_out_where_they_fail_and_are_reported(spark, tmp_path, caplog):
+    leaf = None, None, None, None
+    nodes = [(1, 1, 0, 7, 0.5, 2, 99, None), (2, 1, 1, *leaf, 2.0)]
+    nodes += [(3, 2, 0, None, 0.5, 4, 4, None), (4, 2, 1, *leaf, 100.0)]
+    nodes += [(5, 3, 0, 7, 0.0, 6, None, None), (6, 3, 1, *leaf, 4.0)]
+    reviews = [(number, None, None, text, None) for number, text in enumerate(["cat", "cat dog", "dog"])]
+    tables = {"reviews": reviews, "word_clusters": [("dog", 7), ("cat", 1)], "forest_nodes": nodes}
+    predictions = scoring.score_histogram_forest(spark, write_tables(tmp_path, tables), tmp_path)
+    assert sorted(predictions.collect()) == [(0, 3.0), (1, 2.0), (2, None)]
+    assert sorted(spark.read.parquet(f"{tmp_path}/damaged_trees").collect()) == [(1, 0, 1), (2, 1, 0), (3, 1, 0)]
+    assert "3 trees are damaged" in caplog.text
