@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> None:
-    inputs = Inputs(options.data, dict(options.table), dict(options.json))
+    inputs = Inputs(options.data, dict(options.table), dict(options.json), options.output)
     spark = build_session(options.master, dict(options.conf))
     run = all_jobs()[options.job]
     _, _, *setting_names = inspect.signature(run).parameters

@@ -48,14 +48,13 @@ def member_types(line: Column) -> Column:
     )
 
 
-def parse_number(text: Column) -> Column:
-    """The number that a member's text holds, else null."""
-    return (
-        F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-        # This is how the parser spells a number that is too large for a double.
-        .when(text == '"Infinity"', float("inf"))
-        .when(text == '"-Infinity"', float("-inf"))
-    )
+def parse_number(text: Column, line: Column, member_name: str) -> Column:
+    """The number in the `text` of a line's member, else null."""
+    # This is how the parser spells a number that is too large for a double. A string can be spelled the same.
+    is_huge = text.isin('"Infinity"', '"-Infinity"')
+    is_number = F.exists(member_types(line), lambda member: member == F.struct(F.lit(member_name), F.lit("number")))
+    overflow = F.when(is_huge & is_number, F.btrim(text, F.lit('"')).cast("double"))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")).otherwise(overflow)
 
 
 def _sole_value(line: Column, value_type: str, seal_member: str) -> Column:

@@ -17,16 +17,18 @@ from stargauge.sources.outputs import Outputs
 TYPED_COLUMNS = ("file_name", "overall", "review_text", "review_time", "review_year", "split")
 
 
-def line_files(outputs: Outputs, data: Data) -> str:
-    """Where `review_lines` lie as JSON Lines files. Lines kept in a table are laid out as files first."""
+def line_files(outputs: Outputs, data: Data, in_order: bool = False) -> str:
+    """Where `review_lines` lie as JSON Lines files. Lines kept in a table are laid out as files first.
+
+    That keeps their order only if it is asked to, which takes a sort.
+    """
     inputs = Inputs.of(data)
     if "review_lines" in inputs.json_lines:
         return inputs.location("review_lines")
 
-    def lay_out() -> DataFrame:
+    def lay_out() -> None:
         lines = read_texts(outputs.spark, data, "review_lines")
-        write_lines(lines, outputs.path("line_files"))
-        return lines
+        write_lines(lines.repartitionByRange("file_name", "line_id") if in_order else lines, outputs.path("line_files"))
 
     outputs.stage("line_files", lay_out, [inputs.location("review_lines")])
     return outputs.path("line_files")

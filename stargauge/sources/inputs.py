@@ -1,17 +1,27 @@
 """Where a job's inputs lie, and how they are read."""
 
+import logging
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stargauge.runtime.arrays import as_struct, small_table
+from stargauge.runtime.scratch import cached, shared_folder
 from stargauge.runtime.sizing import spread
-from stargauge.sources.json_lines import parse_lines, read_lines, records
+from stargauge.sources.json_lines import malformed, parse_lines, read_numbered_lines, records
+from stargauge.sources.outputs import Outputs, fingerprint
 from stargauge.sources.schemas import ROW_KEYS, SCHEMAS
 
+logger = logging.getLogger(__name__)
+
+LINE_PLACE = ("file_name", "line_number")
+
+# Jobs that run side by side may ask for the same files.
+_loading = threading.Lock()
+
 
 class InputError(ValueError):
     """An input is unknown, or one that a job needs has no location."""
@@ -22,13 +32,15 @@ class Inputs:
     """The location of each input.
 
     An input is the Parquet table `<folder>/<name>.parquet` unless `tables` places it elsewhere.
-    `json_lines` gives raw JSON Lines files in place of `reviews`, `review_corpus` or `review_lines`.
+    `json_lines` gives raw JSON Lines files in place of `reviews`, `review_corpus` or `review_lines`; they are
+    loaded once into `load_folder`, or else into the cluster's shared folder.
     If `stop_words` has no location at all, Spark's English list stands in.
     """
 
     folder: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
     json_lines: Mapping[str, str] = field(default_factory=dict)
+    load_folder: str | None = None
 
     def __post_init__(self) -> None:
         if unknown := self.tables.keys() - SCHEMAS.keys():
@@ -66,20 +78,38 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     inputs = Inputs.of(data)
     if name == "stop_words" and not inputs.has(name):
         return small_table(spark, zip(StopWordsRemover.loadDefaultStopWords("english")), SCHEMAS[name])
-    if name in inputs.json_lines:
-        return _read_json_lines(spark, inputs.location(name), name)
-    return spark.read.schema(SCHEMAS[name]).parquet(inputs.location(name))
+    location = load_json_lines(spark, inputs, name) if name in inputs.json_lines else inputs.location(name)
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
 def read_texts(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read an input whose text is about to be processed, making sure that every core gets a share."""
-    table = read_table(spark, data, name)
-    return table if name in Inputs.of(data).json_lines else spread(table, ROW_KEYS[name])
+    return spread(read_table(spark, data, name), ROW_KEYS[name])
 
 
-def _read_json_lines(spark: SparkSession, location: str, name: str) -> DataFrame:
-    # Numbered at the scan, before any shuffle, a line gets the same id when its task is run again.
-    key = ROW_KEYS[name]
-    lines = spread(read_lines(spark, location).withColumn(key, F.monotonically_increasing_id()), key)
-    rows = lines if name == "review_lines" else records(parse_lines(lines))
-    return rows.select(*as_struct(SCHEMAS[name]).names)
+def load_json_lines(spark: SparkSession, inputs: Inputs, name: str) -> str:
+    """Load an input's JSON Lines files into the table `loaded_<name>`, unless it is current, and return its location.
+
+    A row's id is its place among all lines in order of file name, and it is stored with its `file_name` and
+    `line_number`. Reviews that cannot be read go to `malformed_<name>` with theirs, and are counted in the log.
+    """
+    source = inputs.location(name)
+    outputs = Outputs(spark, inputs.load_folder or f"{shared_folder(spark)}/stargauge-{fingerprint(spark, [source])}")
+
+    def load() -> None:
+        lines = read_numbered_lines(spark, source).withColumnRenamed("line_id", ROW_KEYS[name])
+        if name == "review_lines":
+            outputs.write(f"loaded_{name}", lines)
+            return
+        with cached(parse_lines(lines)) as parsed:
+            quarantine(outputs, f"malformed_{name}", parsed)
+            outputs.write(f"loaded_{name}", records(parsed).select(*as_struct(SCHEMAS[name]).names, *LINE_PLACE))
+
+    with _loading:
+        return outputs.stage(f"loaded_{name}", load, [source])
+
+
+def quarantine(outputs: Outputs, name: str, parsed: DataFrame) -> None:
+    """Store the malformed ones of some numbered and parsed lines, and count them in the log."""
+    if n_malformed := outputs.write(name, malformed(parsed).select(*LINE_PLACE, "raw_line")).count():
+        logger.warning("%d lines are malformed; see %s.", n_malformed, outputs.path(name))

@@ -1,17 +1,24 @@
 """Review exports as JSON Lines: files to lines, lines to typed records, and lines back to files."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stargauge.functions.strict_json import parse_number, parse_object
 from stargauge.functions.text import is_blank
+from stargauge.runtime.arrays import offsets_of
+from stargauge.runtime.scratch import stored
+from stargauge.runtime.sizing import fits_broadcast
 from stargauge.sources import files
 
 # The members that are read from an exported review.
 REVIEW_MEMBERS = ["overall", "reviewText", "reviewTime", "productID"]
 
-BYTE_ORDER_MARK = "\ufeff"
+# Readers drop a byte order mark that opens a file. So a line that begins with one, after any spaces, is written
+# with one space more and read with one less.
+BEFORE_BYTE_ORDER_MARK = "(?= *\ufeff)"
 
 RECORD = "record"
 BLANK = "blank"
@@ -21,30 +28,53 @@ MALFORMED = "malformed"
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Lay (line_id, file_name, raw_line) rows out as JSON Lines files.
 
-    Each file name becomes a `file_name=...` folder of parts, so that many tasks can write a large file.
+    Each file name becomes a `file_name=...` folder of parts, so that many tasks can write a large file. If the
+    rows come in ranges of file name and line id, the parts follow each other in the order of their names.
     """
-    # Readers drop a byte order mark that opens a file. After an empty line, it stays part of its own line.
-    line = F.col("raw_line")
-    line = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    line = F.regexp_replace("raw_line", rf"\A{BEFORE_BYTE_ORDER_MARK}", " ")
     ordered = lines.sortWithinPartitions("file_name", "line_id").select("file_name", line.alias("raw_line"))
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_name").text(folder)
 
 
 def read_lines(
-    spark: SparkSession, location: str, reader: DataFrameReader | DataStreamReader | None = None
+    spark: SparkSession, location: str, reader: DataFrameReader | DataStreamReader | None = None, *columns: Column
 ) -> DataFrame:
-    """(file_name, raw_line) for a file, a folder of files, a pattern or a folder from `write_lines`.
+    """(file_name, raw_line) and any further `columns` of the scan. Pass a stream reader to follow files as they land.
 
-    Pass a stream reader to follow the files as they land.
+    The location is a file, a folder of files, a pattern, a folder from `write_lines`, or holds such as `batch=N`.
     """
-    reader = reader or spark.read
-    if files.has_match(spark, f"{location}/file_name=*"):
-        lines = reader.schema("value string, file_name string").text(location)
-        file_name = F.col("file_name")
+    reader, line = reader or spark.read, F.col("value")
+    is_batched = files.has_match(spark, f"{location}/batch=*")
+    if is_batched or files.has_match(spark, f"{location}/file_name=*"):
+        lines = reader.schema(f"value string, {'batch int, ' * is_batched}file_name string").text(location)
+        # A folder name cannot tell an empty value from a missing one.
+        file_name = F.ifnull("file_name", F.lit(""))
+        line = F.regexp_replace(line, rf"\A {BEFORE_BYTE_ORDER_MARK}", "")
     else:
         lines = reader.schema("value string").text(location)
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
+    return lines.select(file_name.alias("file_name"), line.alias("raw_line"), *columns)
+
+
+def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
+    """`read_lines` with each line's `line_number` in its file, from 1, and a `line_id` that runs through all files.
+
+    Neither depends on how the files are split for reading. No line is sorted or moved: each split's lines are
+    counted, and only those counts, one row per split, are gathered.
+    """
+    split = F.struct(F.length("_metadata.file_path").alias("size"), "_metadata.file_path", "_metadata.file_block_start")
+    row = F.monotonically_increasing_id().alias("row")
+    lines = stored(read_lines(spark, location, None, split.alias("split"), row))
+    counted = lines.groupBy("file_name", "split").agg(F.min("row").alias("first"), F.count("*").alias("n_lines"))
+    splits = counted.orderBy("file_name", "split").toArrow()
+    starts = offsets_of(splits["n_lines"].to_numpy())[:-1]
+    _, file_starts, file_numbers = np.unique(splits["file_name"].to_numpy(), return_index=True, return_inverse=True)
+    figures = {"shift": starts - splits["first"].to_numpy(), "file_start": starts[file_starts][file_numbers]}
+    offsets = spark.createDataFrame(pa.table({"split": splits["split"], **figures}))
+    line_id = F.col("row") + F.col("shift")
+    placed = lines.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, "split")
+    line_number = line_id - F.col("file_start") + 1
+    return placed.select(line_id.alias("line_id"), "file_name", line_number.alias("line_number"), "raw_line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +86,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *lines.columns,
         F.when(record.isNotNull(), RECORD).when(is_blank("raw_line"), BLANK).otherwise(MALFORMED).alias("kind"),
         record["productID"].alias("product_id"),
-        parse_number(record["overall"]).alias("overall"),
+        parse_number(record["overall"], F.col("raw_line"), "overall").alias("overall"),
         record["reviewText"].alias("review_text"),
         record["reviewTime"].alias("review_time"),
     )

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.labels import NEITHER, TRAIN, VALIDATION
-from stargauge.plans.ingest import line_files, typed_lines
+from stargauge.plans.ingest import typed_lines
 from stargauge.registry import job
 from stargauge.settings import CUTOFF_YEAR
-from stargauge.sources.batch_tables import AppendTable
-from stargauge.sources.inputs import Data
-from stargauge.sources.json_lines import malformed, read_lines, records
+from stargauge.sources import files
+from stargauge.sources.batch_tables import COMMIT_MARKER, AppendTable
+from stargauge.sources.inputs import Data, Inputs, read_table
+from stargauge.sources.json_lines import malformed, read_lines, records, write_lines
+from stargauge.sources.outputs import Outputs
 from stargauge.streaming.runner import BATCH_BYTES, run_stream, stream_folder
 
 TYPED_SCHEMA = "file_name string, overall double, review_text string, review_time string, review_year int, split string"
@@ -39,9 +41,36 @@ def stream_ingest_review_json(
         reviews.commit(batch, records(lines))
         quarantine.commit(batch, malformed(lines))
 
-    arriving = read_lines(spark, line_files(outputs, data), spark.readStream.option("maxBytesPerTrigger", batch_bytes))
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    arriving = read_lines(spark, _landing_folder(outputs, Inputs.of(data)), reader)
     run_stream(typed_lines(arriving, cutoff_year), append, outputs, interval)
 
     outcomes = reviews.read().select("file_name", "split").union(quarantine.read().select("file_name", F.lit(REJECTED)))
     counts = (F.count_if(F.col("split") == name).alias(f"n_{name}") for name in (TRAIN, VALIDATION, NEITHER, REJECTED))
     return outcomes.groupBy("file_name").agg(*counts)
+
+
+def _landing_folder(outputs: Outputs, inputs: Inputs) -> str:
+    """The folder to follow. Lines kept in a table land there as files, each `line_id` in exactly one batch.
+
+    A batch's ids are committed before its files are written, and the stream starts only when all files are
+    complete. So no file that the stream has seen is ever replaced.
+    """
+    if "review_lines" in inputs.json_lines:
+        return inputs.location("review_lines")
+    spark, folder = outputs.spark, outputs.path("line_batches")
+    lines = read_table(spark, inputs, "review_lines")
+    landed = AppendTable(spark, outputs.path("landed_lines"), "line_id bigint")
+
+    def lay_out(batch: int) -> None:
+        marker = f"{folder}/batch={batch}/{COMMIT_MARKER}"
+        if not files.is_file(spark, marker):
+            write_lines(lines.join(landed.read([batch]), "line_id", "left_semi"), f"{folder}/batch={batch}")
+            files.write_bytes(spark, marker, b"")
+
+    n_batches = len(landed.batches())
+    if n_batches:
+        lay_out(n_batches - 1)
+    landed.commit(n_batches, lines.join(landed.read(), "line_id", "left_anti"))
+    lay_out(n_batches)
+    return folder

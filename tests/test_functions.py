@@ -59,8 +59,16 @@ def test_a_rating_is_a_number_or_a_string_holding_one(spark):
     expected = {"5": 5.0, "-0.5e1": -5.0, '"4.0"': 4.0, '" 3 "': 3.0, "1e999": math.inf, "-1e999": -math.inf}
     expected |= dict.fromkeys(['""', '"five"', '"4d"', '"0x10"', '"NaN"', "true", "[5]", "null"])
     lines = [f'{{"overall": {value}}}' for value in expected]
-    ratings = evaluate(spark, lambda line: parse_number(parse_object(line, ["overall"])["overall"]), lines)
-    assert ratings == list(expected.values())
+    assert evaluate(spark, rating, lines) == list(expected.values())
+
+
+def rating(line):
+    return parse_number(parse_object(line, ["overall"])["overall"], line, "overall")
+
+
+def test_only_a_number_can_overflow_to_infinity(spark):
+    lines = ['{"overall": -1e999}', r'{"overall": "\"Infinity\""}', r'{"other": 1, "overall": "\"-Infinity\""}']
+    assert evaluate(spark, rating, lines) == [float("-inf"), None, None]
 
 
 def _strictly_parsed(line):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from stargauge.plans import histograms, ingest, scoring, text, tfidf
 from stargauge.runtime.arrays import small_table
+from stargauge.runtime.session import setting
 from stargauge.sources import files
 from stargauge.sources.batch_tables import AppendTable, RunningTable
-from stargauge.sources.inputs import Inputs
+from stargauge.sources.inputs import Inputs, read_table
 from stargauge.sources.outputs import Outputs
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.interruptions import Stopped, stopping
@@ -88,6 +89,27 @@ def test_json_lines_files_serve_like_tables(spark, tmp_path):
     assert [row.file_name for row in numbered] == ["first.json"] * 51 + ["second.json.gz"] * 85
 
 
+def test_json_reviews_keep_their_ids_and_lead_back_to_their_lines(spark, tmp_path, caplog):
+    # Every seventh line is made-up damage. The others say where they stand.
+    places = [(name, number) for name in ("a.json", "b.json") for number in range(1, 101)]
+    (tmp_path / "exports").mkdir()
+    for name, number in places:
+        with (tmp_path / "exports" / name).open("a") as export:
+            print(json.dumps({"reviewText": f"{name}:{number}"}) if number % 7 else "{cut off", file=export)
+    expected = [(key, f"{name}:{number}", name, number) for key, (name, number) in enumerate(places) if number % 7]
+
+    for split_bytes in "128m", "700":
+        inputs = Inputs(json_lines={"reviews": f"{tmp_path}/exports"}, load_folder=f"{tmp_path}/{split_bytes}")
+        with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+            reviews = read_table(spark, inputs, "reviews").select("review_id", "review_text")
+        loaded = spark.read.parquet(f"{inputs.load_folder}/loaded_reviews")
+        traced = reviews.join(loaded.select("review_id", "file_name", "line_number"), "review_id")
+        assert_same_rows(traced.collect(), expected)
+        rejected = spark.read.parquet(f"{inputs.load_folder}/malformed_reviews").collect()
+        assert_same_rows(rejected, [(name, number, "{cut off") for name, number in places if not number % 7])
+    assert "28 lines are malformed" in caplog.text
+
+
 def test_the_english_stop_list_stands_in_for_a_missing_one(spark, tmp_path):
     write_tables(tmp_path, {"reviews": [(1, None, None, "This is not my dog", None)]})
     inputs = Inputs(tables={"reviews": f"{tmp_path}/reviews.parquet"})
