@@ -2,8 +2,11 @@
 
 The first run on an output folder builds the table from `reviews`. Every run then merges `review_feed`,
 which may repeat earlier events or bring them in any order. A stopped run can simply be started again.
+A run is refused if the other inputs are no longer those that the table was built from.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,9 @@ from stargauge.plans.steps import content_documents
 from stargauge.registry import job
 from stargauge.runtime.scratch import cached
 from stargauge.settings import NUM_CLUSTERS
-from stargauge.sources.inputs import Data, read_table, read_texts
-from stargauge.sources.outputs import Outputs
+from stargauge.sources import files
+from stargauge.sources.inputs import Data, InputError, Inputs, read_table, read_texts
+from stargauge.sources.outputs import Outputs, fingerprint
 
 
 @job
@@ -38,14 +42,17 @@ def upsert_review_histograms(
     An edit without a clustered word removes its review. It stays behind as an empty row, so that an
     older version arriving later cannot bring the review back.
     """
-    table = review_histograms(spark, Outputs(spark, output).path("review_histograms"))
+    outputs = Outputs(spark, output)
+    table = review_histograms(spark, outputs.path("review_histograms"))
+    is_built = table.next_batch() > 0
+    _hold_to_origin(outputs, "review_histograms", is_built, data, "word_clusters", num_clusters=num_clusters)
     word_clusters = read_table(spark, data, "word_clusters")
 
     def histograms(versions: DataFrame) -> DataFrame:
         documents = tokenized(versions.withColumn("label", finite_rating(F.col("overall"))), "review_id", "label")
         return cluster_shares(documents, word_clusters, num_clusters)
 
-    if table.next_batch() == 0:
+    if not is_built:
         table.commit(0, as_originals(histograms(read_texts(spark, data, "reviews"))))
     with cached(newer_versions(latest_versions(read_table(spark, data, "review_feed")), table.read())) as edits:
         table.commit(table.next_batch(), edits.select(*VERSION_COLUMNS).join(histograms(edits), "review_id", "left"))
@@ -65,13 +72,15 @@ def update_idf_incremental(spark: SparkSession, data: Data, output: str | None =
     outputs = Outputs(spark, output)
     frequencies = running_frequencies(spark, outputs.path("running_frequencies"))
     edits = applied_edits(spark, outputs.path("applied_edits"))
+    is_built = frequencies.next_batch() > 0
+    _hold_to_origin(outputs, "running_frequencies", is_built, data, "stop_words")
     stop_words = read_table(spark, data, "stop_words")
 
     def with_buckets(versions: DataFrame) -> DataFrame:
         counts = term_counts(drop_stop_words(tokenized(versions, *VERSION_COLUMNS), stop_words))
         return counts.select(*VERSION_COLUMNS, vector_indices("features").alias("buckets"))
 
-    if frequencies.next_batch() == 0:
+    if not is_built:
         frequencies.commit(0, document_frequencies(term_counts(content_documents(spark, data))))
     feed = read_table(spark, data, "review_feed").select(*VERSION_COLUMNS, "review_text")
     edits.commit(max(edits.next_batch(), 1), with_buckets(newer_versions(latest_versions(feed), edits.read())))
@@ -87,3 +96,20 @@ def update_idf_incremental(spark: SparkSession, data: Data, output: str | None =
     compared = inverse_frequencies(frequencies.read()).join(before, "bucket", "left").fillna({"old_doc_freq": 0})
     is_hit = F.greatest("old_doc_freq", "doc_freq") > 0
     return compared.where(is_hit).select("bucket", "old_doc_freq", "doc_freq", "idf")
+
+
+def _hold_to_origin(outputs: Outputs, table: str, is_built: bool, data: Data, model: str, **settings: int) -> None:
+    """Record what a table is about to be built from, or else insist that nothing of that has changed."""
+    inputs, marker = Inputs.of(data), outputs.path(f"{table}/_origin.json")
+    if "reviews" in inputs.json_lines:
+        raise InputError("Edits name reviews by their id, which JSON Lines files lack. Give `reviews` as a table.")
+    if outputs.is_scratch:
+        return
+    sources = (name for name in ("reviews", model) if inputs.has(name))
+    origin = {name: fingerprint(outputs.spark, [inputs.location(name)]) for name in sources} | settings
+    if not is_built:
+        files.write_bytes(outputs.spark, marker, json.dumps(origin).encode())
+        return
+    recorded = json.loads(files.read_bytes(outputs.spark, marker) or "{}")
+    if changed := sorted(name for name in origin | recorded if origin.get(name) != recorded.get(name)):
+        raise InputError(f"'{table}' was built from other {' and '.join(changed)}. Rebuild it in a new output folder.")

@@ -4,10 +4,10 @@ import pytest
 
 from stargauge.plans import incremental
 from stargauge.sources import files
-from stargauge.sources.inputs import Inputs
+from stargauge.sources.inputs import InputError, Inputs
 from tests.comparing import assert_matches_sql
 from tests.interruptions import Stopped, stopping
-from tests.tables import awkward_tables, write_table
+from tests.tables import awkward_tables, write_table, write_tables
 from tests.test_against_sql import STATEMENTS
 
 
@@ -29,11 +29,28 @@ def test_pieces_in_any_order_and_repeated(spark, awkward_data, tmp_path, job):
     [
         (incremental.upsert_review_histograms, 1),
         (incremental.upsert_review_histograms, 2),
-        (incremental.update_idf_incremental, 2),
+        (incremental.upsert_review_histograms, 3),
         (incremental.update_idf_incremental, 3),
+        (incremental.update_idf_incremental, 4),
     ],
 )
 def test_a_stopped_run_followed_by_one_with_more_events(spark, awkward_data, tmp_path, job, stopped_commit):
     with stopping(files, "write_bytes", at_call=stopped_commit), pytest.raises(Stopped):
         job(spark, piece_of_feed(awkward_data, tmp_path, 0), tmp_path / "output")
     assert_matches_sql(job(spark, awkward_data, tmp_path / "output"), STATEMENTS[job], awkward_data)
+
+
+@pytest.mark.parametrize(
+    "job, model",
+    [(incremental.upsert_review_histograms, "word_clusters"), (incremental.update_idf_incremental, "stop_words")],
+)
+def test_a_table_built_from_other_inputs_is_not_updated(spark, tmp_path, job, model):
+    tables = awkward_tables()
+    data = write_tables(tmp_path / "data", tables)
+    job(spark, data, tmp_path / "output")
+    for changed in model, "reviews":
+        write_tables(tmp_path / "data", {changed: tables[changed][2:]})
+        with pytest.raises(InputError, match=f"built from other.* {changed}"):
+            job(spark, data, tmp_path / "output")
+    with pytest.raises(InputError, match="by their id"):
+        job(spark, Inputs(data, json_lines={"reviews": data}))
