@@ -1,4 +1,4 @@
-"""Euclidean k-means over points (word, vector) and centres (centre_id, centre).
+"""Euclidean k-means over points (word, vector) and centres (centre_id, centre). Any unique key can be the `word`.
 
 MLlib's estimator can neither continue from stored centres nor share a pass among several starts, so
 Lloyd's iterations are run here: tasks assign their points, and the sums per centre are added up.
@@ -22,8 +22,6 @@ from stargauge.runtime.sizing import fits_broadcast
 from stargauge.runtime.summation import Totals, sum_arrays
 from stargauge.settings import KMEANS_ITERATIONS, KMEANS_STARTS, SEED
 
-ASSIGNMENT_SCHEMA = "word string, centre_id bigint, sq_distance double"
-
 # Centres that move less than this differ only by the order of summation: no assignment has changed.
 SETTLED_SHIFT = 1e-12
 
@@ -81,7 +79,7 @@ def assign_to_centres(points: DataFrame, centres: DataFrame, tie_decimals: int |
                 nearest, distances = nearest_centres(to_matrix(batch["vector"]), matrix, tie_decimals)
                 yield pa.record_batch({"word": batch["word"], "centre_id": ids[nearest], "sq_distance": distances})
 
-    return points.select("word", "vector").mapInArrow(assign, ASSIGNMENT_SCHEMA)
+    return points.select("word", "vector").mapInArrow(assign, _assignment_schema(points))
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray, tie_decimals: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +104,10 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, tie_decimals: int |
     return nearest, distances
 
 
+def _assignment_schema(points: DataFrame) -> str:
+    return f"{points.select('word').schema.toDDL()}, centre_id bigint, sq_distance double"
+
+
 def _iterate(
     points: DataFrame, centres: DataFrame, starts: int, max_iterations: int, tie_decimals: int | None
 ) -> list[Clustering]:
@@ -189,7 +191,7 @@ def _assign_in_tiles(points: DataFrame, centres: DataFrame, tie_decimals: int |
         points.select(cell, F.col("word").alias("key"), "vector"),
         centres.select(cell, F.col("centre_id").alias("key"), F.col("centre").alias("vector")),
         assign,
-        ASSIGNMENT_SCHEMA,
+        _assignment_schema(points),
     )
     distance = F.col("sq_distance") if tie_decimals is None else F.bround("sq_distance", tie_decimals)
     nearest = F.min(F.struct(distance.alias("order"), "centre_id", "sq_distance")).alias("nearest")

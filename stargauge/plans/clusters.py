@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from stargauge.models.kmeans import Clustering, assign_to_centres, best_clustering, fit_kmeans, refine_centres
 from stargauge.operators.clusters import cohesion, first_member_lists, member_lists
+from stargauge.operators.embeddings import mean_embeddings
+from stargauge.operators.ranking import number_rows
+from stargauge.operators.salting import join_groups, salted, salts_used
 from stargauge.operators.vocabulary import rows_of_used_words
-from stargauge.plans.steps import stored_token_corpus
+from stargauge.plans.steps import review_documents, stored_token_corpus
 from stargauge.registry import job
 from stargauge.runtime.arrays import small_table
+from stargauge.runtime.scratch import checkpointed
 from stargauge.runtime.sizing import spread
 from stargauge.settings import KMEANS_ITERATIONS, KMEANS_STARTS, NUM_CLUSTERS, SEED, TIE_DECIMALS
 from stargauge.sources.inputs import Data, read_table
@@ -88,19 +92,22 @@ def refine_cluster_centres(
 ) -> DataFrame:
     """Continue k-means from the stored centres, so that cluster ids keep their meaning.
 
-    Writes `refined_centres`, and `word_centres` with each word's nearest one.
+    Writes `refined_centres`, and the tables of `assign_word_clusters` for them.
     """
     outputs, points = Outputs(spark, output), _all_points(spark, data)
     refined = refine_centres(points, read_table(spark, data, "cluster_centres"), max_iterations, TIE_DECIMALS)
     centres = outputs.write("refined_centres", refined.centres)
-    return outputs.write("word_centres", assign_to_centres(points, centres, TIE_DECIMALS))
+    return _write_assignment(outputs, points, centres)
 
 
 @job
 def assign_word_clusters(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Assign every word of the stored embedding to its nearest stored centre. Writes `word_centres`."""
-    assigned = assign_to_centres(_all_points(spark, data), read_table(spark, data, "cluster_centres"), TIE_DECIMALS)
-    return Outputs(spark, output).write("word_centres", assigned)
+    """Assign every word of the stored embedding to its nearest stored centre.
+
+    Writes `word_centres`, and for the histogram jobs `word_clusters`, where the centres are numbered in order of id.
+    """
+    centres = read_table(spark, data, "cluster_centres")
+    return _write_assignment(Outputs(spark, output), _all_points(spark, data), centres)
 
 
 @job
@@ -121,5 +128,44 @@ def cluster_cohesion(spark: SparkSession, data: Data) -> DataFrame:
     return cohesion(read_table(spark, data, "word_clusters"), read_table(spark, data, "word_vectors"))
 
 
+@job
+def discover_review_themes(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    num_themes: int = 100,
+    starts: int = KMEANS_STARTS,
+    max_iterations: int = KMEANS_ITERATIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Group all reviews into themes by k-means on their mean word vectors, and show how each theme is rated.
+
+    Writes `themes` with each one's centre, size and mean rating, and `review_themes`.
+    """
+    outputs = Outputs(spark, output)
+    documents = review_documents(spark, data, "label")
+    means = checkpointed(mean_embeddings(documents, read_table(spark, data, "word_vectors")))
+    points = means.selectExpr("review_id AS word", "embedding AS vector")
+    centres = best_clustering(fit_kmeans(points, num_themes, starts, max_iterations, seed)).centres
+    theme = F.col("centre_id").cast("int").alias("theme")
+    nearest = assign_to_centres(points, centres).select(F.col("word").alias("review_id"), theme, "sq_distance")
+    members = outputs.write("review_themes", means.drop("embedding").join(nearest, "review_id"))
+    figures = members.groupBy("theme").agg(F.count("*").alias("theme_size"), F.avg("label").alias("theme_rating"))
+    described = centres.select(theme, "centre").join(figures, "theme", "left").fillna(0, "theme_size")
+    themes = F.broadcast(outputs.write("themes", described).drop("centre"))
+    return members.join(themes, "theme").select("review_id", "n_known", "theme", "sq_distance", *themes.columns[1:])
+
+
+def _write_assignment(outputs: Outputs, points: DataFrame, centres: DataFrame) -> DataFrame:
+    assigned = outputs.write("word_centres", assign_to_centres(points, centres, TIE_DECIMALS))
+    words = salted(assigned, "word")
+    positions = number_rows(centres.select("centre_id"), ["centre_id"], "cluster_index")
+    used = words.groupBy("centre_id").agg(salts_used()).join(positions, "centre_id")
+    numbered = join_groups(words, used, ["centre_id"])
+    outputs.write("word_clusters", numbered.select("word", F.col("cluster_index").cast("int")))
+    return assigned
+
+
 def _all_points(spark: SparkSession, data: Data) -> DataFrame:
     return spread(read_table(spark, data, "word_vectors"), "word")

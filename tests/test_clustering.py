@@ -9,7 +9,7 @@ from stargauge.plans import clusters
 from stargauge.sources.inputs import Inputs, read_table
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.tables import write_tables
+from tests.tables import read_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +94,23 @@ def test_fitting_centres_that_cannot_be_broadcast(spark, awkward_data):
 
 def test_an_empty_vocabulary_has_no_clusters(spark, reviewless_data):
     assert clusters.vocabulary_clustering(spark, reviewless_data).collect() == []
+
+
+def test_each_review_gets_its_nearest_theme_and_that_themes_figures(spark, awkward_data, tmp_path):
+    rows = clusters.discover_review_themes(spark, awkward_data, tmp_path, num_themes=8, starts=2).collect()
+    centres = np.array([theme.centre for theme in sorted(spark.read.parquet(f"{tmp_path}/themes").collect())])
+    vectors, points = brute_force.word_vectors(awkward_data), []
+    for review in read_rows(awkward_data, "reviews"):
+        if known := [vectors[word] for word in brute_force.tokens(review["review_text"]) if word in vectors]:
+            [theme], [distance] = brute_force.nearest(np.mean(known, axis=0, keepdims=True), centres)
+            points.append((review, len(known), int(theme), distance))
+    expected = []
+    for review, n_known, theme, distance in points:
+        members = [other for other, _, own_theme, _ in points if own_theme == theme]
+        ratings = [member["overall"] for member in members if brute_force.is_rated(member)]
+        expected.append((review["review_id"], n_known, theme, distance, len(members), np.mean(ratings)))
+    assert_same_rows(rows, expected)
+
+
+def test_no_reviews_have_no_themes(spark, reviewless_data):
+    assert clusters.discover_review_themes(spark, reviewless_data).collect() == []
