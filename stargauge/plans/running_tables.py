@@ -3,6 +3,8 @@
 Any application can open one by its folder and call `read()`, also while the job that feeds it is running.
 """
 
+from functools import partial
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,9 @@ def daily_errors(spark: SparkSession, folder: str) -> RunningTable:
 
 
 def product_totals(spark: SparkSession, folder: str) -> RunningTable:
-    """Each product's counts and sums of predicted and actual ratings. Edits can bring them back to 0."""
-    schema = "product_id string, n_reviews bigint, prediction_sum double, n_rated bigint, rating_sum double"
-    return RunningTable(spark, folder, schema, _add_totals)
+    """The reviews of each product with each rating, and the sum of their predictions. Edits can bring them to 0."""
+    schema = "product_id string, label double, n_reviews bigint, prediction_sum double"
+    return RunningTable(spark, folder, schema, partial(_add_totals, n_keys=2))
 
 
 def unknown_words(spark: SparkSession, folder: str) -> RunningTable:
@@ -40,12 +42,6 @@ def daily_moments(spark: SparkSession, folder: str) -> RunningTable:
     return RunningTable(spark, folder, SUMS_SCHEMA, lambda moments, changes: merge_sums(moments.unionByName(changes)))
 
 
-def latest_reviews(spark: SparkSession, folder: str) -> RunningTable:
-    """The product, rating and prediction of each review's latest version."""
-    schema = f"{VERSION_SCHEMA}, product_id string, label double, prediction double"
-    return RunningTable(spark, folder, schema, replace_versions)
-
-
 def review_histograms(spark: SparkSession, folder: str) -> RunningTable:
     """The label and cluster shares of each review's latest version; null if an edit left no known word."""
     schema = as_struct(f"{VERSION_SCHEMA}, label double, n_known int").add("features", VectorUDT())
@@ -57,9 +53,9 @@ def applied_edits(spark: SparkSession, folder: str) -> RunningTable:
     return RunningTable(spark, folder, f"{VERSION_SCHEMA}, buckets array<int>", replace_versions)
 
 
-def _add_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    key, *amounts = totals.columns
-    return totals.unionByName(changes).groupBy(key).agg(*(F.sum(name).alias(name) for name in amounts))
+def _add_totals(totals: DataFrame, changes: DataFrame, n_keys: int = 1) -> DataFrame:
+    keys, amounts = totals.columns[:n_keys], totals.columns[n_keys:]
+    return totals.unionByName(changes).groupBy(keys).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 def _add_words(counts: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ again after a stop therefore either completes it or does nothing, and readers ne
 import math
 import re
 from collections.abc import Callable, Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,10 +31,13 @@ class AppendTable:
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already."""
-        marker = f"{self._path(batch)}/{COMMIT_MARKER}"
-        if not files.is_file(self.spark, marker):
+        if not self.has(batch):
             replace_table(rows.select(*self.schema.names), self._path(batch), self.partition_by)
-            files.write_bytes(self.spark, marker, b"")
+            files.write_bytes(self.spark, f"{self._path(batch)}/{COMMIT_MARKER}", b"")
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch is committed."""
+        return files.is_file(self.spark, f"{self._path(batch)}/{COMMIT_MARKER}")
 
     def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the committed batches, in order."""
@@ -57,7 +61,8 @@ class RunningTable:
     """A keyed table whose rows later batches revise, such as running totals or latest versions.
 
     A batch stores only its changes, one row per key. Reading applies them to the last snapshot with
-    `merge(snapshot, changes)`, and a new snapshot now and then keeps that cheap.
+    `merge(snapshot, changes)`, and a new snapshot now and then keeps that cheap. Batch numbers must be
+    consecutive, so that the batches before the last snapshot need not be listed.
     """
 
     def __init__(
@@ -89,9 +94,10 @@ class RunningTable:
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
-        batches, snapshots = self._changes.batches(before), self._snapshots.batches(before)
-        if snapshots:
-            base, later = self._snapshots.read(snapshots[-1:]), [batch for batch in batches if batch > snapshots[-1]]
+        if snapshots := self._snapshots.batches(before):
+            base = self._snapshots.read(snapshots[-1:])
+            later = list(takewhile(lambda batch: batch < before and self._changes.has(batch), count(snapshots[-1] + 1)))
         else:
+            batches = self._changes.batches(before)
             base, later = self._changes.read(batches[:1]), batches[1:]
         return self.merge(base, self._changes.read(later)) if later else base

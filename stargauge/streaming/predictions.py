@@ -9,9 +9,8 @@ from stargauge.models.forest import predict_forest
 from stargauge.models.linear import predict_from_words
 from stargauge.operators.histograms import cluster_shares
 from stargauge.operators.tokens import tokenized
-from stargauge.operators.versions import latest_versions, newer_versions, signed_changes
-from stargauge.plans.running_tables import daily_errors, latest_reviews, product_totals
-from stargauge.plans.steps import embedding_scores, histogram_scores, stored_forest
+from stargauge.plans.running_tables import daily_errors
+from stargauge.plans.steps import histogram_scores, stored_forest
 from stargauge.registry import job
 from stargauge.settings import NUM_CLUSTERS
 from stargauge.sources.batch_tables import AppendTable
@@ -76,56 +75,5 @@ def stream_daily_rmse(
     return table.read().select("posted_day", "n_events", rmse.alias("rmse"))
 
 
-@job
-def stream_product_ratings(
-    spark: SparkSession,
-    data: Data,
-    output: str | None = None,
-    *,
-    batch_bytes: int = BATCH_BYTES,
-    interval: str | None = None,
-) -> DataFrame:
-    """Keep each product's mean actual and predicted rating current over the latest version of its reviews.
-
-    `latest_reviews` holds those versions. An edit takes the one it replaces out of `product_totals`, so
-    a batch never has to read all the reviews of a popular product.
-    """
-    outputs = stream_folder(spark, output, "stream_product_ratings")
-    latest = latest_reviews(spark, outputs.path("latest_reviews"))
-    totals = product_totals(spark, outputs.path("product_totals"))
-    word_scores = embedding_scores(spark, data)
-
-    def update(events: DataFrame, batch: int) -> None:
-        predictions = predict_from_words(tokenized(events, "event_id"), word_scores).drop("n_known")
-        scored = _labelled(events).drop("overall", "review_text").join(predictions, "event_id", "left")
-        stored = latest.read(before=batch)
-        latest.commit(batch, newer_versions(latest_versions(scored), stored))
-        totals.commit(batch, _product_changes(signed_changes(stored, latest.changes(batch))))
-
-    arriving = feed_events(spark, data, batch_bytes, "review_id", "posted_at", "product_id", "overall", "review_text")
-    run_stream(arriving, update, outputs, interval)
-    reviewed = totals.read().where(F.col("n_reviews") > 0)
-    return reviewed.select(
-        "product_id",
-        "n_reviews",
-        F.try_divide("prediction_sum", "n_reviews").alias("mean_prediction"),
-        F.try_divide("rating_sum", "n_rated").alias("mean_rating"),
-    )
-
-
 def _labelled(events: DataFrame) -> DataFrame:
     return events.withColumn("label", finite_rating(F.col("overall")))
-
-
-def _product_changes(changes: DataFrame) -> DataFrame:
-    sign = F.col("sign")
-    return (
-        changes.where(F.col("product_id").isNotNull() & F.col("prediction").isNotNull())
-        .groupBy("product_id")
-        .agg(
-            F.sum(sign).alias("n_reviews"),
-            F.sum(sign * F.col("prediction")).alias("prediction_sum"),
-            F.sum(sign * F.col("label").isNotNull().cast("int")).alias("n_rated"),
-            F.sum(sign * F.zeroifnull("label")).alias("rating_sum"),
-        )
-    )

@@ -1,6 +1,6 @@
 """What the streaming predictions and monitors hold once the whole feed has arrived, as DuckDB SQL."""
 
-from stargauge.plans.steps_sql import EMBEDDING_PREDICTIONS, EVENTS, HISTOGRAM_PREDICTIONS, LATEST_EVENTS, LEAVES, WORDS
+from stargauge.plans.steps_sql import EVENTS, HISTOGRAM_PREDICTIONS, LEAVES, WORDS
 
 EVENT_SCORES_SQL = f"""
 WITH RECURSIVE {EVENTS}, {WORDS}, {LEAVES}
@@ -13,10 +13,3 @@ SELECT posted_at::DATE AS posted_day, count(*) AS n_events, sqrt(avg((prediction
 FROM histogram_predictions JOIN documents USING (id)
 WHERE label IS NOT NULL AND received_at <= posted_at + INTERVAL 168 HOUR GROUP BY posted_day
 """
-
-PRODUCT_RATINGS_SQL = f"""
-WITH {EVENTS}, {LATEST_EVENTS}, {WORDS}, {EMBEDDING_PREDICTIONS}
-SELECT product_id, count(*) AS n_reviews, avg(prediction) AS mean_prediction, avg(label) AS mean_rating
-FROM embedding_predictions JOIN documents USING (id) SEMI JOIN latest USING (event_id)
-WHERE product_id IS NOT NULL GROUP BY product_id
-"""

@@ -38,14 +38,18 @@ def feed_events(spark: SparkSession, data: Data, batch_bytes: int, *columns: str
 
     A redelivery can come at any time, so there is no watermark and no event is ever too late.
     """
+    events = feed_rows(spark, data, batch_bytes).select("event_id", *columns)
+    return events.mapInArrow(_drop_nearby_copies, events.schema).dropDuplicates(["event_id"])
+
+
+def feed_rows(spark: SparkSession, data: Data, batch_bytes: int) -> DataFrame:
+    """`review_feed` as a stream, redeliveries included."""
     location = Inputs.of(data).location("review_feed")
     if files.is_file(spark, location):
         # A stream follows a folder or a pattern, so a lone file is named by a pattern that matches only it.
         folder, separator, name = location.rpartition("/")
         location = f"{folder}{separator}{{{name}}}"
-    feed = spark.readStream.schema(SCHEMAS["review_feed"]).option("maxBytesPerTrigger", batch_bytes).parquet(location)
-    events = feed.select("event_id", *columns)
-    return events.mapInArrow(_drop_nearby_copies, events.schema).dropDuplicates(["event_id"])
+    return spark.readStream.schema(SCHEMAS["review_feed"]).option("maxBytesPerTrigger", batch_bytes).parquet(location)
 
 
 def run_stream(rows: DataFrame, process: Process, outputs: Outputs, interval: str | None) -> None:

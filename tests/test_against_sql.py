@@ -24,7 +24,16 @@ from stargauge.plans import (
     tfidf,
     tfidf_sql,
 )
-from stargauge.streaming import loading, loading_sql, predictions, predictions_sql, vocabulary, vocabulary_sql
+from stargauge.streaming import (
+    loading,
+    loading_sql,
+    predictions,
+    predictions_sql,
+    products,
+    products_sql,
+    vocabulary,
+    vocabulary_sql,
+)
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -77,7 +86,7 @@ STATEMENTS = {
     vocabulary.stream_unknown_words: vocabulary_sql.UNKNOWN_WORDS_SQL,
     predictions.stream_score_reviews: predictions_sql.EVENT_SCORES_SQL,
     predictions.stream_daily_rmse: predictions_sql.DAILY_ERRORS_SQL,
-    predictions.stream_product_ratings: predictions_sql.PRODUCT_RATINGS_SQL,
+    products.stream_product_ratings: products_sql.PRODUCT_RATINGS_SQL,
 }
 
 # These jobs take another route when their word table, centres or forest are too large to broadcast.
@@ -92,6 +101,7 @@ SIZE_DEPENDENT = [
     scoring.score_histogram_forest,
     diagnostics.forest_rmse_by_tree_count,
     predictions.stream_score_reviews,
+    products.stream_product_ratings,
 ]
 
 

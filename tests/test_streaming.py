@@ -4,6 +4,7 @@ import random
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -12,17 +13,17 @@ from pyspark.errors import StreamingQueryException
 from stargauge.plans.running_tables import unknown_words
 from stargauge.sources import files
 from stargauge.sources.inputs import Inputs
-from stargauge.streaming import learning, loading, loading_sql, predictions, vocabulary
+from stargauge.streaming import learning, loading, loading_sql, predictions, products, vocabulary
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.interruptions import stopping
+from tests.interruptions import Stopped, stopping
 from tests.tables import awkward_tables, read_rows, write_table, write_tables
 from tests.test_against_sql import STATEMENTS
 
 FEED_JOBS = [
     predictions.stream_score_reviews,
     predictions.stream_daily_rmse,
-    predictions.stream_product_ratings,
+    products.stream_product_ratings,
     vocabulary.stream_document_frequencies,
     vocabulary.stream_unknown_words,
 ]
@@ -106,6 +107,35 @@ def test_lines_from_a_table_are_not_loaded_again(spark, awkward_data, tmp_path):
     assert_matches_sql(again, loading_sql.FILE_OUTCOMES_SQL, awkward_data)
 
 
+@pytest.mark.parametrize("stopped_commit", [1, 2, 3], ids=["before the files", "after the files", "in the stream"])
+def test_a_growing_table_of_lines_is_loaded_once(spark, tmp_path, stopped_commit):
+    tables = awkward_tables()
+    old = tables["review_lines"][:40]
+    new = [*tables["review_lines"][40:], (5000, "new.json", "{}"), (5001, "", "{}")]
+
+    def load(lines):
+        data = write_tables(tmp_path / "data", tables | {"review_lines": lines})
+        return loading.stream_ingest_review_json(spark, data, tmp_path / "output")
+
+    load(old if stopped_commit > 1 else [])
+    with stopping(files, "write_bytes", at_call=stopped_commit), pytest.raises((Stopped, StreamingQueryException)):
+        load(old + new[::2])
+    assert_matches_sql(load(old + new), loading_sql.FILE_OUTCOMES_SQL, str(tmp_path / "data"))
+
+
+@pytest.mark.parametrize("batches", [[[0, 1, 2]], [[0, 1], [2]], [[2], [0, 1, 2]]])
+def test_withdrawing_a_huge_rating_leaves_the_others_intact(spark, tmp_path, batches):
+    early, late = datetime(2015, 7, 1), datetime(2015, 7, 2)
+    versions = [(1, 1e18, early), (2, 4.0, early), (1, 5.0, late)]
+    events = [(2**62 + n, review, "p", rating, "dog", None, at, at) for n, (review, rating, at) in enumerate(versions)]
+    models = {"word_vectors": [("dog", [2.0])], "linear_weights": [("embedding", 0, 1.5)]}
+    inputs = Inputs(write_tables(tmp_path, models), {"review_feed": str(tmp_path / "feed")})
+    for number, batch in enumerate(batches):
+        write_table(tmp_path / "feed" / f"{number}.parquet", "review_feed", [events[n] for n in batch])
+        result = products.stream_product_ratings(spark, inputs, tmp_path / "output")
+    assert result.collect() == [("p", 2, 3.0, 4.5)]
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_data, tmp_path):
     job, events = vocabulary.stream_unknown_words, awkward_tables()["review_feed"]
     feed, arriving = tmp_path / "feed", tmp_path / "second.parquet"
