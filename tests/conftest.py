@@ -10,6 +10,12 @@ from stargauge.runtime.sizing import BROADCAST_LIMIT_SETTING
 from tests.tables import GROWING_TABLES, awkward_tables, write_tables
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample data '{name}'.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
@@ -21,13 +27,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data():
     """A few hundred reviews, with stored models of full size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data():
     """A few thousand reviews: enough for fitted models to mean something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
