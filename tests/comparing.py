@@ -1,13 +1,12 @@
 """Comparing results regardless of row order and floating-point noise."""
 
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tests.tables import COLUMNS
-
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """Both hold the same rows, as many times each."""
@@ -24,8 +23,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """A result has the columns, types and rows that DuckDB computes over a data folder."""
     with duckdb.connect() as database:
-        for name in COLUMNS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         expected = database.sql(statement).to_arrow_table()
     actual = result.toArrow()
     assert actual.schema.names == expected.schema.names
