@@ -14,9 +14,14 @@ SCHEMAS = {
 }
 
 
+def location(folder: str, name: str) -> str:
+    """Where a table lies in a data folder."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, which must have the columns of `SCHEMAS`. Their types may be wider."""
-    table = spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    """Read a table, which must have the columns of `SCHEMAS`. Their types may be wider."""
+    table = spark.read.parquet(location(folder, name))
     expected = {column.split()[0] for column in SCHEMAS[name].split(",")}
     if missing := expected - set(table.columns):
         raise ValueError(f"The table '{name}' lacks the columns {sorted(missing)}; it should be ({SCHEMAS[name]}).")
