@@ -5,13 +5,17 @@ All but the last return the columns they were given. An empty table passes throu
 counts as an empty one; the operators' docstrings say what becomes of null and repeated ids.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.llm import decontamination, packing, simhash, suffix_array, toxicity
 from stargauge.llm.queries import severity_model
-from stargauge.llm.tables import read_table
-from stargauge.runtime.scratch import stored
+from stargauge.llm.tables import location, read_table
 from stargauge.runtime.sizing import spread
+from stargauge.sources.outputs import Outputs
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +52,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet, under its name, and read back.
+
+    Started again on the same `output` folder, a stopped run reuses the finished stages whose inputs are unchanged.
+    """
+    outputs, docs = Outputs(spark, output), location(sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = _run_stage(outputs, name, stage, docs, sf_dir)
+    return spark.read.parquet(docs)
+
+
+def _run_stage(outputs: Outputs, name: str, stage: Stage, docs: str, sf_dir: str) -> str:
+    def build() -> None:
+        outputs.write(name, stage(outputs.spark, outputs.spark.read.parquet(docs), sf_dir))
+
+    return outputs.stage(name, build, [docs, location(sf_dir, "labels"), location(sf_dir, "benchmark")])
