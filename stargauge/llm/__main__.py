@@ -9,7 +9,7 @@ from stargauge.runtime.session import build_session
 
 JOBS = (
     queries.page_texts,
-    queries.page_languages,
+    queries.text_languages,
     queries.toxicity_scores,
     queries.simhash_groups,
     queries.repeated_passages,
@@ -26,7 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="stargauge.llm", description="Training-data preparation on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=inspect.getdoc(job), description=inspect.getdoc(job))
+        description = inspect.getdoc(job)
+        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, metavar="FOLDER", help="folder of the inputs, as NAME.parquet")
         command.add_argument("--output", required=True, metavar="TABLE", help="where to write; must not exist yet")
         command.add_argument("--master", help="Spark master, unless spark-submit supplies it")

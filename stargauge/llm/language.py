@@ -75,7 +75,7 @@ def fit_text_model(documents: DataFrame) -> TextModel:
 
     Without any such row the only language is `UNDETERMINED`. More than `MAX_LANGUAGES` are an error.
     """
-    known = documents.select("text", "lang").dropna()
+    known = documents.select(F.make_valid_utf8("text").alias("text"), "lang").dropna()
     languages = sorted(row.lang for row in known.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column 'lang' has more than {MAX_LANGUAGES} values.")
@@ -87,8 +87,17 @@ def fit_text_model(documents: DataFrame) -> TextModel:
     return TextModel(languages, np.log((1 - SMOOTHING) * shares + SMOOTHING / BUCKETS).astype(np.float32))
 
 
-def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float = PRIOR_PAGES) -> DataFrame:
-    """One row per row of `pages(page_id, url, html)`, with its most probable `lang` and that one's `confidence`.
+def page_signals(pages: DataFrame) -> DataFrame:
+    """Reduce `pages(page_id, url, html)` to the id, the address, the main `text` and the `declared_lang`, if any."""
+    declared = F.coalesce(*(F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in DECLARATIONS))
+    signals = main_text(F.col("html")).alias("text"), F.lower(declared).alias("declared_lang")
+    return pages.select("page_id", "url", *signals)
+
+
+def identify_languages(
+    signals: DataFrame, model: TextModel, ids: Sequence[str] = ("page_id",), prior_pages: float = PRIOR_PAGES
+) -> DataFrame:
+    """One row per row of `signals(url, text, declared_lang)`: its `ids`, `url`, likeliest `lang` and `confidence`.
 
     `text_lang`, `declared_lang` and `prior_lang` show what each kind of evidence says alone. A page's own vote is
     left out of its priors. Missing evidence counts for nothing: a page without text is judged by its markup and
@@ -96,7 +105,7 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
     repeated rows each vote.
     """
     languages = model.languages
-    evidence = salted(stored(_gather_evidence(pages, model)), "page_id", "url")
+    evidence = salted(stored(_gather_evidence(signals, model, ids)), *ids, "url")
     vote_sums = _sum_of("votes", len(languages))
     declaration = _number_of(F.col("declared_lang"), languages)
 
@@ -118,7 +127,7 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
     declared = F.coalesce(F.get(likelihoods, declaration), F.array_repeat(F.lit(1.0), len(languages)))
     joint = _product(_product(F.col("prior"), declared), F.col("text_likelihoods"))
     return _with_shares(joined, "posterior", joint).select(
-        "page_id",
+        *ids,
         "url",
         _most_likely("posterior", languages).alias("lang"),
         F.array_max("posterior").alias("confidence"),
@@ -140,7 +149,7 @@ def text_log_likelihoods(spark: SparkSession, text: Column, model: TextModel) ->
             scores[filled, language] = np.add.reduceat(log_probabilities[buckets], offsets[filled], dtype=np.float64)
         return to_lists(TEXT_WEIGHT * scores)
 
-    return text_function(kernel, "array<double>")(text)
+    return text_function(kernel, "array<double>")(F.make_valid_utf8(text))
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,12 +171,11 @@ def _count_trigrams(batch: pa.RecordBatch, totals: Totals) -> None:
             totals[language] += np.bincount(_trigrams(texts[rows])[0], minlength=BUCKETS)
 
 
-def _gather_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    declared = F.coalesce(*(F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in DECLARATIONS))
+def _gather_evidence(signals: DataFrame, model: TextModel, ids: Sequence[str]) -> DataFrame:
     host = F.rtrim(F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), HOST, 1), F.lit("."))
-    scores = text_log_likelihoods(pages.sparkSession, main_text(F.col("html")), model)
-    columns = host.alias("host"), F.lower(declared).alias("declared_lang"), scores.alias("scores")
-    read = pages.select("page_id", "url", *columns).withColumn("best_score", F.array_max("scores"))
+    scores = text_log_likelihoods(signals.sparkSession, F.col("text"), model)
+    columns = "url", "declared_lang", host.alias("host"), scores.alias("scores")
+    read = signals.select(*ids, *columns).withColumn("best_score", F.array_max("scores"))
     likelihoods = F.transform("scores", lambda score: F.exp(score - F.col("best_score")))
     read = _with_shares(read, "text_likelihoods", likelihoods)
     has_text = (F.col("best_score") < 0).cast("double")

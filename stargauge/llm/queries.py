@@ -54,10 +54,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.extract_main_text(read_pages(spark, folder))
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Identify the language of every page, with a text model counted from all documents."""
-    model = language.fit_text_model(read_documents(spark, folder))
-    return language.identify_languages(read_pages(spark, folder), model)
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify the language of every page and every document, with a text model counted from the documents.
+
+    A row has a `page_id` or a `doc_id`. A document declares no language, and its source stands in for an address.
+    """
+    documents = read_documents(spark, folder)
+    plain = documents.select("doc_id", F.col("source").alias("url"), "text")
+    signals = language.page_signals(read_pages(spark, folder)).unionByName(plain, allowMissingColumns=True)
+    return language.identify_languages(signals, language.fit_text_model(documents), ["page_id", "doc_id"])
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,10 @@ ENGLISH = "the quick brown fox jumps over the lazy dog and then they all went th
 GERMAN = "der schnelle braune Fuchs springt über den faulen Hund und dann gingen sie durch den Wald"
 
 
+def signals(spark, pages):
+    return language.page_signals(table(spark, pages, SCHEMAS["pages"]))
+
+
 def labelled(spark, rows):
     return table(spark, rows, "text string, lang string")
 
@@ -28,12 +32,14 @@ def test_held_out_texts_are_recognised_despite_wrong_declarations(spark, larger_
         (doc_id, f"http://h{doc_id % 9}.example/", f"<html lang={lang if doc_id % 5 else 'en'}><p>{html.escape(text)}")
         for doc_id, text, lang in held_out
     ]
-    found = dict(tuples(language.identify_languages(table(spark, pages, SCHEMAS["pages"]), fitted), "page_id", "lang"))
+    found = dict(tuples(language.identify_languages(signals(spark, pages), fitted), "page_id", "lang"))
     assert sum(found[doc_id] == lang for doc_id, _, lang in held_out) > 0.98 * len(held_out)
 
 
 def test_the_sample_pages_agree_with_the_language_in_their_path(spark, sample_data):
-    pages = queries.page_languages(spark, sample_data).collect()
+    rows = queries.text_languages(spark, sample_data).collect()
+    pages = [row for row in rows if row.page_id is not None]
+    assert len(rows) - len(pages) == len(stored_rows(sample_data, "documents", "doc_id"))
     assert len(pages) == len(stored_rows(sample_data, "pages", "page_id"))
     assert sum(f"/{page.lang}/" in page.url for page in pages) >= 0.95 * len(pages)
 
@@ -54,7 +60,7 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
         ("not an address", GERMAN * 20_000, "de"),
     ]
     rows = [(None, *page) for page in crawl] + [(number, url, source) for number, (url, source, _) in enumerate(cases)]
-    result = language.identify_languages(table(spark, rows, SCHEMAS["pages"]), model).collect()
+    result = language.identify_languages(signals(spark, rows), model).collect()
     assert len(result) == len(rows) and all(0.5 <= page.confidence <= 1 for page in result)
     found = {page.page_id: page.lang for page in result}
     assert [found[number] for number in range(len(cases))] == [expected for _, _, expected in cases]
@@ -62,7 +68,7 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
 
 def test_the_prior_is_smoothed_level_by_level(spark, model):
     rows = [(1, "http://x.a.org/", GERMAN * 9), (2, "http://y.a.org/", ENGLISH * 9), (3, "http://b.org/", GERMAN * 9)]
-    pages = table(spark, [*rows, (4, "http://x.a.org/", "")], SCHEMAS["pages"])
+    pages = signals(spark, [*rows, (4, "http://x.a.org/", "")])
     crawl = (2 + 1) / (3 + 2)
     suffix = (2 + 10 * crawl) / (3 + 10)
     domain = (1 + 10 * suffix) / (2 + 10)
@@ -72,7 +78,7 @@ def test_the_prior_is_smoothed_level_by_level(spark, model):
 
 
 def test_empty_tables(spark, model):
-    assert language.identify_languages(table(spark, [], SCHEMAS["pages"]), model).count() == 0
+    assert language.identify_languages(signals(spark, []), model).count() == 0
     untaught = language.fit_text_model(labelled(spark, []))
-    pages = table(spark, [(1, "http://a.org/", ENGLISH)], SCHEMAS["pages"])
+    pages = signals(spark, [(1, "http://a.org/", ENGLISH)])
     assert tuples(language.identify_languages(pages, untaught), "lang") == [("und",)]

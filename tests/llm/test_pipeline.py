@@ -57,5 +57,8 @@ def test_each_stage_catches_only_its_own_cases_while_executors_are_lost(spark, f
     assert {key: tokenizer.decode(own[:-1]) or None for key, own in ids.items()} == survivors[-1]
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).count() == 0
+def test_an_empty_corpus_passes_through_and_finished_stages_are_reused(spark, tmp_path, monkeypatch):
+    data, output = write_folder(spark, tmp_path / "data", []), tmp_path / "output"
+    assert corpus_pipeline.run(spark, data, output).count() == 0
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES])
+    assert "sequence_id" in corpus_pipeline.run(spark, data, output).columns
