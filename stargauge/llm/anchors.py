@@ -24,6 +24,9 @@ NULL_ID = -(1 << 63)
 POSITION_MASK = np.uint64((1 << 32) - 1)
 EXCERPTS_PER_BATCH = 1 << 15
 
+# An anchor with more places than this is dealt out in shares of this size.
+SITES_PER_SHARE = 256
+
 SITE_SCHEMA = "doc bigint, version int, position int, anchor bigint, before int, after int"
 EXCERPT_SCHEMA = "doc bigint, version int, position int, anchor bigint, n_sites bigint, prefix binary, suffix binary"
 
@@ -52,6 +55,13 @@ def shared_excerpts(documents: DataFrame, window_words: int, seed_words: int) ->
     return texts.join(wanted, TEXT_KEY).mapInArrow(_cut_excerpts, EXCERPT_SCHEMA)
 
 
+def gather_by_anchor(excerpts: DataFrame, sites_per_share: int) -> DataFrame:
+    """Bring each anchor's excerpts into one partition, or into many if `is_scattered`, which is added, says so."""
+    n_shares = F.ceil(F.col("n_sites") / sites_per_share)
+    share = F.pmod(F.xxhash64("doc", "position"), n_shares)
+    return excerpts.withColumn("is_scattered", n_shares > 1).repartition("anchor", share)
+
+
 def minimisers(words: Words, window_words: int, seed_words: int) -> tuple[np.ndarray, ...]:
     """Each chosen position, its seed's hash, and how many words its windows reach before it and from it on.
 

@@ -7,17 +7,13 @@ extending every pair would find, in time that grows with the number of places an
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stargauge.llm.anchors import shared_excerpts
+from stargauge.llm.anchors import SITES_PER_SHARE, gather_by_anchor, shared_excerpts
 from stargauge.llm.repeats import cut_repeats, repeated_spans
 
 MIN_WORDS = 35
 SEED_WORDS = 8
 
-# An anchor with more places than this is dealt out in shares of this size.
-SITES_PER_SHARE = 256
-
 
 def remove_repeated_substrings(
     documents: DataFrame,
@@ -35,10 +31,7 @@ def remove_repeated_substrings(
     Every input row gets one row of `repeats.cut_repeats`. A null text has no words and stays null. A null id comes
     before all others. Rows equal in id and text repeat each other, and neither comes first.
     """
-    excerpts = shared_excerpts(documents, min_words, min(seed_words, min_words))
-    n_shares = F.ceil(F.col("n_sites") / sites_per_share)
-    share = F.pmod(F.xxhash64("doc", "position"), n_shares)
-    joined = excerpts.withColumn("is_scattered", n_shares > 1).repartition("anchor", share)
+    joined = gather_by_anchor(shared_excerpts(documents, min_words, min(seed_words, min_words)), sites_per_share)
     spans = repeated_spans(joined.sortWithinPartitions("anchor"), _extend_both_ways, min_words)
     return cut_repeats(documents, spans, keep_first)
 

@@ -1,43 +1,53 @@
 """Deduplication of long passages with a sparse suffix array (after Grabowski and Raniszewski, 2015).
 
-Only suffixes that start at a minimiser are kept. Spark sorts them across the cluster, so that suffixes with
-a common beginning are neighbours. Comparing neighbours gives the longest common prefixes, which extend each
-match to the right, and the same is done on the reversed words before them to extend it to the left.
+Only suffixes that start at a minimiser are kept. They are bucketed by their first words and sorted, so that
+suffixes with a common beginning are neighbours. Comparing neighbours gives the longest common prefixes, which
+extend each match to the right, and the same is done on the reversed words before them to extend it to the left.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.anchors import TEXT_KEY, shared_excerpts
+from stargauge.llm.anchors import SITES_PER_SHARE, gather_by_anchor, shared_excerpts
 from stargauge.llm.repeats import cut_repeats, repeated_spans
 
 MIN_WORDS = 50
 SEED_WORDS = 8
 
 
-def sparse_suffix_array(documents: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS) -> DataFrame:
-    """The suffixes at minimisers that occur more than once, in byte order, as `anchors.shared_excerpts`.
+def sparse_suffix_array(
+    documents: DataFrame,
+    min_words: int = MIN_WORDS,
+    seed_words: int = SEED_WORDS,
+    sites_per_share: int = SITES_PER_SHARE,
+) -> DataFrame:
+    """The suffixes at minimisers that occur more than once, as `anchors.shared_excerpts`, sorted in each partition.
 
     A suffix is spelled out as far as its own windows reach; a longer match is continued by the next minimiser.
-    Equal suffixes are ordered by their place, so range partitioning divides even one passage among many tasks.
+    Suffixes with different seeds cannot match, so the buckets need no order among themselves and no sampling pass.
     """
-    return shared_excerpts(documents, min_words, min(seed_words, min_words)).orderBy("suffix", *TEXT_KEY, "position")
+    suffixes = shared_excerpts(documents, min_words, min(seed_words, min_words))
+    return gather_by_anchor(suffixes, sites_per_share).sortWithinPartitions("suffix")
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS, keep_first: bool = True
+    documents: DataFrame,
+    min_words: int = MIN_WORDS,
+    seed_words: int = SEED_WORDS,
+    keep_first: bool = True,
+    sites_per_share: int = SITES_PER_SHARE,
 ) -> DataFrame:
     """Cut every passage of `min_words` or more words that occurred before out of `documents(doc_id, text)`.
 
     Words are separated by ASCII white space and compared unchanged. "Before" is by id and then by position, so
     repeats within a document count. Without `keep_first`, the first occurrence is cut as well. No repeat is
-    missed; `seed_words` affects only the cost.
+    missed; `seed_words` and `sites_per_share` affect only the cost.
 
     Every input row gets one row of `repeats.cut_repeats`. A null text has no words and stays null. A null id comes
     before all others. Rows equal in id and text repeat each other, and neither comes first.
     """
-    suffixes = sparse_suffix_array(documents, min_words, seed_words).withColumn("is_scattered", F.lit(False))
+    suffixes = sparse_suffix_array(documents, min_words, seed_words, sites_per_share)
     return cut_repeats(documents, repeated_spans(suffixes, _compare_neighbours, min_words), keep_first)
 
 

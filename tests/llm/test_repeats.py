@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from stargauge.llm import queries, suffix_array
 from stargauge.llm.substrings import remove_repeated_substrings
+from stargauge.llm.suffix_array import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.rows import documents, in_order, prose, stored_rows, tuples
 
 both_methods = pytest.mark.parametrize(
     "remove",
-    [partial(remove_repeated_substrings, sites_per_share=4), suffix_array.remove_repeated_passages],
+    [partial(remove, sites_per_share=4) for remove in (remove_repeated_substrings, remove_repeated_passages)],
     ids=["seed and extend", "suffix array"],
 )
 
