@@ -27,13 +27,14 @@ EXCERPTS_PER_BATCH = 1 << 15
 # An anchor with more places than this is dealt out in shares of this size.
 SITES_PER_SHARE = 256
 
-SITE_SCHEMA = "doc bigint, version int, position int, anchor bigint, before int, after int"
-EXCERPT_SCHEMA = "doc bigint, version int, position int, anchor bigint, n_sites bigint, prefix binary, suffix binary"
+SITE_SCHEMA = "doc bigint, version bigint, position int, anchor bigint, before int, after int"
+EXCERPT_SCHEMA = "doc bigint, version bigint, position int, anchor bigint, n_sites bigint, prefix binary, suffix binary"
 
 
 def text_key() -> list[Column]:
     """`doc` and `version`, which tell the texts of a table apart even where its ids are null or repeated."""
-    return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID)).alias("doc"), F.hash("text").alias("version")]
+    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID))
+    return [doc.alias("doc"), F.xxhash64("text").alias("version")]
 
 
 def shared_excerpts(documents: DataFrame, window_words: int, seed_words: int) -> DataFrame:
@@ -47,7 +48,7 @@ def shared_excerpts(documents: DataFrame, window_words: int, seed_words: int) ->
         raise ValueError(f"A seed must have 1 to {window_words} words, not {seed_words}.")
     texts = documents.select(*text_key(), "text")
     sites = stored(texts.mapInArrow(partial(_find_sites, window_words, seed_words), SITE_SCHEMA))
-    sites = salted(sites, "doc", "position")
+    sites = salted(sites, *TEXT_KEY, "position")
     anchors = sites.groupBy("anchor").agg(F.count("*").alias("n_sites"), salts_used())
     shared = join_groups(sites, anchors.where(F.col("n_sites") > 1), ["anchor"])
     site = F.struct("position", "anchor", "n_sites", "before", "after")
@@ -58,7 +59,7 @@ def shared_excerpts(documents: DataFrame, window_words: int, seed_words: int) ->
 def gather_by_anchor(excerpts: DataFrame, sites_per_share: int) -> DataFrame:
     """Bring each anchor's excerpts into one partition, or into many if `is_scattered`, which is added, says so."""
     n_shares = F.ceil(F.col("n_sites") / sites_per_share)
-    share = F.pmod(F.xxhash64("doc", "position"), n_shares)
+    share = F.pmod(F.xxhash64(*TEXT_KEY, "position"), n_shares)
     return excerpts.withColumn("is_scattered", n_shares > 1).repartition("anchor", share)
 
 

@@ -28,7 +28,7 @@ Matcher = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 # What a finding says of its words: they also occur elsewhere, they also occur earlier, or other batches must tell.
 REPEATED, SEEN_BEFORE, UNSETTLED = range(3)
 
-FINDING_SCHEMA = "doc bigint, version int, start int, stop int, kind tinyint, digest binary"
+FINDING_SCHEMA = "doc bigint, version bigint, start int, stop int, kind tinyint, digest binary"
 SPANS_TYPE = "array<struct<start: int, stop: int>>"
 
 
