@@ -165,6 +165,8 @@ def _screen_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray
     judged = counts.withColumns({"evidence": evidence, "strength": strength, "n_entries": n_toxic + n_clean})
     telling = judged.where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("strength") > 0))
     best = telling.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
+    # If the matrix would be too large, the common words that say least in any one text go first.
+    best = best.sort_by([("strength", "descending"), ("feature", "ascending")])
     best = best.filter(np.cumsum(best["n_entries"].to_numpy()) <= MAX_ENTRIES)
     return best["feature"].to_numpy(), best["strength"].to_numpy()
 
