@@ -15,6 +15,7 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "damage",
 }
 DECIMAL_NUMBER = r"\A\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"
+HUGE_NUMBER = r"[0-9][eE]\+?[0-9]{3}|[0-9]{200}"
 STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 STRING_MARK = "s"
 
@@ -48,12 +49,12 @@ def member_types(line: Column) -> Column:
     )
 
 
-def parse_number(text: Column, line: Column, member_name: str) -> Column:
+def parse_number(text: Column, line: Column) -> Column:
     """The number in the `text` of a line's member, else null."""
-    # This is how the parser spells a number that is too large for a double. A string can be spelled the same.
-    is_huge = text.isin('"Infinity"', '"-Infinity"')
-    is_number = F.exists(member_types(line), lambda member: member == F.struct(F.lit(member_name), F.lit("number")))
-    overflow = F.when(is_huge & is_number, F.btrim(text, F.lit('"')).cast("double"))
+    # This is how the parser spells a number that is too large for a double. A string can be spelled the same,
+    # so the line must have such a number outside its strings.
+    is_huge = text.isin('"Infinity"', '"-Infinity"') & F.regexp_replace(line, STRING_LITERAL, "").rlike(HUGE_NUMBER)
+    overflow = F.when(is_huge, F.btrim(text, F.lit('"')).cast("double"))
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")).otherwise(overflow)
 
 

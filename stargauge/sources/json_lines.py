@@ -86,7 +86,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *lines.columns,
         F.when(record.isNotNull(), RECORD).when(is_blank("raw_line"), BLANK).otherwise(MALFORMED).alias("kind"),
         record["productID"].alias("product_id"),
-        parse_number(record["overall"], F.col("raw_line"), "overall").alias("overall"),
+        parse_number(record["overall"], F.col("raw_line")).alias("overall"),
         record["reviewText"].alias("review_text"),
         record["reviewTime"].alias("review_time"),
     )

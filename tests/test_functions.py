@@ -63,7 +63,7 @@ def test_a_rating_is_a_number_or_a_string_holding_one(spark):
 
 
 def rating(line):
-    return parse_number(parse_object(line, ["overall"])["overall"], line, "overall")
+    return parse_number(parse_object(line, ["overall"])["overall"], line)
 
 
 def test_only_a_number_can_overflow_to_infinity(spark):

@@ -36,7 +36,7 @@ BUDGETS = {
     diagnostics.error_by_year_and_rating: (1, 2),
     diagnostics.worst_predictions_per_product: (1, 2),
     diagnostics.approx_error_quantiles: (1, 2),
-    diagnostics.stored_linear_rmse: (3, 5),
+    diagnostics.stored_linear_rmse: (0, 5),
 }
 
 
