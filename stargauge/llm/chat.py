@@ -87,7 +87,7 @@ def format_conversations(
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     turn = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", role, text)
     turns = _with_parts(conversations.select(F.col("conv_id").cast("bigint"), turn.alias("turn")), turns_per_row)
-    rows = turns.repartition(*ROW_COLUMNS).groupBy(ROW_COLUMNS).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows = turns.groupBy(ROW_COLUMNS).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     segments = rows.select(
         *ROW_COLUMNS,
         F.transform("turns.role", lambda value: escape(value, controls)).alias("roles"),
