@@ -13,9 +13,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.operators.ranking import top_rows_per_group
 from stargauge.runtime.arrays import row_chunks, to_matrix
 
 NEIGHBOURS = 10
@@ -26,8 +27,9 @@ SEARCHED_AT_ONCE = 512
 
 # A window reaches this many radii to either side of the query.
 WINDOW_REACH = 1.5
-# The chance that a vector right on the radius stays under the collision threshold.
-MISS_CHANCE = 0.02
+# The chance that a vector right on the radius would stay under the collision threshold if lines were independent.
+# Real misses are far rarer: lines come at right angles, and most neighbours lie well inside the last radius.
+MISS_CHANCE = 0.2
 MIN_GROWTH, MAX_GROWTH = 1.1, 32.0
 # Larger components would overflow a squared distance.
 LARGEST_COMPONENT = 1e150
@@ -60,9 +62,8 @@ def nearest_neighbours(
     search = partial(_search_tile, k=k, projections=projections, seed=seed)
     tiles = indexed.groupBy(tile).cogroup(asked.groupBy(tile))
     found = tiles.applyInArrow(lambda shard, block: search(shard, block), MATCH_SCHEMA)
-    distinct = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    nearest = top_rows_per_group(found, "query_id", -F.col("score"), "vec_id", k)
+    return nearest.select("query_id", "rank", "vec_id", "score")
 
 
 def collision_threshold(projections: int) -> int:
@@ -172,10 +173,12 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, projections: int, see
         queries = to_matrix(block["vector"])
         for rows in row_chunks(len(queries), 1, SEARCHED_AT_ONCE):
             matches += index.search(query_ids[rows], queries[rows], k)
-    return pa.table(
+    found = pa.table(
         {
             "query_id": np.repeat(query_ids[: len(matches)], [len(ids) for ids, _ in matches]),
             "vec_id": np.concatenate([np.empty(0, np.int64), *(ids for ids, _ in matches)]),
             "score": np.concatenate([np.empty(0), *(distances for _, distances in matches)]),
         }
     )
+    distinct = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "min")])
+    return distinct.rename_columns({"score_min": "score"})
