@@ -7,6 +7,7 @@ from stargauge.llm import chat, decontamination, extraction, language, neighbour
 from stargauge.llm.substrings import remove_repeated_substrings
 from stargauge.llm.suffix_array import remove_repeated_passages
 from stargauge.llm.tables import read_documents, read_pages, read_table
+from stargauge.runtime.scratch import stored
 
 # Every vector whose id is a multiple of this is a query.
 QUERY_STRIDE = 100
@@ -61,7 +62,9 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = read_documents(spark, folder)
     plain = documents.select("doc_id", F.col("source").alias("url"), "text")
-    signals = language.page_signals(read_pages(spark, folder)).unionByName(plain, allowMissingColumns=True)
+    # Stored in between, extraction and scoring do not each keep a Python worker and a batch in the same task.
+    extracted = stored(language.page_signals(read_pages(spark, folder)))
+    signals = extracted.unionByName(plain, allowMissingColumns=True)
     return language.identify_languages(signals, language.fit_text_model(documents), ["page_id", "doc_id"])
 
 
