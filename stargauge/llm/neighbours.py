@@ -1,36 +1,32 @@
-"""Approximate nearest neighbours by query-aware collision counting (Gan et al., 2012; Huang et al., 2015).
+"""Approximate nearest neighbours over a sharded `collisions` index.
 
-Vectors are projected onto random lines, and each line's projections are kept sorted. A vector collides with a
-query on a line if it lies in a window centred on the query's own projection. Widening the windows stands in for
-rebuilding the tables at a larger radius. Only vectors that collide on enough lines get their true distance taken.
-
-The index is divided into shards of bounded size, each of which answers the queries in blocks.
+Vectors are dealt into shards and queries into blocks, both of bounded size, and a task answers one block from one
+shard. It indexes the shard a segment at a time and carries every query's neighbours from segment to segment, so
+the windows keep narrowing and only `k` matches per query leave the task.
 """
 
 import math
 from functools import partial
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.llm.collisions import CollisionIndex, Searches, random_lines
 from stargauge.operators.ranking import top_rows_per_group
 from stargauge.runtime.arrays import row_chunks, to_matrix
 
 NEIGHBOURS = 10
 PROJECTIONS = 128
-SHARD_ROWS = 8192
-QUERY_BLOCK_ROWS = 8192
-SEARCHED_AT_ONCE = 512
-
-# A window reaches this many radii to either side of the query.
-WINDOW_REACH = 1.5
-# The chance that a vector right on the radius would stay under the collision threshold if lines were independent.
-# Real misses are far rarer: lines come at right angles, and most neighbours lie well inside the last radius.
-MISS_CHANCE = 0.2
-MIN_GROWTH, MAX_GROWTH = 1.1, 32.0
+SEGMENT_ROWS = 1 << 13
+SHARD_ROWS = 1 << 17
+QUERY_BLOCK_ROWS = 1 << 16
+
+# From this many vectors on, shards grow in number and in size alike, until they are full.
+LONE_SHARD_ROWS = 1 << 11
+# However long the vectors are, a shard or a block has about this many components at most.
+TILE_COMPONENTS = 1 << 23
 # Larger components would overflow a squared distance.
 LARGEST_COMPONENT = 1e150
 
@@ -45,6 +41,7 @@ def nearest_neighbours(
     shard_rows: int = SHARD_ROWS,
     query_block_rows: int = QUERY_BLOCK_ROWS,
     seed: int = 0,
+    segment_rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
     """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and the distance as `score`.
 
@@ -54,103 +51,17 @@ def nearest_neighbours(
     count as one, at the least distance of any of them.
     """
     queries, vectors = _usable(queries), _usable(vectors)
-    n_shards = max(1, math.ceil(vectors.count() / shard_rows))
-    n_blocks = max(1, math.ceil(queries.count() / query_block_rows))
+    n_shards, n_blocks = _n_parts(vectors, shard_rows, LONE_SHARD_ROWS), _n_parts(queries, query_block_rows)
     tile = ["width", "shard", "block"]
     indexed = vectors.withColumn("shard", _one_of(n_shards)).withColumn("block", _each_of(n_blocks))
     asked = queries.withColumn("block", _one_of(n_blocks)).withColumn("shard", _each_of(n_shards))
-    search = partial(_search_tile, k=k, projections=projections, seed=seed)
+    search = partial(_search_tile, k=k, projections=projections, seed=seed, segment_rows=segment_rows)
     tiles = indexed.groupBy(tile).cogroup(asked.groupBy(tile))
     found = tiles.applyInArrow(lambda shard, block: search(shard, block), MATCH_SCHEMA)
     nearest = top_rows_per_group(found, "query_id", -F.col("score"), "vec_id", k)
     return nearest.select("query_id", "rank", "vec_id", "score")
 
 
-def collision_threshold(projections: int) -> int:
-    """The collisions that a vector within the radius reaches in all but `MISS_CHANCE` of cases."""
-    chance = 2 * NormalDist().cdf(WINDOW_REACH) - 1
-    collisions = NormalDist(projections * chance, math.sqrt(projections * chance * (1 - chance)))
-    return max(1, math.floor(collisions.inv_cdf(MISS_CHANCE)))
-
-
-class CollisionIndex:
-    """One shard's sorted projections. `n_verified` counts the true distances that searches have taken."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        self.ids, self.vectors, self.n_verified = ids, vectors, 0
-        self.lines = _random_lines(projections, vectors.shape[1], seed)
-        self.threshold = collision_threshold(projections)
-        projected = self.lines @ vectors.T
-        order = np.argsort(projected, axis=1)
-        self.sorted = np.take_along_axis(projected, order, axis=1)
-        self.places = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self.places, order, np.arange(len(ids)), axis=1)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ids and distances of each query's neighbours. A search ends once `k` of them lie within its radius."""
-        centres = queries @ self.lines.T
-        radii = self._first_radii(centres)
-        is_verified = self.ids == query_ids[:, None]
-        best = [(self.ids[:0], np.empty(0))] * len(queries)
-        active = np.arange(len(queries))
-        while len(active):
-            reach = WINDOW_REACH * radii[active, None]
-            lows, highs = self._locate(centres[active] - reach, "left"), self._locate(centres[active] + reach, "right")
-            unfinished = []
-            for query, low, high in zip(active, lows, highs):
-                collisions = self._count_collisions(low, high)
-                fresh = np.flatnonzero((collisions >= self.threshold) & ~is_verified[query])
-                if len(fresh):
-                    is_verified[query, fresh] = True
-                    best[query] = self._verify(queries[query], fresh, *best[query], k)
-                farthest = best[query][1][-1] if len(best[query][1]) == k else np.inf
-                if farthest > radii[query] and not is_verified[query].all():
-                    radii[query] = min(farthest, radii[query] * self._growth(collisions, k))
-                    unfinished.append(query)
-            active = np.array(unfinished, np.int64)
-        return best
-
-    def _first_radii(self, centres: np.ndarray) -> np.ndarray:
-        """About the gap between neighbouring projections, and well above their rounding errors."""
-        quartiles = self.sorted[:, [len(self.ids) // 4, 3 * len(self.ids) // 4]]
-        return np.maximum(np.median(np.ptp(quartiles, axis=1)) / len(self.ids), 1e-9 * np.abs(centres).max(axis=1))
-
-    def _locate(self, values: np.ndarray, side: str) -> np.ndarray:
-        places = [np.searchsorted(line, column, side) for line, column in zip(self.sorted, values.T)]
-        return np.column_stack(places).astype(self.places.dtype)
-
-    def _count_collisions(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        # Places are unsigned, so one below its window wraps around to above it.
-        in_window = self.places - lows[:, None] < (highs - lows)[:, None]
-        return in_window.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(lows)))
-
-    def _growth(self, collisions: np.ndarray, k: int) -> float:
-        """Collisions grow more slowly than the radius, so this much never passes the radius that `k` vectors need."""
-        at_least = np.cumsum(np.bincount(collisions)[::-1])[::-1]
-        reached = np.count_nonzero(at_least > k) - 1
-        return min(MAX_GROWTH, max(MIN_GROWTH, self.threshold / max(reached, 1)))
-
-    def _verify(
-        self, query: np.ndarray, rows: np.ndarray, ids: np.ndarray, distances: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        self.n_verified += len(rows)
-        ids = np.append(ids, self.ids[rows])
-        distances = np.append(distances, np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1)))
-        order = np.lexsort((ids, distances))
-        nearest = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-        return ids[nearest], distances[nearest]
-
-
-def _random_lines(count: int, width: int, seed: int) -> np.ndarray:
-    """Rows of random rotations, scaled so that a distance projects with itself as its standard deviation.
-
-    Lines at right angles to each other make collision counts steadier than independent ones.
-    """
-    random = np.random.default_rng(seed)
-    rotations = [np.linalg.qr(random.normal(size=(width, min(width, count))))[0].T for _ in range(0, count, width)]
-    return np.concatenate(rotations)[:count] * math.sqrt(width)
-
-
 def _usable(table: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < LARGEST_COMPONENT)
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda component: component != 0)
@@ -158,6 +69,11 @@ def _usable(table: DataFrame) -> DataFrame:
     return table.where(is_usable).select(*columns, F.size("embedding").alias("width"))
 
 
+def _n_parts(table: DataFrame, full_rows: int, lone_rows: float = math.inf) -> int:
+    rows, components = table.agg(F.count("*"), F.zeroifnull(F.sum("width"))).first()
+    return math.ceil(max(1, rows / full_rows, components / TILE_COMPONENTS, math.sqrt(rows / lone_rows)))
+
+
 def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 
@@ -166,19 +82,17 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _search_tile(shard: pa.Table, block: pa.Table, k: int, projections: int, seed: int) -> pa.Table:
-    query_ids, matches = block["id"].to_numpy(), []
-    if shard.num_rows and block.num_rows:
-        index = CollisionIndex(shard["id"].to_numpy(), to_matrix(shard["vector"]), projections, seed)
-        queries = to_matrix(block["vector"])
-        for rows in row_chunks(len(queries), 1, SEARCHED_AT_ONCE):
-            matches += index.search(query_ids[rows], queries[rows], k)
+def _search_tile(shard: pa.Table, block: pa.Table, k: int, projections: int, seed: int, segment_rows: int) -> pa.Table:
+    searches = Searches(block["id"].to_numpy(), to_matrix(block["vector"]), k)
+    if block.num_rows:
+        lines = random_lines(projections, searches.queries.shape[1], seed)
+        # Shuffled rows arrive in any order, and a repeated task must cut the same segments.
+        shard = shard.sort_by("id")
+        for rows in row_chunks(shard.num_rows, 1, segment_rows):
+            CollisionIndex(shard["id"][rows].to_numpy(), to_matrix(shard["vector"][rows]), lines).search(searches)
+    filled = np.nonzero(np.isfinite(searches.distances))
     found = pa.table(
-        {
-            "query_id": np.repeat(query_ids[: len(matches)], [len(ids) for ids, _ in matches]),
-            "vec_id": np.concatenate([np.empty(0, np.int64), *(ids for ids, _ in matches)]),
-            "score": np.concatenate([np.empty(0), *(distances for _, distances in matches)]),
-        }
+        {"query_id": searches.query_ids[filled[0]], "vec_id": searches.ids[filled], "score": searches.distances[filled]}
     )
     distinct = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "min")])
     return distinct.rename_columns({"score_min": "score"})

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from stargauge.llm import neighbours, queries
+from stargauge.llm import collisions, neighbours, queries
 from tests.llm import brute_force
 from tests.llm.rows import stored_rows, table, tuples
 
@@ -45,11 +45,34 @@ def test_few_vectors_are_verified_at_any_scale(width, scale):
     matrix = np.random.default_rng(1).normal(size=(6000, width))
     matrix = scale * (matrix + np.repeat(np.random.default_rng(2).normal(size=(30, width)), 200, axis=0))
     ids, vectors = np.arange(len(matrix)), dict(enumerate(matrix))
-    index = neighbours.CollisionIndex(ids, matrix, neighbours.PROJECTIONS, seed=0)
-    found = index.search(ids[::300], matrix[::300], 10)
+    index = collisions.CollisionIndex(ids, matrix, collisions.random_lines(neighbours.PROJECTIONS, width, seed=0))
+    found = collisions.Searches(ids[::300], matrix[::300], 10)
+    index.search(found)
     exact = [{vec_id for _, vec_id in brute_force.nearest(query_id, vectors)} for query_id in ids[::300]]
-    assert np.mean([len(truth & set(own_ids)) for (own_ids, _), truth in zip(found, exact)]) >= 9.5
-    assert index.n_verified < 0.1 * len(found) * len(matrix)
+    assert np.mean([len(truth & set(own_ids)) for own_ids, truth in zip(found.ids, exact)]) >= 9.5
+    assert index.n_verified < 0.1 * len(exact) * len(matrix)
+
+
+@pytest.mark.parametrize("projections", [1, 2, 7, 128, 300])
+def test_collision_counts_equal_those_of_a_plain_comparison(projections):
+    matrix, radii = np.random.default_rng(3).normal(size=(100, 5)), np.array([0.01, 0.5, 2.0, 100.0])
+    lines = collisions.random_lines(projections, 5, seed=0)
+    centres = matrix[:4] @ lines.T
+    in_window = np.abs(matrix @ lines.T - centres[:, None]) <= collisions.WINDOW_REACH * radii[:, None, None]
+    counts = collisions.CollisionIndex(np.arange(100), matrix, lines).count_collisions(centres, radii)
+    assert np.array_equal(counts, in_window.sum(axis=2))
+
+
+def test_neighbours_carry_over_between_segments_in_any_order_of_rows(spark):
+    matrix = np.random.default_rng(4).normal(size=(1500, 24))
+    matrix[::3] = matrix[0]
+    vectors = dict(enumerate(matrix.tolist()))
+    forwards, backwards = (
+        neighbours.nearest_neighbours(rows.where("vec_id % 50 = 0"), rows, segment_rows=130)
+        for rows in (table(spark, vectors.items(), SCHEMA), table(spark, reversed(vectors.items()), SCHEMA))
+    )
+    assert recall(forwards, vectors, range(0, 1500, 50)) >= 0.97
+    assert tuples(forwards) == tuples(backwards)
 
 
 def test_odd_rows(spark):
