@@ -7,6 +7,7 @@ comment from an article, so elements whose markup declares them to be such furni
 """
 
 import math
+from itertools import filterfalse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ MENU_LINK_SHARE = 0.8
 COMPANION_SHARE = 0.75
 # The core is sought around the page's title if the sums there reach this share of the largest.
 TITLED_SHARE = 0.15
+# The name and date above a reader's remark take at most this many characters.
+BYLINE_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -64,6 +67,11 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
     return chars / tags * math.log(plainness, math.log(link_burden + math.e))
 
 
+def _is_headline(heading: str, title: str) -> bool:
+    """Whether a heading is the larger part of a title such as "Headline | Site", at either end of it."""
+    return 2 * len(heading) > len(title) and (title.startswith(heading) or title.endswith(heading))
+
+
 class Densities:
     """The counts, density and density sum of each element of a page, as lists by element number."""
 
@@ -90,22 +98,23 @@ class Densities:
 
     def select(self) -> list[bool]:
         """Which elements' own text belongs to the article."""
-        title = self._title()
+        title, is_headline = self._title()
         scope = self._scope(title)
         core = self._whole_article(scope if self._is_article(scope, title) else self.best_below[scope])
         path = self.page.path(core)
         threshold = min(self.density[number] for number in path)
+        is_complete = self.elements[core].tag == "article"
         roots, passing = {core}, set(path[1:])
         for number, element in enumerate(self.elements):
             if number == core or number in passing or element.parent not in passing or self.is_furniture[number]:
                 continue
-            is_in_scope = scope < number < self.elements[scope].end and self.elements[core].tag != "article"
-            if is_in_scope and element.tag == "h1":
-                roots.add(number)
-            elif self.density[number] >= threshold:
+            is_in_scope = scope < number < self.elements[scope].end and not is_complete
+            if self.density[number] >= threshold:
                 passing.add(number)
                 if self._is_alike(core, number) or (is_in_scope and self._accompanies(core, number)):
                     roots.add(number)
+        if not is_complete and (is_headline or self._surroundings(title) in passing):
+            roots.add(title)
 
         is_content = [core == 0]
         for number, element in enumerate(self.elements[1:], 1):
@@ -128,20 +137,37 @@ class Densities:
 
     def _sum_children(self) -> None:
         candidates = [number for number in reversed(range(1, len(self.elements))) if not self.is_furniture[number]]
-        for number in candidates:
+        # Many short remarks would otherwise add up to more than the article that they answer.
+        for number in filterfalse(self._is_signed, candidates):
             self.sums[self.elements[number].parent] += self.density[number]
         for number in candidates:
             parent = self.elements[number].parent
             self.best_below[parent] = max(self.best_below[number], self.best_below[parent], key=self.sums.__getitem__)
 
-    def _title(self) -> int:
-        """The top-level heading in the richest surroundings; else the body."""
-        titles = [
-            number
-            for number, element in enumerate(self.elements)
-            if element.tag == "h1" and not self.is_furniture[number]
-        ]
-        return max(titles, key=lambda number: self.sums[self.elements[number].parent], default=0)
+    def _is_signed(self, number: int) -> bool:
+        """Whether an element opens with a byline that a paragraph follows."""
+        first, end = number + 1, self.elements[number].end
+        if first == end or self.elements[first].tag in TEXT_BLOCKS or not 0 < self.chars[first] <= BYLINE_CHARS:
+            return False
+        second = self.elements[first].end
+        return second < end and self.elements[second].tag == "p"
+
+    def _title(self) -> tuple[int, bool]:
+        """The article's heading, or else the body, and whether the page's title confirms it.
+
+        Of the confirmed headings, or else of the top-level ones, it is the one in the richest surroundings.
+        """
+        headings = {number: text for number, text in self.page.headings().items() if not self.is_furniture[number]}
+        headlines = [number for number, text in headings.items() if _is_headline(text, self.page.title)]
+        titles = headlines or [number for number in headings if self.elements[number].tag == "h1"]
+        return max(titles, key=lambda number: self.sums[self._surroundings(number)], default=0), bool(headlines)
+
+    def _surroundings(self, number: int) -> int:
+        """The smallest element that holds more text than a given one inside it; else the body."""
+        chars = self.chars[number]
+        while number and self.chars[number] == chars:
+            number = self.elements[number].parent
+        return number
 
     def _scope(self, title: int) -> int:
         """The smallest element around the title that is an article or rich enough to hold one; else the body."""
@@ -155,7 +181,7 @@ class Densities:
         """Whether the scope is the title's own container, and not a frame that also holds the site's menus."""
         inside = range(scope, self.elements[scope].end)
         holds_menu = any(self._is_menu(number) or self.elements[number].tag == "nav" for number in inside)
-        return self.elements[title].parent == scope != 0 and not holds_menu
+        return self._surroundings(title) == scope != 0 and not holds_menu
 
     def _whole_article(self, best: int) -> int:
         """Widen the element with the largest sum to its `article`, or else to the container of its blocks."""

@@ -56,19 +56,23 @@ class Page:
     """A parsed page. Element 0 is the body, whether or not the page has that tag.
 
     Each of `runs` is the number of an element, the number of a block, and decoded text that lies directly in that
-    element. Comments, scripts, styles and the title are gone. Work is linear in the page's length at any depth.
+    element. Comments, scripts and styles are gone, and the `title` is kept apart. Work is linear in the page's
+    length at any depth.
     """
 
     def __init__(self, source: str):
         self.elements = [Element("body", "", 0)]
         self.runs: list[tuple[int, int, str]] = []
+        self.title = ""
         self._open = [0]
         self._depths = defaultdict(lambda: [0])
         self._block = position = 0
         for match in MARKUP.finditer(source):
             self._add_text(source[position : match.start()])
             position = match.end()
-            _, closing, tag, attributes = match.groups()
+            raw, closing, tag, attributes = match.groups()
+            if raw and raw.lower() == "title" and not self.title:
+                self.title = " ".join(html.unescape(match[0].partition(">")[2].rpartition("<")[0]).split())
             if tag and (tag := tag.lower()) not in DOCUMENT_TAGS:
                 self._block += tag in BLOCKS or tag == "br"
                 if closing:
@@ -86,6 +90,16 @@ class Page:
             path.append(self.elements[path[-1]].parent)
         return path
 
+    def headings(self) -> dict[int, str]:
+        """The text of each heading that has some, by its number."""
+        owners, parts = [0], defaultdict(list)
+        for number, element in enumerate(self.elements[1:], 1):
+            owners.append(number if element.tag in HEADINGS else owners[element.parent])
+        for number, _, text in self.runs:
+            if owners[number]:
+                parts[owners[number]].append(text)
+        return {number: text for number, own in parts.items() if (text := " ".join("".join(own).split()))}
+
     def _add_text(self, text: str) -> None:
         if text:
             self.runs.append((self._open[-1], self._block, html.unescape(text)))

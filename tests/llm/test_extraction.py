@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from stargauge.llm import queries
 from stargauge.llm.extraction import article_text, composite_density, extract_main_text
 from stargauge.llm.tables import SCHEMAS
+from tests.llm.layouts import Layout
 from tests.llm.rows import in_order, prose, stored_rows, table, tuples
 
 FIRST, SECOND, THIRD, NOISE = prose(1, 60), prose(2, 25), prose(3, 90), prose(4, 22)
@@ -50,6 +51,19 @@ def test_layouts(layout):
     assert article_text(page) == EXPECTED
 
 
+@pytest.mark.parametrize(("style", "share"), [("tags", 1), ("names", 1), ("codes", 0.98), ("none", 0.98)])
+def test_random_layouts_give_exactly_their_article(style, share):
+    pages = [Layout(seed, style) for seed in range(1000, 1300)]
+    assert sum(article_text(page.html) == page.article for page in pages) >= share * len(pages)
+
+
+@pytest.mark.parametrize("title", ["Cats &amp; dogs | Site", "Site: Cats &amp;\n dogs"])
+def test_the_title_tells_the_headline_from_the_name_of_the_site(title):
+    post = f"<div><div><h2>Cats &amp; <i>dogs</i></h2></div><p>{SECOND}</p></div>"
+    page = f"<title>{title}</title><div><h1>Site</h1><p>{NOISE}</p></div>{LINKS}{post}<div>{REMARKS}</div>"
+    assert article_text(page) == f"Cats & dogs {SECOND}"
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
