@@ -24,10 +24,13 @@ from stargauge.streaming.runner import BATCH_BYTES, feed_rows, run_stream, strea
 
 # What a version adds to its product's figures. The state holds it as JSON, which it never has to look into.
 CONTENT_TYPE = "struct<product_id: string, label: double, prediction: double, tokens: array<string>>"
-STATE_SCHEMA = "posted bigint, event_id bigint, content string"
+STATE_SCHEMA = "review_ids array<bigint>, posted array<bigint>, event_ids array<bigint>, contents array<string>"
 CHANGE_SCHEMA = "event_id bigint, content string, sign int"
 NEVER_POSTED = -(1 << 63)
 
+# Reviews whose ids differ only in this many low bits share an entry of the state, and so one call into Python.
+SHARED_ID_BITS = 8
+
 
 @job
 def stream_product_ratings(
@@ -40,9 +43,10 @@ def stream_product_ratings(
 ) -> DataFrame:
     """Keep each product's mean actual and predicted rating current over the latest version of its reviews.
 
-    That version is the stream's state, keyed by review, so a batch touches only its own reviews and a redelivery
-    changes nothing. An edit withdraws the version that it replaces from `product_totals`. Ratings are counted
-    there by value instead of being added up, so a withdrawal is exact however large the rating was.
+    That version is the stream's state, keyed by short ranges of review ids, so a batch touches only the ranges of
+    its own reviews and a redelivery changes nothing. An edit withdraws the version that it replaces from
+    `product_totals`. Ratings are counted there by value instead of being added up, so a withdrawal is exact however
+    large the rating was.
     """
     outputs = stream_folder(spark, output, "stream_product_ratings")
     totals = product_totals(spark, outputs.path("product_totals"))
@@ -91,9 +95,10 @@ def _signed_changes(documents: DataFrame) -> DataFrame:
     versions = documents.select(
         "review_id", F.ifnull(posted, F.lit(NEVER_POSTED)).alias("posted"), "event_id", content.alias("content")
     )
-    reviews = versions.mapInArrow(_latest_nearby, versions.schema).groupBy("review_id")
+    thinned = versions.mapInArrow(_latest_nearby, versions.schema)
+    ranges = thinned.withColumn("id_range", F.shiftright("review_id", SHARED_ID_BITS)).groupBy("id_range")
     forever = GroupStateTimeout.NoTimeout
-    changes = reviews.applyInPandasWithState(_advance, CHANGE_SCHEMA, STATE_SCHEMA, "append", forever)
+    changes = ranges.applyInPandasWithState(_advance, CHANGE_SCHEMA, STATE_SCHEMA, "append", forever)
     return changes.withColumn("content", F.from_json("content", CONTENT_TYPE)).select("event_id", "sign", "content.*")
 
 
@@ -105,11 +110,18 @@ def _latest_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _advance(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest = max(tuple(version) for frame in frames for _, *version in frame.to_numpy().tolist())
-    replaced = [tuple(state.get)] if state.exists else []
-    if not replaced or latest[:2] > replaced[0][:2]:
-        state.update(latest)
-        changes = [(*latest[1:], 1), *((*version[1:], -1) for version in replaced)]
+    before = {review: tuple(version) for review, *version in zip(*state.get)} if state.exists else {}
+    newer = {}
+    for frame in frames:
+        for review, posted, event_id, content, _ in frame.to_numpy().tolist():
+            latest = newer.get(review) or before.get(review)
+            if latest is None or (posted, event_id) > latest[:2]:
+                newer[review] = posted, event_id, content
+    if newer:
+        after = before | newer
+        state.update((list(after), *map(list, zip(*after.values()))))
+        changes = [(*version[1:], 1) for version in newer.values()]
+        changes += [(*before[review][1:], -1) for review in newer if review in before]
         yield pd.DataFrame(changes, columns=["event_id", "content", "sign"], dtype=object)
 
 

@@ -136,6 +136,20 @@ def test_withdrawing_a_huge_rating_leaves_the_others_intact(spark, tmp_path, bat
     assert result.collect() == [("p", 2, 3.0, 4.5)]
 
 
+def test_reviews_that_share_an_entry_of_the_state_keep_their_own_versions(spark, tmp_path):
+    early, late = datetime(2015, 7, 1), datetime(2015, 7, 2)
+    reviews = [-(2**63), -1, 0, 255, 256, 2**63 - 2, 2**63 - 1]
+    batches = [[(review, 1.0, early) for review in reviews], [(0, 8.0, late)], [(255, 8.0, late), (0, 2.0, early)]]
+    models = {"word_vectors": [("dog", [2.0])], "linear_weights": [("embedding", 0, 1.5)]}
+    inputs = Inputs(write_tables(tmp_path, models), {"review_feed": str(tmp_path / "feed")})
+    for number, batch in enumerate(batches):
+        versions = enumerate(batch, 10 * number)
+        events = [(event, review, "p", rating, "dog", None, at, at) for event, (review, rating, at) in versions]
+        write_table(tmp_path / "feed" / f"{number}.parquet", "review_feed", events)
+        result = products.stream_product_ratings(spark, inputs, tmp_path / "output")
+    assert result.collect() == [("p", 7, 3.0, 3.0)]
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_data, tmp_path):
     job, events = vocabulary.stream_unknown_words, awkward_tables()["review_feed"]
     feed, arriving = tmp_path / "feed", tmp_path / "second.parquet"
