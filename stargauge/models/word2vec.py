@@ -10,7 +10,9 @@ two blocks, and the result depends on the corpus and the parameters alone.
 import json
 import math
 import time
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.contexts import numbered_pairs
 from stargauge.operators.vocabulary import word_counts
-from stargauge.runtime.arrays import row_chunks, to_lists, to_matrix
+from stargauge.runtime.arrays import row_chunks, to_lists
 from stargauge.runtime.scratch import stored
 from stargauge.settings import CONTEXT_WINDOW, MIN_WORD_COUNT, SEED, SKIP_GRAM_RATE, VECTOR_SIZE
 
@@ -46,6 +48,12 @@ DAMPING = 2
 
 MODEL_SCHEMA = "word string, n_tokens bigint, number bigint, is_context boolean, vector array<float>"
 
+# A tile's pairs are sorted once and stored as rows of this many, so that a tour only has to move their bytes.
+RUN_PAIRS = 32
+RUNS_SCHEMA = "diagonal int, tile int, run bigint, pairs binary"
+STORED_PAIR_TYPE = np.dtype([("word_number", "<i8"), ("context_number", "<i8"), ("weight", "<f8")])
+PAIR_TYPE = np.dtype([("word", np.int32), ("context", np.int32), ("steps", np.int32), ("weight", np.float64)])
+
 
 @dataclass(frozen=True)
 class _Turn:
@@ -56,29 +64,47 @@ class _Turn:
     size: int
     seed: int
 
-    def train(self, vectors: pa.Table, pairs: pa.Table) -> pa.Table:
-        """One block of word vectors and one of context vectors, after this tour's share of their pairs."""
-        vectors = vectors.sort_by([("is_context", "ascending"), ("number", "ascending")])
-        pairs = pairs.sort_by([("word_number", "ascending"), ("context_number", "ascending")])
-        tile, n_words = vectors["tile"][0].as_py(), pc.sum(pc.invert(vectors["is_context"])).as_py()
-        random = np.random.default_rng([self.seed, tile, self.number])
+    def train(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One block of word vectors and one of context vectors, after this tour's share of their pairs.
+
+        The batches hold one tile: first its vectors, then its runs of pairs in order.
+        """
+        vectors, pair_batches = _vectors_and_pairs(batches)
+        if vectors is None:
+            return
+        random = np.random.default_rng([self.seed, vectors["tile"][0].as_py(), self.number])
         matrix = random.standard_normal((len(vectors), self.size), np.float32) * (STARTING_LENGTH / self.size**0.5)
-        matrix[vectors["vector"].is_valid()] = to_matrix(vectors["vector"].drop_null()).reshape(-1, self.size)
-        words = np.searchsorted(vectors["number"][:n_words], pairs["word_number"])
-        contexts = np.searchsorted(vectors["number"][n_words:], pairs["context_number"]) + n_words
+        matrix[vectors["vector"].is_valid()] = pc.list_flatten(vectors["vector"]).to_numpy().reshape(-1, self.size)
+        vectors = vectors.select(["word", "n_tokens", "number", "is_context"])
 
-        steps, weights = self._steps(pairs["weight"].to_numpy())
-        order = random.permutation(np.repeat(np.arange(pairs.num_rows), steps))
+        pairs = self._due_pairs(vectors, pair_batches)
+        order = np.repeat(np.arange(len(pairs), dtype=np.int32), pairs["steps"])
+        random.shuffle(order)
         for batch in row_chunks(len(order), 1, BATCH_PAIRS):
             progress = (self.number + batch.start / len(order)) / (TOURS * self.blocks)
-            chosen = order[batch]
-            skip_gram_step(matrix, words[chosen], contexts[chosen], SKIP_GRAM_RATE * (1 - progress) * weights[chosen])
-        return vectors.drop_columns(["tile", "vector"]).append_column("vector", to_lists(matrix))
-
-    def _steps(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            chosen = pairs.take(order[batch])
+            words, contexts = chosen["word"].astype(np.intp), chosen["context"].astype(np.intp)
+            skip_gram_step(matrix, words, contexts, SKIP_GRAM_RATE * (1 - progress) * chosen["weight"])
+        yield from vectors.append_column("vector", to_lists(matrix)).to_batches()
+
+    def _due_pairs(self, vectors: pa.Table, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        """The pairs that take a step in this tour, as `PAIR_TYPE`. The others are let go batch by batch."""
+        numbers, n_words = vectors["number"].to_numpy(), pc.sum(pc.invert(vectors["is_context"])).as_py()
+        kept, n_seen = bytearray(), 0
+        for batch in batches:
+            read = np.frombuffer(b"".join(batch["pairs"].to_pylist()), STORED_PAIR_TYPE)
+            pairs = np.empty(len(read), PAIR_TYPE)
+            pairs["word"] = np.searchsorted(numbers[:n_words], read["word_number"])
+            pairs["context"] = np.searchsorted(numbers[n_words:], read["context_number"]) + n_words
+            pairs["steps"], pairs["weight"] = self._steps(read["weight"], n_seen)
+            kept += pairs.compress(pairs["steps"] > 0).tobytes()
+            n_seen += len(read)
+        return np.frombuffer(kept, PAIR_TYPE)
+
+    def _steps(self, totals: np.ndarray, n_before: int) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's steps in this tour, and the weight of one. Over all tours a weight of n takes √n steps."""
-        all_steps = np.ceil(np.sqrt(totals)).astype(np.int64)
-        return (all_steps + (np.arange(len(totals)) + self.number // self.blocks) % TOURS) // TOURS, totals / all_steps
+        all_steps, places = np.ceil(np.sqrt(totals)).astype(np.int64), n_before + np.arange(len(totals))
+        return (all_steps + (places + self.number // self.blocks) % TOURS) // TOURS, totals / all_steps
 
 
 def fit_word_vectors(
@@ -98,12 +124,13 @@ def fit_word_vectors(
     pairs = stored(numbered_pairs(documents, vocabulary.select("word", "number"), window).drop("count"))
     needed = max(vocabulary.count() / BLOCK_WORDS, math.sqrt(2 * pairs.count() / TILE_PAIRS))
     blocks = max(min_blocks, math.ceil(needed))
-    grid = stored(_in_tiles(pairs, window, blocks), partition_by=["diagonal"])
+    tiled = _in_tiles(pairs, window, blocks)
+    grid = stored(_in_runs(tiled, blocks), partition_by=["diagonal"])
 
     sides = vocabulary.withColumn("is_context", F.explode(F.array(F.lit(False), F.lit(True))))
     model = sides.withColumn("vector", F.lit(None).cast("array<float>"))
     leaders = vocabulary.orderBy(F.desc("n_tokens"), "word").limit(LEADING_WORDS)
-    model = _train_leaders(model, grid, leaders, _Turn(0, blocks, size, seed))
+    model = _train_leaders(model, tiled, leaders, _Turn(0, blocks, size, seed))
     for number in range(TOURS * blocks):
         if number and number % DIAGONALS_PER_CHECKPOINT == 0:
             model = stored(model)
@@ -167,21 +194,57 @@ def _in_tiles(pairs: DataFrame, window: int, blocks: int) -> DataFrame:
     return directed.withColumns({"tile": tile, "diagonal": F.pmod(_block("context_number", blocks) - tile, blocks)})
 
 
+def _in_runs(tiled: DataFrame, blocks: int) -> DataFrame:
+    """Each tile's pairs in order of word and context, as numbered runs of `STORED_PAIR_TYPE`."""
+
+    def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_runs = 0
+        for batch in batches:
+            pairs = np.empty(batch.num_rows, STORED_PAIR_TYPE)
+            for name in STORED_PAIR_TYPE.names:
+                pairs[name] = batch[name]
+            runs = [pairs[run].tobytes() for run in row_chunks(len(pairs), 1, RUN_PAIRS)]
+            place = {name: batch[name][: len(runs)] for name in ("diagonal", "tile")}
+            yield pa.record_batch({**place, "run": n_runs + np.arange(len(runs)), "pairs": runs})
+            n_runs += len(runs)
+
+    apart = tiled.repartitionById(blocks**2, F.col("diagonal") * blocks + F.col("tile"))
+    return apart.sortWithinPartitions("word_number", "context_number").mapInArrow(to_runs, RUNS_SCHEMA)
+
+
 def _train_diagonal(model: DataFrame, grid: DataFrame, turn: _Turn) -> DataFrame:
     diagonal = turn.number % turn.blocks
     tile = F.pmod(_block("number", turn.blocks) - F.col("is_context").cast("int") * diagonal, turn.blocks)
     return _train_tiles(model.withColumn("tile", tile), grid.where(F.col("diagonal") == diagonal), turn)
 
 
-def _train_leaders(model: DataFrame, grid: DataFrame, leaders: DataFrame, turn: _Turn) -> DataFrame:
+def _train_leaders(model: DataFrame, tiled: DataFrame, leaders: DataFrame, turn: _Turn) -> DataFrame:
     def among_leaders(table: DataFrame, number: str, how: str = "left_semi") -> DataFrame:
         return table.join(F.broadcast(leaders.select(F.col("number").alias(number))), number, how)
 
-    pairs = among_leaders(among_leaders(grid, "word_number"), "context_number").withColumn("tile", F.lit(0))
-    trained = _train_tiles(among_leaders(model, "number").withColumn("tile", F.lit(0)), pairs, turn)
+    pairs = among_leaders(among_leaders(tiled, "word_number"), "context_number")
+    runs = _in_runs(pairs.withColumns({"diagonal": F.lit(0), "tile": F.lit(0)}), 1)
+    trained = _train_tiles(among_leaders(model, "number").withColumn("tile", F.lit(0)), runs, turn)
     return trained.unionByName(among_leaders(model, "number", "left_anti"))
 
 
-def _train_tiles(vectors: DataFrame, pairs: DataFrame, turn: _Turn) -> DataFrame:
-    left, right = (side.repartitionById(turn.blocks, "tile").groupBy("tile") for side in (vectors, pairs))
-    return left.cogroup(right).applyInArrow(lambda block, tile_pairs: turn.train(block, tile_pairs), MODEL_SCHEMA)
+def _train_tiles(vectors: DataFrame, runs: DataFrame, turn: _Turn) -> DataFrame:
+    """Each task gets one tile as a stream, which Spark has sorted. A grouped function would be handed all of it."""
+    # Long runs of null lists or strings reach Python far more slowly than empty ones.
+    runs = runs.drop("diagonal").withColumns({"word": F.lit(""), "vector": F.array().cast("array<float>")})
+    rows = vectors.withColumn("pairs", F.lit(b"")).unionByName(runs, allowMissingColumns=True)
+    in_order = rows.repartitionById(turn.blocks, "tile").sortWithinPartitions(F.asc_nulls_first("run"))
+    return in_order.mapInArrow(lambda batches: turn.train(batches), MODEL_SCHEMA)
+
+
+def _vectors_and_pairs(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table | None, Iterator[pa.RecordBatch]]:
+    """The vectors that open a tile's stream, words before contexts, and the rest of the stream, still unread."""
+    parts = []
+    for batch in batches:
+        if n_vectors := batch["run"].null_count:
+            parts.append(batch[:n_vectors])
+        if n_vectors < batch.num_rows:
+            batches = chain([batch[n_vectors:]], batches)
+            break
+    order = [("is_context", "ascending"), ("number", "ascending")]
+    return pa.Table.from_batches(parts).sort_by(order) if parts else None, batches

@@ -1,6 +1,9 @@
 """Learning word vectors."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import functions as F
@@ -98,3 +101,26 @@ def test_words_find_their_neighbours_in_all_blocks(spark, trained):
     blocks, vectors = map(np.array, zip(*rows))
     nearest = np.argsort(-cosines(vectors), axis=1)[:, 1:11]
     assert np.mean(blocks[nearest] == blocks[:, None]) < 0.4
+
+
+def test_a_tile_is_trained_in_less_memory_than_its_pairs_take():
+    n_words, numbers = 1000, np.arange(1000)
+
+    def tile():
+        sides = {"number": np.tile(numbers, 2), "is_context": np.repeat([False, True], n_words)}
+        vectors = pa.nulls(2 * n_words, pa.list_(pa.float32()))
+        same = {"tile": 0, "word": "w", "n_tokens": 5, "run": None}
+        yield pa.record_batch({**sides, "vector": vectors, **{name: [same[name]] * 2 * n_words for name in same}})
+        for word in numbers:
+            columns = np.full(n_words, word), numbers, np.ones(n_words)
+            pairs = np.rec.fromarrays(columns, dtype=word2vec.STORED_PAIR_TYPE)
+            yield pa.record_batch({"run": [word], "pairs": [pairs.tobytes()]})
+
+    tracemalloc.start()
+    try:
+        trained_vectors = pa.Table.from_batches(word2vec._Turn(0, 1, 4, 0).train(tile()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.isfinite(trained_vectors["vector"].to_pylist()).sum() == 2 * n_words * 4
+    assert peak < 16 * n_words**2
