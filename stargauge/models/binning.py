@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.vectors import array_literal
 from stargauge.models.examples import FeatureRows
-from stargauge.runtime.arrays import pack, packed_schema, to_matrix, unpack
+from stargauge.runtime.arrays import offsets_of, pack, packed_schema, to_matrix, unpack
 
 ALL_ROWS = 0
 
@@ -60,7 +60,7 @@ class Bins:
 
 @dataclass(frozen=True)
 class Block:
-    """Some training rows, by bin: those in bin b are `rows[offsets[b]:offsets[b + 1]]`."""
+    """Some training rows, by bin: those in bin b are `rows[offsets[b]:offsets[b + 1]]`, in order of label."""
 
     labels: np.ndarray
     row_seeds: np.ndarray
@@ -83,6 +83,23 @@ class Block:
         above[self.rows_in(at + 1, bins.last[at])] = True
         return above
 
+    def label_groups(self, max_size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The listed rows as a matrix of groups that share bin and label, and where each bin's groups begin.
+
+        Short groups are filled up with the number after the last row. The fewer labels repeat, the smaller groups are.
+        """
+        labels, is_bound = self.labels.take(self.rows), np.zeros(len(self.rows) + 1, bool)
+        is_bound[1:-1] = labels[1:] != labels[:-1]
+        is_bound[self.offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        lengths = np.diff(bounds)
+        size = min(max_size, int(math.sqrt(3 * lengths.mean())))
+        firsts = offsets_of(-(-lengths // size))
+        groups = np.full(firsts[-1] * size, len(self.labels))
+        is_row = np.repeat(np.tile([True, False], len(lengths)), np.column_stack([lengths, -lengths % size]).ravel())
+        groups[is_row] = self.rows
+        return groups.reshape(-1, size), firsts[np.searchsorted(bounds, self.offsets)]
+
 
 def fit_bins(rows: DataFrame, n_rows: int, max_bins: int) -> Bins:
     """Cut every feature that occurs in the plain `features` into at most `max_bins` equally full bins."""
@@ -114,7 +131,7 @@ def binned_blocks(rows: DataFrame, n_rows: int, bins: Bins) -> DataFrame:
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
-                yield _to_block(batch.slice(start, BLOCK_ROWS), bins)
+                yield _to_block(batch.slice(start, BLOCK_ROWS).sort_by("label"), bins)
 
     # Training makes a call per block and bin, so partitions too small to fill a block are merged.
     return rows.coalesce(math.ceil(n_rows / BLOCK_ROWS)).mapInArrow(to_blocks, packed_schema(BLOCK_TYPES))
@@ -130,7 +147,7 @@ def _to_block(batch: pa.RecordBatch, bins: Bins) -> pa.RecordBatch:
         BLOCK_TYPES,
         labels=batch["label"].to_numpy(),
         row_seeds=batch["row_seed"].to_numpy(),
-        rows=owners[np.argsort(found)],
+        rows=owners[np.argsort(found.astype(np.min_scalar_type(len(bins))), kind="stable")],
         offsets=np.append(0, np.cumsum(np.bincount(found, minlength=len(bins)))),
     )
 

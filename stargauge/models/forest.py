@@ -24,6 +24,9 @@ from stargauge.runtime.summation import Totals, sum_arrays
 ERRORS_SCHEMA = "num_trees int, n_validation bigint, rmse double"
 NODE_BYTES = 128
 
+# This many walks advance together, few enough to stay in the processor's cache.
+WALKS_AT_ONCE = 1 << 13
+
 Forest = dict[str, np.ndarray]
 
 
@@ -113,11 +116,14 @@ def _leaf_values(rows: FeatureRows, forest: Forest, width: int) -> Iterator[tupl
     width = max(width, forest["features"].max() + 1) + 1
     for chunk in row_chunks(len(rows), width + len(forest["roots"])):
         matrix = rows.dense(chunk, width)
-        reached = np.tile(forest["roots"], (len(matrix), 1))
-        for _ in range(forest["depth"]):
-            goes_right = np.take_along_axis(matrix, forest["features"][reached], axis=1) > forest["thresholds"][reached]
-            reached = forest["children"][2 * reached + goes_right]
-        yield chunk, forest["values"][reached]
+        values = np.empty((len(matrix), len(forest["roots"])))
+        for part in row_chunks(*values.shape, WALKS_AT_ONCE):
+            starts, reached = np.arange(part.start, part.stop)[:, None] * width, forest["roots"]
+            for _ in range(forest["depth"]):
+                goes_right = matrix.take(starts + forest["features"].take(reached)) > forest["thresholds"].take(reached)
+                reached = forest["children"].take(2 * reached + goes_right)
+            values[part] = forest["values"].take(reached)
+        yield chunk, values
 
 
 def _with_empty_tally(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from stargauge.models.binning import ALL_ROWS, Bins, Block, binned_blocks, fit_bins
 from stargauge.models.examples import with_plain_features
-from stargauge.runtime.arrays import small_table
+from stargauge.operators.ranking import number_in_place
+from stargauge.runtime.arrays import row_chunks, small_table
 from stargauge.runtime.scratch import cached
 from stargauge.runtime.sizing import task_slots
 from stargauge.settings import NUM_TREES, SEED, TREE_BINS, TREE_DEPTH
@@ -40,6 +41,13 @@ MAX_ROWS_PER_TASK = 1 << 22
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
 BOOTSTRAP_WEIGHTS = np.searchsorted(POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
+# The weights of this many rows add up within a byte.
+GROUP_ROWS = 255 // int(BOOTSTRAP_WEIGHTS.max())
+
+# To stay in the processor's caches, a block is counted for this many nodes, and this many weights are drawn, at a time.
+NODES_AT_ONCE = 1 << 11
+WEIGHTS_AT_ONCE = 1 << 14
+
 
 class _Trees:
     """The forest so far, as arrays by tree and place. The children of place p are 2p + 1 and 2p + 2."""
@@ -125,14 +133,15 @@ def fit_forest_depths(
 def _deal_out(blocks: DataFrame, n_rows: int, num_trees: int) -> tuple[DataFrame, int]:
     """Divide the blocks into shares, one per task, and say how many times each has been copied.
 
-    There is one `copy` unless the rows are too few to keep every core busy. Shares consist of whole
-    partitions, so a row stays in its share if a lost partition is packed anew.
+    There is one `copy` unless the rows are too few to keep every core busy. Blocks are dealt in turn, since
+    the rows may lie in a few partitions. They are checkpointed, so a row keeps its share if an executor is lost.
     """
     slots = task_slots(blocks.sparkSession)
     n_shares = max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), slots), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     n_copies = min(num_trees, max(1, slots // n_shares))
     copy = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
-    copies = blocks.withColumn("share", F.spark_partition_id() % n_shares).withColumn("copy", copy)
+    numbered = number_in_place(blocks, "share")
+    copies = numbered.withColumn("share", (F.col("share") % n_shares).cast("int")).withColumn("copy", copy)
     return copies.repartitionById(n_shares * n_copies, F.col("share") * n_copies + F.col("copy")), n_copies
 
 
@@ -153,10 +162,10 @@ def _find_splits(passes: list[DataFrame], level: _Level) -> pa.Table:
         for batch in batches:
             for trees, block in zip(map(tuple, batch["trees"].to_pylist()), Block.all_in(batch)):
                 if trees not in groups:
-                    groups[trees] = np.zeros((len(level.bins.listed), 2, 2**level.depth, len(trees)))
+                    groups[trees] = np.zeros((len(level.bins.listed), 2, len(trees), 2**level.depth))
                 _add_block(groups[trees], block, np.array(trees), level)
         for trees, histograms in groups.items():
-            for tree, cells in zip(trees, histograms.transpose(3, 1, 2, 0)):
+            for tree, cells in zip(trees, histograms.transpose(2, 1, 3, 0)):
                 allowed = level.allowed_bins(tree)[:, level.bins.listed]
                 yield pa.record_batch({"tree": [tree], "cells": [cells[:, allowed].tobytes()]})
 
@@ -173,15 +182,34 @@ def _find_splits(passes: list[DataFrame], level: _Level) -> pa.Table:
 
 
 def _add_block(histograms: np.ndarray, block: Block, trees: np.ndarray, level: _Level) -> None:
-    """Add a block's rows to the histograms, which run by listed bin, statistic, node and tree."""
-    nodes = np.ascontiguousarray(_reached_nodes(block, level.split_bins[trees], level).T)
-    weights = _bootstrap_weights(block.row_seeds, trees)
-    # One small product per bin then serves every node of every tree.
-    members = np.hstack([(nodes == node) * weights for node in range(2**level.depth)])
-    statistics = np.stack([np.ones_like(block.labels), block.labels])
-    for cells, at in zip(histograms.reshape(len(histograms), 2, members.shape[1]), level.bins.listed.tolist()):
-        if len(rows := block.rows_in(at, at)):
-            cells += statistics.take(rows, axis=1) @ members.take(rows, axis=0).astype(np.float32)
+    """Add a block's rows to the histograms, which run by listed bin, statistic, tree and node.
+
+    The weights of rows with the same bin and label are first added as bytes. One small product per bin then
+    serves every node of every tree.
+    """
+    n_nodes, (groups, offsets) = 2**level.depth, block.label_groups(GROUP_ROWS)
+    statistics = np.stack([np.ones(len(groups), np.float32), block.labels[groups[:, 0]]])
+    starts, stops = offsets[level.bins.listed].tolist(), offsets[level.bins.listed + 1].tolist()
+    n_chunks = math.ceil(len(trees) * n_nodes / NODES_AT_ONCE)
+    for chunk in row_chunks(len(trees), 1, math.ceil(len(trees) / n_chunks)):
+        members = _node_weights(block, trees[chunk], level)
+        sums = np.zeros((len(histograms), 2, members.shape[1]), np.float32)
+        for cells, start, stop in zip(sums, starts, stops):
+            if start < stop:
+                weights = np.add.reduce(members.take(groups[start:stop].T, axis=0), dtype=np.uint8)
+                np.matmul(statistics[:, start:stop], weights.astype(np.float32), out=cells)
+        histograms[:, :, chunk] += sums.reshape(len(histograms), 2, -1, n_nodes)
+
+
+def _node_weights(block: Block, trees: np.ndarray, level: _Level) -> np.ndarray:
+    """Each row's weight in each node of each tree, followed by a row of zeros."""
+    n_rows, n_nodes = len(block.labels), 2**level.depth
+    nodes = _reached_nodes(block, level.split_bins[trees], level)
+    members = np.zeros((n_rows + 1, len(trees) * n_nodes), np.uint8)
+    for rows in row_chunks(n_rows, len(trees), WEIGHTS_AT_ONCE):
+        weights = _bootstrap_weights(block.row_seeds[rows], trees).ravel()
+        members[rows].ravel()[np.arange(0, len(weights) * n_nodes, n_nodes) + nodes[:, rows].T.ravel()] = weights
+    return members
 
 
 def _reached_nodes(block: Block, split_bins: np.ndarray, level: _Level) -> np.ndarray:
@@ -203,7 +231,7 @@ def _bootstrap_weights(row_seeds: np.ndarray, trees: np.ndarray) -> np.ndarray:
     for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB):
         state ^= state >> shift
         state *= np.uint64(factor)
-    return BOOTSTRAP_WEIGHTS[(state >> 48).view(np.int64)]
+    return BOOTSTRAP_WEIGHTS.take((state >> 48).view(np.int64))
 
 
 def _best_splits(cells: np.ndarray, tree: int, level: _Level) -> pa.RecordBatch:

@@ -38,8 +38,12 @@ def number_rows(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     # Range bounds come from a sampling pass, so sizing and numbering must read the same stored partitions.
     with cached(table):
-        ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
-        placed = checkpointed(ranges.withColumn(name, F.monotonically_increasing_id()))
+        return number_in_place(table.repartitionByRange(*order).sortWithinPartitions(*order), name)
+
+
+def number_in_place(table: DataFrame, name: str) -> DataFrame:
+    """Checkpoint a table and add each row's position, from 0, in the order in which the rows happen to lie."""
+    placed = checkpointed(table.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)

@@ -1,18 +1,20 @@
 """Training random forests, held against their definition and against MLlib's trainer."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 
-from stargauge.models import forest_training
+from stargauge.models import binning, forest_training
 from stargauge.models.forest import feature_importances, predict_forest
 from stargauge.models.forest_training import fit_forest
 from stargauge.operators.embeddings import embedding_features
 from stargauge.operators.holdout import train_rows, validation_rows
 from stargauge.plans import diagnostics, forests, scoring
 from stargauge.plans.steps import histogram_examples, holdout_documents
+from stargauge.runtime.arrays import offsets_of, to_sparse_vectors
 from stargauge.sources.inputs import Inputs, read_table
 from tests import brute_force
 from tests.tables import write_tables
@@ -149,3 +151,39 @@ def test_damaged_trees_are_left_out_where_they_fail_and_are_reported(spark, tmp_
     assert sorted(predictions.collect()) == [(0, 3.0), (1, 2.0), (2, None)]
     assert sorted(spark.read.parquet(f"{tmp_path}/damaged_trees").collect()) == [(1, 0, 1), (2, 1, 0), (3, 1, 0)]
     assert "3 trees are damaged" in caplog.text
+
+
+def test_rows_that_lie_in_one_partition_are_shared_among_all_cores(spark):
+    blocks = spark.range(400, numPartitions=10).where("id < 40")
+    dealt, n_copies = forest_training._deal_out(blocks, n_rows=400_000, num_trees=100)
+    assert (n_copies, dealt.rdd.glom().map(len).collect()) == (1, [10] * 4)
+
+
+def one_block(depth, labels, num_trees):
+    """Some sparse rows as a block, a level with random splits above it, and their histograms counted row by row."""
+    generator, n_rows = np.random.default_rng(depth), len(labels)
+    x = generator.integers(-1, 3, (n_rows, 6))
+    bins = binning.Bins(np.repeat(np.arange(-1, 6), 4)[3:], np.tile([-1, 0, 1, np.inf], 7)[3:])
+    features = to_sparse_vectors(6, offsets_of(np.count_nonzero(x, axis=1)), np.nonzero(x)[1], x[x != 0] * 1.0)
+    batch = pa.record_batch({"features": features, "label": labels, "row_seed": np.arange(n_rows)})
+    [block] = binning.Block.all_in(binning._to_block(batch, bins))
+    level = forest_training._Level(depth, generator.integers(1, len(bins), (num_trees, 2**depth)), bins, 6, 0)
+    weights = forest_training._bootstrap_weights(np.arange(n_rows, dtype=np.uint64), np.arange(num_trees))
+    expected = np.zeros((len(bins), 2, num_trees, 2**depth))
+    for (row, tree), weight in np.ndenumerate(weights):
+        place = 0
+        for _ in range(depth):
+            split = level.split_bins[tree, place]
+            place = 2 * place + 1 + int(x[row, bins.features[split]] > bins.edges[split])
+        for at in binning.ALL_ROWS, *bins.of(np.arange(6), x[row]):
+            expected[at, :, tree, place + 1 - 2**depth] += weight, weight * labels[row]
+    return block, level, expected[bins.listed]
+
+
+@pytest.mark.parametrize("n_labels", [1, 5, 900])
+def test_rows_added_in_groups_of_one_label_count_exactly(monkeypatch, n_labels):
+    monkeypatch.setattr(forest_training, "NODES_AT_ONCE", 8)
+    block, level, expected = one_block(2, np.arange(900) % n_labels / 8, num_trees=5)
+    histograms = np.zeros_like(expected)
+    forest_training._add_block(histograms, block, np.arange(5), level)
+    np.testing.assert_array_equal(histograms, expected)
