@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 def with_plain_features(table: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns, and `features` as the plain struct that `FeatureRows.of` reads."""
-    return table.select(*columns, F.unwrap_udt("features").alias("features"))
+    vector = F.unwrap_udt("features")
+    # A dense vector has null indices, and long runs of null lists reach Python far more slowly than empty ones.
+    indices = F.coalesce(vector["indices"], F.array().cast("array<int>")).alias("indices")
+    return table.select(*columns, F.struct(indices, vector["values"].alias("values")).alias("features"))
 
 
 @dataclass
@@ -28,8 +31,8 @@ class FeatureRows:
         indices, values = batch["features"].field("indices"), batch["features"].field("values")
         lengths = values.value_lengths().to_numpy()
         positions = indices.flatten().to_numpy()
-        if indices.null_count:
-            is_listed = np.repeat(indices.is_valid().to_numpy(zero_copy_only=False), lengths)
+        if len(positions) < lengths.sum():
+            is_listed = np.repeat(indices.value_lengths().fill_null(0).to_numpy() > 0, lengths)
             implied = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             implied[is_listed] = positions
             positions = implied.astype(np.int32)

@@ -8,6 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 
 from stargauge.models import binning, forest_training
+from stargauge.models.examples import FeatureRows, with_plain_features
 from stargauge.models.forest import feature_importances, predict_forest
 from stargauge.models.forest_training import fit_forest
 from stargauge.operators.embeddings import embedding_features
@@ -187,3 +188,10 @@ def test_rows_added_in_groups_of_one_label_count_exactly(monkeypatch, n_labels):
     histograms = np.zeros_like(expected)
     forest_training._add_block(histograms, block, np.arange(5), level)
     np.testing.assert_array_equal(histograms, expected)
+
+
+def test_dense_rows_reach_the_tasks_without_null_lists(spark):
+    vectors = [Vectors.dense([1.0, 2.0]), Vectors.sparse(2, {}), Vectors.sparse(2, {1: 3.0})]
+    [batch] = with_plain_features(labelled(spark, vectors, [1, 2, 3])).toArrow().combine_chunks().to_batches()
+    assert batch["features"].field("indices").null_count == 0
+    assert FeatureRows.of(batch).dense(slice(0, 3), 2).tolist() == [[1, 2], [0, 0], [0, 3]]
