@@ -48,6 +48,9 @@ GROUP_ROWS = 255 // int(BOOTSTRAP_WEIGHTS.max())
 NODES_AT_ONCE = 1 << 11
 WEIGHTS_AT_ONCE = 1 << 14
 
+# From this depth on, adding a row to its own node alone beats adding it to all of a tree's nodes as one vector.
+SCATTER_DEPTH = 5
+
 
 class _Trees:
     """The forest so far, as arrays by tree and place. The children of place p are 2p + 1 and 2p + 2."""
@@ -158,12 +161,12 @@ def _find_splits(passes: list[DataFrame], level: _Level) -> pa.Table:
     """One row of `SPLITS_SCHEMA` for each place of the level in each tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = {}
+        groups, add = {}, _add_block if level.depth < SCATTER_DEPTH else _scatter_block
         for batch in batches:
             for trees, block in zip(map(tuple, batch["trees"].to_pylist()), Block.all_in(batch)):
                 if trees not in groups:
-                    groups[trees] = np.zeros((len(level.bins.listed), 2, len(trees), 2**level.depth))
-                _add_block(groups[trees], block, np.array(trees), level)
+                    groups[trees] = _empty_histograms(len(trees), level)
+                add(groups[trees], block, np.array(trees), level)
         for trees, histograms in groups.items():
             for tree, cells in zip(trees, histograms.transpose(2, 1, 3, 0)):
                 allowed = level.allowed_bins(tree)[:, level.bins.listed]
@@ -181,6 +184,26 @@ def _find_splits(passes: list[DataFrame], level: _Level) -> pa.Table:
     return by_tree.applyInArrow(choose, SPLITS_SCHEMA).toArrow()
 
 
+def _empty_histograms(n_trees: int, level: _Level) -> np.ndarray:
+    """Zeros by listed bin, statistic, tree and node, laid out in the order in which the level fills them."""
+    n_bins, n_nodes = len(level.bins.listed), 2**level.depth
+    if level.depth < SCATTER_DEPTH:
+        return np.zeros((n_bins, 2, n_trees, n_nodes))
+    return np.zeros((n_trees, n_bins, n_nodes, 2)).transpose(1, 3, 0, 2)
+
+
+def _scatter_block(histograms: np.ndarray, block: Block, trees: np.ndarray, level: _Level) -> None:
+    """Like `_add_block`, with work that does not grow with the nodes. Both statistics travel as one complex number."""
+    rows, n_entries = block.rows.astype(np.intp), np.diff(block.offsets)[level.bins.listed]
+    first_cells = np.repeat(np.arange(len(n_entries)) * 2**level.depth, n_entries)
+    reached, statistics = _reached_nodes(block, level.split_bins[trees], level), 1 + 1j * block.labels.astype(float)
+    by_tree = histograms.transpose(2, 0, 3, 1).reshape(len(trees), -1).view(complex)
+    for cells, nodes, weights in zip(by_tree, reached, _bootstrap_weights(block.row_seeds, trees).T):
+        nodes, values = nodes.astype(np.intp), statistics * weights
+        for chunk in row_chunks(len(rows), 1, WEIGHTS_AT_ONCE):
+            np.add.at(cells, first_cells[chunk] + nodes.take(rows[chunk]), values.take(rows[chunk]))
+
+
 def _add_block(histograms: np.ndarray, block: Block, trees: np.ndarray, level: _Level) -> None:
     """Add a block's rows to the histograms, which run by listed bin, statistic, tree and node.
 

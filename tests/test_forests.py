@@ -195,3 +195,12 @@ def test_dense_rows_reach_the_tasks_without_null_lists(spark):
     [batch] = with_plain_features(labelled(spark, vectors, [1, 2, 3])).toArrow().combine_chunks().to_batches()
     assert batch["features"].field("indices").null_count == 0
     assert FeatureRows.of(batch).dense(slice(0, 3), 2).tolist() == [[1, 2], [0, 0], [0, 3]]
+
+
+@pytest.mark.parametrize("num_trees", [1, 3])
+def test_deep_levels_add_each_row_to_its_own_node(num_trees):
+    block, level, expected = one_block(7, np.arange(300) % 5 / 8, num_trees)
+    histograms = forest_training._empty_histograms(num_trees, level)
+    for _ in range(2):
+        forest_training._scatter_block(histograms, block, np.arange(num_trees), level)
+    np.testing.assert_array_equal(histograms, 2 * expected)
