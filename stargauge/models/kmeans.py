@@ -7,6 +7,7 @@ Lloyd's iterations are run here: tasks assign their points, and the sums per cen
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stargauge.functions.vectors import mean_array, squared_distance
 from stargauge.operators.embeddings import vector_size
 from stargauge.operators.tiles import compare_in_tiles
-from stargauge.runtime.arrays import row_chunks, to_lists, to_matrix
+from stargauge.runtime.arrays import offsets_of, pack, packed_schema, row_chunks, to_lists, to_matrix, unpack
 from stargauge.runtime.scratch import broadcasted, cached, checkpointed
 from stargauge.runtime.sizing import fits_broadcast
 from stargauge.runtime.summation import Totals, sum_arrays
@@ -25,6 +26,10 @@ from stargauge.settings import KMEANS_ITERATIONS, KMEANS_STARTS, SEED
 # Centres that move less than this differ only by the order of summation: no assignment has changed.
 SETTLED_SHIFT = 1e-12
 
+# Points are cached as blocks of plain bytes, so a pass copies them instead of converting every element.
+BLOCK_TYPES = {"points": np.float64}
+MIN_MEAN_MEMBERS = 16
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -104,6 +109,38 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, tie_decimals: int |
     return nearest, distances
 
 
+def nearest_positions(points: np.ndarray, starts: list[np.ndarray], tie_decimals: int | None) -> list[np.ndarray]:
+    """The positions of `nearest_centres` among each start's centres, without the distances.
+
+    Single precision decides where the lead over the runner-up exceeds its worst rounding error. The few other
+    points are left to `nearest_centres`.
+    """
+    size, lengths, found = points.shape[1], np.sqrt(np.vecdot(points, points)), []
+    least_lead = 1e-30 if tie_decimals is None else 10.0**-tie_decimals
+    with np.errstate(over="ignore", invalid="ignore"):
+        rough_points = np.ones((len(points), size + 1), np.float32)
+        rough_points[:, :size] = points
+        for centres in starts:
+            squares = np.vecdot(centres, centres)
+            rough_centres = np.vstack([centres.T, -squares / 2]).astype(np.float32)
+            nearest, leads = np.empty(len(points), np.intp), np.empty(len(points))
+            for chunk in row_chunks(len(points), len(centres)):
+                nearest[chunk], leads[chunk] = _leaders(rough_points[chunk] @ rough_centres)
+            error = (size + 4) * np.finfo(np.float32).eps * (lengths * squares.max() ** 0.5 + squares.max())
+            if len(close := np.flatnonzero(~(np.isfinite(leads) & (leads > error + least_lead)))):
+                nearest[close] = nearest_centres(points[close], centres, tie_decimals)[0]
+            found.append(nearest)
+    return found
+
+
+def _leaders(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position of each row's highest score, which is overwritten, and its lead over the next."""
+    rows, best = np.arange(len(scores)), scores.argmax(axis=1)
+    highest = scores[rows, best]
+    scores[rows, best] = -np.inf
+    return best, highest - scores[rows, scores.argmax(axis=1)]
+
+
 def _assignment_schema(points: DataFrame) -> str:
     return f"{points.select('word').schema.toDDL()}, centre_id bigint, sq_distance double"
 
@@ -111,15 +148,29 @@ def _assignment_schema(points: DataFrame) -> str:
 def _iterate(
     points: DataFrame, centres: DataFrame, starts: int, max_iterations: int, tie_decimals: int | None
 ) -> list[Clustering]:
+    if fits_broadcast(centres):
+        with cached(points.select("vector").mapInArrow(_to_blocks, packed_schema(BLOCK_TYPES))) as blocks:
+            # Filled by the first pass, the cache would take one more Python process per task.
+            blocks.count()
+            return _iterate_broadcast(blocks, centres, starts, max_iterations, tie_decimals)
     with cached(points):
-        if fits_broadcast(centres):
-            return _iterate_broadcast(points, centres, starts, max_iterations, tie_decimals)
         each_start = (centres.where(F.col("start") == start).drop("start") for start in range(starts))
         return [_iterate_joined(points, one_start, max_iterations, tie_decimals) for one_start in each_start]
 
 
+def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        matrix = to_matrix(batch["vector"])
+        for chunk in row_chunks(*matrix.shape):
+            yield pack(BLOCK_TYPES, points=matrix[chunk])
+
+
+def _matrices(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
+    return (block["points"].reshape(-1, size) for block in unpack(batch, BLOCK_TYPES))
+
+
 def _iterate_broadcast(
-    points: DataFrame, centres: DataFrame, starts: int, max_iterations: int, tie_decimals: int | None
+    blocks: DataFrame, centres: DataFrame, starts: int, max_iterations: int, tie_decimals: int | None
 ) -> list[Clustering]:
     """Advance all starts, which are equally large, in the same passes over the points."""
     table = centres.toArrow().sort_by([("start", "ascending"), ("centre_id", "ascending")])
@@ -127,45 +178,61 @@ def _iterate_broadcast(
         return [Clustering(centres.drop("start"), 0.0, 0)] * starts
     ids = np.split(table["centre_id"].to_numpy(), starts)
     moving = dict(enumerate(np.split(to_matrix(table["centre"]), starts)))
-    clusterings = {}
-    for iteration in range(max_iterations + 1):
-        for start, (moved, cost) in _move_centres(points, moving, tie_decimals).items():
-            if iteration < max_iterations and np.abs(moved - moving[start]).max() > SETTLED_SHIFT:
-                moving[start] = moved
-            else:
-                final = pa.table({"centre_id": ids[start], "centre": to_lists(moving.pop(start))})
-                clusterings[start] = Clustering(points.sparkSession.createDataFrame(final), cost, iteration)
+    final, iterations = dict(moving), [0] * starts
+    for _ in range(max_iterations):
+        for start, moved in _move_centres(blocks, moving, tie_decimals).items():
+            if np.abs(moved - moving.pop(start)).max() > SETTLED_SHIFT:
+                moving[start] = final[start] = moved
+                iterations[start] += 1
         if not moving:
             break
-    return [clusterings[start] for start in range(starts)]
+    tables = (pa.table({"centre_id": ids[start], "centre": to_lists(final[start])}) for start in range(starts))
+    costs = _costs(blocks, list(final.values()), tie_decimals)
+    return list(map(Clustering, map(blocks.sparkSession.createDataFrame, tables), costs, iterations))
 
 
-def _move_centres(
-    points: DataFrame, centres: dict[int, np.ndarray], tie_decimals: int | None
-) -> dict[int, tuple[np.ndarray, float]]:
-    """One pass: for each start, the means of its centres' points and the cost before moving there."""
+def _move_centres(blocks: DataFrame, centres: dict[int, np.ndarray], tie_decimals: int | None) -> dict[int, np.ndarray]:
+    """One pass: for each start, the means of its centres' points."""
     k, size = next(iter(centres.values())).shape
-    sections = [k * size, k * size + k]
-    with broadcasted(points.sparkSession, centres) as shared:
+    with broadcasted(blocks.sparkSession, list(centres.values())) as shared:
 
         def accumulate(batch: pa.RecordBatch, totals: Totals) -> None:
-            matrix = to_matrix(batch["vector"])
-            for start, current in shared.value.items():
-                nearest, distances = nearest_centres(matrix, current, tie_decimals)
-                sums, counts, cost = np.split(totals[start], sections)
-                np.add.at(sums, (nearest[:, None] * size + np.arange(size)).ravel(), matrix.ravel())
-                counts += np.bincount(nearest, minlength=k)
-                cost += distances.sum()
-
-        totals = sum_arrays(points.select("vector"), accumulate, sections[-1] + 1, len(centres))
+            for matrix in _matrices(batch, size):
+                for number, nearest in enumerate(nearest_positions(matrix, shared.value, tie_decimals)):
+                    sums, counts = np.split(totals[number], [k * size])
+                    _add_members(sums.reshape(k, size), matrix, nearest)
+                    counts += np.bincount(nearest, minlength=k)
+
+        totals = sum_arrays(blocks, accumulate, k * size + k, len(centres))
     moves = {}
-    for start, current in centres.items():
-        sums, counts, cost = np.split(totals[start], sections)
-        means = np.divide(sums.reshape(k, size), counts[:, None], out=current.copy(), where=counts[:, None] > 0)
-        moves[start] = means, float(cost[0])
+    for number, (start, current) in enumerate(centres.items()):
+        sums, counts = np.split(totals[number], [k * size])
+        moves[start] = np.divide(sums.reshape(k, size), counts[:, None], out=current.copy(), where=counts[:, None] > 0)
     return moves
 
 
+def _add_members(sums: np.ndarray, points: np.ndarray, nearest: np.ndarray) -> None:
+    """Add each point to its centre's sum: centre by centre if they have enough points to be worth a call each."""
+    k, size = sums.shape
+    if len(points) < MIN_MEAN_MEMBERS * k:
+        np.add.at(sums.ravel(), (nearest[:, None] * size + np.arange(size)).ravel(), points.ravel())
+        return
+    order = np.argsort(nearest.astype(np.min_scalar_type(k)), kind="stable")
+    for total, (start, stop) in zip(sums, pairwise(offsets_of(np.bincount(nearest)).tolist())):
+        total += np.add.reduce(points.take(order[start:stop], axis=0))
+
+
+def _costs(blocks: DataFrame, starts: list[np.ndarray], tie_decimals: int | None) -> list[float]:
+    """One pass: for each start, the points' total squared distance to their nearest centres."""
+    with broadcasted(blocks.sparkSession, starts) as shared:
+
+        def accumulate(batch: pa.RecordBatch, totals: Totals) -> None:
+            for matrix in _matrices(batch, shared.value[0].shape[1]):
+                totals[0] += [nearest_centres(matrix, centres, tie_decimals)[1].sum() for centres in shared.value]
+
+        return sum_arrays(blocks, accumulate, len(starts))[0].tolist()
+
+
 def _iterate_joined(points: DataFrame, centres: DataFrame, max_iterations: int, tie_decimals: int | None) -> Clustering:
     """The same iterations for centres too many to broadcast, which stay a table throughout."""
     size = vector_size(points)

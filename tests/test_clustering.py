@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
+from stargauge.models import kmeans
 from stargauge.plans import clusters
 from stargauge.sources.inputs import Inputs, read_table
 from tests import brute_force
@@ -114,3 +115,11 @@ def test_each_review_gets_its_nearest_theme_and_that_themes_figures(spark, awkwa
 
 def test_no_reviews_have_no_themes(spark, reviewless_data):
     assert clusters.discover_review_themes(spark, reviewless_data).collect() == []
+
+
+@pytest.mark.parametrize("tie_decimals", [None, 1])
+@pytest.mark.parametrize("scale, shift", [(1, 0), (1e-4, 1), (1e-22, 0), (1e19, 0), (1e40, 0)])
+def test_single_precision_never_changes_an_assignment(blobs, scale, shift, tie_decimals):
+    points, centres = (scale * matrix + shift for matrix in blobs)
+    [nearest] = kmeans.nearest_positions(points, [centres], tie_decimals)
+    np.testing.assert_array_equal(nearest, kmeans.nearest_centres(points, centres, tie_decimals)[0])
