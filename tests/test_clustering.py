@@ -123,3 +123,16 @@ def test_single_precision_never_changes_an_assignment(blobs, scale, shift, tie_d
     points, centres = (scale * matrix + shift for matrix in blobs)
     [nearest] = kmeans.nearest_positions(points, [centres], tie_decimals)
     np.testing.assert_array_equal(nearest, kmeans.nearest_centres(points, centres, tie_decimals)[0])
+
+
+def test_few_words_need_double_precision_among_many_centres(monkeypatch):
+    points, centres = np.random.default_rng(4).normal(size=(2, 2000, 100))
+    exact, rechecked = kmeans.nearest_centres, []
+
+    def counted(close, *others):
+        rechecked.extend(close)
+        return exact(close, *others)
+
+    monkeypatch.setattr(kmeans, "nearest_centres", counted)
+    np.testing.assert_array_equal(kmeans.nearest_positions(points, [centres], None)[0], exact(points, centres, None)[0])
+    assert len(rechecked) < 0.02 * len(points)
