@@ -2,7 +2,8 @@
 
 K-means cuts the unit sphere into about √n cells, and a word is compared only with the residents of the cells
 that it visits. The exact search visits those that could hold a neighbour, the approximate one the nearest few.
-Cells are gathered into packs of one tile's size, and a word travels once to each pack that it has business in.
+Cells are stored in packs of one tile's size. A task holds a block of words and their best matches while the packs
+stream past, so the number of times that a vector is shuffled does not depend on how many cells it visits.
 """
 
 import math
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.vectors import array_literal, tie_key
@@ -21,6 +22,7 @@ from stargauge.operators import tiles
 from stargauge.operators.ranking import top_rows_per_group
 from stargauge.runtime.arrays import offsets_of, row_chunks, to_lists, to_matrix, to_ragged_lists
 from stargauge.runtime.scratch import checkpointed
+from stargauge.runtime.sizing import task_slots
 from stargauge.settings import NEIGHBOURS, SEED, TIE_DECIMALS
 
 CELL_ITERATIONS = 4
@@ -28,6 +30,10 @@ CELL_ITERATIONS = 4
 PACK_FILL = 0.8
 # How many cells the approximate search must visit is measured on this many words.
 CALIBRATION_WORDS = 400
+# About the most words whose best matches one task holds.
+VISITOR_ROWS = 1 << 14
+
+MATCHES_SCHEMA = "word string, neighbour string, similarity double"
 
 # Bounds are loosened by this much, which exceeds both rounding errors and the width of a tie.
 MARGIN = 1e-6
@@ -62,7 +68,7 @@ def all_neighbours(word_vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     if (n_words := words.count()) <= tiles.TILE_ROWS:
         return _search_everywhere(words, words, k)
     cells = fit_cells(words, n_words, SEED)
-    return _search(exact_visits(cells, k), _packed(cells), k)
+    return _search_packs(exact_visits(cells, k), cells, k)
 
 
 def approximate_neighbours(
@@ -73,7 +79,7 @@ def approximate_neighbours(
     if (n_words := words.count()) <= CALIBRATION_WORDS:
         return _search_everywhere(words, words, k)
     cells = fit_cells(words, n_words, seed)
-    return _search(nearest_visits(cells, k, recall, seed), _packed(cells), k)
+    return _search_packs(nearest_visits(cells, k, recall, seed), cells, k)
 
 
 def fit_cells(words: DataFrame, n_words: int, seed: int) -> Cells:
@@ -97,7 +103,7 @@ def fit_cells(words: DataFrame, n_words: int, seed: int) -> Cells:
 
 
 def exact_visits(cells: Cells, k: int) -> DataFrame:
-    """Each word's `homes` to visit, pack by pack, so as to miss none of its `k` neighbours."""
+    """Each word's `homes` to visit, so as to miss none of its `k` neighbours."""
     at_home = _packed(cells).withColumns({"homes": F.array("home"), "floor": F.lit(NO_FLOOR)})
     floors = _search(at_home, _packed(cells), k).where(F.col("rank") == k).selectExpr("word", "similarity AS floor")
     radii = cells.radii
@@ -109,7 +115,7 @@ def exact_visits(cells: Cells, k: int) -> DataFrame:
 
 
 def nearest_visits(cells: Cells, k: int, recall: float, seed: int) -> DataFrame:
-    """Each word's nearest `homes`, pack by pack: as many as hold the share `recall` of some trial words' neighbours."""
+    """Each word's nearest `homes`: as many as hold the share `recall` of some trial words' neighbours."""
     trial_words = checkpointed(cells.residents.orderBy(F.xxhash64(F.lit(seed), "word")).limit(CALIBRATION_WORDS))
     truth = _search_everywhere(trial_words, cells.residents, k)
     homes = cells.residents.select(F.col("word").alias("neighbour"), "home")
@@ -158,17 +164,16 @@ def _packed(cells: Cells) -> DataFrame:
 
 
 def _visits(words: DataFrame, cells: Cells, choose: Choose) -> DataFrame:
-    shared, packs = words.sparkSession.sparkContext.broadcast(cells.centres), cells.packs
+    shared = words.sparkSession.sparkContext.broadcast(cells.centres)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_chunks(batches, len(packs)):
-            rows, homes = np.nonzero(choose(_unit_rows(batch["vector"]), shared.value, batch["floor"].to_numpy()))
-            _, firsts, counts = np.unique(rows * len(packs) + packs[homes], return_index=True, return_counts=True)
-            visitors = batch.take(rows[firsts]).append_column("cell", pa.array(packs[homes[firsts]]))
-            yield visitors.append_column("homes", to_ragged_lists(counts, homes.astype(np.int32)))
+        for batch in _in_chunks(batches, len(shared.value)):
+            chosen = choose(_unit_rows(batch["vector"]), shared.value, batch["floor"].to_numpy())
+            homes = to_ragged_lists(chosen.sum(axis=1), np.nonzero(chosen)[1].astype(np.int32))
+            yield batch.append_column("homes", homes)
 
-    words = checkpointed(words.select("word", "vector", "floor"))
-    return words.mapInArrow(route, f"{words.schema.toDDL()}, cell int, homes array<int>")
+    words = words.select("word", "vector", "floor")
+    return words.mapInArrow(route, f"{words.schema.toDDL()}, homes array<int>")
 
 
 def _search_everywhere(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -183,37 +188,100 @@ def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
         residents.select("cell", F.col("word").alias("key"), "vector", "home"),
         # One more than k, because a word may find itself.
         lambda queries, candidates: _closest(queries, candidates, k + 1),
-        "word string, neighbour string, similarity double",
+        MATCHES_SCHEMA,
     )
+    return _ranked(matches, k)
+
+
+def _search_packs(visitors: DataFrame, cells: Cells, k: int) -> DataFrame:
+    """Like `_search`, for words that visit many packs: a block nested-loop join, which rereads instead of copying."""
+    n_words, slots = int(cells.sizes.sum()), task_slots(visitors.sparkSession)
+    n_blocks = max(min(slots, math.ceil(n_words / tiles.MIN_QUERY_ROWS)), math.ceil(n_words / VISITOR_ROWS))
+    blocks = _bundled(visitors, F.pmod(F.hash("word"), F.lit(n_blocks)), n_blocks).toDF("block", "queries")
+
+    # A pack with a crowded cell is cut into parts of a tile's size.
+    n_parts = np.maximum(1, np.ceil(np.bincount(cells.packs, cells.sizes) / tiles.TILE_ROWS)).astype(np.int64)
+    per_cell = offsets_of(n_parts)[cells.packs], n_parts[cells.packs]
+    first, count = (array_literal(values.tolist(), "int")[F.col("home")] for values in per_cell)
+    packs = _bundled(cells.residents, first + F.pmod(F.hash("word"), count), int(n_parts.sum()))
+
+    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shortlists = {}
+        for batch in batches:
+            for block, queries, candidates in zip(batch["block"].to_pylist(), batch["queries"], batch["members"]):
+                if block not in shortlists:
+                    shortlists[block] = _Shortlist(pa.Table.from_struct_array(queries.values), k)
+                shortlists[block].meet(pa.Table.from_struct_array(candidates.values))
+        for shortlist in shortlists.values():
+            yield from shortlist.cut().to_batches()
+
+    meetings = packs.select("members").coalesce(1).crossJoin(blocks.hint("shuffle_replicate_nl"))
+    return _ranked(meetings.mapInArrow(keep_best, MATCHES_SCHEMA), k)
+
+
+class _Shortlist:
+    """The best matches so far of a block of words. Each cut raises the floors that further matches must reach."""
+
+    def __init__(self, queries: pa.Table, k: int):
+        self.queries, self.k, self.found = queries, k, []
+
+    def meet(self, candidates: pa.Table) -> None:
+        if sum(map(len, self.found)) > 1.5 * self.k * len(self.queries):
+            self.found = [self.cut()]
+        self.found.append(_closest(self.queries, candidates.sort_by("key"), self.k + 1))
+
+    def cut(self) -> pa.Table:
+        found = pa.concat_tables(self.found).combine_chunks()
+        rows, similarities = pc.index_in(found["word"], self.queries["key"]).to_numpy(), found["similarity"].to_numpy()
+        keys = {"row": rows, "gap": 0.0 - np.rint(similarities * 10.0**TIE_DECIMALS), "neighbour": found["neighbour"]}
+        order = pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]).to_numpy()
+        places = np.arange(len(rows)) - offsets_of(np.bincount(rows))[rows[order]]
+        floors, last = self.queries["floor"].to_numpy().copy(), order[places == self.k - 1]
+        floors[rows[last]] = similarities[last]
+        self.queries = self.queries.drop_columns("floor").append_column("floor", pa.array(floors))
+        return found.take(order[places < self.k])
+
+
+def _bundled(words: DataFrame, bundle: Column, n_bundles: int) -> DataFrame:
+    """(bundle, members): the words of each bundle as one row, checkpointed in a partition of its own."""
+    member = F.struct(F.col("word").alias("key"), *words.drop("word").columns).alias("member")
+    dealt = words.select(bundle.alias("bundle"), member).repartitionById(n_bundles, "bundle")
+    return checkpointed(dealt.groupBy("bundle").agg(F.collect_list("member").alias("members")))
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     ranked = top_rows_per_group(matches, "word", tie_key("similarity"), "neighbour", k)
     return ranked.select("word", "rank", "neighbour", "similarity")
 
 
 def _closest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     units, others = _unit_rows(queries["vector"]), _unit_rows(candidates["vector"])
-    visitors = pc.list_parent_indices(queries["homes"]).to_numpy()
-    visited = pc.list_flatten(queries["homes"]).to_numpy()
-    by_home, homes = np.argsort(visited, kind="stable"), candidates["home"].to_numpy()
+    visited, homes = pc.list_flatten(queries["homes"]).to_numpy(), candidates["home"].to_numpy()
+    nearby = np.flatnonzero((visited >= homes.min()) & (visited <= homes.max()))
+    visitors, visited = pc.list_parent_indices(queries["homes"]).to_numpy()[nearby], visited[nearby]
+    by_home, floors = np.argsort(visited, kind="stable"), queries["floor"].to_numpy() - MARGIN
     bounds = offsets_of(np.bincount(visited, minlength=homes.max() + 1))
 
     # A merit is a rounded cosine less a fraction that spells the candidate's position, so ties go to the earlier one.
     fraction = 0.5 ** len(others).bit_length()
-    merits = np.full((len(units), k), -np.inf)
+    merits, least_merits = np.full((len(units), k), -np.inf), (floors - MARGIN) * 10.0**TIE_DECIMALS
     for home in np.unique(homes):
         positions, guests = np.flatnonzero(homes == home), visitors[by_home[bounds[home] : bounds[home + 1]]]
         scaled = others[positions].T * 10.0**TIE_DECIMALS
         for chunk in row_chunks(len(guests), len(positions)):
-            rows = guests[chunk]
-            contenders = np.hstack([merits[rows], np.rint(units[rows] @ scaled) - positions * fraction])
+            cosines = units[guests[chunk]] @ scaled
+            hopeful = np.flatnonzero(cosines.max(axis=1) >= least_merits[guests[chunk]])
+            rows = guests[chunk][hopeful]
+            contenders = np.hstack([merits[rows], np.rint(cosines[hopeful]) - positions * fraction])
             contenders.partition(-k, axis=1)
             merits[rows] = contenders[:, -k:]
 
-    rows, _ = np.nonzero(np.isfinite(merits))
-    found = (-merits[np.isfinite(merits)] % 1 / fraction).astype(np.intp)
+    rows, places = np.nonzero(merits >= least_merits[:, None])
+    found = (-merits[rows, places] % 1 / fraction).astype(np.intp)
     # Unlike the matrix product, this gives a pair the same last digits in both directions.
     similarities = np.empty(len(rows))
     for chunk in row_chunks(len(rows), units.shape[1]):
         similarities[chunk] = (units[rows[chunk]] * others[found[chunk]]).sum(axis=1)
     words, neighbours = queries["key"].take(rows), candidates["key"].take(found)
-    is_wanted = pc.and_(pc.not_equal(words, neighbours), similarities >= queries["floor"].to_numpy()[rows] - MARGIN)
+    is_wanted = pc.and_(pc.not_equal(words, neighbours), similarities >= floors[rows])
     return pa.table({"word": words, "neighbour": neighbours, "similarity": similarities}).filter(is_wanted)

@@ -98,3 +98,14 @@ def test_similar_products(spark, larger_data):
     hits = [(found[product, other], cosine) for product, _, other, cosine in exact if (product, other) in found]
     assert len(hits) >= 0.9 * len(exact)
     np.testing.assert_allclose(*zip(*hits), atol=1e-9)
+
+
+def test_a_vector_is_not_copied_for_each_pack_that_it_visits(spark, tmp_path, monkeypatch):
+    matrix = np.random.default_rng(4).normal(size=(600, 10))
+    words = spark.read.parquet(f"{embedding_data(tmp_path, matrix)}/word_vectors.parquet")
+    cells = neighbour_tables.fit_cells(words, len(matrix), seed=0)
+    in_one_pack = sorted(neighbour_tables.approximate_neighbours(words, 10).collect())
+    monkeypatch.setattr(tiles, "TILE_ROWS", 50)
+    assert cells.packs.max() >= 10
+    assert neighbour_tables.nearest_visits(cells, 10, 0.95, seed=0).count() == len(matrix)
+    assert sorted(neighbour_tables.approximate_neighbours(words, 10).collect()) == in_one_pack
