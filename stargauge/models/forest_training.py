@@ -23,7 +23,7 @@ from stargauge.models.examples import with_plain_features
 from stargauge.operators.ranking import number_in_place
 from stargauge.runtime.arrays import row_chunks, small_table
 from stargauge.runtime.scratch import cached
-from stargauge.runtime.sizing import task_slots
+from stargauge.runtime.sizing import small_batches, task_slots
 from stargauge.settings import NUM_TREES, SEED, TREE_BINS, TREE_DEPTH
 
 NODES_SCHEMA = (
@@ -125,7 +125,7 @@ def fit_forest_depths(
     bins, trees = fit_bins(rows, n_rows, max_bins), _Trees(num_trees, max_depth)
     blocks = binned_blocks(rows, n_rows, bins)
     dealt, n_copies = _deal_out(blocks, n_rows, num_trees)
-    with cached(dealt):
+    with cached(dealt), small_batches(train.sparkSession):
         for depth in range(max_depth):
             passes = _tree_passes(dealt, n_copies, num_trees, 2 ** (depth + 1) * len(bins.listed))
             trees.add_level(_find_splits(passes, _Level(depth, trees.split_bins, bins, width, seed)))

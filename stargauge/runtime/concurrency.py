@@ -6,12 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from stargauge.runtime.sizing import small_batches
+
 
 def side_by_side[Result](spark: SparkSession, *chains: Callable[[], Result]) -> list[Result]:
     """Call each function in a thread of its own, and return the results in order once all have ended.
 
     An iterative fit leaves the executors idle between its passes; other chains fill those gaps.
     """
-    with ThreadPoolExecutor(max(1, len(chains))) as pool:
+    # Settings belong to the session, so a chain that limited its own batches would lift the limit under the others.
+    with small_batches(spark), ThreadPoolExecutor(max(1, len(chains))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(chain)) for chain in chains]
     return [chain.result() for chain in running]

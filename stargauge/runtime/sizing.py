@@ -1,12 +1,13 @@
 """Size checks: how many tasks to use, and what is small enough to copy to every executor."""
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from stargauge.runtime.session import is_local
+from stargauge.runtime.session import is_local, setting
 
 BROADCAST_LIMIT_SETTING = "spark.stargauge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -17,6 +18,9 @@ ROW_OVERHEAD_BYTES = 64
 # A task that reduces rows to a model-sized summary reads at most about this much, so that a retry stays cheap.
 INPUT_BYTES_PER_TASK = 1 << 30
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks worth running at once.
@@ -46,6 +50,14 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send rows to Python about `BATCH_BYTES` at a time for the length of a block.
+
+    Where a row holds a whole block of examples, the usual limit on a batch's rows is never reached.
+    """
+    return setting(spark, BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be gathered in one process or copied to every executor."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stargauge.runtime.sizing import broadcast_limit, summary_tasks
+from stargauge.runtime.arrays import row_chunks
+from stargauge.runtime.sizing import broadcast_limit, small_batches, summary_tasks
 
 SUMS_SCHEMA = "group bigint, block int, positions binary, values binary"
 BLOCK_SIZE = 1 << 13
+BLOCKS_AT_ONCE = 32
 ENTRY_BYTES = 10
 TASKS_PER_SLOT = 2
 
@@ -31,7 +33,8 @@ def sum_arrays(table: DataFrame, accumulate: Accumulate, size: int, groups: int
     sums = partial_sums(table, accumulate, size)
     if summary_tasks(table, TASKS_PER_SLOT) * groups * size * ENTRY_BYTES > broadcast_limit(table.sparkSession):
         sums = merge_sums(sums)
-    return decode_sums(sums.toArrow().to_pylist(), size)
+    with small_batches(table.sparkSession):
+        return decode_sums(sums.toArrow().to_pylist(), size)
 
 
 def partial_sums(table: DataFrame, accumulate: Accumulate, size: int) -> DataFrame:
@@ -42,7 +45,8 @@ def partial_sums(table: DataFrame, accumulate: Accumulate, size: int) -> DataFra
         for batch in batches:
             accumulate(batch, totals)
         for group, total in totals.items():
-            yield _encode(group, total)
+            for part in row_chunks(size, 1, BLOCKS_AT_ONCE * BLOCK_SIZE):
+                yield _encode(group, total[part], part.start // BLOCK_SIZE)
 
     return table.coalesce(summary_tasks(table, TASKS_PER_SLOT)).mapInArrow(add_up, SUMS_SCHEMA)
 
