@@ -52,7 +52,10 @@ MODEL_SCHEMA = "word string, n_tokens bigint, number bigint, is_context boolean,
 RUN_PAIRS = 32
 RUNS_SCHEMA = "diagonal int, tile int, run bigint, pairs binary"
 STORED_PAIR_TYPE = np.dtype([("word_number", "<i8"), ("context_number", "<i8"), ("weight", "<f8")])
-PAIR_TYPE = np.dtype([("word", np.int32), ("context", np.int32), ("steps", np.int32), ("weight", np.float64)])
+PAIR_TYPE = np.dtype([("word", np.int32), ("context", np.int32), ("weight", np.float64)])
+
+# A task unpacks this many runs, and returns this many vectors, at a time.
+ROWS_AT_ONCE = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -67,39 +70,57 @@ class _Turn:
     def train(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One block of word vectors and one of context vectors, after this tour's share of their pairs.
 
-        The batches hold one tile: first its vectors, then its runs of pairs in order.
+        The batches hold one tile: its word vectors by number, its context vectors by number, and its runs in order.
         """
-        vectors, pair_batches = _vectors_and_pairs(batches)
-        if vectors is None:
+        if (first := next(batches, None)) is None:
             return
-        random = np.random.default_rng([self.seed, vectors["tile"][0].as_py(), self.number])
-        matrix = random.standard_normal((len(vectors), self.size), np.float32) * (STARTING_LENGTH / self.size**0.5)
-        matrix[vectors["vector"].is_valid()] = pc.list_flatten(vectors["vector"]).to_numpy().reshape(-1, self.size)
-        vectors = vectors.select(["word", "n_tokens", "number", "is_context"])
-
-        pairs = self._due_pairs(vectors, pair_batches)
-        order = np.repeat(np.arange(len(pairs), dtype=np.int32), pairs["steps"])
+        random = np.random.default_rng([self.seed, first["tile"][0].as_py(), self.number])
+        vectors, matrix, pair_batches = self._read_vectors(chain([first], batches), random)
+        pairs, order = self._due_pairs(vectors, pair_batches)
         random.shuffle(order)
         for batch in row_chunks(len(order), 1, BATCH_PAIRS):
             progress = (self.number + batch.start / len(order)) / (TOURS * self.blocks)
             chosen = pairs.take(order[batch])
             words, contexts = chosen["word"].astype(np.intp), chosen["context"].astype(np.intp)
             skip_gram_step(matrix, words, contexts, SKIP_GRAM_RATE * (1 - progress) * chosen["weight"])
-        yield from vectors.append_column("vector", to_lists(matrix)).to_batches()
+        for rows in row_chunks(len(matrix), 1, ROWS_AT_ONCE):
+            yield from vectors[rows].append_column("vector", to_lists(matrix[rows])).to_batches()
 
-    def _due_pairs(self, vectors: pa.Table, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        """The pairs that take a step in this tour, as `PAIR_TYPE`. The others are let go batch by batch."""
-        numbers, n_words = vectors["number"].to_numpy(), pc.sum(pc.invert(vectors["is_context"])).as_py()
-        kept, n_seen = bytearray(), 0
+    def _read_vectors(
+        self, batches: Iterator[pa.RecordBatch], random: np.random.Generator
+    ) -> tuple[pa.Table, np.ndarray, Iterator[pa.RecordBatch]]:
+        """The words that open a tile's stream, the only copy of their vectors, and the rest of the stream, unread.
+
+        A word that has no vector yet gets a random one.
+        """
+        words, cells = [], bytearray()
         for batch in batches:
-            read = np.frombuffer(b"".join(batch["pairs"].to_pylist()), STORED_PAIR_TYPE)
-            pairs = np.empty(len(read), PAIR_TYPE)
-            pairs["word"] = np.searchsorted(numbers[:n_words], read["word_number"])
-            pairs["context"] = np.searchsorted(numbers[n_words:], read["context_number"]) + n_words
-            pairs["steps"], pairs["weight"] = self._steps(read["weight"], n_seen)
-            kept += pairs.compress(pairs["steps"] > 0).tobytes()
+            if len(part := batch.filter(batch["run"].is_null())):
+                matrix = random.standard_normal((len(part), self.size), np.float32) * (STARTING_LENGTH / self.size**0.5)
+                matrix[part["vector"].is_valid()] = pc.list_flatten(part["vector"]).to_numpy().reshape(-1, self.size)
+                cells += matrix.tobytes()
+                words.append(part.select(["word", "n_tokens", "number", "is_context"]))
+            if len(part) < len(batch):
+                batches = chain([batch[len(part) :]], batches)
+                break
+        return pa.Table.from_batches(words), np.frombuffer(cells, np.float32).reshape(-1, self.size), batches
+
+    def _due_pairs(self, vectors: pa.Table, batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that take a step in this tour, as `PAIR_TYPE`, and each step's pair. The others are let go."""
+        numbers, n_words = vectors["number"].to_numpy(), pc.sum(pc.invert(vectors["is_context"])).as_py()
+        kept, order, n_seen = bytearray(), bytearray(), 0
+        for runs in (batch["pairs"][rows] for batch in batches for rows in row_chunks(len(batch), 1, ROWS_AT_ONCE)):
+            read = np.frombuffer(b"".join(runs.to_pylist()), STORED_PAIR_TYPE)
+            steps, weights = self._steps(read["weight"], n_seen)
+            due, n_kept = np.flatnonzero(steps), len(kept) // PAIR_TYPE.itemsize
+            pairs = np.empty(len(due), PAIR_TYPE)
+            pairs["word"] = np.searchsorted(numbers[:n_words], read["word_number"][due])
+            pairs["context"] = np.searchsorted(numbers[n_words:], read["context_number"][due]) + n_words
+            pairs["weight"] = weights[due]
+            kept += pairs.tobytes()
+            order += np.repeat(np.arange(n_kept, n_kept + len(due), dtype=np.int32), steps[due]).tobytes()
             n_seen += len(read)
-        return np.frombuffer(kept, PAIR_TYPE)
+        return np.frombuffer(kept, PAIR_TYPE), np.frombuffer(order, np.int32)
 
     def _steps(self, totals: np.ndarray, n_before: int) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's steps in this tour, and the weight of one. Over all tours a weight of n takes √n steps."""
@@ -233,18 +254,6 @@ def _train_tiles(vectors: DataFrame, runs: DataFrame, turn: _Turn) -> DataFrame:
     # Long runs of null lists or strings reach Python far more slowly than empty ones.
     runs = runs.drop("diagonal").withColumns({"word": F.lit(""), "vector": F.array().cast("array<float>")})
     rows = vectors.withColumn("pairs", F.lit(b"")).unionByName(runs, allowMissingColumns=True)
-    in_order = rows.repartitionById(turn.blocks, "tile").sortWithinPartitions(F.asc_nulls_first("run"))
+    order = F.asc_nulls_first("run"), "is_context", "number"
+    in_order = rows.repartitionById(turn.blocks, "tile").sortWithinPartitions(*order)
     return in_order.mapInArrow(lambda batches: turn.train(batches), MODEL_SCHEMA)
-
-
-def _vectors_and_pairs(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table | None, Iterator[pa.RecordBatch]]:
-    """The vectors that open a tile's stream, words before contexts, and the rest of the stream, still unread."""
-    parts = []
-    for batch in batches:
-        if n_vectors := batch["run"].null_count:
-            parts.append(batch[:n_vectors])
-        if n_vectors < batch.num_rows:
-            batches = chain([batch[n_vectors:]], batches)
-            break
-    order = [("is_context", "ascending"), ("number", "ascending")]
-    return pa.Table.from_batches(parts).sort_by(order) if parts else None, batches

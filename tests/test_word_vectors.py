@@ -1,5 +1,6 @@
 """Learning word vectors."""
 
+import sys
 import tracemalloc
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stargauge.models import word2vec
 from stargauge.plans import embeddings
+from stargauge.runtime.arrays import to_lists
 from stargauge.runtime.session import setting
 from stargauge.sources.inputs import Inputs
 from tests import brute_force
@@ -124,3 +126,33 @@ def test_a_tile_is_trained_in_less_memory_than_its_pairs_take():
         tracemalloc.stop()
     assert np.isfinite(trained_vectors["vector"].to_pylist()).sum() == 2 * n_words * 4
     assert peak < 16 * n_words**2
+
+
+def test_a_task_holds_its_vectors_once():
+    n_words, size, n_returned = 20_000, 100, 0
+
+    def tile():
+        for places in np.split(np.arange(2 * n_words), 40):
+            sides = {"number": places % n_words, "is_context": places >= n_words}
+            vectors = to_lists(np.ones((len(places), size), np.float32))
+            same = {"tile": 0, "word": "w", "n_tokens": 5, "run": None}
+            yield pa.record_batch({**sides, "vector": vectors, **{name: [same[name]] * len(places) for name in same}})
+
+    # Arrow imports further modules with its first batch, which are no part of the task's memory.
+    next(tile())
+    arrow_before, peak = pa.total_allocated_bytes(), 0
+
+    def note_peak(frame, event, argument):
+        nonlocal peak
+        peak = max(peak, tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow_before)
+
+    tracemalloc.start()
+    sys.setprofile(note_peak)
+    try:
+        for batch in word2vec._Turn(0, 1, size, 0).train(tile()):
+            n_returned += np.count_nonzero(batch["vector"].flatten().to_numpy() == 1)
+    finally:
+        sys.setprofile(None)
+        tracemalloc.stop()
+    assert n_returned == 2 * n_words * size
+    assert peak < 1.5 * 4 * n_returned
