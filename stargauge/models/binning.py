@@ -34,8 +34,13 @@ class Bins:
         return len(self.edges)
 
     def of(self, features: np.ndarray, values: np.ndarray | float) -> np.ndarray:
-        """The bin of each value of a feature."""
-        return np.searchsorted(_sort_keys(self.features, self.edges), _sort_keys(features, values))
+        """The bin of each value of a feature that has bins. All values bisect their own feature's edges together."""
+        bounds = np.searchsorted(self.features, np.arange(self.features[0], self.features[-1] + 2))
+        places = features.astype(np.intp) - self.features[0]
+        found, last = bounds.take(places), (bounds[1:] - 1).take(places)
+        for power in reversed(range(int(np.diff(bounds).max() - 1).bit_length())):
+            found += (self.edges.take(np.minimum(found + (2**power - 1), last)) < values) * 2**power
+        return found
 
     @cached_property
     def first(self) -> np.ndarray:
@@ -150,10 +155,3 @@ def _to_block(batch: pa.RecordBatch, bins: Bins) -> pa.RecordBatch:
         rows=owners[np.argsort(found.astype(np.min_scalar_type(len(bins))), kind="stable")],
         offsets=np.append(0, np.cumsum(np.bincount(found, minlength=len(bins)))),
     )
-
-
-def _sort_keys(features: np.ndarray, values: np.ndarray | float) -> np.ndarray:
-    """NumPy orders complex numbers by real and then imaginary part, which makes them a two-part key."""
-    keys = features.astype(complex)
-    keys.imag = values
-    return keys

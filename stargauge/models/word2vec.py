@@ -45,6 +45,8 @@ NEGATIVES = 5
 GROUP_PAIRS = 16
 BATCH_PAIRS = 512
 DAMPING = 2
+IS_PAIR = np.eye(GROUP_PAIRS, dtype=np.float32)
+GROUP_SHARES = IS_PAIR + (1 - IS_PAIR) * (NEGATIVES / (GROUP_PAIRS - 1))
 
 MODEL_SCHEMA = "word string, n_tokens bigint, number bigint, is_context boolean, vector array<float>"
 
@@ -164,16 +166,16 @@ def skip_gram_step(matrix: np.ndarray, words: np.ndarray, contexts: np.ndarray,
 
     A row's move is damped by the curvature that it meets, so no weight or repetition can make it overshoot.
     """
-    padding = (0, -len(words) % GROUP_PAIRS)
-    words, contexts = (np.pad(rows, padding, "wrap").reshape(-1, GROUP_PAIRS) for rows in (words, contexts))
-    is_pair = np.eye(GROUP_PAIRS, dtype=np.float32)
-    shares = is_pair + (1 - is_pair) * (NEGATIVES / (GROUP_PAIRS - 1))
-    weights = np.pad(rates, padding).astype(np.float32).reshape(-1, GROUP_PAIRS, 1) * shares
+    if n_missing := -len(words) % GROUP_PAIRS:
+        words, contexts = (np.pad(rows, (0, n_missing), "wrap") for rows in (words, contexts))
+        rates = np.pad(rates, (0, n_missing))
+    words, contexts = words.reshape(-1, GROUP_PAIRS), contexts.reshape(-1, GROUP_PAIRS)
+    weights = rates.astype(np.float32).reshape(-1, GROUP_PAIRS, 1) * GROUP_SHARES
 
-    word_vectors, context_vectors = matrix[words], matrix[contexts]
+    word_vectors, context_vectors = matrix.take(words, axis=0), matrix.take(contexts, axis=0)
     # The odds against a pair being real are given, so the vectors need not spend a common direction on them.
     predicted = (1 + np.tanh((word_vectors @ context_vectors.mT - math.log(NEGATIVES)) / 2)) / 2
-    slopes, curvatures = weights * (is_pair - predicted), weights * predicted * (1 - predicted)
+    slopes, curvatures = weights * (IS_PAIR - predicted), weights * predicted * (1 - predicted)
     _move(matrix, words, context_vectors, slopes, curvatures)
     _move(matrix, contexts, word_vectors, slopes.mT, curvatures.mT)
 
@@ -195,10 +197,15 @@ def _move(
     matrix: np.ndarray, rows: np.ndarray, partners: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray
 ) -> None:
     rows = rows.ravel()
-    _, same_row = np.unique(rows, return_inverse=True)
+    places = np.empty(len(matrix), np.int32)
+    places[rows] = np.arange(len(rows))
+    same_row = places.take(rows)
     resistance = np.maximum(curvatures, np.abs(slopes) / 4) @ np.vecdot(partners, partners)[..., None]
     damping = 1 + DAMPING * np.bincount(same_row, resistance.ravel()).astype(np.float32)
     moves = (slopes / damping[same_row].reshape(-1, GROUP_PAIRS, 1)) @ partners
+    if matrix.shape[1] % 2 == 0:
+        # Scattered additions are paid for by the element, so two coordinates travel as one complex number.
+        matrix, moves = (array.view(np.result_type(array, np.complex64)) for array in (matrix, moves))
     cells = rows[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])
     np.add.at(matrix.ravel(), cells.ravel(), moves.ravel())
 
@@ -220,7 +227,7 @@ def _in_runs(tiled: DataFrame, blocks: int) -> DataFrame:
 
     def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_runs = 0
-        for batch in batches:
+        for batch in _with_contexts_in_order(batches):
             pairs = np.empty(batch.num_rows, STORED_PAIR_TYPE)
             for name in STORED_PAIR_TYPE.names:
                 pairs[name] = batch[name]
@@ -230,7 +237,25 @@ def _in_runs(tiled: DataFrame, blocks: int) -> DataFrame:
             n_runs += len(runs)
 
     apart = tiled.repartitionById(blocks**2, F.col("diagonal") * blocks + F.col("tile"))
-    return apart.sortWithinPartitions("word_number", "context_number").mapInArrow(to_runs, RUNS_SCHEMA)
+    # Spark sorts by a single number without comparing rows, which is much faster than sorting by two.
+    return apart.sortWithinPartitions("word_number").mapInArrow(to_runs, RUNS_SCHEMA)
+
+
+def _with_contexts_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that arrive in order of word, by word and context. A batch's last word waits for the rest of its pairs."""
+
+    def in_order(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        order = [("word_number", "ascending"), ("context_number", "ascending")]
+        return pa.Table.from_batches(parts).combine_chunks().sort_by(order).to_batches() if parts else []
+
+    waiting = []
+    for batch in batches:
+        words = batch["word_number"].to_numpy()
+        if n_finished := int(np.searchsorted(words, words[-1])):
+            yield from in_order([*waiting, batch[:n_finished]])
+            waiting = []
+        waiting.append(batch[n_finished:])
+    yield from in_order(waiting)
 
 
 def _train_diagonal(model: DataFrame, grid: DataFrame, turn: _Turn) -> DataFrame:

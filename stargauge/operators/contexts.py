@@ -1,17 +1,22 @@
 """Counting which words stand near each other."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField
 
-from stargauge.operators.lookup import join_words, summarise_known_words
+from stargauge.operators.lookup import join_words, map_known_words
 from stargauge.operators.tokens import carried_columns, explode_tokens, in_text_order
+from stargauge.runtime.arrays import row_chunks
 from stargauge.runtime.scratch import checkpointed
 from stargauge.runtime.sizing import fits_broadcast
 from stargauge.settings import CONTEXT_WINDOW
 
+PAIRS_SCHEMA = "low bigint, high bigint, count bigint, nearness bigint"
+
 
 def context_pairs(documents: DataFrame, vocabulary: DataFrame, window: int = CONTEXT_WINDOW) -> DataFrame:
     """(word, context_word, n_pairs): how often two vocabulary words stand within `window` positions.
@@ -39,16 +44,46 @@ def numbered_pairs(documents: DataFrame, numbers: DataFrame, window: int) -> Dat
     An occurrence adds `window` to the nearness if the words are adjacent, and one less for each word between.
     """
     if fits_broadcast(numbers):
-        table, text = numbers.toArrow(), StructField("text", ArrayType(LongType()))
-        texts = summarise_known_words(documents, table["word"], table["number"].to_numpy(), _list_numbers, text)
-    else:
-        known = join_words(explode_tokens(documents), numbers)
-        texts = known.groupBy(*carried_columns(documents)).agg(in_text_order("number").alias("text"))
+        table, count = numbers.toArrow(), partial(_count_in_batch, window)
+        texts = documents.select("tokens")
+        counted = map_known_words(texts, table["word"], table["number"].to_numpy(), count, PAIRS_SCHEMA)
+        return counted.groupBy("low", "high").agg(*(F.sum(name).alias(name) for name in ("count", "nearness")))
+    known = join_words(explode_tokens(documents), numbers)
+    texts = known.groupBy(*carried_columns(documents)).agg(in_text_order("number").alias("text"))
     return _count_unordered(texts, window)
 
 
-def _list_numbers(numbers: np.ndarray, found: np.ndarray, n_known: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(n_known)), numbers[found])
+def _count_in_batch(
+    window: int, numbers: np.ndarray, batch: pa.RecordBatch, found: np.ndarray, n_known: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Subtotals of a batch's pairs, for a bounded number of tokens at a time. Most occurrences repeat a pair."""
+    owners = np.repeat(np.arange(batch.num_rows, dtype=np.int32), n_known)
+    for chunk in row_chunks(len(found), 1):
+        reach = slice(chunk.start, chunk.stop + window)
+        keys = _occurrence_keys(found[reach], owners[reach], chunk.stop - chunk.start, len(numbers), window)
+        keys.sort()
+        for part in row_chunks(len(keys), window):
+            pairs = keys[part] // window
+            starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+            counts = np.diff(starts, append=len(pairs))
+            nearness = counts * window - np.add.reduceat(keys[part] - pairs * window, starts)
+            ends = [numbers[end] for end in np.divmod(pairs[starts], len(numbers))]
+            yield pa.record_batch(
+                {"low": np.minimum(*ends), "high": np.maximum(*ends), "count": counts, "nearness": nearness}
+            )
+
+
+def _occurrence_keys(words: np.ndarray, owners: np.ndarray, n_first: int, n_words: int, window: int) -> np.ndarray:
+    """The lower word, the higher word and the gap as one number, for each pair begun by the first `n_first` tokens."""
+    keys, n_keys = np.empty(n_first * window, np.int64), 0
+    for gap in range(window):
+        following = slice(gap + 1, gap + 1 + n_first)
+        later = words[following]
+        earlier, in_one_text = words[: len(later)], owners[: len(later)] == owners[following]
+        pairs = (np.minimum(earlier, later) * n_words + np.maximum(earlier, later))[in_one_text]
+        keys[n_keys : n_keys + len(pairs)] = pairs * window + gap
+        n_keys += len(pairs)
+    return keys[:n_keys]
 
 
 def _count_unordered(texts: DataFrame, window: int) -> DataFrame:

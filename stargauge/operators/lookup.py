@@ -40,6 +40,29 @@ def summarise_known_words[Values](
     `summarise(values, found, n_known)` gets the known tokens' positions in `words`, document after
     document, and how many each document has. Documents without any drop out.
     """
+
+    def add_summary(
+        word_values: Values, batch: pa.RecordBatch, found: np.ndarray, n_known: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        if len(rows := np.flatnonzero(n_known)):
+            kept = batch.append_column("n_known", pa.array(n_known, pa.int32())).drop_columns("tokens").take(rows)
+            yield kept.append_column(summary.name, summarise(word_values, found, n_known[rows]))
+
+    schema = StructType([*documents.drop("tokens").schema, StructField("n_known", IntegerType()), summary])
+    return map_known_words(documents, words, values, add_summary, schema)
+
+
+def map_known_words[Values](
+    documents: DataFrame,
+    words: pa.ChunkedArray,
+    values: Values,
+    transform: Callable[[Values, pa.RecordBatch, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """The rows that `transform(values, batch, found, n_known)` makes of each batch, as in `summarise_known_words`.
+
+    Here `n_known` covers all documents of the batch, also those without a known token.
+    """
     shared = documents.sparkSession.sparkContext.broadcast((words.combine_chunks(), values))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,12 +73,8 @@ def summarise_known_words[Values](
             found = pa.array(map(positions.get, tokens.dictionary.to_pylist()), pa.int32()).take(tokens.indices)
             owners = pc.list_parent_indices(batch["tokens"]).filter(found.is_valid())
             n_known = np.bincount(owners.to_numpy(), minlength=batch.num_rows)
-            if len(rows := np.flatnonzero(n_known)):
-                summaries = summarise(word_values, found.drop_null().to_numpy().astype(np.intp), n_known[rows])
-                kept = batch.append_column("n_known", pa.array(n_known, pa.int32()))
-                yield kept.drop_columns("tokens").take(rows).append_column(summary.name, summaries)
+            yield from transform(word_values, batch, found.drop_null().to_numpy().astype(np.intp), n_known)
 
-    schema = StructType([*documents.drop("tokens").schema, StructField("n_known", IntegerType()), summary])
     return documents.mapInArrow(look_up, schema)
 
 
